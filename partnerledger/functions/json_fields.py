@@ -24,10 +24,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_fields(rows: DataFrame, schema: str) -> DataFrame:
     """Add ``fields``: ``body`` read as the struct or map ``schema``, null unless it is one JSON object.
 
-    The body is parsed as the content of an array, because text after an object would go unnoticed.
+    Spark ignores any text after an object, so the body is parsed inside an array and the element
+    put behind it must be the next and last one.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{schema}>", STRICT_JSON)
-    whole = (F.size("fields") == 1) & F.rtrim("body", F.lit(" \t\r\n")).endswith("}")
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{schema}>", STRICT_JSON)
+    whole = (F.size("fields") == 2) & F.get("fields", 1).isNull()
     return with_computed(rows, "fields", parsed).withColumn("fields", F.when(whole, F.get("fields", 0)))
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from partnerledger.sources import files
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
@@ -51,20 +52,20 @@ def run_stream(
     The batch's number is published together with its changes. If the job stops between that commit
     and Spark's own, Spark delivers the batch again and it is recognized and passed over.
     """
+    checkpoint = f"{ledger.folder}/_streams/{name}"
+    if name in ledger.tables.manifest.marks and not files.exists(ledger.spark, checkpoint):
+        raise RuntimeError(
+            f"the ledger holds batches of {name}, but the checkpoint that says which is gone: {checkpoint}"
+        )
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        applied = ledger.tables.manifest.marks.get(name, -1)
-        if number < applied:
-            raise RuntimeError(f"the checkpoint of {name} is behind its ledger: batch {number} after batch {applied}")
-        if number > applied:
+        if number > ledger.tables.manifest.marks.get(name, -1):
             with scratch_scope(ledger.spark), ledger.commit(name) as commit:
                 commit.manifest.marks[name] = number
                 apply(commit, materialize(batch, ledger.spark))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(
-        checkpointLocation=f"{ledger.folder}/_streams/{name}"
-    )
+    query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

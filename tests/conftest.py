@@ -1,11 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from partnerledger import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from partnerledger.sources import files
+from tests.awkward import awkward_extract
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,11 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return awkward_extract(tmp_path_factory.mktemp("extracts"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -46,3 +53,22 @@ def many_slices(configure):
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "ledger")
+
+
+@pytest.fixture
+def stop_at():
+    """``with stop_at(text):`` expects a job to die as it is about to publish a path that contains ``text``."""
+
+    @contextmanager
+    def stopping(text: str):
+        move = files.move_into_place
+
+        def move_or_stop(spark, staged, path):
+            if text in path:
+                raise RuntimeError("stopped on purpose")
+            move(spark, staged, path)
+
+        with patch.object(files, "move_into_place", move_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+    return stopping

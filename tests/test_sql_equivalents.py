@@ -15,3 +15,10 @@ def test_on_the_sample_extract(spark, samples, query):
     expected = run_sql(equivalent_sql(query), folder)
     assert expected.num_rows
     assert_same_rows(query(spark, folder), expected)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_awkward_rows(spark, awkward, many_slices, configure, query):
+    """Also with groups cut into slices, and in a time zone in which one of the stored times does not exist."""
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    assert_same_rows(query(spark, awkward), run_sql(equivalent_sql(query), awkward))
