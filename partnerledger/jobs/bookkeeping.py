@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.operators.joins import flagged, lacking
+from partnerledger.operators.joins import flagged, lacking, narrowed
 from partnerledger.operators.ordering import Order, number_all
-from partnerledger.operators.requests import distinct_requests, is_accepted
+from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit
 from partnerledger.sources.schemas import TABLES
@@ -13,6 +13,7 @@ from partnerledger.sources.schemas import TABLES
 
 def with_new_ids(commit: Commit, rows: DataFrame, order: Order, *tables: str) -> DataFrame:
     """Give each row a new id of every named table, consecutive in ``order``. The result is cheap to reuse."""
+    commit.prepare_ids(*tables)
     numbered, total = number_all(rows, order, "_number")
     ids = {TABLES[table].id_column: F.col("_number") + commit.reserve_ids(table, total) for table in tables}
     return numbered.withColumns(ids).drop("_number")
@@ -20,7 +21,8 @@ def with_new_ids(commit: Commit, rows: DataFrame, order: Order, *tables: str) ->
 
 def new_requests(commit: Commit, requests: DataFrame, *routes: str) -> DataFrame:
     """The distinct requests on these routes that no earlier run has dealt with."""
-    return lacking(distinct_requests(requests, *routes), commit["request_log"].select("request_id"))
+    logged = narrowed(commit["request_log"], requests.where(on_route(*routes)).select("request_id"))
+    return lacking(distinct_requests(requests, *routes), logged.select("request_id"))
 
 
 def competing_requests(commit: Commit, *routes: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.jobs.bookkeeping import new_requests, settle, with_new_ids
 from partnerledger.operators import notifications
+from partnerledger.operators.joins import narrowed
 from partnerledger.operators.requests import (
     BOOKING_VALUES,
     REQUEST_ORDER,
@@ -16,6 +17,7 @@ from partnerledger.operators.requests import (
     check_new_partners,
     check_portal_bookings,
     is_accepted,
+    on_route,
 )
 from partnerledger.policy import STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
@@ -63,7 +65,9 @@ def partner_intake(
 def take_portal_bookings(commit: Commit, requests: DataFrame) -> DataFrame:
     """Deal with the new portal requests among ``requests``, telling the administrators of each booking."""
     fresh = new_requests(commit, requests, "portal_booking")
-    checked = materialize(check_portal_bookings(fresh, commit["verification_forms"], commit["partners"]))
+    tokens = requests.where(on_route("portal_booking")).select(F.col("token").alias("unique_token"))
+    forms = narrowed(commit["verification_forms"], tokens)
+    checked = materialize(check_portal_bookings(fresh, forms, commit["partners"]))
     settle(commit, checked)
     commit.append("portal_requests", checked)
     commit.append("notifications", notifications.booking_reported(_add_bookings(commit, checked, "notifications")))

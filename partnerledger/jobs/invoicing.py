@@ -16,7 +16,7 @@ from partnerledger.operators.charges import billed_bookings, standing
 from partnerledger.operators.documents import consolidated_pages, provider_documents, single_booking_pages
 from partnerledger.operators.joins import flagged, lookup, with_contact
 from partnerledger.operators.mail import invoice_mails
-from partnerledger.operators.ordering import in_order
+from partnerledger.operators.ordering import whole_lists
 from partnerledger.operators.rows import first_per_key, update_where, where_equal
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
@@ -52,30 +52,16 @@ def consolidated_invoicing_run(
         priced = materialize(price_bookings(bookings.where(rules.is_billable(today, policy)), partners, policy))
         bills = with_contact(decide_bills(priced, commit["invoices"], next_month(today)), partners)
         bills = materialize(bills.withColumn("due_date", F.when(created, rules.due_date(now, policy))))
+        _report_bills(commit, bills, next_month(today))
 
-        invoices, lines = issue_invoices(
-            commit, bills.where(created).withColumn("created_at", now), priced, "notifications"
-        )
+        to_issue = bills.where(created).withColumn("created_at", now)
+        invoices, lines = issue_invoices(commit, to_issue, priced, "notifications")
+        commit.replace("bookings", _flag_invoiced(bookings, lines.select("booking_id"), run_at))
         commit.append("invoices", invoices)
         commit.append("invoice_line_items", lines)
-        commit.replace("bookings", _flag_invoiced(bookings, lines.select("booking_id"), run_at))
         commit.append("notifications", notifications.invoice_created(invoices))
-        documents = provider_documents(consolidated_pages(invoices, lines, partners, policy), today, policy)
+        documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
         commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
-
-        error = fill("{unpriced_count} completed booking(s) have no final revenue").alias("error")
-        commit.export(
-            "failed_bills", bills.where("outcome = 'failed'").select("partner_id", "partner_name", error).write.json
-        )
-        commit.summarize(
-            bills,
-            billing_cycle=F.lit(next_month(today)),
-            partners=F.count("*"),
-            created=F.count_if(created),
-            already_invoiced=F.count_if(F.col("outcome") == "exists"),
-            failed=F.count_if(F.col("outcome") == "failed"),
-            amount=or_zero(F.sum("amount")),
-        )
     eligible = F.col("line_count").alias("eligible_count")
     return bills.select("partner_id", "billing_cycle", "outcome", eligible, "amount", "lines_total", "due_date")
 
@@ -84,6 +70,7 @@ def issue_invoices(
     commit: Commit, bills: DataFrame, priced: DataFrame, *further_ids: str
 ) -> tuple[DataFrame, DataFrame]:
     """Turn one bill per partner into a pending invoice, and that partner's priced bookings into its lines."""
+    commit.prepare_ids("invoice_line_items")
     invoices = with_new_ids(commit, bills, ["partner_id"], "invoices", *further_ids).withColumns(
         {"status": F.lit("pending"), "booking_id": F.lit(None).cast("bigint"), "updated_at": F.col("created_at")}
     )
@@ -105,9 +92,8 @@ def invoiced_flag_backfill(
         filled = _flag_invoiced(bookings.fillna({"invoiced": False}), overlooked, run_at)
         commit.replace("bookings", filled)
         commit.summarize(overlooked, flagged=F.count("*"))
-    effect = first_label(
-        kept=F.col("invoiced") == F.col("invoiced_before"), flagged=F.col("invoiced")
-    ).otherwise("defaulted")
+    invoiced = F.col("invoiced")
+    effect = first_label(kept=invoiced == F.col("invoiced_before"), flagged=invoiced).otherwise("defaulted")
     return filled.select("booking_id", "invoiced_before", "invoiced", effect.alias("effect"))
 
 
@@ -126,14 +112,10 @@ def invoice_payloads(
     result puts them together, and only if its ``items`` are asked for.
     """
     with Ledger(spark, data_dir, out_dir).commit("invoice_payloads") as commit:
-        invoices = where_equal(commit["invoices"], status=status)
-        pages = materialize(consolidated_pages(invoices, commit["invoice_line_items"], commit["partners"], policy))
+        invoices = with_contact(where_equal(commit["invoices"], status=status), commit["partners"])
+        pages = materialize(consolidated_pages(invoices, commit["invoice_line_items"], policy))
         commit.post(invoices=provider_documents(pages, today, policy))
-    contents = (*ADDRESSED, "note", "items", "total")
-    rejoined = pages.where("page_count > 1").groupBy(*ADDRESSED, "note", "total").agg(
-        F.flatten(in_order(F.col("items"), "page")).alias("items")
-    )
-    return pages.where("page_count = 1").select(*contents).union(rejoined.select(*contents))
+    return whole_lists(pages).select(*ADDRESSED, "note", "items", "total")
 
 
 def single_booking_invoice_payloads(
@@ -150,8 +132,8 @@ def single_booking_invoice_payloads(
     An invoice whose booking has no final revenue is returned without a description and not queued.
     """
     with Ledger(spark, data_dir, out_dir).commit("single_booking_invoice_payloads") as commit:
-        invoices = where_equal(commit["invoices"], status=status)
-        pages = materialize(single_booking_pages(invoices, commit["bookings"], commit["partners"], policy))
+        invoices = with_contact(where_equal(commit["invoices"], status=status), commit["partners"])
+        pages = materialize(single_booking_pages(invoices, commit["bookings"], policy))
         commit.post(invoices=provider_documents(pages.where(F.col("description").isNotNull()), today, policy))
     return pages.select(*ADDRESSED, "description", "total")
 
@@ -175,6 +157,22 @@ def mark_invoices_sent(
     return sent.select("invoice_id", "partner_id", "external_invoice_id", "status", "sent_date")
 
 
+def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None:
+    outcome = F.col("outcome")
+    error = fill("{unpriced_count} completed booking(s) have no final revenue").alias("error")
+    failures = bills.where(outcome == "failed").select("partner_id", "partner_name", error)
+    commit.export("failed_bills", failures.write.json)
+    commit.summarize(
+        bills,
+        billing_cycle=F.lit(billing_cycle),
+        partners=F.count("*"),
+        created=F.count_if(outcome == "created"),
+        already_invoiced=F.count_if(outcome == "exists"),
+        failed=F.count_if(outcome == "failed"),
+        amount=or_zero(F.sum("amount")),
+    )
+
+
 def _flag_invoiced(bookings: DataFrame, billed: DataFrame, run_at: datetime) -> DataFrame:
     marked = flagged(bookings, billed, "billed")
     return update_where(marked, F.col("billed"), invoiced=F.lit(True), updated_at=moment(run_at)).drop("billed")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import moment, month_of, previous_month
 from partnerledger.functions.text import first_label
 from partnerledger.jobs.bookkeeping import refusals, with_new_ids
-from partnerledger.operators.joins import flagged, lacking, lookup, matching
+from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed
 from partnerledger.operators.rows import stack
 from partnerledger.operators.traffic import (
     COUNTS,
@@ -111,8 +111,10 @@ def record_uploads(commit: Commit, records: DataFrame) -> DataFrame:
 
 def choose_winners(commit: Commit, checked: DataFrame, run_at: datetime) -> tuple[DataFrame, DataFrame]:
     """The winning records, flagged ``stored`` if their row exists, and new rows for the others."""
-    stored_keys = commit["monthly_traffic_reports"].select(*PARTNER_MONTH).distinct()
-    winners = materialize(flagged(winning_records(checked, commit["traffic_origins"]), stored_keys, "stored"))
+    keys = checked.select(*PARTNER_MONTH)
+    origins = narrowed(commit["traffic_origins"], keys)
+    stored_keys = narrowed(commit["monthly_traffic_reports"], keys).select(*PARTNER_MONTH).distinct()
+    winners = materialize(flagged(winning_records(checked, origins), stored_keys, "stored"))
     commit.merge("traffic_origins", winners)
     inserted = with_new_ids(commit, winners.where(~F.col("stored")), PARTNER_MONTH, "monthly_traffic_reports")
     return winners, inserted.withColumn("created_at", moment(run_at))

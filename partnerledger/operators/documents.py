@@ -1,4 +1,4 @@
-"""Invoices as the nested documents that the payment provider takes."""
+"""Invoices, given with their partner's name and address, as the nested documents that the provider takes."""
 
 from datetime import date
 
@@ -9,7 +9,7 @@ from partnerledger.functions import rules
 from partnerledger.functions.dates import long_month
 from partnerledger.functions.money import or_zero
 from partnerledger.functions.text import fill
-from partnerledger.operators.joins import lookup, with_contact
+from partnerledger.operators.joins import lookup
 from partnerledger.operators.ordering import paginate
 from partnerledger.operators.rows import named
 from partnerledger.policy import Policy
@@ -30,23 +30,23 @@ SINGLE_DESCRIPTION = (
 LINE_ORDER = ("service_date", "booking_id", "line_item_id")
 
 
-def consolidated_pages(invoices: DataFrame, lines: DataFrame, partners: DataFrame, policy: Policy) -> DataFrame:
+def consolidated_pages(invoices: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:
     """The contents of consolidated invoices that have lines, one row per page of ``items``."""
     terms = F.when(F.col("commission_type") == "flat_rate", fill(FLAT_TERMS, flat=or_zero("flat_rate_amount")))
     terms = terms.otherwise(fill(PERCENTAGE_TERMS, rate=rules.effective_rate(policy)))
     description = fill(LINE_DESCRIPTION, day=F.date_format("service_date", "M/d/yyyy"), terms=terms)
     pages = paginate(lines, ["invoice_id"], LINE_ORDER, _item(description, "line_item_amount"), policy.lines_per_page)
-    headers = _headers(invoices.where(F.col("billing_cycle").isNotNull()), partners)
+    headers = _headers(invoices.where(F.col("billing_cycle").isNotNull()))
     plural = F.when(F.col("item_count") > 1, "s").otherwise("")
     return lookup(pages, headers, "invoice_id").withColumn(
         "note", fill(MONTHLY_NOTE, month=long_month("billing_cycle"), plural=plural)
     )
 
 
-def single_booking_pages(invoices: DataFrame, bookings: DataFrame, partners: DataFrame, policy: Policy) -> DataFrame:
+def single_booking_pages(invoices: DataFrame, bookings: DataFrame, policy: Policy) -> DataFrame:
     """The contents of per-booking invoices. ``description`` is null if the booking has no final revenue."""
     stays = bookings.select("booking_id", "guest_name", "service_date", "final_net_revenue")
-    headers = _headers(invoices.where(F.col("booking_id").isNotNull()), partners)
+    headers = _headers(invoices.where(F.col("booking_id").isNotNull()))
     description = fill(SINGLE_DESCRIPTION, rate=F.lit(f"{policy.standard_rate.normalize():f}"))
     return lookup(headers, stays, "booking_id").withColumns(
         {
@@ -89,9 +89,8 @@ def document_key(page: Column) -> Column:
     return fill(INVOICE_NUMBER + "/{page}", page=page).alias("message_key")
 
 
-def _headers(invoices: DataFrame, partners: DataFrame) -> DataFrame:
-    invoices = invoices.select("invoice_id", "partner_id", "booking_id", "billing_cycle", "due_date", "amount")
-    return with_contact(invoices, partners).select(
+def _headers(invoices: DataFrame) -> DataFrame:
+    return invoices.select(
         "invoice_id",
         "booking_id",
         "billing_cycle",

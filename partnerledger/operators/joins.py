@@ -34,6 +34,14 @@ def flagged(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The part of a large table that a small batch names, by all columns of ``keys``, which may repeat.
+
+    An outer or anti join from the batch would shuffle the whole table. Narrowed first, it is only scanned.
+    """
+    return matching(table, keys.distinct())
+
+
 def with_contact(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """The rows whose partner exists, with its name and mail address."""
     return lookup(rows, partners.select("partner_id", "partner_name", "partner_email"), "partner_id")

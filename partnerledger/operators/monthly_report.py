@@ -11,7 +11,7 @@ from partnerledger.functions.money import or_zero, sum_if
 from partnerledger.functions.text import escape_html, fill, first_label
 from partnerledger.operators.joins import lacking, lookup, matching
 from partnerledger.operators.mail import form_address, letters
-from partnerledger.operators.ordering import join_texts, paginate
+from partnerledger.operators.ordering import paginate, whole_lists
 from partnerledger.operators.rows import first_per_key, last_per_key, stack
 from partnerledger.operators.traffic import COUNTS
 from partnerledger.policy import Policy
@@ -19,7 +19,7 @@ from partnerledger.policy import Policy
 BOOKING_ORDER = ("service_date", "booking_id")
 
 # What a new form stores until it is submitted, and the subject of the report mail.
-FORM_DATA = '{{"retreats":[{text}]}}'
+FORM_DATA = '{{"retreats":[{ids}]}}'
 SUBJECT = "Monthly Partner Report - {month}"
 
 TRAFFIC_TEXT = (
@@ -52,16 +52,15 @@ def missing_forms(
     """
     formless = lacking(partners.select("partner_id"), month_tokens(forms, report_month).select("partner_id"))
     waiting = bookings.where(rules.needs_verification(run_at.date())).select("partner_id", *BOOKING_ORDER)
-    lists = join_texts(
-        matching(waiting, formless), ["partner_id"], BOOKING_ORDER, F.col("booking_id").cast("string"), ","
-    )
+    booking_id = F.col("booking_id").cast("string")
+    lists = whole_lists(paginate(matching(waiting, formless), ["partner_id"], BOOKING_ORDER, booking_id))
     return lists.select(
         "partner_id",
         F.lit(report_month).alias("report_month"),
         F.lit("sent").alias("status"),
         moment(run_at).alias("sent_date"),
         F.col("item_count").alias("booking_count"),
-        fill(FORM_DATA).alias("form_data"),
+        fill(FORM_DATA, ids=F.array_join("items", ",")).alias("form_data"),
         F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("unique_token"),
     )
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from partnerledger.operators.joins import lacking, matching
 from partnerledger.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -73,31 +74,40 @@ def number_runs(rows: DataFrame, by: Sequence[str], order: Order, compare: Seque
     return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_row", "_shift")
 
 
-def paginate(rows: DataFrame, by: Sequence[str], order: Order, item: Column, page_size: int) -> DataFrame:
-    """Gather each group's rows into pages of at most ``page_size`` items, in order, dropping none.
+def paginate(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], item: Column, page_size: int = 100_000
+) -> DataFrame:
+    """Gather each group's rows into pages of at most ``page_size`` items, in ascending order, dropping none.
 
     Returns the group columns, ``page``, ``page_count``, the group's ``item_count`` and ``items``.
+    The groups are counted first, and only those that overflow a page pay for being numbered.
     """
-    numbered = number_rows(rows, by, order, "_position", "item_count")
-    pages = numbered.groupBy(*by, F.expr(f"(_position - 1) div {page_size} + 1").alias("page"), "item_count")
-    page_count = F.expr(f"(item_count - 1) div {page_size} + 1")
-    return pages.agg(in_order(item, "_position").alias("items")).withColumn("page_count", page_count)
 
+    def single_pages(short: DataFrame) -> DataFrame:
+        gathered = short.groupBy(*by).agg(F.count("*").alias("item_count"), _in_order(item, *order).alias("items"))
+        return gathered.selectExpr("*", "1L AS page", "1L AS page_count")
 
-def join_texts(rows: DataFrame, by: Sequence[str], order: Order, text: Column, separator: str) -> DataFrame:
-    """Each group's texts as one ``text``, in order, and their ``item_count``.
+    overflowing = materialize(rows.groupBy(*by).count().where(F.col("count") > page_size).select(*by))
+    if overflowing.isEmpty():
+        return single_pages(rows)
+    long = matching(rows, overflowing).select(*by, *order, item.alias("_item"))
+    numbered = number_rows(long, by, order, "_position", "item_count").selectExpr(
+        "*", f"(_position - 1) div {page_size} + 1 AS page", f"(item_count - 1) div {page_size} + 1 AS page_count"
+    )
+    pages = numbered.groupBy(*by, "page", "page_count", "item_count").agg(
+        _in_order(F.col("_item"), "_position").alias("items")
+    )
+    return single_pages(lacking(rows, overflowing)).unionByName(pages)
 
-    Slices are sorted and joined in parallel; the last step only puts finished pieces end to end.
-    """
-    pieces = _slices(rows, by, order).groupBy(*by, "_slice")
-    pieces = pieces.agg(F.array_join(in_order(text, "_row"), separator).alias("text"), F.count("*").alias("_count"))
-    whole = F.array_join(in_order(F.col("text"), "_slice"), separator)
-    return pieces.groupBy(*by).agg(whole.alias("text"), F.sum("_count").alias("item_count"))
 
+def whole_lists(pages: DataFrame) -> DataFrame:
+    """Put each group's pages end to end, for a result that is by definition one list per group.
 
-def in_order(item: Column, position: str) -> Column:
-    """Aggregate a group of bounded size into an array of ``item``, ordered by a unique ``position``."""
-    return F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"]
+    All sorting and formatting is done by then, and groups of one page are not moved again.
+    """
+    group = [column for column in pages.columns if column not in ("page", "page_count", "items")]
+    joined = pages.where("page_count > 1").groupBy(*group).agg(F.flatten(_in_order(F.col("items"), "page")))
+    return pages.where("page_count = 1").select(*group, "items").union(joined)
 
 
 def top(rows: DataFrame, order: Order, count: int, name: str = "sort_position") -> DataFrame:
@@ -129,6 +139,11 @@ def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
+def _in_order(item: Column, *order: str) -> Column:
+    """Aggregate a group of bounded size into an array of ``item``."""
+    return F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))["item"]
+
+
 def _within(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -10,7 +10,7 @@ from partnerledger.functions.json_fields import with_fields
 from partnerledger.functions.money import MONEY
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import blank_to_null, first_label, read_date, read_decimal
-from partnerledger.operators.joins import lookup, matching
+from partnerledger.operators.joins import lookup, matching, narrowed
 from partnerledger.operators.ordering import running_totals
 from partnerledger.operators.requests import REQUEST_ORDER
 from partnerledger.operators.rows import first_per_key, stack
@@ -71,7 +71,7 @@ def read_answers(requests: DataFrame) -> DataFrame:
 def judge_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
     """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own."""
     verdicts = read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable")
-    owners = bookings.select("booking_id", F.col("partner_id").alias("owner"))
+    owners = narrowed(bookings, verdicts.select("booking_id")).select("booking_id", F.col("partner_id").alias("owner"))
     refusal = first_label(
         unknown_booking=F.col("owner").isNull(), foreign_booking=F.col("owner") != F.col("partner_id")
     )

@@ -11,10 +11,10 @@ from partnerledger.functions.money import LINE_AMOUNT, cents, or_zero, sum_if
 from partnerledger.functions.rules import status_is
 from partnerledger.functions.text import all_labels, mentions
 from partnerledger.operators.billing import decide_bills, price_bookings
-from partnerledger.operators.charges import detailed_invoices, line_totals
+from partnerledger.operators.charges import detailed_invoices
 from partnerledger.operators.documents import LINE_ORDER
 from partnerledger.operators.joins import flagged, lacking, lookup, matching, with_contact
-from partnerledger.operators.ordering import join_texts, number_all, number_rows
+from partnerledger.operators.ordering import number_all, number_rows, paginate, whole_lists
 from partnerledger.operators.rows import stack, where_equal
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.tables import open_tables
@@ -76,13 +76,10 @@ def invoice_details(
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consolidated invoice with its line count and the distinct names of its guests."""
     tables = open_tables(spark, data_dir)
-    lines = tables["invoice_line_items"]
-    guests = join_texts(
-        lines.select("invoice_id", "guest_name").distinct(), ["invoice_id"], ["guest_name"], F.col("guest_name"), ", "
-    )
+    pages = paginate(tables["invoice_line_items"], ["invoice_id"], ["guest_name", "line_item_id"], F.col("guest_name"))
+    guests = whole_lists(pages.withColumn("items", F.array_distinct("items")))
     consolidated = tables["invoices"].where(F.col("billing_cycle").isNotNull())
-    summed = consolidated.join(line_totals(lines), "invoice_id", "left").join(guests, "invoice_id", "left")
-    return with_contact(summed, tables["partners"]).select(
+    return with_contact(consolidated.join(guests, "invoice_id", "left"), tables["partners"]).select(
         "invoice_id",
         "partner_id",
         "partner_name",
@@ -94,8 +91,8 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "sent_date",
         "paid_date",
         "external_invoice_id",
-        F.coalesce("line_count", F.lit(0)).alias("line_item_count"),
-        F.col("text").alias("guest_names"),
+        F.coalesce("item_count", F.lit(0)).alias("line_item_count"),
+        F.array_join(F.array_distinct("items"), ", ").alias("guest_names"),
     )
 
 

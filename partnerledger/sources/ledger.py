@@ -84,6 +84,7 @@ class Commit:
         self.writes: list[Future] = []
         self._pool = pool
         self._names: set[str] = set()
+        self._searches: dict[str, Future] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.before[name]
@@ -104,7 +105,7 @@ class Commit:
         self.manifest.tables[table] = Layout(_columns(rows), [*parts, written], layout.changes)
 
     def merge(self, table: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows`` by key and drop the keys in ``remove``, writing only those."""
+        """Insert or overwrite ``rows`` by key and drop the other keys in ``remove``, writing only those."""
         rows, layout = self._conform(table, rows), self.before.layout(table)
         key, folders = list(TABLES[table].key), layout.changes
         changes = rows.withColumn("_deleted", F.lit(False))
@@ -141,9 +142,15 @@ class Commit:
     def unposted(self, channel: str, messages: DataFrame) -> DataFrame:
         return messages.join(self["outbox_log"].where(F.col("channel") == channel), "message_key", "left_anti")
 
+    def prepare_ids(self, *tables: str) -> None:
+        """Start searching for the highest id of each table for which this ledger has not given out any yet."""
+        for table in set(tables) - self.manifest.last_ids.keys() - self._searches.keys():
+            self._searches[table] = self._start(self._highest_id, table)
+
     def reserve_ids(self, table: str, count: int) -> int:
         """Claim ``count`` consecutive ids that nothing uses or has used, and return the one before."""
-        last = self.manifest.last_ids[table] if table in self.manifest.last_ids else self._highest_id(table)
+        self.prepare_ids(table)
+        last = self._searches.pop(table).result() if table in self._searches else self.manifest.last_ids[table]
         self.manifest.last_ids[table] = last + count
         return last
 
@@ -167,9 +174,12 @@ class Commit:
             raise ValueError(f"{name} is written twice in one commit")
         self._names.add(name)
         path = f"{self.folder}/{name}"
-        self.writes.append(self._pool.submit(inheritable_thread_target(self.spark)(write), path))
+        self.writes.append(self._start(write, path))
         return path
 
+    def _start(self, action: Callable[[str], object], argument: str) -> Future:
+        return self._pool.submit(inheritable_thread_target(self.spark)(action), argument)
+
 
 def _columns(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import hours, moment
 from partnerledger.functions.rules import status_is_not
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import lacking, lookup, matching
+from partnerledger.operators.joins import lacking, lookup, narrowed
 from partnerledger.operators.requests import on_route
 from partnerledger.operators.rows import last_per_key, stack
 from partnerledger.policy import INTAKE_TIME, STANDARD, Policy
@@ -59,10 +59,10 @@ def _match(commit: Commit, arrivals: DataFrame, period_end: Column, state: Colum
     seen = commit["form_submissions_seen"]
     is_form = F.col("request_id").isNull()
     posted = arrivals.where(~is_form).select(*SUBMISSION).distinct()
-    fresh = lacking(posted, matching(seen.select("request_id"), posted.select("request_id")))
+    fresh = lacking(posted, narrowed(seen.select("request_id"), arrivals.select("request_id")))
     commit.append("form_submissions_seen", fresh)
 
-    known = matching(commit["form_responses"], posted.select("unique_token").distinct())
+    known = narrowed(commit["form_responses"], arrivals.select("unique_token"))
     forms = materialize(
         last_per_key(stack(known, arrivals.where(is_form)).select(*FORM), ["unique_token"], ["sent_date"])
     )

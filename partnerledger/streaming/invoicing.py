@@ -20,7 +20,7 @@ from partnerledger.jobs.bookkeeping import new_requests, refused_requests, refus
 from partnerledger.jobs.invoicing import issue_invoices
 from partnerledger.operators.billing import invoiced_partners, price_bookings, total_bills
 from partnerledger.operators.documents import document_key
-from partnerledger.operators.joins import flagged, lacking, lookup, matching
+from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import stack, update_where, where_equal
 from partnerledger.operators.submissions import (
@@ -65,9 +65,8 @@ def submission_invoicing_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     posted = read_feed(ledger, "api_requests", pace).where(on_route("form_submit")).select(*POSTED)
-    run_stream(
-        ledger, "submission_invoicing_stream", posted, partial(_take_submissions, today=today, policy=policy), pace
-    )
+    take = partial(_take_submissions, today=today, policy=policy)
+    run_stream(ledger, "submission_invoicing_stream", posted, take, pace)
     issued = where_equal(ledger["submission_invoices"], billing_cycle=next_month(today))
     return issued.select("partner_id", "request_id", "line_count", "amount", "due_date")
 
@@ -76,45 +75,54 @@ def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Po
     cycle = next_month(today)
     judged = _judge(commit, posted, cycle)
     accepted = judged.where(is_accepted())
-    commit.merge("request_log", judged)
-    commit.merge("accepted_submissions", accepted.withColumn("billing_cycle", F.lit(cycle)))
-
     rewind = _plan_rewind(commit, accepted, cycle)
     submissions = stack(accepted, rewind.submissions)
     verdicts = materialize(judge_verdicts(submissions, commit["bookings"]))
-    applied = verdicts.where(is_accepted())
-    refused_ids = judged.where(~is_accepted()).select(F.col("request_id").alias("source_id"))
-    moot = matching(commit["quarantine"].where("source = 'api_requests' AND item != ''"), refused_ids)
-    commit.merge("quarantine", stack(refused_requests(judged), refused_verdicts(verdicts)), remove=moot)
-    forms = matching(commit["verification_forms"], accepted.select(F.col("token").alias("unique_token")))
-    commit.merge("verification_forms", close_forms(forms, accepted, applied))
+    _record_submissions(commit, judged, verdicts, cycle)
 
+    applied = verdicts.where(is_accepted())
     before = _bookings_before(commit, accepted, applied, rewind)
-    remembered = where_equal(commit["bookings_before_verdicts"], billing_cycle=cycle).select("booking_id")
-    commit.append(
-        "bookings_before_verdicts", lacking(before.where("named"), remembered).withColumn("billing_cycle", F.lit(cycle))
-    )
+    _remember(commit, before.where("named"), cycle)
     lines = _bill(commit, before, submissions, applied, rewind, today, policy)
-    after = flagged(apply_verdicts(before, applied), lines.select("booking_id"), "billed").where(
-        "named OR restored OR released OR billed"
-    )
-    commit.merge("bookings", update_where(after, F.col("billed"), invoiced=F.lit(True)))
+    after = flagged(apply_verdicts(before, applied), lines.select("booking_id"), "billed")
+    changed = after.where("named OR restored OR released OR billed")
+    commit.merge("bookings", update_where(changed, F.col("billed"), invoiced=F.lit(True)))
 
 
 def _judge(commit: Commit, posted: DataFrame, cycle: date) -> DataFrame:
     """The batch's new requests, and those that lose their form to an earlier one among them, each with its reason."""
     fresh = new_requests(commit, posted, "form_submit").withColumn("fresh", F.lit(True))
-    holders = matching(
-        where_equal(commit["accepted_submissions"], billing_cycle=cycle), posted.select("token").distinct()
-    )
+    holders = narrowed(where_equal(commit["accepted_submissions"], billing_cycle=cycle), posted.select("token"))
     forms = flagged(commit["verification_forms"], holders.select(F.col("token").alias("unique_token")), "contested")
-    judged = judge_submissions(
-        stack(fresh, holders.select(*POSTED)), update_where(forms, F.col("contested"), status=F.lit("sent"))
-    )
+    reopened = update_where(forms, F.col("contested"), status=F.lit("sent"))
+    judged = judge_submissions(stack(fresh, holders.select(*POSTED)), reopened)
     return materialize(judged.where(F.col("fresh") | ~is_accepted()))
 
 
+def _record_submissions(commit: Commit, judged: DataFrame, verdicts: DataFrame, cycle: date) -> None:
+    """Log the requests, close their forms and quarantine what is refused.
+
+    The refused verdicts of a request that has now lost its form leave the quarantine.
+    """
+    accepted = judged.where(is_accepted())
+    commit.merge("request_log", judged)
+    commit.merge("accepted_submissions", accepted.withColumn("billing_cycle", F.lit(cycle)))
+    forms = matching(commit["verification_forms"], accepted.select(F.col("token").alias("unique_token")))
+    commit.merge("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
+    refused = refused_requests(judged)
+    moot = matching(commit["quarantine"].where("item != ''"), refused.select("source", "source_id"))
+    commit.merge("quarantine", stack(refused, refused_verdicts(verdicts)), remove=moot)
+
+
+def _remember(commit: Commit, bookings: DataFrame, cycle: date) -> None:
+    """Keep the state of the bookings that are about to get their first verdict of this cycle."""
+    kept = where_equal(commit["bookings_before_verdicts"], billing_cycle=cycle).select("booking_id")
+    first_time = lacking(bookings, matching(kept, bookings.select("booking_id")))
+    commit.append("bookings_before_verdicts", first_time.withColumn("billing_cycle", F.lit(cycle)))
+
+
 def _plan_rewind(commit: Commit, accepted: DataFrame, cycle: date) -> Rewind:
+    """Find what the accepted submissions overtake. Mostly that is nothing, and saying so outright spares every scan."""
     earliest = accepted.groupBy("partner_id").agg(F.min(F.struct(*REQUEST_ORDER)).alias("earliest"))
 
     def overtaken(rows: DataFrame) -> DataFrame:
@@ -125,14 +133,14 @@ def _plan_rewind(commit: Commit, accepted: DataFrame, cycle: date) -> Rewind:
         for table in ("accepted_submissions", "bookings_before_verdicts", "submission_invoices")
     )
     partners = overtaken(holders).select("partner_id").distinct()
-    unsent = commit.unposted("invoices", overtaken(issued).select("invoice_id", document_key(F.lit(1))))
-    invoices = matching(
-        commit["invoices"].where(rules.status_is("pending")).select("invoice_id"), unsent.select("invoice_id")
-    )
     if partners.isEmpty():
-        partners, invoices = partners.limit(0), invoices.limit(0)
-    else:
-        partners, invoices = materialize(partners), materialize(invoices)
+        return Rewind(
+            *(rows.limit(0) for rows in (holders, originals, issued.select("invoice_id"), commit["invoice_line_items"]))
+        )
+    partners = materialize(partners)
+    unsent = commit.unposted("invoices", overtaken(issued).select("invoice_id", document_key(F.lit(1))))
+    pending = commit["invoices"].where(rules.status_is("pending")).select("invoice_id")
+    invoices = materialize(matching(pending, unsent.select("invoice_id")))
     again = lacking(matching(holders, partners), accepted.select("token"))
     return Rewind(again, matching(originals, partners), invoices, matching(commit["invoice_line_items"], invoices))
 
@@ -143,9 +151,8 @@ def _bookings_before(commit: Commit, accepted: DataFrame, verdicts: DataFrame, r
     earlier = rewind.earlier_bookings.select("booking_id", F.struct(*VERDICT_COLUMNS).alias("earlier"))
     bookings = bookings.join(earlier, "booking_id", "left").withColumn("restored", F.col("earlier").isNotNull())
     bookings = update_where(bookings, F.col("restored"), **{name: F.col("earlier")[name] for name in VERDICT_COLUMNS})
-    bookings = update_where(
-        flagged(bookings, rewind.lines.select("booking_id"), "released"), F.col("released"), invoiced=F.lit(False)
-    )
+    bookings = flagged(bookings, rewind.lines.select("booking_id"), "released")
+    bookings = update_where(bookings, F.col("released"), invoiced=F.lit(False))
     bookings = flagged(bookings.drop("earlier"), verdicts.select("booking_id").distinct(), "named")
     return materialize(bookings.where("named OR restored OR NOT invoiced"))
 
@@ -166,10 +173,8 @@ def _bill(
     moments = materialize(lacking(billing_moments(candidates, submissions, verdicts), done))
     limits = moments.select("partner_id", F.struct(*REQUEST_ORDER).alias("moment"))
     until_then = lookup(verdicts, limits, "partner_id").where(F.struct(*REQUEST_ORDER) <= F.col("moment"))
-    as_billed = apply_verdicts(matching(candidates, moments.select("partner_id")), until_then).where(
-        rules.status_is("completed")
-    )
-    priced = materialize(price_bookings(as_billed, commit["partners"], policy))
+    as_billed = apply_verdicts(matching(candidates, moments.select("partner_id")), until_then)
+    priced = materialize(price_bookings(as_billed.where(rules.status_is("completed")), commit["partners"], policy))
     issued_at = F.col("received_at")
     terms = {"billing_cycle": F.lit(cycle), "created_at": issued_at, "due_date": rules.due_date(issued_at, policy)}
     invoices, lines = issue_invoices(commit, total_bills(priced).join(moments, "partner_id").withColumns(terms), priced)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import hours
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import flagged, lacking, lookup
+from partnerledger.operators.joins import flagged, lacking, lookup, narrowed
 from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit, Ledger
@@ -79,7 +79,7 @@ def _count_deliveries(commit: Commit, deliveries: DataFrame) -> None:
         F.count_if("late").alias("late_count"),
         F.max("received_at").alias("last_received_at"),
     )
-    seen = commit["payment_events_seen"].join(events, [*DAY_AND_TYPE, "event_id"], "left_semi")
+    seen = narrowed(commit["payment_events_seen"], deliveries.select(*DAY_AND_TYPE, "event_id"))
     events = materialize(flagged(events, seen, "seen"))
     commit.append("payment_events_seen", events.where(~F.col("seen")))
     counted = stack(commit["payment_event_days"], events.withColumn("event_count", (~F.col("seen")).cast("bigint")))

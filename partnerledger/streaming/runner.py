@@ -33,9 +33,12 @@ def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     """A table's input files as a stream.
 
     The path is given as a pattern, since Spark takes a plain path only for a folder and a table
-    may also be a single file.
+    may also be a single file. A pattern that matches nothing would pass for an idle stream.
     """
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", ledger.tables.input_path(table))
+    path = ledger.tables.input_path(table)
+    if not files.exists(ledger.spark, path):
+        raise FileNotFoundError(path)
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {
         "maxBytesPerTrigger": pace.bytes_per_batch
     }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partnerledger import Ledger, open_tables
+from partnerledger.jobs.upkeep import compact_tables
 from partnerledger.sources import ledger as ledger_module
 from partnerledger.sources.scratch import materialize, scratch_scope, shared_root
 from tests.support import booking, extract, invoice, line, outbox, partner, request, stored, values
@@ -66,6 +67,10 @@ def test_merges_and_appends_survive_being_gathered(spark, data, out, monkeypatch
     assert len(ledger.tables.layout("partners").changes) <= 2
     assert len(ledger.tables.layout("bookings").parts) <= 3
 
+    folders = dict(values(compact_tables(spark, data, out)))
+    for table in ("partners", "bookings"):
+        assert values(spark.read.parquet(folders[table])) == values(ledger[table])
+
 
 def test_ids_avoid_dangling_links_and_are_never_given_out_again(spark, data, out):
     with Ledger(spark, data, out).commit("first") as commit:

@@ -72,20 +72,16 @@ def test_runs_continue_across_slices_and_treat_nulls_as_equal(rows, order, colum
     assert values(ordering.number_runs(rows, ["team"], order, [column], "run"), "id", "run") == expected
 
 
-def test_pages_hold_every_row_in_order(rows, order):
-    expected = [
-        (team, start // 7 + 1, -(-len(group) // 7), len(group), [row[0] for row in group[start : start + 7]])
+@pytest.mark.parametrize("size", [14, 1000])
+def test_pages_hold_every_row_in_order_and_join_up_again(rows, size):
+    pages = ordering.paginate(rows.withColumn("rank", -F.col("rank")), ["team"], ["rank", "id"], F.col("id"), size)
+    assert values(pages, "team", "page", "page_count", "item_count", "items") == [
+        (team, start // size + 1, -(-len(group) // size), len(group), [row[0] for row in group[start : start + size]])
         for team, group in GROUPS.items()
-        for start in range(0, len(group), 7)
+        for start in range(0, len(group), size)
     ]
-    pages = ordering.paginate(rows, ["team"], order, F.col("id"), 7)
-    assert values(pages, "team", "page", "page_count", "item_count", "items") == expected
-
-
-def test_joined_texts_keep_their_order(rows, order):
-    joined = ordering.join_texts(rows, ["team"], order, F.col("id").cast("string"), ",")
-    expected = [(team, ",".join(str(row[0]) for row in group), len(group)) for team, group in GROUPS.items()]
-    assert values(joined, "team", "text", "item_count") == expected
+    whole = [(team, [row[0] for row in group]) for team, group in GROUPS.items()]
+    assert values(ordering.whole_lists(pages), "team", "items") == whole
 
 
 @pytest.mark.parametrize("count", [3, 5000])

@@ -190,3 +190,8 @@ def test_a_ledger_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, ou
     assert not Path(out, "_streams").exists()
     with pytest.raises(Exception, match="checkpoint"):
         payment_event_windows_stream(spark, data, out)
+
+
+def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        payment_event_windows_stream(spark, str(tmp_path))
