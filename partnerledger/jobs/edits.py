@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from partnerledger.functions.text import blank_to_null
 from partnerledger.jobs.bookkeeping import competing_requests, new_requests, settle
 from partnerledger.operators import requests
-from partnerledger.operators.joins import flagged, lacking, with_contact
-from partnerledger.operators.ordering import number_rows, top
+from partnerledger.operators.joins import flagged, lacking
 from partnerledger.operators.requests import BOOKING_VALUES, PARTNER_VALUES, TEMPLATE_VALUES, is_accepted, named_ids
 from partnerledger.operators.rows import stack, update_where
+from partnerledger.plans.messages import partner_notes_feed
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
 
@@ -89,10 +89,8 @@ def notification_inbox_merge(spark: SparkSession, data_dir: str, out_dir: str |
     return inbox.select("notification_id", "notification_type", "is_read", "read_at", "newly_read")
 
 
-def partner_notes_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, newest: int = 50
-) -> DataFrame:
-    """Keep the internal notes on partners. Returns them with their place per partner and among the ``newest``."""
+def partner_notes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add and delete internal notes on partners, and return the notes feed. A deletion may precede its note."""
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("partner_notes_merge") as commit:
         feed = commit["api_requests"]
@@ -105,15 +103,9 @@ def partner_notes_merge(
             F.coalesce(blank_to_null("actor"), F.lit("admin")).alias("created_by"),
             F.col("received_at").alias("created_at"),
         )
-        commit.replace(
-            "partner_notes", lacking(stack(commit["partner_notes"], added), named_ids(feed, "note_delete", "note_id"))
-        )
-    notes = with_contact(ledger["partner_notes"], ledger["partners"])
-    order = [F.desc("created_at"), F.desc("note_id")]
-    feed_places = top(notes, order, newest, "feed_position").select("note_id", "feed_position")
-    return number_rows(notes, ["partner_id"], order, "sort_position").join(feed_places, "note_id", "left").select(
-        "note_id", "partner_id", "partner_name", "note", "created_by", "created_at", "sort_position", "feed_position"
-    )
+        notes = stack(commit["partner_notes"], added)
+        commit.replace("partner_notes", lacking(notes, named_ids(feed, "note_delete", "note_id")))
+    return partner_notes_feed(spark, ledger.folder)
 
 
 def _decide(commit: Commit, checked: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Integrity rules as data, and the search for rows that break them."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,11 +53,6 @@ class Rule:
     broken: str | None = None
     parent: str | None = None
 
-    @property
-    def labels(self) -> str:
-        """The rule's identity as a SQL select list."""
-        return f"'{self.table}' AS table_name, '{self.columns[-1]}' AS column_name, '{self.name}' AS rule_name"
-
 
 def core_rules() -> list[Rule]:
     """Foreign keys, value lists, one invoice per partner and cycle, required columns and primary keys."""
@@ -90,48 +86,44 @@ def strict_rules() -> list[Rule]:
 def violations(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and ``bad_value``, with the ``row_count`` of rows that hold it.
 
-    Each table is read once. Every row gives one value per rule that needs a look, and these are
-    counted before any shuffle; so a parent is searched once per id, however many rows name it.
+    One scan per table yields the values that its rules need to look at, and these are counted before
+    any shuffle. So a parent is searched once per id, however many rows name that id.
     """
-    values = stack(
-        *(
-            _values(tables[table], [rule for rule in rules if rule.table == table], rules)
-            for table in dict.fromkeys(rule.table for rule in rules)
-        )
-    )
-    counted = values.where(F.col("suspect")).groupBy("rule", "bad_value").agg(F.count("*").alias("row_count"))
-    described = counted.select(_catalogue(rules)[F.col("rule")].alias("rule"), "bad_value", "row_count").select(
-        "rule.*", "bad_value", "row_count"
-    )
-    suspects = described.where("rule_name != 'unique' OR row_count > 1")
-    ids = [
-        tables[parent].select(
-            F.lit(parent).alias("parent"), F.col(schemas.TABLES[parent].id_column).cast("string").alias("bad_value")
-        )
-        for parent in dict.fromkeys(rule.parent for rule in rules if rule.parent)
+    values = stack(*(_suspect_values(table, tables[table], rules) for table in sorted({rule.table for rule in rules})))
+    counted = values.groupBy("rule", "id", "text").agg(F.count("*").alias("row_count"))
+    suspects = counted.withColumn("rule", _catalogue(rules)[F.col("rule")]).select("rule.*", "id", "text", "row_count")
+    found = suspects.where("rule_name != 'unique' OR row_count > 1")
+    parent_ids = [
+        tables[parent].select(F.lit(parent).alias("parent"), F.col(schemas.TABLES[parent].id_column).alias("id"))
+        for parent in sorted({rule.parent for rule in rules if rule.parent})
     ]
-    found = suspects.join(stack(*ids), ["parent", "bad_value"], "left_anti") if ids else suspects
-    return found.select(*RULE, "bad_value", "row_count")
+    if parent_ids:
+        found = found.join(stack(*parent_ids), ["parent", "id"], "left_anti")
+    return found.select(*RULE, F.coalesce(F.col("id").cast("string"), "text").alias("bad_value"), "row_count")
 
 
 def count_per_rule(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The number of offending rows for every rule, zeros included."""
-    checked = found.sparkSession.range(1, numPartitions=1).select(
-        F.inline(_catalogue(rules)), F.lit(0).alias("row_count")
-    )
+    checked = found.sparkSession.tvf.inline(_catalogue(rules)).withColumn("row_count", F.lit(0))
     return stack(checked, found).groupBy(*RULE).agg(F.sum("row_count").alias("row_count"))
 
 
 def _catalogue(rules: Sequence[Rule]) -> Column:
-    return F.expr(
-        "array(" + ", ".join(f"struct({rule.labels}, '{rule.parent or ''}' AS parent)" for rule in rules) + ")"
-    )
+    """The rules as one array constant."""
+    entries = [dict(zip((*RULE, "parent"), (rule.table, rule.columns[-1], rule.name, rule.parent))) for rule in rules]
+    fields = ", ".join(f"{name}: string" for name in (*RULE, "parent"))
+    return F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
 
 
-def _values(rows: DataFrame, own: Sequence[Rule], rules: Sequence[Rule]) -> DataFrame:
-    """For each row and each of its ``own`` rules: the rule's place in ``rules``, the value, and ``suspect``."""
+def _suspect_values(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The values that may break a rule of this table, as the rule's place in ``rules`` and an ``id`` or a ``text``."""
+    ids = {(name,) for name, data_type in rows.dtypes if data_type == "bigint"}
     entries = []
-    for rule in own:
-        value = " || '/' || ".join(f"string({column})" for column in rule.columns)
-        entries.append(f"{rules.index(rule)}, {value}, {rule.broken or f'({value}) IS NOT NULL'}")
-    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (rule, bad_value, suspect)")
+    for place, rule in enumerate(rules):
+        if rule.table == table:
+            text = " || '/' || ".join(f"string({column})" for column in rule.columns)
+            value = f"{rule.columns[0]}, string(NULL)" if rule.columns in ids else f"bigint(NULL), {text}"
+            suspect = rule.broken or " AND ".join(f"{column} IS NOT NULL" for column in rule.columns)
+            entries.append(f"{place}, {value}, {suspect}")
+    stacked = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (rule, id, text, suspect)")
+    return stacked.where("suspect")

@@ -15,8 +15,10 @@ from partnerledger.operators.ordering import running_totals
 from partnerledger.operators.requests import REQUEST_ORDER
 from partnerledger.operators.rows import first_per_key, stack
 from partnerledger.sources.schemas import VERDICTS
+from partnerledger.sources.scratch import materialize
 
 FORM_BODY = "map<string, string>"
+ANY_OBJECT = "struct<>"
 ANSWER_KEY = r"\A(status|final_revenue|rescheduled_date|notes)_(0|[1-9][0-9]*)\z"
 
 # The columns of a booking that verdicts write.
@@ -28,7 +30,7 @@ def judge_submissions(requests: DataFrame, forms: DataFrame) -> DataFrame:
 
     An open form accepts the first readable request with its token, and no other.
     """
-    posted = with_fields(requests.drop("partner_id"), FORM_BODY)
+    posted = with_fields(requests.drop("partner_id"), ANY_OBJECT)
     posted = posted.withColumn("readable", F.col("fields").isNotNull()).drop("fields")
     first = F.min_by("request_id", F.when(F.col("readable"), F.struct(*REQUEST_ORDER)))
     states = forms.select(
@@ -70,7 +72,7 @@ def read_answers(requests: DataFrame) -> DataFrame:
 
 def judge_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
     """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own."""
-    verdicts = read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable")
+    verdicts = materialize(read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable"))
     owners = narrowed(bookings, verdicts.select("booking_id")).select("booking_id", F.col("partner_id").alias("owner"))
     refusal = first_label(
         unknown_booking=F.col("owner").isNull(), foreign_booking=F.col("owner") != F.col("partner_id")

@@ -15,8 +15,8 @@ from partnerledger.operators.charges import billed_bookings, booking_charges, li
 from partnerledger.operators.figures import completed_totals
 from partnerledger.operators.joins import flagged, lookup
 from partnerledger.operators.payments import is_payment, read_events
-from partnerledger.operators.rows import stack
-from partnerledger.policy import BILLING_TIME, STANDARD, Policy
+from partnerledger.operators.rows import named, stack
+from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.tables import open_tables
 
@@ -96,6 +96,34 @@ def commission_formula_gaps(spark: SparkSession, data_dir: str, *, policy: Polic
     return compared.select("partner_id", "booking_count", revenue.alias("revenue"), *formulas, gap.alias("max_gap"))
 
 
+def flat_join_overcounts(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, policy: Policy = STANDARD
+) -> DataFrame:
+    """The status board's sums beside what one flat join of partners, bookings and invoices makes of them.
+
+    Boards built on such a join count each booking once per invoice of its partner and each invoice
+    once per booking; those that reach invoices through bookings miss the consolidated ones. This
+    explains their figures, and needs only the row counts to do so, never the join itself.
+    """
+    tables = open_tables(spark, data_dir)
+    stays = tables["bookings"].groupBy("partner_id").agg(
+        F.count("*").alias("bookings"), sum_if(status_is("completed"), "final_net_revenue").alias("total_revenue")
+    )
+    bills = tables["invoices"].groupBy("partner_id").agg(
+        F.count("*").alias("invoices"),
+        sum_if(rules.payment_is_overdue(today, policy), "amount").alias("overdue_amount"),
+        sum_if(status_is("paid"), "amount").alias("commission_paid"),
+        sum_if(status_is("paid") & F.col("booking_id").isNotNull(), "amount").alias("commission_paid_per_booking"),
+    )
+    repeated_per = {"total_revenue": "invoices", "overdue_amount": "bookings", "commission_paid": "bookings"}
+    joined = {
+        f"{name}_joined": cents(F.col(name) * F.coalesce(rows, F.lit(1)), "decimal(38,2)")
+        for name, rows in repeated_per.items()
+    }
+    sums = tables["partners"].join(stays, "partner_id", "left").join(bills, "partner_id", "left")
+    return sums.select("partner_id", *repeated_per, *named(joined), "commission_paid_per_booking")
+
+
 def billing_cycle_replay(
     spark: SparkSession, data_dir: str, *, run_at: datetime = BILLING_TIME, policy: Policy = STANDARD
 ) -> DataFrame:

@@ -11,11 +11,12 @@ from partnerledger.functions.rules import status_is
 from partnerledger.functions.text import guest_key
 from partnerledger.operators.charges import billed_bookings, booking_charges
 from partnerledger.operators.graphs import chain_ends
-from partnerledger.operators.joins import lacking, lookup, matching, with_contact
+from partnerledger.operators.joins import lacking, lookup, matching, narrowed, with_contact
 from partnerledger.operators.monthly_report import BOOKING_ORDER, booking_cells
 from partnerledger.operators.ordering import number_all, number_rows
 from partnerledger.operators.rows import where_equal
 from partnerledger.policy import STANDARD, TODAY, Policy
+from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
 
 STAY_WITH_CONTACT = ("booking_id", "partner_id", "partner_name", "partner_email", "guest_name", "service_date")
@@ -107,11 +108,17 @@ def report_booking_lines(spark: SparkSession, data_dir: str, *, today: date = TO
 
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays that a partner reported again, in any case or spacing, each with the report that came first."""
-    named = open_tables(spark, data_dir)["bookings"].withColumn("guest_key", guest_key())
+    """Stays that a partner reported again, in any case or spacing, each with the report that came first.
+
+    Most stays are reported once. Counting hashes rules those out cheaply; the rest is compared exactly.
+    """
+    stays = _with_stay_keys(open_tables(spark, data_dir)["bookings"])
+    repeated = materialize(stays.groupBy("stay_hash").count().where("count > 1").select("stay_hash"))
+    compared = ("booking_id", *SAME_STAY, "reported_date", "status", "expected_net_revenue")
+    suspects = materialize(matching(stays, repeated).select(*compared))
     earliest = F.min_by("booking_id", F.struct(F.col("reported_date").isNull(), "reported_date", "booking_id"))
-    groups = named.groupBy(*SAME_STAY).agg(earliest.alias("original_booking_id"), F.count("*").alias("group_size"))
-    repeats = lookup(named, groups.where("group_size > 1"), SAME_STAY).where("booking_id != original_booking_id")
+    groups = suspects.groupBy(*SAME_STAY).agg(earliest.alias("original_booking_id"), F.count("*").alias("group_size"))
+    repeats = lookup(suspects, groups, SAME_STAY).where("booking_id != original_booking_id")
     return repeats.select(
         "booking_id", "original_booking_id", *SAME_STAY, "group_size", "status", "expected_net_revenue"
     )
@@ -124,21 +131,24 @@ def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     was reported more than once, the chain goes on with the lowest id.
     """
     bookings = open_tables(spark, data_dir)["bookings"]
-    named = bookings.withColumn("guest_key", guest_key())
-    moves = named.where(status_is("rescheduled") & (F.col("rescheduled_date") > F.col("service_date"))).select(
+    stays = _with_stay_keys(bookings)
+    moved = materialize(stays.where(status_is("rescheduled")).select("booking_id", *SAME_STAY, "rescheduled_date"))
+    moves = moved.where("rescheduled_date > service_date").select(
         F.col("booking_id").alias("node"), "partner_id", F.col("rescheduled_date").alias("service_date"), "guest_key"
     )
-    rebookings = named.groupBy(*SAME_STAY).agg(F.min("booking_id").alias("target"))
+    sought = narrowed(stays, moves.select(F.xxhash64(*SAME_STAY).alias("stay_hash")))
+    rebookings = materialize(sought.groupBy(*SAME_STAY).agg(F.min("booking_id").alias("target")))
     ends = chain_ends(lookup(moves, rebookings, SAME_STAY)).withColumnRenamed("node", "booking_id")
-    starts = bookings.where(status_is("rescheduled")).join(ends, "booking_id", "left")
-    finals = bookings.select(*(F.col(name).alias(f"final_{name}") for name in ("booking_id", "status", "service_date")))
-    followed = starts.withColumn("final_booking_id", F.coalesce("target", "booking_id"))
-    return lookup(followed, finals, "final_booking_id").select(
+    finals = bookings.select(F.col("booking_id").alias("target"), F.struct("status", "service_date").alias("final"))
+    final_date = F.coalesce("final.service_date", "service_date")
+    return moved.join(lookup(ends, finals, "target"), "booking_id", "left").select(
         "booking_id",
         "partner_id",
-        *finals.columns,
+        F.coalesce("target", "booking_id").alias("final_booking_id"),
+        F.when(F.col("target").isNull(), "rescheduled").otherwise(F.col("final.status")).alias("final_status"),
+        final_date.alias("final_service_date"),
         F.coalesce("hops", F.lit(0)).alias("hops"),
-        F.datediff("final_service_date", "service_date").alias("days_moved"),
+        F.datediff(final_date, "service_date").alias("days_moved"),
     )
 
 
@@ -159,3 +169,8 @@ def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("guests")).alias("guests_12_months"),
     )
     return figures.where(F.col("booking_count").isNotNull())
+
+
+def _with_stay_keys(bookings: DataFrame) -> DataFrame:
+    """Add ``guest_key``, and a ``stay_hash`` that is equal for reports of the same stay and cheap to shuffle."""
+    return bookings.withColumn("guest_key", guest_key()).withColumn("stay_hash", F.xxhash64(*SAME_STAY))

@@ -1,4 +1,4 @@
-"""The administrators' inbox, the mail log and what the mails achieved."""
+"""The administrators' inbox and notes, the mail log and what the mails achieved."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from partnerledger.operators import notifications
 from partnerledger.operators.charges import line_totals
 from partnerledger.operators.joins import lookup, matching, with_contact
 from partnerledger.operators.ordering import number_all, number_rows, top, top_per_group
-from partnerledger.operators.rows import stack
+from partnerledger.operators.rows import stack, where_equal
 from partnerledger.sources.schemas import MAIL_STATUSES
 from partnerledger.sources.tables import open_tables
 
@@ -61,11 +61,16 @@ def event_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_activity_feed(
-    spark: SparkSession, data_dir: str, *, newest: int = 100, newest_per_partner: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    newest: int = 100,
+    newest_per_partner: int = 50,
+    partner_id: int | None = None,
 ) -> DataFrame:
-    """The latest mail attempts, overall and for every partner."""
+    """The latest mail attempts, overall and for every partner, optionally among one partner's only."""
     tables = open_tables(spark, data_dir)
-    log = tables["email_activity_log"]
+    log = where_equal(tables["email_activity_log"], partner_id=partner_id)
     order = [F.desc_nulls_first("sent_at"), F.desc("email_id")]
     to_partners = log.where(F.col("partner_id").isNotNull())
     feeds = stack(
@@ -86,8 +91,21 @@ def email_activity_feed(
     )
 
 
-def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail templates in name order, with how often each was sent, failed or bounced."""
+def partner_notes_feed(
+    spark: SparkSession, data_dir: str, *, newest: int = 50, partner_id: int | None = None
+) -> DataFrame:
+    """The internal notes on all partners or on one, with their place per partner and among the ``newest``."""
+    tables = open_tables(spark, data_dir)
+    notes = with_contact(where_equal(tables["partner_notes"], partner_id=partner_id), tables["partners"])
+    order = [F.desc("created_at"), F.desc("note_id")]
+    feed_places = top(notes, order, newest, "feed_position").select("note_id", "feed_position")
+    return number_rows(notes, ["partner_id"], order, "sort_position").join(feed_places, "note_id", "left").select(
+        "note_id", "partner_id", "partner_name", "note", "created_by", "created_at", "sort_position", "feed_position"
+    )
+
+
+def template_catalog(spark: SparkSession, data_dir: str, *, template_key: str | None = None) -> DataFrame:
+    """The mail templates in name order, or one of them, with how often each was sent, failed or bounced."""
     tables = open_tables(spark, data_dir)
     counts = {"mail_count": F.count("*")} | {
         f"{status}_count": F.count_if(status_is(status)) for status in MAIL_STATUSES
@@ -98,7 +116,8 @@ def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shown = ("template_name", "is_active", "send_trigger")
     templates = tables["email_templates"].select("template_id", "template_key", *shown)
-    numbered = number_all(templates, ["template_name", "template_id"], "sort_position").rows
+    chosen = where_equal(templates, template_key=template_key)
+    numbered = number_all(chosen, ["template_name", "template_id"], "sort_position").rows
     return numbered.join(usage, "template_key", "left").select(
         "template_key",
         F.col("sort_position").cast("int"),

@@ -39,10 +39,8 @@ class Ledger:
         self.spark = spark
         self.folder = files.qualified(spark, out_dir or new_folder(spark, "ledger"))
         start = open_tables(spark, data_dir).manifest
-        version = latest_version(spark, self.folder)
-        current = read_manifest(spark, self.folder, version) if version else replace(start, outbox={}, marks={})
-        self.tables = Tables(spark, replace(current, version=version, feeds=start.feeds))
-        self._release_outbox()
+        self.tables = Tables(spark, replace(start, version=0, outbox={}, marks={}))
+        self._catch_up()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -50,6 +48,7 @@ class Ledger:
     @contextmanager
     def commit(self, job: str) -> Iterator["Commit"]:
         """Collect a job's writes and publish them when the block ends without an error."""
+        self._catch_up()
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
             commit = Commit(self, job, pool)
             yield commit
@@ -61,6 +60,14 @@ class Ledger:
         self.tables = Tables(self.spark, commit.manifest)
         self._release_outbox()
 
+    def _catch_up(self) -> None:
+        """Move on to the latest commit, which another job may have made."""
+        known = self.tables.manifest
+        if files.exists(self.spark, manifest_path(self.folder, known.version + 1)):
+            latest = read_manifest(self.spark, self.folder, latest_version(self.spark, self.folder))
+            self.tables = Tables(self.spark, replace(latest, feeds=known.feeds))
+            self._release_outbox()
+
     def _release_outbox(self) -> None:
         """Show the last commit's messages to their senders, also if that job stopped just before."""
         manifest = self.tables.manifest

@@ -30,13 +30,13 @@ def test_a_failing_write_publishes_none_of_the_tables(spark, data, out):
     assert values(Ledger(spark, data, out)["partners"], "partner_id") == [1, 2]
 
 
-def test_the_second_of_two_concurrent_jobs_fails(spark, data, out):
+def test_the_second_of_two_concurrent_jobs_fails_and_its_retry_builds_on_the_first(spark, data, out):
     first, second = Ledger(spark, data, out), Ledger(spark, data, out)
-    with first.commit("first") as commit:
-        commit.replace("partners", commit["partners"].where("partner_id = 1"))
-    with pytest.raises(FileExistsError), second.commit("second") as commit:
-        commit.replace("partners", commit["partners"].where("partner_id = 2"))
-    assert stored(spark, out, "partners", "partner_id") == [1]
+    with pytest.raises(FileExistsError), second.commit("slow") as slow, first.commit("fast") as fast:
+        slow.replace("partners", slow["partners"].where("partner_id = 2"))
+        fast.replace("partners", fast["partners"].where("partner_id = 1"))
+    with second.commit("retry") as retry:
+        assert values(retry["partners"], "partner_id") == [1]
 
 
 def test_messages_appear_only_with_their_commit_and_only_once(spark, data, out, stop_at):
