@@ -42,6 +42,11 @@ def has_type(field: Column | str, *json_types: str) -> Column:
     return F.coalesce(F.schema_of_variant(field), F.lit("VOID")).isin("VOID", *json_types)
 
 
+def is_unreadable(field: str, value: str) -> Column:
+    """Whether a variant field holds something although the ``value`` read from it is null."""
+    return F.col(value).isNull() & ~has_type(field)
+
+
 def as_decimal(field: Column | str, data_type: str) -> Column:
     """A JSON number or plain decimal text, rounded to ``data_type``; null otherwise or if too large."""
     text = as_type(field, "string")

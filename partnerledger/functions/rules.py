@@ -79,6 +79,11 @@ def due_date(issued_at: Column, policy: Policy) -> Column:
     return F.to_date(issued_at + hours(policy.payment_term_hours))
 
 
+def is_consolidated() -> Column:
+    """An invoice for a whole billing cycle, as opposed to the older kind for a single booking."""
+    return F.col("billing_cycle").isNotNull()
+
+
 def is_outstanding() -> Column:
     return status_is("pending", "sent")
 

@@ -46,6 +46,10 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_blank(text: Column | str) -> Column:
+    return blank_to_null(text).isNull()
+
+
 def read_decimal(text: Column, data_type: str) -> Column:
     """Plain decimal text, rounded to ``data_type``; null for other text or if it does not fit."""
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(data_type))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.operators.joins import flagged, lacking, narrowed
+from partnerledger.operators.joins import already_logged, flagged, lacking
 from partnerledger.operators.ordering import Order, number_all
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
 from partnerledger.operators.rows import stack
@@ -21,8 +21,8 @@ def with_new_ids(commit: Commit, rows: DataFrame, order: Order, *tables: str) ->
 
 def new_requests(commit: Commit, requests: DataFrame, *routes: str) -> DataFrame:
     """The distinct requests on these routes that no earlier run has dealt with."""
-    logged = narrowed(commit["request_log"], requests.where(on_route(*routes)).select("request_id"))
-    return lacking(distinct_requests(requests, *routes), logged.select("request_id"))
+    logged = already_logged(commit["request_log"], requests.where(on_route(*routes)).select("request_id"))
+    return lacking(distinct_requests(requests, *routes), logged)
 
 
 def competing_requests(commit: Commit, *routes: str) -> DataFrame:

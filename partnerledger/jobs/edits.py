@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.text import blank_to_null
 from partnerledger.jobs.bookkeeping import competing_requests, new_requests, settle
-from partnerledger.operators import requests
+from partnerledger.operators.booking_requests import BOOKING_VALUES, check_booking_edits
 from partnerledger.operators.joins import flagged, lacking
-from partnerledger.operators.requests import BOOKING_VALUES, PARTNER_VALUES, TEMPLATE_VALUES, is_accepted, named_ids
+from partnerledger.operators.merging import apply_edits, apply_partial_edits, decisive_edits
+from partnerledger.operators.partner_requests import PARTNER_VALUES, check_new_notes, check_partner_edits
+from partnerledger.operators.requests import is_accepted, named_ids, on_route, refuse_unknown
 from partnerledger.operators.rows import stack, update_where
+from partnerledger.operators.template_requests import TEMPLATE_VALUES, check_template_edits
 from partnerledger.plans.messages import partner_notes_feed
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -26,9 +29,9 @@ def booking_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("booking_changes_merge") as commit:
         bookings = commit["bookings"]
-        checked = requests.check_booking_edits(competing_requests(commit, "booking_update", "booking_delete"))
-        edits = _decide(commit, requests.refuse_unknown(checked, bookings.select("booking_id")), "booking_id")
-        commit.replace("bookings", requests.apply_edits(bookings, edits, "booking_id", BOOKING_VALUES))
+        checked = check_booking_edits(competing_requests(commit, "booking_update", "booking_delete"))
+        edits = _decide(commit, refuse_unknown(checked, bookings.select("booking_id")), "booking_id")
+        commit.replace("bookings", apply_edits(bookings, edits, "booking_id", BOOKING_VALUES))
     return ledger["bookings"].select(
         "booking_id",
         "partner_id",
@@ -47,10 +50,10 @@ def partner_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("partner_changes_merge") as commit:
         partners = commit["partners"]
-        checked = requests.check_partner_edits(competing_requests(commit, "partner_update", "partner_delete"), partners)
+        checked = check_partner_edits(competing_requests(commit, "partner_update", "partner_delete"), partners)
         commit.replace(
             "partners",
-            requests.apply_edits(partners, _decide(commit, checked, "partner_id"), "partner_id", PARTNER_VALUES),
+            apply_edits(partners, _decide(commit, checked, "partner_id"), "partner_id", PARTNER_VALUES),
         )
     return ledger["partners"].drop("created_at")
 
@@ -60,10 +63,10 @@ def template_partial_update(spark: SparkSession, data_dir: str, out_dir: str | N
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("template_partial_update") as commit:
         templates = commit["email_templates"]
-        checked = requests.check_template_edits(competing_requests(commit, "template_update"))
-        checked = materialize(requests.refuse_unknown(checked, templates.select("template_key").distinct()))
+        checked = check_template_edits(competing_requests(commit, "template_update"))
+        checked = materialize(refuse_unknown(checked, templates.select("template_key").distinct()))
         settle(commit, checked.where(~F.col("seen")))
-        edited = requests.apply_partial_edits(
+        edited = apply_partial_edits(
             templates, checked.where(is_accepted()), "template_key", list(TEMPLATE_VALUES)
         )
         commit.replace("email_templates", edited)
@@ -77,11 +80,10 @@ def notification_inbox_merge(spark: SparkSession, data_dir: str, out_dir: str |
     """
     with Ledger(spark, data_dir, out_dir).commit("notification_inbox_merge") as commit:
         feed = commit["api_requests"]
-        cleared_at = feed.where(requests.on_route("notification_read_all")).agg(F.max("received_at")).scalar()
+        cleared_at = feed.where(on_route("notification_read_all")).agg(F.max("received_at")).scalar()
         kept = lacking(commit["notifications"], named_ids(feed, "notification_delete", "notification_id"))
-        kept = flagged(
-            kept, named_ids(feed, "notification_read", "notification_id"), "opened"
-        ).withColumn("cleared_at", cleared_at)
+        opened = named_ids(feed, "notification_read", "notification_id")
+        kept = flagged(kept, opened, "opened").withColumn("cleared_at", cleared_at)
         cleared = ~F.col("is_read") & (F.coalesce("created_at", "cleared_at") <= F.col("cleared_at"))
         newly_read = cleared.eqNullSafe(True) | (F.col("opened") & ~F.col("is_read").eqNullSafe(True))
         inbox = update_where(kept.withColumn("newly_read", newly_read), F.col("newly_read"), is_read=F.lit(True))
@@ -94,7 +96,7 @@ def partner_notes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("partner_notes_merge") as commit:
         feed = commit["api_requests"]
-        checked = materialize(requests.check_new_notes(new_requests(commit, feed, "note_add"), commit["partners"]))
+        checked = materialize(check_new_notes(new_requests(commit, feed, "note_add"), commit["partners"]))
         settle(commit, checked)
         added = checked.where(is_accepted()).select(
             F.col("request_id").alias("note_id"),
@@ -112,4 +114,4 @@ def _decide(commit: Commit, checked: DataFrame, key: str) -> DataFrame:
     """Settle the new requests and return each row's decisive edit, unless that was applied before."""
     checked = materialize(checked)
     settle(commit, checked.where(~F.col("seen")))
-    return requests.decisive_edits(checked.where(is_accepted()).drop("body"), key).where(~F.col("seen"))
+    return decisive_edits(checked.where(is_accepted()).drop("body"), key).where(~F.col("seen"))

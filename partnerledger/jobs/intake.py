@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from partnerledger.jobs.bookkeeping import new_requests, settle, with_new_ids
 from partnerledger.operators import notifications
+from partnerledger.operators.booking_requests import BOOKING_VALUES, check_new_bookings, check_portal_bookings
 from partnerledger.operators.joins import narrowed
-from partnerledger.operators.requests import (
-    BOOKING_VALUES,
-    REQUEST_ORDER,
-    check_new_bookings,
-    check_new_partners,
-    check_portal_bookings,
-    is_accepted,
-    on_route,
-)
+from partnerledger.operators.partner_requests import check_new_partners
+from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.policy import STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize

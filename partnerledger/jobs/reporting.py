@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import previous_month
 from partnerledger.jobs.bookkeeping import with_new_ids
-from partnerledger.operators.monthly_report import missing_forms, report_headers, report_mails, report_pages
+from partnerledger.operators.monthly_report import (
+    form_data,
+    missing_form_pages,
+    new_forms,
+    report_headers,
+    report_mails,
+    report_pages,
+)
+from partnerledger.operators.ordering import whole_lists
 from partnerledger.policy import MAILING_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -94,20 +102,28 @@ def new_verification_forms(
     *,
     run_at: datetime = MAILING_TIME,
     report_month: date | None = None,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Create the month's missing forms, each with its bookings and a secret token, and return them."""
+    """Create the month's missing forms, each with its bookings and a secret token, and return them.
+
+    A very long list of bookings is stored in pages; only this result puts them together.
+    """
     with Ledger(spark, data_dir, out_dir).commit("new_verification_forms") as commit:
-        forms = _add_forms(commit, run_at, report_month or previous_month(run_at.date()))
-    return forms.drop("form_id")
+        forms, pages = _add_forms(commit, run_at, report_month or previous_month(run_at.date()), policy)
+    long_lists = whole_lists(pages.where("page_count > 1")).select("partner_id", form_data().alias("all_pages"))
+    completed = forms.join(long_lists, "partner_id", "left")
+    return completed.withColumn("form_data", F.coalesce("all_pages", "form_data")).drop("form_id", "all_pages")
 
 
-def _add_forms(commit: Commit, run_at: datetime, report_month: date) -> DataFrame:
-    missing = missing_forms(commit["partners"], commit["bookings"], commit["verification_forms"], run_at, report_month)
-    forms = with_new_ids(commit, missing, ["partner_id"], "verification_forms")
-    commit.append(
-        "verification_forms", forms.withColumns({"created_at": F.col("sent_date"), "updated_at": F.col("sent_date")})
-    )
-    return forms
+def _add_forms(commit: Commit, run_at: datetime, report_month: date, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Add the missing forms; return them and the pages of their bookings."""
+    sources = (commit[name] for name in ("partners", "bookings", "verification_forms"))
+    pages = missing_form_pages(*sources, run_at.date(), report_month, policy)
+    commit.append("form_pages", pages.where("page > 1").withColumn("form_data", form_data()))
+    forms = with_new_ids(commit, new_forms(pages, run_at), ["partner_id"], "verification_forms")
+    sent_at = F.col("sent_date")
+    commit.append("verification_forms", forms.withColumns({"created_at": sent_at, "updated_at": sent_at}))
+    return forms, pages
 
 
 def _prepare_reports(
@@ -116,5 +132,5 @@ def _prepare_reports(
     """Add the missing forms; return one header per partner and the pages of all reports."""
     sources = (commit[name] for name in ("partners", "monthly_traffic_reports", "bookings", "verification_forms"))
     headers = materialize(report_headers(*sources, run_at.date(), report_month, policy))
-    new_forms = _add_forms(commit, run_at, report_month)
-    return headers, report_pages(headers, new_forms, commit["bookings"], run_at.date(), policy)
+    created, _ = _add_forms(commit, run_at, report_month, policy)
+    return headers, report_pages(headers, created, commit["bookings"], run_at.date(), policy)

@@ -43,9 +43,10 @@ def traffic_csv_import(
         raise ValueError("csv_dir and report_month go together")
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_csv_import") as commit:
-        uploads = read_upload_folder(
-            spark, csv_dir, report_month.replace(day=1)
-        ) if csv_dir else commit["traffic_uploads"]
+        if csv_dir:
+            uploads = read_upload_folder(spark, csv_dir, report_month.replace(day=1))
+        else:
+            uploads = commit["traffic_uploads"]
         checked = record_uploads(commit, split_uploads(uploads))
         winners, inserted = choose_winners(commit, checked, run_at)
         commit.replace(

@@ -23,12 +23,10 @@ def lead_conversion_model(
     lines come out of one aggregation, so no partner's months are ever gathered.
     """
     tables = open_tables(spark, data_dir)
-    reported = tables["bookings"].groupBy("partner_id", month_of("reported_date").alias("month")).agg(
-        F.count("*").alias("reported_bookings")
-    )
-    leads = tables["monthly_traffic_reports"].where(F.col("warm_leads_sent").isNotNull()).withColumn(
-        "month", month_of("report_month")
-    )
+    by_month = tables["bookings"].groupBy("partner_id", month_of("reported_date").alias("month"))
+    reported = by_month.agg(F.count("*").alias("reported_bookings"))
+    traffic = tables["monthly_traffic_reports"].withColumn("month", month_of("report_month"))
+    leads = traffic.where(F.col("warm_leads_sent").isNotNull())
     months = lookup(leads, reported, ["partner_id", "month"], "left").fillna({"reported_bookings": 0})
     lines = months.where(F.col("report_month") < score_from).groupBy("partner_id").agg(
         F.count("*").alias("training_months"),

@@ -135,9 +135,8 @@ def _fit(past: DataFrame, features: list[str]) -> PipelineModel:
     anchors = past.sparkSession.range(2, numPartitions=1).select(
         F.col("id").alias("outcome"), *(F.lit(0.0).alias(name) for name in features)
     )
-    cells = stack(
-        past.select(F.col("label").cast("bigint").alias("outcome"), *features), anchors
-    ).groupBy("outcome", *features).count()
+    cases = past.select(F.col("label").cast("bigint").alias("outcome"), *features)
+    cells = stack(cases, anchors).groupBy("outcome", *features).count()
     in_fixed_order = materialize(cells.repartition(1).sortWithinPartitions("outcome", *features))
     regression = LogisticRegression(labelCol="outcome", weightCol="count", regParam=1e-3, tol=1e-5)
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(in_fixed_order)

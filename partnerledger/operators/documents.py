@@ -36,7 +36,7 @@ def consolidated_pages(invoices: DataFrame, lines: DataFrame, policy: Policy) ->
     terms = terms.otherwise(fill(PERCENTAGE_TERMS, rate=rules.effective_rate(policy)))
     description = fill(LINE_DESCRIPTION, day=F.date_format("service_date", "M/d/yyyy"), terms=terms)
     pages = paginate(lines, ["invoice_id"], LINE_ORDER, _item(description, "line_item_amount"), policy.lines_per_page)
-    headers = _headers(invoices.where(F.col("billing_cycle").isNotNull()))
+    headers = _headers(invoices.where(rules.is_consolidated()))
     plural = F.when(F.col("item_count") > 1, "s").otherwise("")
     return lookup(pages, headers, "invoice_id").withColumn(
         "note", fill(MONTHLY_NOTE, month=long_month("billing_cycle"), plural=plural)
@@ -62,12 +62,11 @@ def single_booking_pages(invoices: DataFrame, bookings: DataFrame, policy: Polic
 def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFrame:
     """Outbox messages whose ``document`` follows the provider's invoicing format."""
     currency = F.lit(policy.currency)
-    items = F.transform(
-        "items",
-        lambda item: item.withField(
-            "unit_amount", _object(currency_code=currency, value=item["value"])
-        ).dropFields("value"),
-    )
+
+    def money(value: Column) -> Column:
+        return _object(currency_code=currency, value=value)
+
+    items = F.transform("items", lambda item: item.withField("unit_amount", money(item["value"])).dropFields("value"))
     document = _object(
         detail=_object(
             invoice_number=F.col("invoice_number"),
@@ -79,7 +78,7 @@ def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFra
         invoicer=_party(F.lit(policy.sender_name), F.lit(policy.sender_email)),
         primary_recipients=F.array(_object(billing_info=_party(F.col("recipient_name"), F.col("recipient_email")))),
         items=items,
-        amount=_object(breakdown=_object(item_total=_object(currency_code=currency, value=F.col("total")))),
+        amount=_object(breakdown=_object(item_total=money(F.col("total")))),
     )
     return pages.select(document_key(F.col("page")), "invoice_id", "page", "page_count", document.alias("document"))
 

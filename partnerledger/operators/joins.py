@@ -42,6 +42,15 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(table, keys.distinct())
 
 
+def already_logged(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of a batch's ``keys`` that a growing log holds.
+
+    The first key column should rise over time: the log's files below the batch's least value are skipped unread.
+    """
+    rising = keys.columns[0]
+    return narrowed(log.where(F.col(rising) >= keys.agg(F.min(rising)).scalar()).select(*keys.columns), keys)
+
+
 def with_contact(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """The rows whose partner exists, with its name and mail address."""
     return lookup(rows, partners.select("partner_id", "partner_name", "partner_email"), "partner_id")

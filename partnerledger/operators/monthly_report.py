@@ -11,17 +11,15 @@ from partnerledger.functions.money import or_zero, sum_if
 from partnerledger.functions.text import escape_html, fill, first_label
 from partnerledger.operators.joins import lacking, lookup, matching
 from partnerledger.operators.mail import form_address, letters
-from partnerledger.operators.ordering import paginate, whole_lists
+from partnerledger.operators.ordering import paginate
 from partnerledger.operators.rows import first_per_key, last_per_key, stack
 from partnerledger.operators.traffic import COUNTS
 from partnerledger.policy import Policy
 
 BOOKING_ORDER = ("service_date", "booking_id")
 
-# What a new form stores until it is submitted, and the subject of the report mail.
-FORM_DATA = '{{"retreats":[{ids}]}}'
+# The subject and texts of the report mail.
 SUBJECT = "Monthly Partner Report - {month}"
-
 TRAFFIC_TEXT = (
     "<p>In {month} we sent you <b>{traffic_delivered}</b> visitors and <b>{warm_leads_sent}</b> warm leads.</p>"
 )
@@ -42,25 +40,34 @@ def month_tokens(forms: DataFrame, report_month: date) -> DataFrame:
     return first_per_key(of_month, ["partner_id"], ["form_id", "unique_token"]).drop("form_id")
 
 
-def missing_forms(
-    partners: DataFrame, bookings: DataFrame, forms: DataFrame, run_at: datetime, report_month: date
+def missing_form_pages(
+    partners: DataFrame, bookings: DataFrame, forms: DataFrame, today: date, report_month: date, policy: Policy
 ) -> DataFrame:
-    """A new form for each partner that has bookings to verify and no form for the month.
+    """The ids of the bookings to verify, in pages, for each partner that has no form for the month."""
+    formless = lacking(partners.select("partner_id"), month_tokens(forms, report_month).select("partner_id"))
+    waiting = matching(bookings.where(rules.needs_verification(today)), formless)
+    pages = paginate(waiting, ["partner_id"], BOOKING_ORDER, F.col("booking_id"), policy.bookings_per_form)
+    return pages.withColumn("report_month", F.lit(report_month))
+
+
+def form_data() -> Column:
+    """What a form stores until it is submitted: the booking ids in ``items`` as JSON."""
+    return F.to_json(F.struct(F.col("items").alias("retreats"))).alias("form_data")
+
+
+def new_forms(pages: DataFrame, run_at: datetime) -> DataFrame:
+    """A form for each partner in ``pages``, holding its first page.
 
     A token is all it takes to answer a form, so it comes from the JVM's secure generator; Spark's
     own ``uuid()`` is seeded and predictable. Every evaluation draws new tokens: write the result once.
     """
-    formless = lacking(partners.select("partner_id"), month_tokens(forms, report_month).select("partner_id"))
-    waiting = bookings.where(rules.needs_verification(run_at.date())).select("partner_id", *BOOKING_ORDER)
-    booking_id = F.col("booking_id").cast("string")
-    lists = whole_lists(paginate(matching(waiting, formless), ["partner_id"], BOOKING_ORDER, booking_id))
-    return lists.select(
+    return pages.where("page = 1").select(
         "partner_id",
-        F.lit(report_month).alias("report_month"),
+        "report_month",
         F.lit("sent").alias("status"),
         moment(run_at).alias("sent_date"),
         F.col("item_count").alias("booking_count"),
-        fill(FORM_DATA, ids=F.array_join("items", ",")).alias("form_data"),
+        form_data(),
         F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("unique_token"),
     )
 
@@ -90,9 +97,8 @@ def report_headers(
         joined = joined.join(per_partner, "partner_id", "left")
     counts = {name: F.coalesce(name, F.lit(0)) for name in (*COUNTS, "upcoming_count", "to_verify_count")}
     revenues = {name: or_zero(name) for name in ("upcoming_revenue", "to_verify_revenue")}
-    action = first_label(
-        none=F.col("to_verify_count") == 0, reused=F.col("unique_token").isNotNull()
-    ).otherwise("created")
+    has_form = F.col("unique_token").isNotNull()
+    action = first_label(none=F.col("to_verify_count") == 0, reused=has_form).otherwise("created")
     mailing = {
         "report_month": F.lit(report_month),
         "form_action": action,
@@ -104,11 +110,12 @@ def report_headers(
 
 
 def report_pages(
-    headers: DataFrame, new_forms: DataFrame, bookings: DataFrame, today: date, policy: Policy
+    headers: DataFrame, created: DataFrame, bookings: DataFrame, today: date, policy: Policy
 ) -> DataFrame:
     """Each report with its form's token and the lists ``to_verify`` and ``upcoming``, one row per page.
 
-    Almost every report has one page. A partner without scheduled bookings gets a page with empty lists.
+    ``created`` are the forms made for this run. Almost every report has one page.
+    A partner without scheduled bookings gets a page with empty lists.
     """
     line = F.struct("booking_id", "guest_name", "service_date", "expected_net_revenue")
     scheduled = bookings.where(rules.status_is("scheduled")).select(
@@ -118,16 +125,15 @@ def report_pages(
     blank = headers.where("upcoming_count + to_verify_count = 0").selectExpr(
         "partner_id", "1 AS page", "1 AS page_count"
     )
-    addressed = headers.join(new_forms.select("partner_id", "unique_token"), "partner_id", "left")
+    addressed = headers.join(created.select("partner_id", "unique_token"), "partner_id", "left")
     items = F.coalesce("items", F.array())
     lists = {
         "unique_token": F.coalesce("reused_token", "unique_token"),
         "to_verify": F.filter(items, lambda booking: booking["service_date"] <= today),
         "upcoming": F.filter(items, lambda booking: booking["service_date"] > today),
     }
-    return lookup(stack(filled, blank), addressed, "partner_id").withColumns(lists).drop(
-        "items", "item_count", "reused_token"
-    )
+    pages = lookup(stack(filled, blank), addressed, "partner_id")
+    return pages.withColumns(lists).drop("items", "item_count", "reused_token")
 
 
 def booking_cells(booking: Column, today: date) -> dict[str, Column]:

@@ -1,7 +1,8 @@
-"""Checking write requests and applying the good ones.
+"""The application's write requests.
 
-Each ``check_`` function returns the requests it is given with their typed values and a ``reason``,
-which is null if the request is accepted. A bad request is a row like any other, never an error.
+The ``check_`` functions of the modules beside this one return the requests they are given with
+their typed values and a ``reason``, which is null if the request is accepted. A bad request is a
+row like any other, never an error.
 """
 
 from collections.abc import Sequence
@@ -9,41 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.functions.json_fields import as_decimal, as_type, has_type, is_unset, with_fields
-from partnerledger.functions.money import MONEY, RATE
-from partnerledger.functions.text import blank_to_null, first_label, read_date
-from partnerledger.operators.billing import TERMS
-from partnerledger.operators.joins import flagged, lookup
-from partnerledger.operators.rows import first_per_key, last_per_key, stack
-from partnerledger.policy import Policy
-from partnerledger.sources.schemas import BOOKING_STATUSES, COMMISSION_TYPES, NAME_LIMIT
+from partnerledger.operators.joins import flagged
 
 # Requests take effect in this order, whatever order they are logged in.
 REQUEST_ORDER = ("received_at", "request_id")
 
-BOOKING_BODY = (
-    "struct<guest_name: string, service_date: string, expected_net_revenue: variant, status: string,"
-    " final_net_revenue: variant, notes: string>"
-)
-PARTNER_BODY = (
-    "struct<name: string, email: string, contact_info: string, commission_rate: variant, commission_type: string,"
-    " flat_rate_amount: variant>"
-)
-NOTE_BODY = "struct<note: string>"
-
-BOOKING_VALUES = ("guest_name", "service_date", "expected_net_revenue", "status", "final_net_revenue")
-PARTNER_VALUES = ("partner_name", "partner_email", "contact_info", *TERMS)
-
-# Column of a mail template: the body field that sets it, the column's type and the JSON types allowed.
-TEMPLATE_VALUES = {
-    "template_name": ("name", "string", ["STRING"]),
-    "subject": ("subject", "string", ["STRING"]),
-    "html_body": ("html_body", "string", ["STRING"]),
-    "variables": ("variables", "array<string>", ["ARRAY<STRING>", "ARRAY<VOID>"]),
-    "is_active": ("is_active", "boolean", ["BOOLEAN"]),
-    "send_delay_days": ("send_delay_days", "int", ["BIGINT"]),
-}
-
 
 def on_route(*routes: str) -> Column:
     return F.col("route").isin(*routes)
@@ -63,202 +34,12 @@ def named_ids(requests: DataFrame, route: str, column: str) -> DataFrame:
     return requests.where(on_route(route) & F.col(column).isNotNull()).select(column).distinct()
 
 
-def check_new_bookings(requests: DataFrame, partners: DataFrame) -> DataFrame:
-    """Check reported bookings. Only an administrator may set a status or a final revenue."""
-    by_admin = on_route("admin_booking")
-    rows = flagged(_read_booking(requests), partners.select("partner_id"), "known")
-    missing = (
-        F.col("partner_id").isNull()
-        | _is_blank("fields.guest_name")
-        | _is_blank("fields.service_date")
-        | is_unset("fields.expected_net_revenue")
-        | (by_admin & _is_blank("fields.status"))
-    )
-    invalid = _has_invalid_stay() | (by_admin & _has_invalid_outcome())
-    checked = rows.withColumns(
-        {
-            "reason": first_label(missing_field=missing, invalid_value=invalid, unknown_partner=~F.col("known")),
-            "status": F.when(by_admin, F.col("status")).otherwise("scheduled"),
-            "final_net_revenue": F.when(by_admin, F.col("final_net_revenue")),
-            "notes": F.when(on_route("portal_booking"), blank_to_null("fields.notes")),
-        }
-    )
-    return _only_if_accepted(checked, [*BOOKING_VALUES, "notes"]).drop("fields", "known")
-
-
-def check_portal_bookings(requests: DataFrame, forms: DataFrame, partners: DataFrame) -> DataFrame:
-    """Check bookings reported through a form's link, whose token tells the partner."""
-    owners = forms.select(F.col("unique_token").alias("token"), "partner_id")
-    checked = check_new_bookings(lookup(requests.drop("partner_id"), owners, "token", "left"), partners)
-    return checked.withColumn(
-        "reason", F.when(F.col("partner_id").isNull(), "unknown_token").otherwise(F.col("reason"))
-    )
-
-
-def check_booking_edits(requests: DataFrame) -> DataFrame:
-    """Check booking updates and deletions by themselves. Works on streams too."""
-    missing = F.col("guest_name").isNull() | F.col("fields.service_date").isNull() | is_unset(
-        "fields.expected_net_revenue"
-    )
-    invalid = _has_invalid_stay() | _has_invalid_outcome()
-    refusal = first_label(bad_body=F.col("fields").isNull(), missing_field=missing, invalid_value=invalid)
-    deleted = on_route("booking_delete")
-    return _read_booking(requests).withColumns({"deleted": deleted, "reason": F.when(~deleted, refusal)}).drop("fields")
-
-
 def refuse_unknown(checked: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Refuse the requests that name a row which is not stored."""
     reason = F.when(F.col("known"), F.col("reason")).otherwise("unknown_id")
     return flagged(checked, stored_keys, "known").withColumn("reason", reason).drop("known")
 
 
-def check_new_partners(requests: DataFrame, partners: DataFrame, policy: Policy) -> DataFrame:
-    """Check new partners and fill in default terms. An address goes to the first good request for it."""
-    has_rate, has_amount = ~is_unset("fields.commission_rate"), ~is_unset("fields.flat_rate_amount")
-    standard_rate = F.lit(policy.standard_rate).cast(RATE)
-    rows = _read_partner(requests).withColumns(
-        {
-            "contact_info": blank_to_null("contact_info"),
-            "commission_type": F.coalesce(blank_to_null("commission_type"), F.lit("percentage")),
-            "commission_rate": F.when(has_rate, F.col("commission_rate")).otherwise(standard_rate),
-            "flat_rate_amount": F.when(has_amount, F.col("flat_rate_amount")),
-        }
-    )
-    unreadable = F.col("commission_rate").isNull() | (has_amount & F.col("flat_rate_amount").isNull())
-    refusal = first_label(
-        missing_field=_is_blank("partner_name") | _is_blank("partner_email"),
-        invalid_value=_has_invalid_account() | unreadable,
-    )
-    checked = _refuse_taken_emails(rows.withColumn("reason", refusal).drop("fields"), partners, "request_id")
-    return _only_if_accepted(checked, PARTNER_VALUES)
-
-
-def check_partner_edits(requests: DataFrame, partners: DataFrame) -> DataFrame:
-    """Check partner updates and deletions.
-
-    An address that an edit or a deletion sets free is not handed on within the same run, so the
-    outcome needs no replay of the requests one by one.
-    """
-    deleted = on_route("partner_delete")
-    unreadable = [
-        F.col(name).isNull() & ~has_type(f"fields.{name}") for name in ("commission_rate", "flat_rate_amount")
-    ]
-    refusal = first_label(
-        bad_body=F.col("fields").isNull(),
-        missing_field=F.col("partner_name").isNull() | F.col("partner_email").isNull(),
-        invalid_value=_has_invalid_account() | unreadable[0] | unreadable[1],
-    )
-    rows = _read_partner(requests).withColumns(
-        {
-            "deleted": deleted,
-            "reason": F.when(~deleted, refusal),
-            "partner_email": F.when(~deleted, F.col("partner_email")),
-        }
-    )
-    return _refuse_taken_emails(
-        refuse_unknown(rows.drop("fields"), partners.select("partner_id")), partners, "partner_id"
-    )
-
-
-def check_template_edits(requests: DataFrame) -> DataFrame:
-    """Check partial template updates. One field of the wrong JSON type refuses the whole request."""
-    schema = ", ".join(f"{field}: variant" for field, _, _ in TEMPLATE_VALUES.values())
-    values = {
-        column: as_type(f"fields.{field}", data_type) for column, (field, data_type, _) in TEMPLATE_VALUES.items()
-    }
-    invalid = F.exists("variables", lambda name: name.isNull())
-    for column, (field, _, json_types) in TEMPLATE_VALUES.items():
-        invalid |= ~has_type(f"fields.{field}", *json_types) | (F.col(column).isNull() & ~has_type(f"fields.{field}"))
-    rows = with_fields(requests, f"struct<{schema}>").withColumns(values)
-    return rows.withColumn(
-        "reason", first_label(bad_body=F.col("fields").isNull(), invalid_value=invalid)
-    ).drop("fields")
-
-
-def check_new_notes(requests: DataFrame, partners: DataFrame) -> DataFrame:
-    """Check added notes. An empty note is a note."""
-    rows = with_fields(requests, NOTE_BODY).withColumn("note", F.col("fields.note"))
-    refusal = first_label(bad_body=F.col("fields").isNull(), missing_field=F.col("note").isNull())
-    return refuse_unknown(rows.withColumn("reason", refusal).drop("fields"), partners.select("partner_id"))
-
-
-def decisive_edits(edits: DataFrame, key: str) -> DataFrame:
-    """The edit that decides each row: any deletion, else the last update."""
-    return last_per_key(edits, [key], ["deleted", *REQUEST_ORDER])
-
-
-def apply_edits(table: DataFrame, edits: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Drop the deleted rows and overwrite ``columns``, nulls included, given at most one edit per row."""
-    packed = edits.select(key, F.struct("deleted", *columns, F.col("received_at").alias("updated_at")).alias("edit"))
-    edit = F.col("edit")
-    values = {name: F.when(edit.isNull(), F.col(name)).otherwise(edit[name]) for name in (*columns, "updated_at")}
-    return table.join(packed, key, "left").where(edit.isNull() | ~edit["deleted"]).withColumns(values).drop("edit")
-
-
-def apply_partial_edits(table: DataFrame, edits: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Give each of ``columns`` the last non-null value sent for it; without one it stays."""
-    order = F.struct(*REQUEST_ORDER)
-    last_values = [F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in columns]
-    packed = edits.groupBy(key).agg(F.struct(*last_values, F.max("received_at").alias("updated_at")).alias("edit"))
-    values = {name: F.coalesce(F.col("edit")[name], name) for name in (*columns, "updated_at")}
-    return table.join(packed, key, "left").withColumns(values).drop("edit")
-
-
-def _read_booking(requests: DataFrame) -> DataFrame:
-    revenues = {
-        name: F.when(~is_unset(f"fields.{name}"), as_decimal(f"fields.{name}", MONEY))
-        for name in ("expected_net_revenue", "final_net_revenue")
-    }
-    texts = {"guest_name": F.col("fields.guest_name"), "status": F.col("fields.status")}
-    day = {"service_date": read_date(F.col("fields.service_date"))}
-    return with_fields(requests, BOOKING_BODY).withColumns(texts | day | revenues)
-
-
-def _read_partner(requests: DataFrame) -> DataFrame:
-    return with_fields(requests, PARTNER_BODY).withColumns(
-        {
-            "partner_name": F.col("fields.name"),
-            "partner_email": F.col("fields.email"),
-            "contact_info": F.col("fields.contact_info"),
-            "commission_rate": as_decimal("fields.commission_rate", RATE),
-            "commission_type": F.col("fields.commission_type"),
-            "flat_rate_amount": as_decimal("fields.flat_rate_amount", MONEY),
-        }
-    )
-
-
-def _is_blank(text: str) -> Column:
-    return blank_to_null(text).isNull()
-
-
-def _has_invalid_stay() -> Column:
-    too_long = F.length("guest_name") > NAME_LIMIT
-    return too_long | F.col("service_date").isNull() | F.col("expected_net_revenue").isNull()
-
-
-def _has_invalid_outcome() -> Column:
-    unreadable = ~is_unset("fields.final_net_revenue") & F.col("final_net_revenue").isNull()
-    return unreadable | ~F.col("status").isin(*BOOKING_STATUSES)
-
-
-def _has_invalid_account() -> Column:
-    too_long = F.greatest(F.length("partner_name"), F.length("partner_email")) > NAME_LIMIT
-    return too_long | ~F.col("commission_type").isin(*COMMISSION_TYPES)
-
-
-def _refuse_taken_emails(checked: DataFrame, partners: DataFrame, claimant: str) -> DataFrame:
-    """Refuse requests for an address that belongs to another ``claimant``.
-
-    It belongs to its stored partner, whose claim has no time and so comes first, or else to the
-    earliest good request for it.
-    """
-    requested = checked.where(is_accepted()).select("partner_email", "partner_id", *REQUEST_ORDER)
-    claims = stack(partners.select("partner_email", "partner_id"), requested)
-    owners = first_per_key(claims, ["partner_email"], [*REQUEST_ORDER, "partner_id"])
-    joined = lookup(checked, owners.select("partner_email", F.col(claimant).alias("owner")), "partner_email", "left")
-    taken = F.col("partner_email").isNotNull() & ~F.col("owner").eqNullSafe(F.col(claimant))
-    return joined.withColumn("reason", F.coalesce("reason", F.when(taken, "duplicate_email"))).drop("owner")
-
-
-def _only_if_accepted(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+def only_if_accepted(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Clear ``columns`` on refused requests, so that no half-read value can be taken for a good one."""
     return checked.withColumns({name: F.when(is_accepted(), F.col(name)) for name in columns})

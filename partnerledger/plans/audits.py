@@ -27,7 +27,7 @@ def invoice_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Every line and the total are rounded separately, which explains up to half a cent for each.
     """
     tables = open_tables(spark, data_dir)
-    consolidated = tables["invoices"].where(F.col("billing_cycle").isNotNull())
+    consolidated = tables["invoices"].where(rules.is_consolidated())
     count, total = F.coalesce("line_count", F.lit(0)), or_zero("lines_total")
     difference = cents(F.col("amount") - total)
     finding = first_label(no_lines=count == 0, equal=difference == 0, rounding=F.abs(difference) * 200 <= count + 1)
@@ -147,9 +147,7 @@ def billing_cycle_replay(
     replayed = replayed.where(run_in(F.col("run_month")) <= moment(run_at)).withColumn(
         "billing_cycle", F.add_months("run_month", 1)
     )
-    stored = tables["invoices"].where(F.col("billing_cycle").isNotNull()).select(
-        "partner_id", "billing_cycle", "amount"
-    )
+    stored = tables["invoices"].where(rules.is_consolidated()).select("partner_id", "billing_cycle", "amount")
     cycles = stack(replayed, stored).groupBy("partner_id", "billing_cycle").agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
         or_zero(F.sum("revenue")).alias("revenue"),

@@ -107,9 +107,8 @@ def submission_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each posted form, whether it would be accepted and how many of its verdicts would apply."""
     tables = open_tables(spark, data_dir)
-    posted = distinct_requests(tables["api_requests"], "form_submit").select(
-        "request_id", "received_at", "token", "body"
-    )
+    requests = tables["api_requests"].select("request_id", "received_at", "route", "token", "body")
+    posted = distinct_requests(requests, "form_submit")
     judged = materialize(judge_submissions(posted, tables["verification_forms"]))
     kinds = {"applied_count": None, "foreign_count": "foreign_booking", "unknown_count": "unknown_booking"}
     counts = judge_verdicts(judged.where(is_accepted()), tables["bookings"]).groupBy("request_id").agg(

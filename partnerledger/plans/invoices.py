@@ -25,9 +25,8 @@ def commission_lines(
 ) -> DataFrame:
     """Every booking that is ready for billing, priced under its partner's percentage or flat rate."""
     tables = open_tables(spark, data_dir)
-    return price_bookings(
-        tables["bookings"].where(rules.is_billable(today, policy)), tables["partners"], policy
-    ).drop("commission")
+    billable = tables["bookings"].where(rules.is_billable(today, policy))
+    return price_bookings(billable, tables["partners"], policy).drop("commission")
 
 
 def billable_partners(
@@ -78,7 +77,7 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     pages = paginate(tables["invoice_line_items"], ["invoice_id"], ["guest_name", "line_item_id"], F.col("guest_name"))
     guests = whole_lists(pages.withColumn("items", F.array_distinct("items")))
-    consolidated = tables["invoices"].where(F.col("billing_cycle").isNotNull())
+    consolidated = tables["invoices"].where(rules.is_consolidated())
     return with_contact(consolidated.join(guests, "invoice_id", "left"), tables["partners"]).select(
         "invoice_id",
         "partner_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partnerledger.functions import rules
 from partnerledger.functions.dates import hours
 from partnerledger.functions.money import or_zero
 from partnerledger.functions.rules import status_is
@@ -45,7 +46,7 @@ def event_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox entries for every created invoice, payment and reported booking, rebuilt from the tables."""
     tables = open_tables(spark, data_dir)
     invoices, partners = tables["invoices"], tables["partners"]
-    counted = invoices.where(F.col("billing_cycle").isNotNull()).join(
+    counted = invoices.where(rules.is_consolidated()).join(
         line_totals(tables["invoice_line_items"]), "invoice_id", "left"
     )
     created = with_contact(counted.withColumn("line_count", F.coalesce("line_count", F.lit(0))), partners)

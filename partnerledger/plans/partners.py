@@ -9,7 +9,7 @@ from partnerledger.functions import rules
 from partnerledger.functions.dates import month_of, previous_month
 from partnerledger.functions.money import or_zero, sum_if
 from partnerledger.functions.rules import status_is
-from partnerledger.functions.text import all_labels, mentions
+from partnerledger.functions.text import all_labels, fill, mentions
 from partnerledger.operators.billing import TERMS
 from partnerledger.operators.figures import partner_figures, status_board
 from partnerledger.operators.graphs import component_roots
@@ -76,45 +76,40 @@ def partner_profile(spark: SparkSession, data_dir: str, *, partner_id: int | Non
     Rows instead of nested lists keep a partner of any size spread over the cluster.
     """
     tables = open_tables(spark, data_dir)
-    sections = {
-        "partner": (
-            "partners",
-            "partner_id",
-            "partner_name",
-            "created_at",
-            F.coalesce("commission_type", F.lit("percentage")),
-            "flat_rate_amount",
-        ),
-        "booking": (
-            "bookings",
-            "booking_id",
-            "guest_name",
-            F.col("service_date").cast("timestamp_ntz"),
-            "status",
-            rules.display_revenue(),
-        ),
-        "invoice": ("invoices", "invoice_id", F.concat(F.lit("#"), "invoice_id"), "created_at", "status", "amount"),
-    }
-    names = ("section", "partner_id", "entry_id", "label", "entry_time", "state", "amount")
-    entries = stack(
-        *(
-            tables[table].select(F.lit(section), "partner_id", *values).toDF(*names)
-            for section, (table, *values) in sections.items()
-        )
+    terms = tables["partners"].select(
+        "partner_id",
+        F.lit("partner").alias("section"),
+        F.col("partner_id").alias("entry_id"),
+        F.col("partner_name").alias("label"),
+        F.col("created_at").alias("entry_time"),
+        F.coalesce("commission_type", F.lit("percentage")).alias("state"),
+        F.col("flat_rate_amount").alias("amount"),
     )
-    known = matching(where_equal(entries, partner_id=partner_id), tables["partners"].select("partner_id"))
-    newest_first = [F.desc_nulls_first("entry_time"), F.desc("entry_id")]
-    return number_rows(known, ["partner_id", "section"], newest_first, "sort_position", "section_size").select(
+    bookings = tables["bookings"].select(
+        "partner_id",
+        F.lit("booking").alias("section"),
+        F.col("booking_id").alias("entry_id"),
+        F.col("guest_name").alias("label"),
+        F.col("service_date").cast("timestamp_ntz").alias("entry_time"),
+        F.col("status").alias("state"),
+        rules.display_revenue().alias("amount"),
+    )
+    invoices = tables["invoices"].select(
         "partner_id",
-        "section",
-        "entry_id",
-        "sort_position",
-        "section_size",
-        "label",
-        F.to_date("entry_time").alias("entry_date"),
-        "state",
+        F.lit("invoice").alias("section"),
+        F.col("invoice_id").alias("entry_id"),
+        fill("#{invoice_id}").alias("label"),
+        F.col("created_at").alias("entry_time"),
+        F.col("status").alias("state"),
         "amount",
     )
+    entries = where_equal(stack(terms, bookings, invoices), partner_id=partner_id)
+    known = matching(entries, tables["partners"].select("partner_id"))
+    newest_first = [F.desc_nulls_first("entry_time"), F.desc("entry_id")]
+    numbered = number_rows(known, ["partner_id", "section"], newest_first, "sort_position", "section_size")
+    return numbered.withColumn("entry_date", F.to_date("entry_time")).select(
+        "partner_id", "section", "entry_id", "sort_position", "section_size", "label", "entry_date", "state", "amount"
+    )
 
 
 def traffic_month_report(
@@ -162,9 +157,7 @@ def partner_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The partners table knows only today's terms, but every line item has frozen those of its time.
     """
     tables = open_tables(spark, data_dir)
-    cycles = tables["invoices"].where(F.col("billing_cycle").isNotNull()).select(
-        "invoice_id", "partner_id", "billing_cycle"
-    )
+    cycles = tables["invoices"].where(rules.is_consolidated()).select("invoice_id", "partner_id", "billing_cycle")
     lines = lookup(tables["invoice_line_items"].select("invoice_id", "line_item_id", *TERMS), cycles, "invoice_id")
     runs = number_runs(lines, ["partner_id"], ["billing_cycle", "line_item_id"], TERMS, "period_number")
     periods = materialize(
@@ -175,9 +168,8 @@ def partner_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     latest = periods.groupBy("partner_id").agg(F.max("period_number").alias("latest"))
-    return lookup(periods, latest, "partner_id").withColumn(
-        "is_current", F.col("period_number") == F.col("latest")
-    ).drop("latest")
+    is_current = (F.col("period_number") == F.col("latest")).alias("is_current")
+    return lookup(periods, latest, "partner_id").select(*periods.columns, is_current)
 
 
 def duplicate_partner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,16 +179,14 @@ def duplicate_partner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     partners = tables["partners"]
-    values = partners.unpivot("partner_id", ["partner_email", "contact_info"], "kind", "value")
-    values = values.select(
-        F.col("partner_id").alias("node"), "kind", F.trim(F.lower("value")).alias("value")
-    ).where("value != ''")
-    shared = values.groupBy("kind", "value").agg(
-        F.min("node").alias("root"), F.count("*").alias("accounts")
-    ).where("accounts > 1")
-    roots = component_roots(
-        lookup(values, shared, ["kind", "value"]).where("node != root")
-    ).withColumnRenamed("node", "partner_id")
+    linking = ("partner_email", "contact_info")
+    folded = partners.select(
+        F.col("partner_id").alias("node"), *(F.trim(F.lower(name)).alias(name) for name in linking)
+    )
+    values = folded.unpivot("node", linking, "kind", "value").where("value != ''")
+    holders = values.groupBy("kind", "value").agg(F.min("node").alias("root"), F.count("*").alias("accounts"))
+    links = lookup(values, holders.where("accounts > 1"), ["kind", "value"]).where("node != root")
+    roots = component_roots(links).withColumnRenamed("node", "partner_id")
     owed = tables["invoices"].where(rules.is_outstanding()).groupBy("partner_id").agg(F.sum("amount").alias("owed"))
     members = partners.join(roots, "partner_id", "left").select(
         "partner_id", F.coalesce("root", "partner_id").alias("group_id")

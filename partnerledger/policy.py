@@ -21,8 +21,9 @@ class Policy:
     # Days of the month on which partners are billed and on which their forms are due.
     billing_day: int = 10
     deadline_day: int = 15
-    # A mail or document with more lines than this continues on further pages.
+    # A mail or document with more lines than this, or a form with more bookings, continues on further pages.
     lines_per_page: int = 5000
+    bookings_per_form: int = 1_000_000
     # How the programme presents itself in mails and invoices.
     sender_name: str = "Partner Programme"
     sender_email: str = "partners@example.org"

@@ -107,7 +107,8 @@ class Commit:
         parts = layout.parts
         if len(parts) > MAX_FOLDERS:
             parts, added = parts[:1], parts[1:]
-            rows = rows.union(self.spark.read.schema(rows.schema).parquet(*added)).hint("rebalance")
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(*added))
+            rows = rows.repartitionByRange(*(TABLES[table].key or rows.columns))
         written = self._write(table, rows.write.parquet)
         self.manifest.tables[table] = Layout(_columns(rows), [*parts, written], layout.changes)
 
@@ -120,7 +121,7 @@ class Commit:
             changes = changes.unionByName(remove.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
         if len(folders) >= MAX_FOLDERS:
             earlier = self.before.changes(table).drop("_sequence").join(changes, key, "left_anti")
-            folders, changes = [], changes.unionByName(earlier).hint("rebalance")
+            folders, changes = [], changes.unionByName(earlier).repartitionByRange(*key)
         written = self._write(table, changes.withColumn("_sequence", F.lit(len(folders))).write.parquet)
         self.manifest.tables[table] = Layout(_columns(rows), layout.parts, [*folders, written])
 

@@ -102,6 +102,10 @@ KEPT = {
     "partner_notes": Table(
         "note_id bigint, partner_id bigint, note string, created_by string, created_at timestamp_ntz", ("note_id",)
     ),
+    # The further pages of a form whose bookings are too many for its ``form_data``.
+    "form_pages": Table(
+        "partner_id bigint, report_month date, page bigint, form_data string", ("partner_id", "report_month", "page")
+    ),
     "upload_history": Table(
         "upload_id bigint, filename string, report_month date, outcome string, records_total bigint,"
         " records_success bigint, records_failed bigint, uploaded_by string, uploaded_at timestamp_ntz",
@@ -123,7 +127,9 @@ KEPT = {
     "payment_dead_letters": Table(
         "event_id string, event_time timestamp_ntz, received_at timestamp_ntz, body string, reason string"
     ),
-    "payment_events_seen": Table("event_day date, event_type string, event_id string"),
+    "payment_events_seen": Table(
+        "event_day date, event_type string, event_id string", ("event_day", "event_type", "event_id")
+    ),
     "payment_event_days": Table(
         "event_day date, event_type string, delivery_count bigint, event_count bigint, late_count bigint,"
         " last_received_at timestamp_ntz",
@@ -149,7 +155,9 @@ KEPT = {
         " completed_count bigint, completed_revenue decimal(20,2)",
         ("partner_id",),
     ),
-    "form_submissions_seen": Table("request_id bigint, unique_token string, received_at timestamp_ntz"),
+    "form_submissions_seen": Table(
+        "request_id bigint, unique_token string, received_at timestamp_ntz", ("request_id",)
+    ),
     "form_responses": Table(
         "unique_token string, partner_id bigint, sent_date timestamp_ntz, response_count bigint,"
         " first_response_at timestamp_ntz, response_state string",

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.money import or_zero
 from partnerledger.jobs.intake import take_portal_bookings
+from partnerledger.operators.booking_requests import check_booking_edits
 from partnerledger.operators.figures import booking_measures
 from partnerledger.operators.joins import matching
-from partnerledger.operators.requests import (
-    REQUEST_ORDER,
-    apply_edits,
-    check_booking_edits,
-    decisive_edits,
-    is_accepted,
-    on_route,
-)
+from partnerledger.operators.merging import apply_edits, decisive_edits
+from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import named, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import hours, moment
 from partnerledger.functions.rules import status_is_not
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import lacking, lookup, narrowed
+from partnerledger.operators.joins import already_logged, lacking, lookup, narrowed
 from partnerledger.operators.requests import on_route
 from partnerledger.operators.rows import last_per_key, stack
 from partnerledger.policy import INTAKE_TIME, STANDARD, Policy
@@ -37,9 +37,8 @@ def form_response_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     period_end = F.col("sent_date") + hours(policy.form_grace_days * 24)
-    state = first_label(
-        answered=F.col("response_count") > 0, waiting=period_end > moment(run_at)
-    ).otherwise("timed_out")
+    answered = F.col("response_count") > 0
+    state = first_label(answered=answered, waiting=period_end > moment(run_at)).otherwise("timed_out")
     expired = ledger["form_responses"].where(F.col("response_state") != state)
     if not expired.isEmpty():
         with ledger.commit("form_response_timeouts") as commit:
@@ -59,7 +58,7 @@ def _match(commit: Commit, arrivals: DataFrame, period_end: Column, state: Colum
     seen = commit["form_submissions_seen"]
     is_form = F.col("request_id").isNull()
     posted = arrivals.where(~is_form).select(*SUBMISSION).distinct()
-    fresh = lacking(posted, narrowed(seen.select("request_id"), arrivals.select("request_id")))
+    fresh = lacking(posted, already_logged(seen, arrivals.select("request_id")))
     commit.append("form_submissions_seen", fresh)
 
     known = narrowed(commit["form_responses"], arrivals.select("unique_token"))

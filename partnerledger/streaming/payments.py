@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import hours
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import flagged, lacking, lookup, narrowed
+from partnerledger.operators.joins import already_logged, flagged, lacking, lookup
 from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit, Ledger
@@ -51,9 +51,9 @@ def payment_event_windows_stream(
 
 
 def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
-    latest = deliveries.where(is_payment()).groupBy("external_invoice_id").agg(
-        F.max("received_at").alias("received_at")
-    )
+    """Merge the payments that are newer than any applied to their invoice, and set aside what fits none."""
+    payments = deliveries.where(is_payment())
+    latest = payments.groupBy("external_invoice_id").agg(F.max("received_at").alias("received_at"))
     reached = materialize(lookup(commit["invoices"], latest, "external_invoice_id"))
     known = commit["webhook_payments"].withColumnRenamed("received_at", "known_at")
     outdated = known.join(reached, "invoice_id").where("known_at >= received_at").select("invoice_id")
@@ -63,13 +63,10 @@ def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
     )
     commit.merge("invoices", paid)
     commit.merge("webhook_payments", paid)
-    reason = first_label(
-        unreadable=~F.col("readable"), missing_id=F.col("external_invoice_id").isNull()
-    ).otherwise("unknown_invoice")
-    commit.append(
-        "payment_dead_letters",
-        lacking(deliveries, reached.select("external_invoice_id").distinct()).withColumn("reason", reason),
-    )
+
+    unmatched = lacking(deliveries, reached.select("external_invoice_id").distinct())
+    fault = first_label(unreadable=~F.col("readable"), missing_id=F.col("external_invoice_id").isNull())
+    commit.append("payment_dead_letters", unmatched.withColumn("reason", fault.otherwise("unknown_invoice")))
 
 
 def _count_deliveries(commit: Commit, deliveries: DataFrame) -> None:
@@ -79,7 +76,7 @@ def _count_deliveries(commit: Commit, deliveries: DataFrame) -> None:
         F.count_if("late").alias("late_count"),
         F.max("received_at").alias("last_received_at"),
     )
-    seen = narrowed(commit["payment_events_seen"], deliveries.select(*DAY_AND_TYPE, "event_id"))
+    seen = already_logged(commit["payment_events_seen"], deliveries.select(*DAY_AND_TYPE, "event_id"))
     events = materialize(flagged(events, seen, "seen"))
     commit.append("payment_events_seen", events.where(~F.col("seen")))
     counted = stack(commit["payment_event_days"], events.withColumn("event_count", (~F.col("seen")).cast("bigint")))

@@ -39,12 +39,11 @@ def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     if not files.exists(ledger.spark, path):
         raise FileNotFoundError(path)
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    pattern = f"{literal[:-1]}[{literal[-1]}]"
     limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {
         "maxBytesPerTrigger": pace.bytes_per_batch
     }
-    return ledger.spark.readStream.schema(TABLES[table].columns).options(**limit).parquet(
-        f"{literal[:-1]}[{literal[-1]}]"
-    )
+    return ledger.spark.readStream.schema(TABLES[table].columns).options(**limit).parquet(pattern)
 
 
 def run_stream(

@@ -115,3 +115,11 @@ def test_every_scheduled_booking_can_be_read_back_from_the_paged_mails(spark, aw
         to_verify = any(row["service_date"] <= "2025-06-15" for row in bookings)
         assert own[0].links == ([f"https://forms.test/{tokens[partner_id]}"] if to_verify else [])
     assert pages[1][2].startswith("Monthly Partner Report - May 2025 (2 of ")
+
+
+def test_a_form_with_too_many_bookings_is_stored_in_pages_and_returned_whole(spark, tmp_path, out):
+    data = extract(tmp_path, partners=[partner(1)], bookings=[booking(number) for number in range(1, 6)])
+    forms = new_verification_forms(spark, data, out, policy=Policy(bookings_per_form=2))
+    assert values(forms, "booking_count", "form_data") == [(5, '{"retreats":[1,2,3,4,5]}')]
+    assert stored(spark, out, "verification_forms", "form_data") == ['{"retreats":[1,2]}']
+    assert stored(spark, out, "form_pages", "page", "form_data") == [(2, '{"retreats":[3,4]}'), (3, '{"retreats":[5]}')]
