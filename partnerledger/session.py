@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution is what splits a hot join key. The results depend on none of these settings.
+# Adaptive execution is what splits a hot join key, and the larger cache keeps a stream from compiling
+# the same code for every batch. The results depend on none of these settings.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

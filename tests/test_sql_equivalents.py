@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from partnerledger.catalog import catalog
@@ -9,16 +11,31 @@ from tests.support import assert_same_rows, run_sql
 STATED = [query for query in catalog().values() if equivalent_sql(query)]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_extract(spark, samples, query):
-    folder = str(samples / "sf0.01")
-    expected = run_sql(equivalent_sql(query), folder)
-    assert expected.num_rows
-    assert_same_rows(query(spark, folder), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, awkward):
+    """The selected comparisons, running side by side: on small data a query mostly waits for its planner.
+
+    The awkward rows are read with groups cut into slices, and in a time zone in which one of their
+    times does not exist.
+    """
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "America/New_York")
+    elsewhere.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {"sample": (spark, str(samples / "sf0.01")), "awkward": (elsewhere, awkward)}
+
+    def compare(query, data: str) -> None:
+        session, folder = settings[data]
+        expected = run_sql(equivalent_sql(query), folder)
+        assert expected.num_rows
+        assert_same_rows(query(session, folder), expected)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_awkward_rows(spark, awkward, many_slices, configure, query):
-    """Also with groups cut into slices, and in a time zone in which one of the stored times does not exist."""
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_same_rows(query(spark, awkward), run_sql(equivalent_sql(query), awkward))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_equals_its_sql(request, comparisons, data, query):
+    comparisons[request.node.name].result()
