@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(truncate=40)
+        result.show(50, truncate=40)
     if arguments.get("out_dir"):
         manifest = open_tables(spark, arguments["out_dir"]).manifest
         print(f"ledger at version {manifest.version}")

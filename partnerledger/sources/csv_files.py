@@ -33,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_upload_folder(spark: SparkSession, folder: str, report_month: date) -> DataFrame:
-    """The ``*.csv`` files of a folder as rows of ``traffic_uploads``.
+    """The ``*.csv`` files of a folder, except those of zero bytes, as rows of ``traffic_uploads``.
 
     A file's id follows from its name, month and content, so it is recognized when it comes again.
     """

@@ -1,6 +1,5 @@
 """Running a stream so that each micro-batch changes the ledger exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +10,9 @@ from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
 
+# By default Spark silently skips a new file whose timestamp is a week behind the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,12 +40,12 @@ def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     path = ledger.tables.input_path(table)
     if not files.exists(ledger.spark, path):
         raise FileNotFoundError(path)
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    pattern = f"{literal[:-1]}[{literal[-1]}]"
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {
-        "maxBytesPerTrigger": pace.bytes_per_batch
-    }
-    return ledger.spark.readStream.schema(TABLES[table].columns).options(**limit).parquet(pattern)
+    reader = ledger.spark.readStream.schema(TABLES[table].columns).option("maxFileAge", MAX_FILE_AGE)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_stream(

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut up, ordered, repeated or interrupted."""
 
+import os
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -195,3 +196,11 @@ def test_a_ledger_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path, ou
 def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         payment_event_windows_stream(spark, str(tmp_path))
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path, out):
+    data = extract(tmp_path, payment_events=[event("A", "X1")])
+    payment_event_windows_stream(spark, data, out)
+    add_file(data, "payment_events", [event("B", "X1")])
+    os.utime(max(Path(data, "payment_events.parquet").iterdir()), (1e9, 1e9))
+    assert values(payment_event_windows_stream(spark, data, out), "event_count") == [2]
