@@ -10,10 +10,10 @@ from partnerledger.functions.dates import long_date, long_month, moment
 from partnerledger.functions.rules import status_is
 from partnerledger.jobs.bookkeeping import with_new_ids
 from partnerledger.operators import notifications
-from partnerledger.operators.joins import flagged, lookup, with_contact
+from partnerledger.operators.joins import lookup, with_contact
 from partnerledger.operators.mail import form_address, render_templates
 from partnerledger.operators.payments import PAID_STATUS, provider_statuses
-from partnerledger.operators.rows import update_where
+from partnerledger.operators.rows import split, stack, update_where
 from partnerledger.policy import ALERT_TIME, MAILING_TIME, PAYMENT_CHECK_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -29,24 +29,15 @@ def payment_reconciliation_run(
     This catches payments whose webhook was never applied. Returns every invoice that was checked.
     """
     payment = {"status": F.lit("paid"), "paid_date": moment(run_at), "updated_at": moment(run_at)}
+    paid = status_is("paid")
     with Ledger(spark, data_dir, out_dir).commit("payment_reconciliation_run") as commit:
-        invoices = commit["invoices"]
-        awaited = invoices.where(status_is("sent") & F.col("external_invoice_id").isNotNull())
+        awaited, others = split(commit["invoices"], status_is("sent") & F.col("external_invoice_id").isNotNull())
         answered = lookup(awaited, provider_statuses(commit["payment_events"]), "external_invoice_id", "left")
         checked = materialize(update_where(answered, F.col("provider_status") == PAID_STATUS, **payment))
-        paid = checked.where(status_is("paid"))
-        commit.replace(
-            "invoices", update_where(flagged(invoices, paid.select("invoice_id"), "paid"), F.col("paid"), **payment)
-        )
-        commit.summarize(
-            checked,
-            checked=F.count("*"),
-            paid=F.count_if(status_is("paid")),
-            still_pending=F.count_if(status_is("sent")),
-        )
-        commit.append(
-            "notifications", with_new_ids(commit, notifications.invoice_paid(paid), ["invoice_id"], "notifications")
-        )
+        commit.replace("invoices", stack(others, checked))
+        commit.summarize(checked, checked=F.count("*"), paid=F.count_if(paid), still_pending=F.count_if(~paid))
+        entries = notifications.invoice_paid(checked.where(paid))
+        commit.append("notifications", with_new_ids(commit, entries, ["invoice_id"], "notifications"))
     return checked.select(
         "invoice_id", "partner_id", "external_invoice_id", "amount", "provider_status", "status", "paid_date"
     )

@@ -17,7 +17,7 @@ from partnerledger.operators.documents import consolidated_pages, provider_docum
 from partnerledger.operators.joins import flagged, lookup, with_contact
 from partnerledger.operators.mail import invoice_mails
 from partnerledger.operators.ordering import whole_lists
-from partnerledger.operators.rows import first_per_key, update_where, where_equal
+from partnerledger.operators.rows import first_per_key, split, stack, update_where, where_equal
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -48,15 +48,16 @@ def consolidated_invoicing_run(
     today, now = run_at.date(), moment(run_at)
     created = F.col("outcome") == "created"
     with Ledger(spark, data_dir, out_dir).commit("consolidated_invoicing_run") as commit:
-        partners, bookings = commit["partners"], commit["bookings"]
-        priced = materialize(price_bookings(bookings.where(rules.is_billable(today, policy)), partners, policy))
+        partners = commit["partners"]
+        billable, others = split(commit["bookings"], rules.is_billable(today, policy))
+        priced = materialize(price_bookings(billable, partners, policy))
         bills = with_contact(decide_bills(priced, commit["invoices"], next_month(today)), partners)
         bills = materialize(bills.withColumn("due_date", F.when(created, rules.due_date(now, policy))))
         _report_bills(commit, bills, next_month(today))
 
         to_issue = bills.where(created).withColumn("created_at", now)
+        commit.replace("bookings", stack(others, _flag_invoiced(billable, to_issue.select("partner_id"), run_at)))
         invoices, lines = issue_invoices(commit, to_issue, priced, "notifications")
-        commit.replace("bookings", _flag_invoiced(bookings, lines.select("booking_id"), run_at))
         commit.append("invoices", invoices)
         commit.append("invoice_line_items", lines)
         commit.append("notifications", notifications.invoice_created(invoices))
@@ -87,9 +88,10 @@ def invoiced_flag_backfill(
     """
     with Ledger(spark, data_dir, out_dir).commit("invoiced_flag_backfill") as commit:
         bookings = commit["bookings"].withColumn("invoiced_before", F.col("invoiced"))
+        already_flagged, unflagged = split(bookings, F.col("invoiced"))
         billed = billed_bookings(standing(commit["invoices"]), commit["invoice_line_items"])
-        overlooked = materialize(billed.join(bookings.where("invoiced IS NOT TRUE"), "booking_id", "left_semi"))
-        filled = _flag_invoiced(bookings.fillna({"invoiced": False}), overlooked, run_at)
+        overlooked = materialize(billed.join(unflagged, "booking_id", "left_semi"))
+        filled = stack(already_flagged, _flag_invoiced(unflagged.fillna({"invoiced": False}), overlooked, run_at))
         commit.replace("bookings", filled)
         commit.summarize(overlooked, flagged=F.count("*"))
     invoiced = F.col("invoiced")

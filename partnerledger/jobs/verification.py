@@ -11,7 +11,7 @@ from partnerledger.jobs.bookkeeping import new_requests, refused_verdicts, settl
 from partnerledger.operators.joins import with_contact
 from partnerledger.operators.mail import form_reminder_mails
 from partnerledger.operators.requests import is_accepted
-from partnerledger.operators.rows import update_where
+from partnerledger.operators.rows import split, stack, update_where
 from partnerledger.operators.submissions import apply_verdicts, close_forms, judge_submissions, judge_verdicts
 from partnerledger.policy import MAILING_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Ledger
@@ -64,27 +64,23 @@ def verification_reminder_run(
     unanswered = status_is("sent") & (F.col("report_month") == (report_month or previous_month(run_at.date())))
     if spare_since:
         unanswered &= F.col("sent_date").isNull() | (F.col("sent_date") < moment(spare_since))
-    reminded = F.col("recipient_email").isNotNull()
+    reminded = F.col("partner_email").isNotNull()
     with Ledger(spark, data_dir, out_dir).commit("verification_reminder_run") as commit:
-        forms = commit["verification_forms"]
-        due = with_contact(forms.where(unanswered).drop("form_data"), commit["partners"])
-        due = materialize(due.withColumn("deadline_text", long_date(F.lit(run_at.date()))))
-        addressed = forms.join(
-            due.select("unique_token", F.col("partner_email").alias("recipient_email"), "deadline_text"),
-            "unique_token",
-            "left",
-        )
-        updated = update_where(addressed, reminded, status=F.lit("overdue"), updated_at=moment(run_at))
-        commit.replace("verification_forms", updated)
-        commit.post(mail=form_reminder_mails(due, policy))
-        commit.summarize(due, reminded=F.count("*"))
-    return updated.select(
+        waiting, others = split(commit["verification_forms"], unanswered)
+        waiting = with_contact(waiting, commit["partners"], "left")
+        waiting = update_where(waiting, reminded, status=F.lit("overdue"), updated_at=moment(run_at))
+        waiting = materialize(waiting.withColumn("deadline_text", F.when(reminded, long_date(F.lit(run_at.date())))))
+        forms = stack(others, waiting)
+        commit.replace("verification_forms", forms)
+        commit.post(mail=form_reminder_mails(waiting.where(reminded), policy))
+        commit.summarize(waiting, reminded=F.count_if(reminded))
+    return forms.select(
         "unique_token",
         "partner_id",
         "report_month",
         "status",
         "updated_at",
         reminded.alias("reminded"),
-        "recipient_email",
+        F.col("partner_email").alias("recipient_email"),
         "deadline_text",
     )

@@ -51,9 +51,9 @@ def already_logged(log: DataFrame, keys: DataFrame) -> DataFrame:
     return narrowed(log.where(F.col(rising) >= keys.agg(F.min(rising)).scalar()).select(*keys.columns), keys)
 
 
-def with_contact(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    """The rows whose partner exists, with its name and mail address."""
-    return lookup(rows, partners.select("partner_id", "partner_name", "partner_email"), "partner_id")
+def with_contact(rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows with their partner's name and mail address; by default only those whose partner exists."""
+    return lookup(rows, partners.select("partner_id", "partner_name", "partner_email"), "partner_id", how)
 
 
 def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:

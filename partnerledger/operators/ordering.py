@@ -40,13 +40,16 @@ def number_all(rows: DataFrame, order: Order, name: str) -> Numbered:
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
-    """Number each group's rows from 1. ``size`` names an optional column for the group's row count."""
+    """Number each group's rows from 1. ``size`` names an optional column for the group's row count.
+
+    The summary rows are written so that Spark knows their size; if they are few, nothing is shuffled again.
+    """
     cut = _slices(rows, by, order)
     spans = cut.groupBy(*by, "_slice").agg(F.count("*").alias("_count"), F.max("_row").alias("_last"))
     carried = [(F.sum("_count").over(_across(by)) - F.col("_last")).alias("_shift")]
     if size:
         carried.append(F.sum("_count").over(Window.partitionBy(*by)).alias(size))
-    joined = cut.join(spans.select(*by, "_slice", *carried), [*by, "_slice"])
+    joined = cut.join(materialize(spans.select(*by, "_slice", *carried)), [*by, "_slice"])
     return joined.withColumn(name, F.col("_row") + F.col("_shift")).drop("_slice", "_row", "_shift")
 
 

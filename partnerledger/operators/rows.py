@@ -35,6 +35,14 @@ def where_equal(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
+def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet ``condition``, and all the others.
+
+    A job that rewrites a table joins only the part that can change; the rest is copied without a shuffle.
+    """
+    return rows.where(condition), rows.where(~condition.eqNullSafe(True))
+
+
 def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:
     """Set columns on the rows that meet ``condition`` and leave the other rows as they are."""
     return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
