@@ -29,6 +29,7 @@ def read_policy(path: str) -> Policy:
 
 
 def read_pace(text: str) -> Pace:
+    """A stream's pace from JSON text such as ``{"every": "1 minute"}``."""
     return Pace(**json.loads(text))
 
 
@@ -44,6 +45,7 @@ OPTION_TYPES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of the catalog."""
     parser = argparse.ArgumentParser(prog="partnerledger", description=__doc__.split("\n")[0])
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, query in sorted(catalog().items()):
@@ -54,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand and show or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     query, save = arguments.pop("query"), arguments.pop("save")
     spark = build_session()

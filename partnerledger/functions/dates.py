@@ -29,6 +29,7 @@ def moment(value: date | datetime) -> Column:
 
 
 def hours(count: int) -> Column:
+    """An interval of that many hours."""
     return F.make_dt_interval(hours=F.lit(count))
 
 

@@ -13,6 +13,7 @@ from partnerledger.sources.schemas import VERDICTS
 
 
 def status_is(*statuses: str) -> Column:
+    """Statuses match exactly; a null status gives null."""
     return F.col("status").isin(*statuses)
 
 
@@ -37,10 +38,12 @@ def billable_if_completed(today: date, policy: Policy) -> Column:
 
 
 def is_billable(today: date, policy: Policy) -> Column:
+    """A completed booking that the next billing run would charge."""
     return status_is("completed") & billable_if_completed(today, policy)
 
 
 def booking_stage(today: date) -> Column:
+    """The status, with scheduled split into upcoming and needs_verification."""
     scheduled = first_label(upcoming=is_upcoming(today), needs_verification=needs_verification(today))
     return scheduled.when(status_is(*VERDICTS), F.col("status")).otherwise("unknown")
 
@@ -57,6 +60,7 @@ def pays_flat_rate() -> Column:
 
 
 def effective_rate(policy: Policy) -> Column:
+    """The row's own percentage, or the standard one. Zero is a rate like any other."""
     return F.coalesce("commission_rate", F.lit(policy.standard_rate).cast(RATE))
 
 
@@ -76,6 +80,7 @@ def board_commission(revenue: Column, policy: Policy, bookings: Column) -> Colum
 
 
 def due_date(issued_at: Column, policy: Policy) -> Column:
+    """The day on which the payment term of an invoice ends."""
     return F.to_date(issued_at + hours(policy.payment_term_hours))
 
 
@@ -85,6 +90,7 @@ def is_consolidated() -> Column:
 
 
 def is_outstanding() -> Column:
+    """An invoice that asks for money and has not got it."""
     return status_is("pending", "sent")
 
 
@@ -100,6 +106,7 @@ def payment_is_overdue(today: date, policy: Policy) -> Column:
 
 
 def invoice_badge(today: date) -> Column:
+    """The colour class under which the dashboard shows an invoice."""
     badge = first_label(danger=days_overdue(today) > 0, success=status_is("paid"), info=status_is("sent"))
     return badge.otherwise("warning")
 

@@ -27,6 +27,7 @@ def fill(pattern: str, **values: Column) -> Column:
 
 
 def escape_html(text: Column | str) -> Column:
+    """Text made safe for HTML content and quoted attributes."""
     for character, entity in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text

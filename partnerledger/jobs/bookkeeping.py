@@ -44,10 +44,12 @@ def refusals(checked: DataFrame, source: str, source_id: str, item: Column, cont
 
 
 def refused_requests(checked: DataFrame) -> DataFrame:
+    """Quarantine rows for whole requests, with their raw body."""
     return refusals(checked, "api_requests", "request_id", F.lit(""), F.col("body"))
 
 
 def refused_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Quarantine rows for single verdicts of accepted requests, with what they said."""
     posted = F.to_json(F.struct("status", "final_revenue", "rescheduled_date", "notes"))
     return refusals(verdicts, "api_requests", "request_id", F.col("booking_text"), posted)
 

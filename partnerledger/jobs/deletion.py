@@ -16,7 +16,7 @@ from partnerledger.sources.schemas import FOREIGN_KEYS, TABLES
 from partnerledger.sources.scratch import materialize
 
 DELETE_ROUTES = {"partners": "partner_delete", "bookings": "booking_delete"}
-LINKS = (*FOREIGN_KEYS, ("partner_notes", "partner_id", "partners"))
+LINKS = (*FOREIGN_KEYS, ("partner_notes", "partner_id", "partners"), ("form_pages", "partner_id", "partners"))
 
 # A mail stays in the log when the booking or invoice that it was about goes; only the link is cleared.
 CLEARED_LINKS = {("email_activity_log", "related_booking_id"), ("email_activity_log", "related_invoice_id")}
@@ -35,17 +35,17 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         for table in _parents_first():
             if not commit.before.layout(table).parts:
                 continue
-            key = TABLES[table].key[0]
-            requested = named_ids(commit["api_requests"], DELETE_ROUTES[table], key) if table in DELETE_ROUTES else None
+            key = TABLES[table].key
+            route = DELETE_ROUTES.get(table)
+            requested = named_ids(commit["api_requests"], route, *key) if route else None
             rows = _with_effect(table, commit[table], requested, gone)
             commit.replace(table, rows.where("effect IS DISTINCT FROM 'deleted'"))
-            hit = rows.where(F.col("effect").isNotNull()).select(key, "effect")
+            hit = rows.where(F.col("effect").isNotNull()).select(*key, "effect")
             if table in parents:
                 hit = materialize(hit)
-                gone[table] = hit.select(key)
-            affected.append(
-                hit.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), "effect")
-            )
+                gone[table] = hit.select(*key)
+            row_key = F.concat_ws("/", *key).alias("row_key")
+            affected.append(hit.select(F.lit(table).alias("table_name"), row_key, "effect"))
         report = stack(*affected)
         path = commit.export("deleted_rows", report.write.parquet)
     return spark.read.schema(report.schema).parquet(path)

@@ -12,9 +12,9 @@ from partnerledger.functions.text import fill, first_label
 from partnerledger.jobs.bookkeeping import with_new_ids
 from partnerledger.operators import notifications
 from partnerledger.operators.billing import decide_bills, price_bookings
-from partnerledger.operators.charges import billed_bookings, standing
-from partnerledger.operators.documents import consolidated_pages, provider_documents, single_booking_pages
-from partnerledger.operators.joins import flagged, lookup, with_contact
+from partnerledger.operators.charges import billed_bookings, line_totals, standing
+from partnerledger.operators.documents import consolidated_pages, document_key, provider_documents, single_booking_pages
+from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed, with_contact
 from partnerledger.operators.mail import invoice_mails
 from partnerledger.operators.ordering import whole_lists
 from partnerledger.operators.rows import first_per_key, split, stack, update_where, where_equal
@@ -61,8 +61,7 @@ def consolidated_invoicing_run(
         commit.append("invoices", invoices)
         commit.append("invoice_line_items", lines)
         commit.append("notifications", notifications.invoice_created(invoices))
-        documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
-        commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
+        _hand_over(commit, invoices, lines, today, policy)
     eligible = F.col("line_count").alias("eligible_count")
     return bills.select("partner_id", "billing_cycle", "outcome", eligible, "amount", "lines_total", "due_date")
 
@@ -79,6 +78,36 @@ def issue_invoices(
     return invoices, with_new_ids(commit, lines, ["invoice_id", "service_date", "booking_id"], "invoice_line_items")
 
 
+def pending_invoice_dispatch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_at: datetime = BILLING_TIME,
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """Send out the pending consolidated invoices that have not gone to the outbox, and return them.
+
+    They come from real-time invoicing, or from a run in the application that broke off. Each gets
+    what the billing run gives its own: a document, a mail and, if it has none, an inbox entry.
+    """
+    with Ledger(spark, data_dir, out_dir).commit("pending_invoice_dispatch") as commit:
+        pending = commit["invoices"].where(rules.status_is("pending") & rules.is_consolidated())
+        unsent = commit.unposted("invoices", pending.select("*", document_key(F.lit(1)))).drop("message_key")
+        lines = materialize(matching(commit["invoice_line_items"], unsent.select("invoice_id")))
+        invoices = materialize(with_contact(pending.join(line_totals(lines), "invoice_id"), commit["partners"]))
+        _hand_over(commit, invoices, lines, run_at.date(), policy)
+        entries = notifications.invoice_created(invoices.withColumn("created_at", moment(run_at)))
+        about = ("related_invoice_id", "notification_type")
+        announced = narrowed(commit["notifications"], entries.select(*about)).select(*about).distinct()
+        unannounced = with_new_ids(commit, lacking(entries, announced), ["invoice_id"], "notifications")
+        commit.append("notifications", unannounced)
+        commit.summarize(invoices, dispatched=F.count("*"), amount=or_zero(F.sum("amount")))
+    return invoices.select(
+        "invoice_id", "partner_id", "partner_email", "billing_cycle", "line_count", "amount", "due_date"
+    )
+
+
 def invoiced_flag_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_at: datetime = BILLING_TIME
 ) -> DataFrame:
@@ -159,6 +188,12 @@ def mark_invoices_sent(
     return sent.select("invoice_id", "partner_id", "external_invoice_id", "status", "sent_date")
 
 
+def _hand_over(commit: Commit, invoices: DataFrame, lines: DataFrame, today: date, policy: Policy) -> None:
+    """Queue each invoice's document for the provider and its mail for the partner."""
+    documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
+    commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
+
+
 def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None:
     outcome = F.col("outcome")
     error = fill("{unpriced_count} completed booking(s) have no final revenue").alias("error")

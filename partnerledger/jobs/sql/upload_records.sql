@@ -19,7 +19,7 @@ shapes AS (
     SELECT upload_id, arg_min(cells, record_number) AS header, count(DISTINCT len(cells)) AS widths, count(*) AS height
     FROM lines GROUP BY 1
 ),
-judged AS (
+checked AS (
     SELECT upload_id, filename, report_month, uploaded_at, header,
            CASE WHEN array_to_string(tokens, '') <> content OR widths > 1 THEN 'malformed'
                 WHEN height > 1 AND list_has_all(header, ['partner_email', 'traffic_delivered', 'warm_leads_sent'])
@@ -31,7 +31,7 @@ records AS (
     SELECT j.* EXCLUDE (header), record_number, cells[list_position(header, 'partner_email')] AS partner_email,
            regexp_extract(cells[list_position(header, 'traffic_delivered')], '^\s*([+-]?\d+)', 1) AS visitors_text,
            regexp_extract(cells[list_position(header, 'warm_leads_sent')], '^\s*([+-]?\d+)', 1) AS leads_text
-    FROM judged j
+    FROM checked j
     LEFT JOIN (FROM lines WHERE record_number > 0) l ON l.upload_id = if(outcome = 'imported', j.upload_id, NULL)
 )
 SELECT records.*, partner_id, if(visitors_text = '', 0, try_cast(visitors_text AS INT)) AS visitors,

@@ -60,7 +60,7 @@ def traffic_csv_import(
 
 
 def traffic_upload_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the uploaded files and record each one's outcome and failed records, leaving the traffic table alone."""
+    """Check the uploaded files and record each one's outcome and failed records, leaving the traffic table alone."""
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_upload_history") as commit:
         record_uploads(commit, split_uploads(commit["traffic_uploads"]))
@@ -91,7 +91,7 @@ def traffic_insert_missing(
 def record_uploads(commit: Commit, records: DataFrame) -> DataFrame:
     """Check split uploads, write their history and quarantine, and return the checked records.
 
-    An upload that is judged again replaces its earlier entries, as its partners may exist by now.
+    An upload that is checked again replaces its earlier entries, as its partners may exist by now.
     """
     checked = materialize(check_records(records, commit["partners"]))
     item = F.coalesce(F.col("record_number").cast("string"), F.lit(""))

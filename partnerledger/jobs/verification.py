@@ -12,7 +12,7 @@ from partnerledger.operators.joins import with_contact
 from partnerledger.operators.mail import form_reminder_mails
 from partnerledger.operators.requests import is_accepted
 from partnerledger.operators.rows import split, stack, update_where
-from partnerledger.operators.submissions import apply_verdicts, close_forms, judge_submissions, judge_verdicts
+from partnerledger.operators.submissions import apply_verdicts, check_submissions, check_verdicts, close_forms
 from partnerledger.policy import MAILING_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Ledger
 from partnerledger.sources.scratch import materialize
@@ -26,13 +26,13 @@ def verification_submission_run(spark: SparkSession, data_dir: str, out_dir: str
     """
     with Ledger(spark, data_dir, out_dir).commit("verification_submission_run") as commit:
         forms = commit["verification_forms"]
-        judged = materialize(judge_submissions(new_requests(commit, commit["api_requests"], "form_submit"), forms))
-        accepted = judged.where(is_accepted())
-        verdicts = materialize(judge_verdicts(accepted, commit["bookings"]))
+        checked = materialize(check_submissions(new_requests(commit, commit["api_requests"], "form_submit"), forms))
+        accepted = checked.where(is_accepted())
+        verdicts = materialize(check_verdicts(accepted, commit["bookings"]))
         bookings = apply_verdicts(commit["bookings"], verdicts.where(is_accepted()))
         commit.replace("bookings", bookings)
         commit.replace("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
-        settle(commit, judged, refused_verdicts(verdicts))
+        settle(commit, checked, refused_verdicts(verdicts))
     return bookings.select(
         "booking_id",
         "partner_id",

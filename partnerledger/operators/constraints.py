@@ -74,6 +74,7 @@ def core_rules() -> list[Rule]:
 
 
 def strict_rules() -> list[Rule]:
+    """The secondary unique keys and the length limit of names."""
     return [
         *(Rule(table, columns, "unique") for table, columns in SECONDARY_KEYS),
         *(

@@ -17,6 +17,7 @@ from partnerledger.policy import Policy
 
 
 def booking_measures(today: date) -> dict[str, Column]:
+    """Aggregates over bookings, by name. A sum without values is null."""
     return {
         "upcoming_count": F.count_if(rules.is_upcoming(today)),
         "needs_verification_count": F.count_if(rules.needs_verification(today)),
@@ -29,6 +30,7 @@ def booking_measures(today: date) -> dict[str, Column]:
 
 
 def invoice_measures() -> dict[str, Column]:
+    """Aggregates over invoices, by name. A sum without values is null."""
     return {
         "pending_count": F.count_if(status_is("pending")),
         "sent_count": F.count_if(status_is("sent")),

@@ -61,11 +61,13 @@ def letters(rows: DataFrame, key: Column, subject: Column, content: Column, poli
 
 
 def invoice_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
+    """The mail that tells a partner of its new invoice."""
     content = fill(INVOICE_TEXT, due=long_date("due_date"))
     return letters(invoices, fill("invoice/{invoice_id}"), fill(INVOICE_SUBJECT), content, policy)
 
 
 def form_reminder_mails(forms: DataFrame, policy: Policy) -> DataFrame:
+    """The mail that asks for an unanswered form, with its link and ``deadline_text``."""
     content = fill(REMINDER_TEXT, link=escape_html(form_address(policy)))
     return letters(
         forms, fill("form_reminder/{partner_id}/{report_month}/{form_id}"), fill(REMINDER_SUBJECT), content, policy

@@ -38,10 +38,12 @@ def invoice_created(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_paid(invoices: DataFrame) -> DataFrame:
+    """For paid invoices, dated at their payment."""
     return _notify(invoices, INVOICE_PAID, related_invoice_id=F.col("invoice_id"), created_at=F.col("paid_date"))
 
 
 def booking_reported(bookings: DataFrame) -> DataFrame:
+    """For new bookings, dated at their creation."""
     return _notify(bookings, BOOKING_REPORTED, related_booking_id=F.col("booking_id"))
 
 

@@ -29,6 +29,7 @@ def read_events(deliveries: DataFrame) -> DataFrame:
 
 
 def is_payment() -> Column:
+    """A delivery that reports the payment of some invoice."""
     return F.col("event_type").eqNullSafe(PAID_EVENT) & F.col("external_invoice_id").isNotNull()
 
 

@@ -21,6 +21,7 @@ def on_route(*routes: str) -> Column:
 
 
 def is_accepted() -> Column:
+    """A checked row against which there is no ``reason``."""
     return F.col("reason").isNull()
 
 

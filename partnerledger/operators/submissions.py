@@ -25,7 +25,7 @@ ANSWER_KEY = r"\A(status|final_revenue|rescheduled_date|notes)_(0|[1-9][0-9]*)\z
 VERDICT_COLUMNS = ("status", "final_net_revenue", "rescheduled_date", "verification_date", "notes", "updated_at")
 
 
-def judge_submissions(requests: DataFrame, forms: DataFrame) -> DataFrame:
+def check_submissions(requests: DataFrame, forms: DataFrame) -> DataFrame:
     """Give distinct submissions their form's partner and month, and a ``reason`` unless accepted.
 
     An open form accepts the first readable request with its token, and no other.
@@ -42,8 +42,8 @@ def judge_submissions(requests: DataFrame, forms: DataFrame) -> DataFrame:
         bad_body=~F.col("readable"),
         already_submitted=~F.col("open") | (F.col("request_id") != F.col("first_request")),
     )
-    judged = lookup(posted, addressed, "token", "left").withColumn("reason", refusal)
-    return judged.drop("readable", "open", "first_request")
+    checked = lookup(posted, addressed, "token", "left").withColumn("reason", refusal)
+    return checked.drop("readable", "open", "first_request")
 
 
 def read_answers(requests: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def read_answers(requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
+def check_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
     """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own."""
     verdicts = materialize(read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable"))
     owners = narrowed(bookings, verdicts.select("booking_id")).select("booking_id", F.col("partner_id").alias("owner"))

@@ -21,7 +21,7 @@ UPLOAD_COLUMNS = ("upload_id", "filename", "report_month", "uploaded_by", "uploa
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each sound file, and one row without ``record_number`` per refused file.
 
-    A file is judged within its own row, so this needs no shuffle and works on streams too.
+    A file is checked within its own row, so this needs no shuffle and works on streams too.
     """
     rows = F.col("rows")
     files = with_computed(uploads, "rows", F.transform(split_records(F.coalesce("file_data", F.lit(""))), split_fields))
@@ -34,9 +34,9 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     from_end = F.struct(
         *((-F.array_position(F.reverse("header"), name)).cast("int").alias(name) for name in REQUIRED_COLUMNS)
     )
-    judged = files.withColumns({"outcome": outcome, "places": from_end})
+    checked = files.withColumns({"outcome": outcome, "places": from_end})
     body = F.when(F.col("outcome") == "imported", F.slice(rows, 2, F.size(rows)))
-    records = judged.select(*UPLOAD_COLUMNS, "outcome", "places", F.posexplode_outer(body).alias("index", "record"))
+    records = checked.select(*UPLOAD_COLUMNS, "outcome", "places", F.posexplode_outer(body).alias("index", "record"))
 
     def value(name: str) -> Column:
         return field_value(F.element_at("record", F.col("places")[name]))

@@ -13,7 +13,7 @@ from partnerledger.operators.joins import lookup, matching, with_contact
 from partnerledger.operators.monthly_report import BOOKING_ORDER
 from partnerledger.operators.ordering import number_rows
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
-from partnerledger.operators.submissions import judge_submissions, judge_verdicts, read_answers
+from partnerledger.operators.submissions import check_submissions, check_verdicts, read_answers
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
@@ -109,12 +109,12 @@ def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     requests = tables["api_requests"].select("request_id", "received_at", "route", "token", "body")
     posted = distinct_requests(requests, "form_submit")
-    judged = materialize(judge_submissions(posted, tables["verification_forms"]))
+    checked = materialize(check_submissions(posted, tables["verification_forms"]))
     kinds = {"applied_count": None, "foreign_count": "foreign_booking", "unknown_count": "unknown_booking"}
-    counts = judge_verdicts(judged.where(is_accepted()), tables["bookings"]).groupBy("request_id").agg(
+    counts = check_verdicts(checked.where(is_accepted()), tables["bookings"]).groupBy("request_id").agg(
         *(F.count_if(F.col("reason").eqNullSafe(reason)).alias(name) for name, reason in kinds.items())
     )
-    return judged.join(counts, "request_id", "left").select(
+    return checked.join(counts, "request_id", "left").select(
         "request_id",
         "partner_id",
         "report_month",

@@ -30,6 +30,12 @@ class Policy:
     form_url: str = "https://partners.example.org/verify/"
     currency: str = "USD"
 
+    def __post_init__(self) -> None:
+        if not (1 <= self.billing_day <= 28 and 1 <= self.deadline_day <= 28):
+            raise ValueError("billing_day and deadline_day must be days that every month has")
+        if min(self.lines_per_page, self.bookings_per_form) < 1:
+            raise ValueError("a page must hold at least one entry")
+
 
 STANDARD = Policy()
 

@@ -22,6 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:

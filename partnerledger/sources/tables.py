@@ -44,6 +44,7 @@ def manifest_path(folder: str, version: int) -> str:
 
 
 def read_manifest(spark: SparkSession, folder: str, version: int) -> Manifest:
+    """The state of the ledger in ``folder`` after commit number ``version``."""
     stored = json.loads(files.read_text(spark, manifest_path(folder, version)))
     return Manifest(**stored | {"tables": {name: Layout(**layout) for name, layout in stored["tables"].items()}})
 

@@ -10,10 +10,10 @@ from partnerledger.functions.money import or_zero
 from partnerledger.jobs.intake import take_portal_bookings
 from partnerledger.operators.booking_requests import check_booking_edits
 from partnerledger.operators.figures import booking_measures
-from partnerledger.operators.joins import matching
+from partnerledger.operators.joins import narrowed
 from partnerledger.operators.merging import apply_edits, decisive_edits
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
-from partnerledger.operators.rows import named, stack
+from partnerledger.operators.rows import named, split, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -47,34 +47,32 @@ def booking_stats_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("booking_stats_recount") as commit:
         commit.replace("partner_booking_stats", _figures(commit["bookings"], commit["booking_edits"], today))
-    checked = check_booking_edits(
-        read_feed(ledger, "api_requests", pace).where(on_route("booking_update", "booking_delete"))
-    )
-    edits = checked.where(is_accepted() & F.col("booking_id").isNotNull()).select(
-        "booking_id", "deleted", *REQUEST_ORDER, *COUNTED_VALUES
-    )
+    requests = read_feed(ledger, "api_requests", pace).where(on_route("booking_update", "booking_delete"))
+    accepted = check_booking_edits(requests.where(F.col("booking_id").isNotNull())).where(is_accepted())
+    edits = accepted.select("booking_id", "deleted", *REQUEST_ORDER, *COUNTED_VALUES)
     run_stream(ledger, "booking_stats_stream", edits, partial(_revise_figures, today=today), pace)
     return ledger["partner_booking_stats"]
 
 
 def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
-    edited = edits.select("booking_id").distinct()
-    earlier = matching(commit["booking_edits"], edited)
+    """Find each edited booking's decisive edit so far, and move its partner's figures by the difference."""
+    edited = edits.select("booking_id")
+    earlier = narrowed(commit["booking_edits"], edited)
     current = decisive_edits(stack(earlier, edits), "booking_id")
     commit.merge("booking_edits", current)
 
-    bookings = materialize(
-        matching(commit["bookings"], edited).select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
-    )
-    stored = matching(commit["partner_booking_stats"], bookings.select("partner_id").distinct())
-    taken_back = _figures(bookings, earlier, today).withColumns(
-        {name: -F.col(name) for name in (*COUNTS, "completed_revenue")}
-    )
-    revised = stack(stored, taken_back, _figures(bookings, current, today)).groupBy("partner_id").agg(
-        *(F.sum(name).alias(name) for name in COUNTS), or_zero(F.sum("completed_revenue")).alias("completed_revenue")
+    counted = commit["bookings"].select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
+    bookings = materialize(narrowed(counted, edited))
+    negated = {name: -F.col(name) for name in (*COUNTS, "completed_revenue")}
+    contributions = stack(
+        narrowed(commit["partner_booking_stats"], bookings.select("partner_id")),
+        _figures(bookings, earlier, today).withColumns(negated),
+        _figures(bookings, current, today),
     )
-    revised = materialize(revised)
-    commit.merge("partner_booking_stats", revised.where("booking_count > 0"), remove=revised.where("booking_count = 0"))
+    sums = {name: F.sum(name) for name in COUNTS} | {"completed_revenue": or_zero(F.sum("completed_revenue"))}
+    revised = materialize(contributions.groupBy("partner_id").agg(*named(sums)))
+    remaining, emptied = split(revised, F.col("booking_count") > 0)
+    commit.merge("partner_booking_stats", remaining, remove=emptied)
 
 
 def _figures(bookings: DataFrame, edits: DataFrame, today: date) -> DataFrame:

@@ -27,9 +27,9 @@ from partnerledger.operators.submissions import (
     VERDICT_COLUMNS,
     apply_verdicts,
     billing_moments,
+    check_submissions,
+    check_verdicts,
     close_forms,
-    judge_submissions,
-    judge_verdicts,
 )
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
@@ -60,7 +60,7 @@ def submission_invoicing_stream(
     """Apply arriving forms and bill each partner after the first one that leaves it billable.
 
     A partner that cannot be billed keeps its verdicts and is tried again after its next form, or by
-    the monthly run. New invoices stay pending until ``invoice_payloads`` hands them over. Returns
+    the monthly run. New invoices wait for ``pending_invoice_dispatch`` to send them out. Returns
     the invoices issued this way for the cycle, each with the request that led to it.
     """
     ledger = Ledger(spark, data_dir, out_dir)
@@ -73,12 +73,12 @@ def submission_invoicing_stream(
 
 def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Policy) -> None:
     cycle = next_month(today)
-    judged = _judge(commit, posted, cycle)
-    accepted = judged.where(is_accepted())
+    checked = _check_batch(commit, posted, cycle)
+    accepted = checked.where(is_accepted())
     rewind = _plan_rewind(commit, accepted, cycle)
     submissions = stack(accepted, rewind.submissions)
-    verdicts = materialize(judge_verdicts(submissions, commit["bookings"]))
-    _record_submissions(commit, judged, verdicts, cycle)
+    verdicts = materialize(check_verdicts(submissions, commit["bookings"]))
+    _record_submissions(commit, checked, verdicts, cycle)
 
     applied = verdicts.where(is_accepted())
     before = _bookings_before(commit, accepted, applied, rewind)
@@ -89,27 +89,27 @@ def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Po
     commit.merge("bookings", update_where(changed, F.col("billed"), invoiced=F.lit(True)))
 
 
-def _judge(commit: Commit, posted: DataFrame, cycle: date) -> DataFrame:
+def _check_batch(commit: Commit, posted: DataFrame, cycle: date) -> DataFrame:
     """The batch's new requests, and those that lose their form to an earlier one among them, each with its reason."""
     fresh = new_requests(commit, posted, "form_submit").withColumn("fresh", F.lit(True))
     holders = narrowed(where_equal(commit["accepted_submissions"], billing_cycle=cycle), posted.select("token"))
     forms = flagged(commit["verification_forms"], holders.select(F.col("token").alias("unique_token")), "contested")
     reopened = update_where(forms, F.col("contested"), status=F.lit("sent"))
-    judged = judge_submissions(stack(fresh, holders.select(*POSTED)), reopened)
-    return materialize(judged.where(F.col("fresh") | ~is_accepted()))
+    checked = check_submissions(stack(fresh, holders.select(*POSTED)), reopened)
+    return materialize(checked.where(F.col("fresh") | ~is_accepted()))
 
 
-def _record_submissions(commit: Commit, judged: DataFrame, verdicts: DataFrame, cycle: date) -> None:
+def _record_submissions(commit: Commit, checked: DataFrame, verdicts: DataFrame, cycle: date) -> None:
     """Log the requests, close their forms and quarantine what is refused.
 
     The refused verdicts of a request that has now lost its form leave the quarantine.
     """
-    accepted = judged.where(is_accepted())
-    commit.merge("request_log", judged)
+    accepted = checked.where(is_accepted())
+    commit.merge("request_log", checked)
     commit.merge("accepted_submissions", accepted.withColumn("billing_cycle", F.lit(cycle)))
     forms = matching(commit["verification_forms"], accepted.select(F.col("token").alias("unique_token")))
     commit.merge("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
-    refused = refused_requests(judged)
+    refused = refused_requests(checked)
     moot = matching(commit["quarantine"].where("item != ''"), refused.select("source", "source_id"))
     commit.merge("quarantine", stack(refused, refused_verdicts(verdicts)), remove=moot)
 

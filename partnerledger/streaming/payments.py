@@ -10,7 +10,7 @@ from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, restart_tallies, run_stream
 
 DAY_AND_TYPE = ("event_day", "event_type")
 
@@ -26,6 +26,7 @@ def payment_webhook_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     deliveries = read_events(read_feed(ledger, "payment_events", pace))
     of_interest = deliveries.where(~F.col("readable") | (F.col("event_type") == PAID_EVENT))
+    restart_tallies(ledger, "payment_webhook_stream", "payment_dead_letters")
     run_stream(ledger, "payment_webhook_stream", of_interest, _apply_payments, pace)
     invoices = flagged(ledger["invoices"], ledger["webhook_payments"].select("invoice_id"), "has_payment")
     return invoices.select("invoice_id", "partner_id", "amount", "status", "paid_date", "has_payment")
@@ -46,6 +47,7 @@ def payment_event_windows_stream(
         "received_at",
         (F.col("received_at") > F.col("event_time") + hours(1)).alias("late"),
     )
+    restart_tallies(ledger, "payment_event_windows_stream", "payment_event_days", "payment_events_seen")
     run_stream(ledger, "payment_event_windows_stream", deliveries, _count_deliveries, pace)
     return ledger["payment_event_days"]
 

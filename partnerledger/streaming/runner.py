@@ -48,6 +48,18 @@ def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
+    """Empty the tables in which a stream tallies its input, if they were taken over from another ledger.
+
+    In a new ledger the stream reads its feed from the beginning, and would add everything again.
+    """
+    manifest = ledger.tables.manifest
+    if name not in manifest.marks and manifest.tables.keys() & tables:
+        with ledger.commit(f"{name}_restart") as commit:
+            for table in tables:
+                commit.replace(table, commit[table].limit(0))
+
+
 def run_stream(
     ledger: Ledger, name: str, rows: DataFrame, apply: Callable[[Commit, DataFrame], object], pace: Pace
 ) -> None:

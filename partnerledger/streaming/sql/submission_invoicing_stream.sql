@@ -2,7 +2,7 @@
 WITH states AS (
     SELECT s.partner_id, s.request_id, s.received_at, coalesce(v.status, b.status) AS status,
            if(v.status IS NULL, b.final_net_revenue, v.final_revenue) AS revenue
-    FROM ({{plans/judged_submissions}}) s
+    FROM ({{plans/checked_submissions}}) s
     JOIN bookings b ON b.partner_id = s.partner_id
     LEFT JOIN ({{jobs/applied_verdicts}}) v
            ON v.booking_id = b.booking_id AND (v.received_at, v.request_id) <= (s.received_at, s.request_id)

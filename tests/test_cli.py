@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from partnerledger.catalog import catalog
-from partnerledger.cli import build_parser, main
+from partnerledger.cli import build_parser, main, read_policy
 from partnerledger.streaming.runner import Pace
 from tests.support import completed, extract, partner, values
 
@@ -33,6 +33,12 @@ def test_options_are_typed_and_the_day_is_required():
         parser.parse_args(["consolidated_invoicing_run", "in", "out"])
 
 
+def test_a_policy_with_an_impossible_day_is_refused(tmp_path):
+    (tmp_path / "policy.json").write_text('{"deadline_day": 31}')
+    with pytest.raises(ValueError, match="every month"):
+        read_policy(str(tmp_path / "policy.json"))
+
+
 def test_the_help_lists_everything():
     text = build_parser().format_help()
     assert all(name in text for name in catalog())

@@ -10,6 +10,7 @@ from partnerledger.jobs.invoicing import (
     invoice_payloads,
     invoiced_flag_backfill,
     mark_invoices_sent,
+    pending_invoice_dispatch,
     single_booking_invoice_payloads,
 )
 from tests.support import booking, completed, exported, extract, invoice, line, outbox, partner, stored, values
@@ -153,6 +154,29 @@ def test_receipts_turn_pending_invoices_into_sent_ones(spark, billed, out, tmp_p
     assert states[:3] == [(10, "failed", None), (11, "sent", "X-11"), (12, "pending", None)]
 
 
+def test_pending_invoices_are_dispatched_once_and_not_after_the_billing_run_did(spark, billed, tmp_path, out):
+    assert pending_invoice_dispatch(spark, billed).isEmpty()
+    known = {
+        "notification_id": 1,
+        "notification_type": "invoice_paid",
+        "title": "T",
+        "message": "M",
+        "related_invoice_id": 1,
+    }
+    data = extract(
+        tmp_path,
+        partners=[partner(1)],
+        invoices=[invoice(number, status="pending", billing_cycle=f"2025-0{number}-01") for number in (1, 2, 3)],
+        invoice_line_items=[line(1, 1, 1), line(2, 2, 2)],
+        notifications=[known],
+    )
+    for dispatched in ([1, 2], []):
+        assert values(pending_invoice_dispatch(spark, data, out), "invoice_id") == dispatched
+        keys = [message["message_key"] for channel in ("invoices", "mail") for message in outbox(out, channel)]
+        assert keys == ["INV-1/1", "INV-2/1", "invoice/1", "invoice/2"]
+        assert stored(spark, out, "notifications", "related_invoice_id", "title") == [(1, "T"), (2, "Invoice Created")]
+
+
 def test_a_long_invoice_is_paged_in_the_outbox_and_whole_in_the_result(spark, tmp_path, out):
     lines = [line(number, 1, 10 - number) for number in range(1, 6)]
     data = extract(

@@ -10,7 +10,7 @@ import pytest
 
 from partnerledger import Ledger
 from partnerledger.equivalents import equivalent_sql
-from partnerledger.jobs.invoicing import invoice_payloads
+from partnerledger.jobs.invoicing import pending_invoice_dispatch
 from partnerledger.jobs.traffic import traffic_csv_import
 from partnerledger.jobs.verification import verification_submission_run
 from partnerledger.streaming.bookings import booking_stats_stream, portal_booking_stream
@@ -141,7 +141,7 @@ def test_a_late_earlier_form_replaces_an_invoice_unless_the_provider_has_it(spar
     )
     submission_invoicing_stream(spark, data, out)
     if handed_over:
-        invoice_payloads(spark, data, out, status="pending")
+        pending_invoice_dispatch(spark, data, out)
     add_file(data, "api_requests", [submit(1), submit(2)])
     submission_invoicing_stream(spark, data, out)
     invoice_id, booking_id, amount = billed
@@ -204,3 +204,13 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path
     add_file(data, "payment_events", [event("B", "X1")])
     os.utime(max(Path(data, "payment_events.parquet").iterdir()), (1e9, 1e9))
     assert values(payment_event_windows_stream(spark, data, out), "event_count") == [2]
+
+
+@pytest.mark.parametrize(
+    "stream, table",
+    [(payment_event_windows_stream, "payment_event_days"), (payment_webhook_stream, "payment_dead_letters")],
+)
+def test_a_ledger_started_from_another_counts_no_delivery_twice(spark, tmp_path, out, stream, table):
+    stream(spark, extract(tmp_path, payment_events=[event("A", "X1")]), out)
+    stream(spark, out, str(tmp_path / "branch"))
+    assert stored(spark, str(tmp_path / "branch"), table) == stored(spark, out, table) != []
