@@ -14,8 +14,9 @@ from partnerledger.operators.traffic import (
     COUNTS,
     PARTNER_MONTH,
     check_records,
+    cut_uploads,
     overwrite_counts,
-    split_uploads,
+    read_records,
     upload_history,
     winning_records,
 )
@@ -47,7 +48,7 @@ def traffic_csv_import(
             uploads = read_upload_folder(spark, csv_dir, report_month.replace(day=1))
         else:
             uploads = commit["traffic_uploads"]
-        checked = record_uploads(commit, split_uploads(uploads))
+        checked = record_uploads(commit, cut_uploads(uploads))
         winners, inserted = choose_winners(commit, checked, run_at)
         commit.replace(
             "monthly_traffic_reports", stack(overwrite_counts(commit["monthly_traffic_reports"], winners), inserted)
@@ -63,7 +64,7 @@ def traffic_upload_history(spark: SparkSession, data_dir: str, out_dir: str | No
     """Check the uploaded files and record each one's outcome and failed records, leaving the traffic table alone."""
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_upload_history") as commit:
-        record_uploads(commit, split_uploads(commit["traffic_uploads"]))
+        record_uploads(commit, cut_uploads(commit["traffic_uploads"]))
     return ledger["upload_history"].drop("uploaded_by", "uploaded_at")
 
 
@@ -88,11 +89,12 @@ def traffic_insert_missing(
     return stack(stored.withColumn("inserted", F.lit(False)), added).select(*PARTNER_MONTH, *COUNTS, "inserted")
 
 
-def record_uploads(commit: Commit, records: DataFrame) -> DataFrame:
-    """Check split uploads, write their history and quarantine, and return the checked records.
+def record_uploads(commit: Commit, chunks: DataFrame) -> DataFrame:
+    """Check uploads given in chunks, write their history and quarantine, and return the checked records.
 
     An upload that is checked again replaces its earlier entries, as its partners may exist by now.
     """
+    records = materialize(read_records(chunks))
     checked = materialize(check_records(records, commit["partners"]))
     item = F.coalesce(F.col("record_number").cast("string"), F.lit(""))
     refused = refusals(checked, "traffic_uploads", "upload_id", item, F.coalesce("partner_email", "filename"))

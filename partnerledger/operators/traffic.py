@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from partnerledger.functions.csv_text import field_value, leading_integer, split_fields, split_records
 from partnerledger.functions.json_fields import with_computed
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import lookup
-from partnerledger.operators.rows import last_per_key
+from partnerledger.operators.joins import lacking, lookup
+from partnerledger.operators.rows import first_per_key, last_per_key, named, split, stack
 
 # The columns that an upload must have, in any order and among any others.
 COUNTS = ("traffic_delivered", "warm_leads_sent")
@@ -16,49 +16,66 @@ REQUIRED_COLUMNS = ("partner_email", *COUNTS)
 PARTNER_MONTH = ["partner_id", "report_month"]
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 UPLOAD_COLUMNS = ("upload_id", "filename", "report_month", "uploaded_by", "uploaded_at")
+RECORDS_PER_CHUNK = 5000
 
 
-def split_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per record of each sound file, and one row without ``record_number`` per refused file.
+def cut_uploads(uploads: DataFrame, chunk_size: int = RECORDS_PER_CHUNK) -> DataFrame:
+    """Cut each file into chunks of records, each with the file's header, so that a huge file can be shared out.
 
-    A file is checked within its own row, so this needs no shuffle and works on streams too.
+    A file without records gives one empty chunk. Works on streams too.
     """
-    rows = F.col("rows")
-    files = with_computed(uploads, "rows", F.transform(split_records(F.coalesce("file_data", F.lit(""))), split_fields))
-    files = with_computed(files.drop("file_data"), "header", F.transform(F.get(rows, 0), field_value))
-    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
-    outcome = first_label(
-        malformed=F.exists(rows, lambda row: row.isNull() | (F.size(row) != F.size("header"))),
-        missing_columns=(F.size(rows) < 2) | (F.size(absent) > 0),
-    ).otherwise("imported")
-    from_end = F.struct(
-        *((-F.array_position(F.reverse("header"), name)).cast("int").alias(name) for name in REQUIRED_COLUMNS)
+    files = with_computed(uploads, "lines", split_records(F.coalesce("file_data", F.lit(""))))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), F.lit(chunk_size))
+    chunks = F.transform(
+        starts,
+        lambda start: F.struct(start.alias("first_record"), F.slice("lines", start + 1, chunk_size).alias("records")),
     )
-    checked = files.withColumns({"outcome": outcome, "places": from_end})
-    body = F.when(F.col("outcome") == "imported", F.slice(rows, 2, F.size(rows)))
-    records = checked.select(*UPLOAD_COLUMNS, "outcome", "places", F.posexplode_outer(body).alias("index", "record"))
+    headed = files.withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
+    return headed.select(*UPLOAD_COLUMNS, "header", F.inline(chunks))
+
+
+def read_records(chunks: DataFrame) -> DataFrame:
+    """One row per record of each sound chunk, and one row without ``record_number`` per faulty chunk."""
+    spread = chunks.repartition("upload_id", "first_record")
+    parsed = with_computed(spread, "header", F.transform(split_fields(F.col("header")), field_value))
+    parsed = with_computed(parsed, "records", F.transform("records", split_fields))
+    header, records = F.col("header"), F.col("records")
+    fault = first_label(
+        malformed=header.isNull() | F.exists(
+            records, lambda record: record.isNull() | (F.size(record) != F.size(header))
+        ),
+        missing_columns=(F.size(records) == 0) | (F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)) > 0),
+    )
+    from_end = {name: (-F.array_position(F.reverse(header), name)).cast("int") for name in REQUIRED_COLUMNS}
+    checked = parsed.withColumns({"outcome": fault.otherwise("imported"), "places": F.struct(*named(from_end))})
+    usable = F.posexplode_outer(F.when(F.col("outcome") == "imported", records)).alias("index", "record")
 
     def value(name: str) -> Column:
         return field_value(F.element_at("record", F.col("places")[name]))
 
-    return records.select(
+    return checked.select(*UPLOAD_COLUMNS, "outcome", "places", "first_record", usable).select(
         *UPLOAD_COLUMNS,
         "outcome",
-        (F.col("index") + 1).alias("record_number"),
+        (F.col("first_record") + F.col("index")).alias("record_number"),
         value("partner_email").alias("partner_email"),
         *(leading_integer(value(name)).alias(name) for name in COUNTS),
     )
 
 
 def check_records(records: DataFrame, partners: DataFrame) -> DataFrame:
-    """Find each record's partner by its exact address, and give every unusable row a ``reason``."""
+    """Find each record's partner by its exact address, and give every unusable row a ``reason``.
+
+    One faulty chunk refuses its whole file, which is then a single row without a record.
+    """
+    sound, faulty = split(records, F.col("outcome") == "imported")
+    refused = first_per_key(faulty, ["upload_id"], [F.col("outcome") != "malformed"])
     accounts = partners.groupBy("partner_email").agg(F.min("partner_id").alias("partner_id"))
+    matched = lookup(lacking(sound, refused.select("upload_id")), accounts, "partner_email", "left")
     refusal = first_label(
         unknown_partner=F.col("partner_id").isNull(),
         count_out_of_range=F.col("traffic_delivered").isNull() | F.col("warm_leads_sent").isNull(),
     )
-    reason = F.when(F.col("outcome") == "imported", refusal).otherwise(F.col("outcome"))
-    return lookup(records, accounts, "partner_email", "left").withColumn("reason", reason)
+    return stack(matched.withColumn("reason", refusal), refused.withColumn("reason", F.col("outcome")))
 
 
 def upload_history(checked: DataFrame) -> DataFrame:

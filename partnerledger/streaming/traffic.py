@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partnerledger.jobs.traffic import choose_winners, record_uploads
 from partnerledger.operators.joins import matching
 from partnerledger.operators.rows import stack
-from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, overwrite_counts, split_uploads
+from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, overwrite_counts
 from partnerledger.policy import INTAKE_TIME
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
@@ -35,13 +35,13 @@ def traffic_upload_stream(
         stored = commit["monthly_traffic_reports"]
         uploaded = matching(stored, commit["traffic_origins"].select(*PARTNER_MONTH))
         commit.replace("traffic_totals", _add_up(_as_rows(stored, 1), _as_uploads(uploaded)))
-    records = split_uploads(read_feed(ledger, "traffic_uploads", pace))
-    run_stream(ledger, "traffic_upload_stream", records, partial(_import_records, run_at=run_at), pace)
+    chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
+    run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace)
     return ledger["traffic_totals"]
 
 
-def _import_records(commit: Commit, records: DataFrame, run_at: datetime) -> None:
-    winners, inserted = choose_winners(commit, record_uploads(commit, records), run_at)
+def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
+    winners, inserted = choose_winners(commit, record_uploads(commit, chunks), run_at)
     replaced = matching(commit["monthly_traffic_reports"], winners.select(*PARTNER_MONTH))
     written = stack(overwrite_counts(replaced, winners), inserted)
     commit.merge("monthly_traffic_reports", written)

@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from partnerledger import open_tables
 from partnerledger.jobs.intake import partner_intake
 from partnerledger.jobs.traffic import traffic_csv_import, traffic_insert_missing
+from partnerledger.operators.traffic import check_records, cut_uploads, read_records
 from tests.support import extract, partner, request, stored, upload, values
 
 HEADER = "partner_email,traffic_delivered,warm_leads_sent\n"
@@ -89,3 +91,12 @@ def test_missing_months_are_filled_once(spark, tmp_path, out):
     assert values(traffic_insert_missing(spark, data, out), "inserted") == [False, True, True]
     assert values(traffic_insert_missing(spark, data, out), "inserted") == [False, False, False]
     assert stored(spark, out, "monthly_traffic_reports", *FIGURES) == [(7, 1, 1, None), (8, 1, 0, 0), (9, 2, 0, 0)]
+
+
+def test_the_size_of_the_chunks_changes_nothing(spark, awkward):
+    tables = open_tables(spark, awkward)
+    whole, cut = (
+        values(check_records(read_records(cut_uploads(tables["traffic_uploads"], size)), tables["partners"]))
+        for size in (1000, 2)
+    )
+    assert cut == whole
