@@ -25,11 +25,15 @@ def cut_uploads(uploads: DataFrame, chunk_size: int = RECORDS_PER_CHUNK) -> Data
     A file without records gives one empty chunk. Works on streams too.
     """
     files = with_computed(uploads, "lines", split_records(F.coalesce("file_data", F.lit(""))))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), F.lit(chunk_size))
-    chunks = F.transform(
-        starts,
-        lambda start: F.struct(start.alias("first_record"), F.slice("lines", start + 1, chunk_size).alias("records")),
-    )
+    last = F.greatest(F.size("lines") - 1, F.lit(1))
+
+    def chunk_from(start: Column) -> Column:
+        """Lines are fetched by position, because ``slice`` would walk the whole file for every chunk."""
+        positions = F.sequence(start, F.least(start + chunk_size - 1, last))
+        records = F.array_compact(F.transform(positions, lambda position: F.get("lines", position)))
+        return F.struct(start.alias("first_record"), records.alias("records"))
+
+    chunks = F.transform(F.sequence(F.lit(1), last, F.lit(chunk_size)), chunk_from)
     headed = files.withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
     return headed.select(*UPLOAD_COLUMNS, "header", F.inline(chunks))
 
@@ -40,11 +44,10 @@ def read_records(chunks: DataFrame) -> DataFrame:
     parsed = with_computed(spread, "header", F.transform(split_fields(F.col("header")), field_value))
     parsed = with_computed(parsed, "records", F.transform("records", split_fields))
     header, records = F.col("header"), F.col("records")
+    ragged = F.exists(records, lambda record: record.isNull() | (F.size(record) != F.size(header)))
+    absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)
     fault = first_label(
-        malformed=header.isNull() | F.exists(
-            records, lambda record: record.isNull() | (F.size(record) != F.size(header))
-        ),
-        missing_columns=(F.size(records) == 0) | (F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)) > 0),
+        malformed=header.isNull() | ragged, missing_columns=(F.size(records) == 0) | (F.size(absent) > 0)
     )
     from_end = {name: (-F.array_position(F.reverse(header), name)).cast("int") for name in REQUIRED_COLUMNS}
     checked = parsed.withColumns({"outcome": fault.otherwise("imported"), "places": F.struct(*named(from_end))})
