@@ -16,7 +16,7 @@ from partnerledger.operators.joins import lookup
 from partnerledger.operators.ordering import number_rows, running_totals
 
 TURN_KEY = ["conv_id", "turn", "digest"]
-ZERO_WIDTH_SPACE = "​"
+ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 
 @dataclass(frozen=True)
