@@ -15,7 +15,8 @@ INCLUDE = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 def equivalent_sql(query: Callable) -> str | None:
     """The statement for a report, job or stream; ``None`` if SQL cannot state its result."""
-    source = _source(query.__module__.split(".")[1], query.__name__)
+    package = query.__module__.removeprefix("partnerledger.").partition(".")[0]
+    source = _source(package, query.__name__)
     return _expanded(source) if source.is_file() else None
 
 
