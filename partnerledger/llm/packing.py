@@ -74,10 +74,9 @@ def pack_documents(
     )
     nowhere = F.lit(None).cast("bigint")
     unplaced = pieces.where("length = 0").withColumns({"sequence_id": nowhere, "offset": nowhere})
-    order = [("length", "descending"), *((name, "ascending") for name in pieces.columns if name != "length")]
 
     def pack_batch(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        batch = batch.drop_columns("batch").sort_by(order)
+        batch = _hardest_first(batch.drop_columns("batch"), limits.capacity)
         columns = (batch[name].to_pylist() for name in ("length", "source", "cluster_id"))
         bins, offsets = zip(*best_fit(*columns, limits))
         sequence_ids = pa.array([(key[0].as_py() << 32) + number for number in bins], pa.int64())
@@ -140,5 +139,16 @@ def best_fit(
         yield number, limits.capacity - room
 
 
+def _hardest_first(pieces: pa.Table, capacity: int) -> pa.Table:
+    """The pieces from the longest down, but first the cluster that leaves most room in the bins it needs anyway."""
+    ties = [(name, "ascending") for name in pieces.column_names if name != "length"]
+    pieces = pieces.sort_by([("length", "descending"), *ties])
+    clusters, room = pieces["cluster_id"].to_pylist(), Counter()
+    for cluster, length in zip(clusters, pieces["length"].to_pylist()):
+        room[cluster] += capacity - length
+    first = {cluster for cluster, left in room.most_common(1) if left > capacity}
+    return pieces.take(sorted(range(len(clusters)), key=lambda index: clusters[index] not in first))
+
+
 def _bits(values: Iterable[Hashable]) -> dict[Hashable, int]:
     return {value: 1 << position for position, value in enumerate(values)}
