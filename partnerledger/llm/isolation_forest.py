@@ -1,53 +1,66 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): random splits isolate an unusual row in few steps."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): random splits isolate an unusual row in few steps.
+
+The rows that are scored were mostly not in the sample. One that lies beyond a node's values would have
+widened the range of its split, and been cut off there with a chance that grows with the distance. Path
+lengths are averaged over that chance, so a row stands out even in a feature that never varied.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
+NODE = [("feature", np.int8), ("low", float), ("high", float), ("split", float), ("path_length", float)]
+
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Trees stored as heaps, one a row: node ``n`` sends values above its split to ``2n + 1``, others to ``2n``."""
+    """Trees stored as heaps, one a row: node ``n`` sends values above its split to ``2n + 1``, others to ``2n``.
+
+    Ranges count as wider by ``tolerance``, the difference in a feature that means little.
+    """
 
-    features: np.ndarray
-    splits: np.ndarray
-    path_lengths: np.ndarray
+    trees: np.ndarray
     depth: int
     usual_length: float
+    tolerance: float
 
     @classmethod
-    def grow(cls, sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
+    def grow(cls, sample: np.ndarray, trees: int, tree_rows: int, tolerance: float, seed: int) -> "IsolationForest":
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(sample))
         depth = max(tree_rows - 1, 0).bit_length()
-        shape = (trees, 2 << depth)
-        features, splits, lengths = np.zeros(shape, np.int8), np.full(shape, np.inf), np.zeros(shape)
+        forest = np.full((trees, 2 << depth), np.array((0, -np.inf, np.inf, np.inf, 0), NODE))
 
-        def split(tree: int, node: int, rows: np.ndarray, level: int) -> None:
-            varying = np.flatnonzero((rows != rows[:1]).any(axis=0))
-            if level == depth or not len(varying):
-                lengths[tree, node << (depth - level)] = level + _usual_length(len(rows))
+        def split(tree: np.ndarray, node: int, rows: np.ndarray, level: int) -> None:
+            if level == depth or len(rows) < 2:
+                tree["path_length"][node << (depth - level)] = level + _usual_length(len(rows))
                 return
-            feature = features[tree, node] = varying[random.integers(len(varying))]
+            feature = random.integers(rows.shape[1])
             values = rows[:, feature]
-            splits[tree, node] = random.uniform(values.min(), values.max())
-            above = values > splits[tree, node]
-            split(tree, 2 * node, rows[~above], level + 1)
-            split(tree, 2 * node + 1, rows[above], level + 1)
+            low, high = values.min(), values.max()
+            tree[node] = (feature, low, high, cut := random.uniform(low, high), 0)
+            split(tree, 2 * node, rows[values <= cut], level + 1)
+            split(tree, 2 * node + 1, rows[values > cut], level + 1)
 
-        for tree in range(trees):
+        for tree in forest:
             split(tree, 1, random.choice(sample, tree_rows, replace=False), 0)
-        return cls(features, splits, lengths, depth, max(_usual_length(tree_rows), 1.0))
+        forest["split"][forest["low"] == forest["high"]] = np.inf
+        return cls(forest, depth, max(_usual_length(tree_rows), 1.0), tolerance)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: a half for a path of the usual length, and more for a shorter one."""
         each, total = np.arange(len(rows)), np.zeros(len(rows))
-        for features, splits, lengths in zip(self.features, self.splits, self.path_lengths):
-            node = np.ones(len(rows), np.int64)
-            for _ in range(self.depth):
-                node = 2 * node + (rows[each, features[node]] > splits[node])
-            total += lengths[node]
-        return 2 ** (-total / len(self.splits) / self.usual_length)
+        for tree in self.trees:
+            node, still_in = np.ones(len(rows), np.int64), np.ones(len(rows))
+            for steps in range(1, self.depth + 1):
+                value, low, high = rows[each, tree["feature"][node]], tree["low"][node], tree["high"][node]
+                beyond = np.abs(value - np.clip(value, low, high))
+                cut_off = still_in * beyond / (beyond + high - low + self.tolerance)
+                total += cut_off * steps
+                still_in -= cut_off
+                node = 2 * node + (value > tree["split"][node])
+            total += still_in * tree["path_length"][node]
+        return 2 ** (-total / len(self.trees) / self.usual_length)
 
 
 def _usual_length(rows: int) -> float:

@@ -42,6 +42,7 @@ FEATURES = (
     ("n_punctuation", "n_words"),
     ("n_capitals", "word_chars"),
 )
+FEATURE_TOLERANCE = 0.1
 
 
 def judge_quality(
@@ -68,7 +69,8 @@ def judge_quality(
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = materialize(lookup(statistics.where("NOT base_failed"), verdicts, "doc_id"))
 
-    forest = IsolationForest.grow(_sample(labelled.where("quality = 1"), sample_rows, seed), trees, tree_rows, seed)
+    sample = _sample(labelled.where("quality = 1"), sample_rows, seed)
+    forest = IsolationForest.grow(sample, trees, tree_rows, FEATURE_TOLERANCE, seed)
     threshold = _calibrated(labelled.withColumn("anomaly", _anomaly(forest)), max_good_loss)
     scored = statistics.withColumn("anomaly", F.when(~F.col("base_failed"), _anomaly(forest)))
     return scored.withColumn("kept", F.coalesce(F.col("anomaly") <= threshold, F.lit(False)))
