@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import or_empty, per_text
+from partnerledger.llm.texts import broadcast_if_small, or_empty, per_text
 from partnerledger.sources.scratch import materialize
 
 NGRAM_LENGTHS = (4, 6, 8)
 HASH_FACTOR = np.uint32(0x9E3779B1)
 SIEVE_BITS = 18
 NGRAMS_AT_ONCE = 4_000_000
-MAX_BROADCAST_LABELS = 1_000_000
 
 # Every ASCII character but letters and digits separates words.
 SEPARATORS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -71,10 +70,8 @@ def train_toxicity(
     Null labels are ignored, and of several for one id the highest counts. A repeated document counts
     each time. Without any toxic example, no text is predicted toxic.
     """
-    verdicts = materialize(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    if verdicts.count() <= MAX_BROADCAST_LABELS:
-        verdicts = F.broadcast(verdicts)
-    examples = docs.select("doc_id", "text").join(verdicts, "doc_id")
+    verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    examples = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
     toxic, clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
 
     ngrams, in_toxic, in_clean = _telling_ngrams(examples, toxic, clean, max_features, min_chi_square)
@@ -138,7 +135,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ngrams, counts = np.unique(np.concatenate(buffers[label]), return_counts=True)
         buffers[label].clear()
         filled[label] = 0
-        return pa.record_batch({"ngram": ngrams.astype(np.int64), "toxic": counts * label, "clean": counts * (1 - label)})
+        toxic = counts * label
+        return pa.record_batch({"ngram": ngrams.astype(np.int64), "toxic": toxic, "clean": counts - toxic})
 
     for batch in batches:
         for label, text in zip(batch["toxic"].to_pylist(), batch["text"]):
