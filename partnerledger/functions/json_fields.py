@@ -4,12 +4,16 @@ Fields whose JSON type matters are declared ``variant``: that keeps ``1e3`` apar
 and never sends an amount through a float.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from partnerledger.functions.text import PLAIN_DECIMAL
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_FIELD, END_SECRET = "_end_of_body", secrets.token_hex(16)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,14 +26,18 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, schema: str) -> DataFrame:
-    """Add ``fields``: ``body`` read as the struct or map ``schema``, null unless it is one JSON object.
+    """Add ``fields``: ``body`` read as the struct or map of strings ``schema``, null unless it is one JSON object.
 
-    Spark ignores any text after an object, so the body is parsed inside an array and the element
-    put behind it must be the next and last one.
+    Spark ignores any text after a value, so the body is parsed inside an array, whose next and last
+    element must be the one put behind it. That holds a secret, or a body could bring its own.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{schema}>", STRICT_JSON)
-    whole = (F.size("fields") == 2) & F.get("fields", 1).isNull()
-    return with_computed(rows, "fields", parsed).withColumn("fields", F.when(whole, F.get("fields", 0)))
+    element = DataType.fromDDL(schema)
+    if isinstance(element, StructType):
+        element.add(END_FIELD, "string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"{END_FIELD}":"{END_SECRET}"}}]'))
+    whole = (F.size("fields") == 2) & (F.get("fields", 1)[END_FIELD] == END_SECRET)
+    parsed = with_computed(rows, "fields", F.from_json(wrapped, ArrayType(element), STRICT_JSON))
+    return parsed.withColumn("fields", F.when(whole, F.get("fields", 0)))
 
 
 def as_type(field: Column | str, data_type: str) -> Column:

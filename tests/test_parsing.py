@@ -46,8 +46,11 @@ def test_only_one_whole_json_object_has_fields(spark):
         '{"a": 1,}',
     ]
     others += ['{"a": "raw\nbreak"}', '{"a": "bad \\q escape"}', '{"other": "bad \\q escape"}', '{"a": 01}']
-    parsed = json_fields.with_fields(bodies(spark, objects + others), "struct<a: string>")
-    assert outcomes(parsed, F.col("fields").isNotNull()) == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    others += ['{"a": "x"},null] junk', '{"a": "x"},{"_end_of_body": "guess"}] junk', '{"a": "x"},[1', "{},null"]
+    expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    for schema in ("struct<a: string>", "struct<>", "map<string, string>"):
+        parsed = json_fields.with_fields(bodies(spark, objects + others), schema)
+        assert outcomes(parsed, F.col("fields").isNotNull()) == expected
 
 
 def test_no_cut_off_event_is_readable(spark):
