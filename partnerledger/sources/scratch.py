@@ -4,7 +4,6 @@ A written table outlives any executor, fixes values that are drawn at random, an
 optimizer its true size, so that a small one is joined without shuffling the other side.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,16 +16,23 @@ from partnerledger.sources import files
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir`` or by ``setCheckpointDir``."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    """The session's checkpoint folder. A local session that has none uses its warehouse instead."""
+    if root := checkpoint_folder(spark):
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="partnerledger-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,18 +40,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/partnerledger-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as read back, by ``spark`` if that is given.
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path whose content lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    if not (parent := _scope.get()):
+        parent = new_folder(spark, "scratch")
+        system, location = files.resolve(spark, parent)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return f"{parent}/{uuid.uuid4().hex}"
+
 
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
-    """
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a ``scratch_folder`` and return them as read back, by ``spark`` if that is given."""
     spark = spark or rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    path = scratch_folder(spark)
     rows.write.parquet(path)
-    if not scope:
-        system, location = files.resolve(spark, path)
-        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
