@@ -2,11 +2,17 @@
 
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partnerledger.sources import files
+from partnerledger.sources.scratch import materialize, scratch_folder
+
+COPY_PREFIX = "copy-"
+
 # RFC 4180 quoting, nothing trimmed, times to the microsecond. Null is an empty field; empty text is "".
 DIALECT = {
     "header": True,
@@ -33,16 +39,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_upload_folder(spark: SparkSession, folder: str, report_month: date) -> DataFrame:
-    """The ``*.csv`` files of a folder, except those of zero bytes, as rows of ``traffic_uploads``.
+    """Every file of a folder whose name ends in ``.csv``, in any case, as a row of ``traffic_uploads``.
 
     A file's id follows from its name, month and content, so it is recognized when it comes again.
+    ``uploaded_at`` is the time of its last change, in UTC.
+
+    Spark passes over empty files and those it takes for hidden, so the folder is listed here. Empty
+    files get their row from the list, and hidden ones are read from a copy under another name.
     """
-    filename, month = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), F.lit(report_month)
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv").select(
-        F.xxhash64(filename, month, "content").alias("upload_id"),
-        filename.alias("filename"),
+    listed = [entry for entry in files.entries(spark, folder) if entry.is_file and entry.name.lower().endswith(".csv")]
+    contents = [_contents(spark, folder, name_from=1)]
+    if hidden := [entry.name for entry in listed if entry.name.startswith(("_", "."))]:
+        copies = scratch_folder(spark)
+        for name in hidden:
+            files.copy(spark, f"{folder}/{name}", f"{copies}/{COPY_PREFIX}{name}")
+        contents.append(_contents(spark, copies, name_from=len(COPY_PREFIX) + 1))
+    entries = spark.createDataFrame(listed, "filename string, is_file boolean, size bigint, changed_at timestamp_ntz")
+    empty = entries.where("size = 0").select("filename", F.lit(b"").alias("content"))
+    month = F.lit(report_month)
+    return reduce(DataFrame.union, contents, empty).join(materialize(entries), "filename").select(
+        F.xxhash64("filename", month, "content").alias("upload_id"),
+        "filename",
         month.alias("report_month"),
         F.lit(None).cast("string").alias("uploaded_by"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("changed_at").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_data"),
     )
+
+
+def _contents(spark: SparkSession, folder: str, name_from: int) -> DataFrame:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    visible = spark.read.load(folder, format="binaryFile", pathGlobFilter="[!_.]*.[cC][sS][vV]")
+    return visible.select(F.substr(name, F.lit(name_from)).alias("filename"), "content")

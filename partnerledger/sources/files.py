@@ -1,9 +1,22 @@
 """The few file operations that Spark has no call for, on whichever file system a path names."""
 
+import os
+from datetime import datetime, timedelta
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing. Its time is in UTC."""
+
+    name: str
+    is_file: bool
+    size: int
+    changed_at: datetime
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -21,6 +34,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What a folder holds, hidden files included."""
+    system, location = resolve(spark, folder)
+    return [
+        Entry(
+            status.getPath().getName(),
+            status.isFile(),
+            status.getLen(),
+            datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
+        )
+        for status in system.listStatus(location)
+    ]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = resolve(spark, path)
@@ -42,10 +74,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a finished file or folder its public name in one step. Fails if that name is taken."""
+    """Give a finished file or folder its public name in one step. Fails if that name is taken.
+
+    On a local or mounted disk a rename would overwrite a file that appeared just before, so the name
+    is claimed by a hard link there.
+    """
     system, location = resolve(spark, path)
+    source = resolve(spark, staged)[1]
     system.mkdirs(location.getParent())
-    if system.exists(location):
-        raise FileExistsError(path)
-    if not system.rename(resolve(spark, staged)[1], location):
-        raise OSError(f"could not move {staged} to {path}")
+    if system.getUri().getScheme() == "file" and system.isFile(source):
+        os.link(source.toUri().getPath(), location.toUri().getPath())
+    elif system.exists(location) or not system.rename(source, location):
+        raise FileExistsError(path) if system.exists(location) else OSError(f"could not move {staged} to {path}")
