@@ -18,6 +18,11 @@ def previous_month(day: date) -> date:
     return add_months(day, -1).replace(day=1)
 
 
+def reported_month(named: date | None, today: date) -> date:
+    """First day of the month of the ``named`` day, or without one of the month that a report sent today covers."""
+    return named.replace(day=1) if named else previous_month(today)
+
+
 def next_month(day: date) -> date:
     """First day of the month after ``day``: the billing cycle of an invoice issued on ``day``."""
     return add_months(day, 1).replace(day=1)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partnerledger.functions.dates import hours, moment
+from partnerledger.functions.dates import add_months, hours, moment
 from partnerledger.functions.money import RATE, percent_of
 from partnerledger.functions.text import first_label
 from partnerledger.policy import Policy
@@ -111,6 +111,11 @@ def invoice_badge(today: date) -> Column:
     return badge.otherwise("warning")
 
 
+def in_form_window(today: date, months_back: int = 3, months_ahead: int = 12) -> Column:
+    """A booking that an open form shows, whatever its status."""
+    return F.col("service_date").between(add_months(today, -months_back), add_months(today, months_ahead))
+
+
 def form_is_overdue(today: date, policy: Policy) -> Column:
     """A form that is still unanswered after the grace period."""
     return status_is("sent") & (F.col("sent_date") < moment(today - timedelta(policy.form_grace_days)))

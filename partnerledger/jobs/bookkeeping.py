@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.operators.joins import already_logged, flagged, lacking
+from partnerledger.operators.joins import already_logged, flagged
 from partnerledger.operators.ordering import Order, number_all
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
 from partnerledger.operators.rows import stack
@@ -22,7 +22,7 @@ def with_new_ids(commit: Commit, rows: DataFrame, order: Order, *tables: str) ->
 def new_requests(commit: Commit, requests: DataFrame, *routes: str) -> DataFrame:
     """The distinct requests on these routes that no earlier run has dealt with."""
     logged = already_logged(commit["request_log"], requests.where(on_route(*routes)).select("request_id"))
-    return lacking(distinct_requests(requests, *routes), logged)
+    return distinct_requests(requests, *routes).join(logged, "request_id", "left_anti")
 
 
 def competing_requests(commit: Commit, *routes: str) -> DataFrame:
@@ -31,10 +31,9 @@ def competing_requests(commit: Commit, *routes: str) -> DataFrame:
     An edit that is logged late must lose against a newer one that has been applied already.
     """
     log = commit["request_log"]
-    unrefused = lacking(
-        distinct_requests(commit["api_requests"], *routes), log.where(~is_accepted()).select("request_id")
-    )
-    return flagged(unrefused, log.select("request_id"), "seen")
+    requests = distinct_requests(commit["api_requests"], *routes)
+    unrefused = requests.join(log.where(~is_accepted()), "request_id", "left_anti")
+    return flagged(unrefused, log.select("request_id"), "seen", unique=True)
 
 
 def refusals(checked: DataFrame, source: str, source_id: str, item: Column, content: Column) -> DataFrame:

@@ -73,16 +73,16 @@ def rendered_payment_reminders(
     including templates that are inactive or use an unknown tag and so give no mail.
     """
     with Ledger(spark, data_dir, out_dir).commit("rendered_payment_reminders") as commit:
-        occasions = with_contact(commit["invoices"], commit["partners"]).withColumns(
+        occasions = with_contact(commit["invoices"].where(rules.is_outstanding()), commit["partners"]).withColumns(
             {
-                "send_trigger": F.when(rules.is_outstanding(), "payment_overdue"),
                 "days_waiting": F.datediff(F.lit(run_at.date()), "due_date"),
                 "related_invoice_id": F.col("invoice_id"),
             }
         )
         mails = render_templates(
             occasions,
-            commit["email_templates"],
+            commit["email_templates"].where("send_trigger = 'payment_overdue'"),
+            "invoice_id",
             partnerName=F.col("partner_name"),
             invoiceId=F.col("invoice_id"),
             amount=F.col("amount"),
@@ -106,15 +106,12 @@ def rendered_form_reminders(
     The delay counts from the day the form was sent. Otherwise like ``rendered_payment_reminders``.
     """
     with Ledger(spark, data_dir, out_dir).commit("rendered_form_reminders") as commit:
-        occasions = with_contact(commit["verification_forms"], commit["partners"]).withColumns(
-            {
-                "send_trigger": F.when(status_is("sent", "overdue"), "verification_overdue"),
-                "days_waiting": F.datediff(F.lit(run_at.date()), F.to_date("sent_date")),
-            }
-        )
+        unanswered = with_contact(commit["verification_forms"].where(status_is("sent", "overdue")), commit["partners"])
+        occasions = unanswered.withColumn("days_waiting", F.datediff(F.lit(run_at.date()), F.to_date("sent_date")))
         mails = render_templates(
             occasions,
-            commit["email_templates"],
+            commit["email_templates"].where("send_trigger = 'verification_overdue'"),
+            "form_id",
             partnerName=F.col("partner_name"),
             reportMonth=long_month("report_month"),
             verificationUrl=form_address(policy),
@@ -131,7 +128,7 @@ def _queue_and_log(commit: Commit, mails: DataFrame, about: str, run_at: datetim
         mails.withColumnRenamed("partner_email", "recipient_email").select(key, about, "partner_id", *RENDERED)
     )
     rendered = mails.where("outcome = 'rendered'").drop("outcome")
-    commit.post(mail=rendered)
+    commit.post(mail=rendered.withColumnRenamed("html", "body"))
     entries = with_new_ids(
         commit, commit.unposted("mail", rendered.drop("html")), [about, "template_key"], "email_activity_log"
     )

@@ -11,6 +11,7 @@ from partnerledger.functions.money import TOTAL
 from partnerledger.jobs import chasing, intake, invoicing, reporting, traffic, verification
 from partnerledger.operators.rows import stack
 from partnerledger.policy import BILLING_TIME, STANDARD, Policy
+from partnerledger.sources import files
 from partnerledger.sources.ledger import Ledger
 from partnerledger.sources.scratch import scratch_scope
 from partnerledger.sources.tables import Manifest, latest_version, read_manifest
@@ -22,6 +23,7 @@ def monthly_cycle_run(
     out_dir: str | None = None,
     *,
     run_at: datetime = BILLING_TIME,
+    receipts_dir: str | None = None,
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Bring a month to its close: import, intake, reports, submissions, billing, reminders, payments, alerts.
@@ -29,12 +31,15 @@ def monthly_cycle_run(
     Every step is a commit of its own. Started again for the same day, the run passes over the steps
     that the ledger shows as committed and goes on with the next.
 
+    If there are receipts, in ``receipts_dir`` or the ``provider_receipts`` feed, they turn pending
+    invoices into sent ones after billing, so that their payments are found in the same run.
+
     Returns the figures from each step's summary as ``step``, ``job``, ``measure`` and ``value``.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     version = _begin(ledger, run_at.date())
     summaries = []
-    for step, (job, arguments) in enumerate(_steps(run_at, policy), start=1):
+    for step, (job, arguments) in enumerate(_steps(ledger, run_at, receipts_dir, policy), start=1):
         if not (done := _next_commit(ledger, job.__name__, version)):
             with scratch_scope(spark):
                 job(spark, data_dir, ledger.folder, **arguments)
@@ -48,7 +53,9 @@ def monthly_cycle_run(
     return figures.withColumn("value", as_type("value", TOTAL)).where(F.col("value").isNotNull())
 
 
-def _steps(run_at: datetime, policy: Policy) -> list[tuple[Callable[..., DataFrame], dict[str, object]]]:
+def _steps(
+    ledger: Ledger, run_at: datetime, receipts_dir: str | None, policy: Policy
+) -> list[tuple[Callable[..., DataFrame], dict[str, object]]]:
     """The jobs with their arguments.
 
     Flags are put right before billing so that nothing is billed twice, and forms that this very
@@ -56,6 +63,7 @@ def _steps(run_at: datetime, policy: Policy) -> list[tuple[Callable[..., DataFra
     """
     timed = {"run_at": run_at}
     governed = {"run_at": run_at, "policy": policy}
+    has_receipts = receipts_dir or files.exists(ledger.spark, ledger.tables.input_path("provider_receipts"))
     return [
         (traffic.traffic_csv_import, timed),
         (intake.partner_intake, {"policy": policy}),
@@ -65,6 +73,7 @@ def _steps(run_at: datetime, policy: Policy) -> list[tuple[Callable[..., DataFra
         (verification.verification_submission_run, {}),
         (invoicing.invoiced_flag_backfill, timed),
         (invoicing.consolidated_invoicing_run, governed),
+        *([(invoicing.mark_invoices_sent, governed | {"receipts_dir": receipts_dir})] if has_receipts else []),
         (verification.verification_reminder_run, governed | {"spare_since": run_at.date()}),
         (chasing.payment_reconciliation_run, timed),
         (chasing.overdue_alert_run, governed),

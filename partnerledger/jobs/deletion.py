@@ -1,22 +1,19 @@
 """Deleting partners and bookings with everything that depends on them."""
 
-from functools import reduce
 from graphlib import TopologicalSorter
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import flagged
+from partnerledger.operators.joins import matching
 from partnerledger.operators.requests import named_ids
-from partnerledger.operators.rows import stack
+from partnerledger.operators.rows import stack, update_where
 from partnerledger.sources.ledger import Ledger
 from partnerledger.sources.schemas import FOREIGN_KEYS, TABLES
 from partnerledger.sources.scratch import materialize
 
 DELETE_ROUTES = {"partners": "partner_delete", "bookings": "booking_delete"}
-LINKS = (*FOREIGN_KEYS, ("partner_notes", "partner_id", "partners"), ("form_pages", "partner_id", "partners"))
+LINKS = (*FOREIGN_KEYS, ("partner_notes", "partner_id", "partners"))
 
 # A mail stays in the log when the booking or invoice that it was about goes; only the link is cleared.
 CLEARED_LINKS = {("email_activity_log", "related_booking_id"), ("email_activity_log", "related_invoice_id")}
@@ -28,24 +25,19 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Only rows that really go count as deleted, so links that dangle already are left as they are.
     Returns, and exports as ``deleted_rows``, one row per deleted or unlinked row.
     """
-    parents = {parent for _, _, parent in LINKS}
     gone: dict[str, DataFrame] = {}
     affected = []
     with Ledger(spark, data_dir, out_dir).commit("cascade_delete") as commit:
         for table in _parents_first():
             if not commit.before.layout(table).parts:
                 continue
-            key = TABLES[table].key
-            route = DELETE_ROUTES.get(table)
+            key, rows, route = list(TABLES[table].key), commit[table], DELETE_ROUTES.get(table)
             requested = named_ids(commit["api_requests"], route, *key) if route else None
-            rows = _with_effect(table, commit[table], requested, gone)
-            commit.replace(table, rows.where("effect IS DISTINCT FROM 'deleted'"))
-            hit = rows.where(F.col("effect").isNotNull()).select(*key, "effect")
-            if table in parents:
-                hit = materialize(hit)
-                gone[table] = hit.select(*key)
+            hits = materialize(_hits(table, rows, requested, gone))
+            commit.replace(table, _remaining(table, rows.join(hits, key, "left")))
+            gone[table] = hits.select(*key)
             row_key = F.concat_ws("/", *key).alias("row_key")
-            affected.append(hit.select(F.lit(table).alias("table_name"), row_key, "effect"))
+            affected.append(hits.select(F.lit(table).alias("table_name"), row_key, "effect"))
         report = stack(*affected)
         path = commit.export("deleted_rows", report.write.parquet)
     return spark.read.schema(report.schema).parquet(path)
@@ -59,18 +51,26 @@ def _parents_first() -> list[str]:
     return list(order.static_order())
 
 
-def _with_effect(table: str, rows: DataFrame, requested: DataFrame | None, gone: dict[str, DataFrame]) -> DataFrame:
-    """A table's rows with their ``effect``, given the ids that its parents lose, and with links cleared."""
-    deleted: list[Column] = [F.lit(False)]
-    unlinked: list[Column] = [F.lit(False)]
+def _hits(table: str, rows: DataFrame, requested: DataFrame | None, gone: dict[str, DataFrame]) -> DataFrame:
+    """The key of each row that is requested or names a lost one, with those ``broken`` columns and its ``effect``.
+
+    Each link is followed on its own column and without its nulls, so that the whole table is joined only once.
+    """
+    key = TABLES[table].key
+    lost_ids = [gone[parent].toDF(column) for child, column, parent in LINKS if child == table]
     if requested is not None:
-        rows = flagged(rows, requested, "requested")
-        deleted.append(F.col("requested"))
-    for column, parent in ((column, parent) for child, column, parent in LINKS if child == table):
-        rows, broken = flagged(rows, gone[parent].toDF(column), f"{column}_gone"), F.col(f"{column}_gone")
-        if (table, column) in CLEARED_LINKS:
-            rows = rows.withColumn(column, F.when(~broken, F.col(column)))
-            unlinked.append(broken)
-        else:
-            deleted.append(broken)
-    return rows.withColumn("effect", first_label(deleted=reduce(or_, deleted), unlinked=reduce(or_, unlinked)))
+        lost_ids.append(requested)
+    causes = stack(*(matching(rows, ids).select(*key, F.lit(*ids.columns).alias("cause")) for ids in lost_ids))
+    effect = F.when(F.bool_and(F.col("cause").isin(_cleared_links(table))), "unlinked").otherwise("deleted")
+    return causes.groupBy(*key).agg(F.collect_set("cause").alias("broken"), effect.alias("effect"))
+
+
+def _remaining(table: str, rows: DataFrame) -> DataFrame:
+    """Of rows joined with their ``_hits``, those that stay, with broken links cleared."""
+    for column in _cleared_links(table):
+        rows = update_where(rows, F.array_contains("broken", column), **{column: F.lit(None)})
+    return rows.where("effect IS DISTINCT FROM 'deleted'")
+
+
+def _cleared_links(table: str) -> list[str]:
+    return sorted(column for child, column in CLEARED_LINKS if child == table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.text import blank_to_null
 from partnerledger.jobs.bookkeeping import competing_requests, new_requests, settle
 from partnerledger.operators.booking_requests import BOOKING_VALUES, check_booking_edits
-from partnerledger.operators.joins import flagged, lacking
+from partnerledger.operators.joins import flagged
 from partnerledger.operators.merging import apply_edits, apply_partial_edits, decisive_edits
 from partnerledger.operators.partner_requests import PARTNER_VALUES, check_new_notes, check_partner_edits
 from partnerledger.operators.requests import is_accepted, named_ids, on_route, refuse_unknown
@@ -81,9 +81,10 @@ def notification_inbox_merge(spark: SparkSession, data_dir: str, out_dir: str |
     with Ledger(spark, data_dir, out_dir).commit("notification_inbox_merge") as commit:
         feed = commit["api_requests"]
         cleared_at = feed.where(on_route("notification_read_all")).agg(F.max("received_at")).scalar()
-        kept = lacking(commit["notifications"], named_ids(feed, "notification_delete", "notification_id"))
+        deleted = named_ids(feed, "notification_delete", "notification_id")
+        kept = commit["notifications"].join(deleted, "notification_id", "left_anti")
         opened = named_ids(feed, "notification_read", "notification_id")
-        kept = flagged(kept, opened, "opened").withColumn("cleared_at", cleared_at)
+        kept = flagged(kept, opened, "opened", unique=True).withColumn("cleared_at", cleared_at)
         cleared = ~F.col("is_read") & (F.coalesce("created_at", "cleared_at") <= F.col("cleared_at"))
         newly_read = cleared.eqNullSafe(True) | (F.col("opened") & ~F.col("is_read").eqNullSafe(True))
         inbox = update_where(kept.withColumn("newly_read", newly_read), F.col("newly_read"), is_read=F.lit(True))
@@ -106,7 +107,7 @@ def partner_notes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
             F.col("received_at").alias("created_at"),
         )
         notes = stack(commit["partner_notes"], added)
-        commit.replace("partner_notes", lacking(notes, named_ids(feed, "note_delete", "note_id")))
+        commit.replace("partner_notes", notes.join(named_ids(feed, "note_delete", "note_id"), "note_id", "left_anti"))
     return partner_notes_feed(spark, ledger.folder)
 
 

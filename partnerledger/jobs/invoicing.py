@@ -1,30 +1,29 @@
 """The billing run, and the hand-over of invoices to the payment provider."""
 
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions import rules
 from partnerledger.functions.dates import moment, next_month
-from partnerledger.functions.money import or_zero
-from partnerledger.functions.text import fill, first_label
-from partnerledger.jobs.bookkeeping import with_new_ids
+from partnerledger.functions.money import or_zero, sum_if
+from partnerledger.functions.text import blank_to_null, fill, first_label, is_blank
+from partnerledger.jobs.bookkeeping import refusals, with_new_ids
 from partnerledger.operators import notifications
 from partnerledger.operators.billing import decide_bills, price_bookings
 from partnerledger.operators.charges import billed_bookings, line_totals, standing
 from partnerledger.operators.documents import consolidated_pages, document_key, provider_documents, single_booking_pages
-from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed, with_contact
-from partnerledger.operators.mail import invoice_mails
+from partnerledger.operators.joins import flagged, lookup, matching, narrowed, with_contact
+from partnerledger.operators.mail import INVOICE_SUBJECT, invoice_mail_key, invoice_mails, payment_link_mails
 from partnerledger.operators.ordering import whole_lists
-from partnerledger.operators.rows import first_per_key, split, stack, update_where, where_equal
+from partnerledger.operators.rows import split, stack, update_where, where_equal
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
+from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize
 
-# What the provider answers when it has sent an invoice, as JSON lines.
-RECEIPT = "invoice_id bigint, external_invoice_id string, sent_date timestamp_ntz"
-
 ADDRESSED = ("invoice_id", "invoice_number", "recipient_name", "recipient_email", "due_date")
 
 
@@ -34,9 +33,10 @@ def consolidated_invoicing_run(
     out_dir: str | None = None,
     *,
     run_at: datetime = BILLING_TIME,
+    partner_id: int | None = None,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Bill each partner once for next month's cycle, for all its bookings that are ready.
+    """Bill each partner, or just one, once for next month's cycle, for all its bookings that are ready.
 
     Invoices, line items, the bookings' flags and the inbox entries are committed together, and only
     then do the provider documents and mails reach the outbox. So a partner is billed wholly or not
@@ -48,20 +48,25 @@ def consolidated_invoicing_run(
     today, now = run_at.date(), moment(run_at)
     created = F.col("outcome") == "created"
     with Ledger(spark, data_dir, out_dir).commit("consolidated_invoicing_run") as commit:
-        partners = commit["partners"]
-        billable, others = split(commit["bookings"], rules.is_billable(today, policy))
-        priced = materialize(price_bookings(billable, partners, policy))
-        bills = with_contact(decide_bills(priced, commit["invoices"], next_month(today)), partners)
+        commit.prepare_ids("invoices", "invoice_line_items", "notifications")
+        partners, bookings, earlier = (
+            where_equal(commit[table], partner_id=partner_id) for table in ("partners", "bookings", "invoices")
+        )
+        priced = materialize(price_bookings(bookings.where(rules.is_billable(today, policy)), partners, policy))
+        bills = with_contact(decide_bills(priced, earlier, next_month(today)), partners)
         bills = materialize(bills.withColumn("due_date", F.when(created, rules.due_date(now, policy))))
         _report_bills(commit, bills, next_month(today))
 
         to_issue = bills.where(created).withColumn("created_at", now)
-        commit.replace("bookings", stack(others, _flag_invoiced(billable, to_issue.select("partner_id"), run_at)))
+        billed = to_issue.select("partner_id")
+        flag = partial(_flag_invoiced, among=rules.is_billable(today, policy), billed=billed, run_at=run_at)
+        commit.rewrite("bookings", matching(priced, billed), flag)
         invoices, lines = issue_invoices(commit, to_issue, priced, "notifications")
         commit.append("invoices", invoices)
         commit.append("invoice_line_items", lines)
         commit.append("notifications", notifications.invoice_created(invoices))
-        _hand_over(commit, invoices, lines, today, policy)
+        documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
+        commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
     eligible = F.col("line_count").alias("eligible_count")
     return bills.select("partner_id", "billing_cycle", "outcome", eligible, "amount", "lines_total", "due_date")
 
@@ -86,25 +91,30 @@ def pending_invoice_dispatch(
     run_at: datetime = BILLING_TIME,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Send out the pending consolidated invoices that have not gone to the outbox, and return them.
+    """Give each pending consolidated invoice whichever it lacks of its document, its mail and its inbox entry.
 
-    They come from real-time invoicing, or from a run in the application that broke off. Each gets
-    what the billing run gives its own: a document, a mail and, if it has none, an inbox entry.
+    Such invoices come from real-time invoicing, from a retry, or from a run in the application that
+    broke off. Returns those that lacked something: ``dispatched``, or held back for an
+    ``unknown_partner`` or for having ``no_lines``.
     """
+    dispatched = F.col("outcome") == "dispatched"
     with Ledger(spark, data_dir, out_dir).commit("pending_invoice_dispatch") as commit:
-        pending = commit["invoices"].where(rules.status_is("pending") & rules.is_consolidated())
-        unsent = commit.unposted("invoices", pending.select("*", document_key(F.lit(1)))).drop("message_key")
-        lines = materialize(matching(commit["invoice_line_items"], unsent.select("invoice_id")))
-        invoices = materialize(with_contact(pending.join(line_totals(lines), "invoice_id"), commit["partners"]))
-        _hand_over(commit, invoices, lines, run_at.date(), policy)
-        entries = notifications.invoice_created(invoices.withColumn("created_at", moment(run_at)))
-        about = ("related_invoice_id", "notification_type")
-        announced = narrowed(commit["notifications"], entries.select(*about)).select(*about).distinct()
-        unannounced = with_new_ids(commit, lacking(entries, announced), ["invoice_id"], "notifications")
-        commit.append("notifications", unannounced)
-        commit.summarize(invoices, dispatched=F.count("*"), amount=or_zero(F.sum("amount")))
-    return invoices.select(
-        "invoice_id", "partner_id", "partner_email", "billing_cycle", "line_count", "amount", "due_date"
+        pending = materialize(_unfinished_invoices(commit))
+        lines = materialize(matching(commit["invoice_line_items"], pending.select("invoice_id")))
+        counted = pending.join(line_totals(lines), "invoice_id", "left").fillna({"line_count": 0})
+        obstacle = first_label(unknown_partner=F.col("partner_email").isNull(), no_lines=F.col("line_count") == 0)
+        judged = with_contact(counted, commit["partners"], "left")
+        judged = materialize(judged.withColumn("outcome", obstacle.otherwise("dispatched")))
+        amount = or_zero(sum_if(dispatched, "amount"))
+        commit.summarize(judged, dispatched=F.count_if(dispatched), held_back=F.count_if(~dispatched), amount=amount)
+
+        invoices = judged.where(dispatched).withColumn("created_at", moment(run_at))
+        entries = notifications.invoice_created(invoices.where("NOT announced"))
+        commit.append("notifications", with_new_ids(commit, entries, ["invoice_id"], "notifications"))
+        pages = consolidated_pages(invoices, matching(lines, invoices.select("invoice_id")), policy)
+        commit.post(invoices=provider_documents(pages, run_at.date(), policy), mail=invoice_mails(invoices, policy))
+    return judged.select(
+        "invoice_id", "partner_id", "partner_email", "billing_cycle", "line_count", "amount", "due_date", "outcome"
     )
 
 
@@ -115,17 +125,22 @@ def invoiced_flag_backfill(
 
     A missing flag becomes false, which makes the booking billable. No flag is ever cleared.
     """
+    unflagged, missing = ~F.col("invoiced").eqNullSafe(True), F.col("invoiced").isNull()
+
+    def backfill(bookings: DataFrame) -> DataFrame:
+        noted = bookings.withColumn("before", F.struct("invoiced"))
+        defaulted = update_where(noted, missing, invoiced=F.lit(False), updated_at=moment(run_at))
+        return _flag_invoiced(defaulted, unflagged, overlooked.select("booking_id"), run_at)
+
     with Ledger(spark, data_dir, out_dir).commit("invoiced_flag_backfill") as commit:
-        bookings = commit["bookings"].withColumn("invoiced_before", F.col("invoiced"))
-        already_flagged, unflagged = split(bookings, F.col("invoiced"))
+        candidates = commit["bookings"].where(unflagged).select("booking_id", "service_date", "invoiced")
         billed = billed_bookings(standing(commit["invoices"]), commit["invoice_line_items"])
-        overlooked = materialize(billed.join(unflagged, "booking_id", "left_semi"))
-        filled = stack(already_flagged, _flag_invoiced(unflagged.fillna({"invoiced": False}), overlooked, run_at))
-        commit.replace("bookings", filled)
+        overlooked = materialize(candidates.join(billed, "booking_id", "left_semi"))
+        written = commit.rewrite("bookings", overlooked.union(candidates.where(missing)), backfill)
         commit.summarize(overlooked, flagged=F.count("*"))
-    invoiced = F.col("invoiced")
-    effect = first_label(kept=invoiced == F.col("invoiced_before"), flagged=invoiced).otherwise("defaulted")
-    return filled.select("booking_id", "invoiced_before", "invoiced", effect.alias("effect"))
+    before, invoiced = F.coalesce("before", F.struct("invoiced"))["invoiced"], F.col("invoiced")
+    effect = first_label(kept=invoiced == before, flagged=invoiced).otherwise("defaulted")
+    return written().select("booking_id", before.alias("invoiced_before"), "invoiced", effect.alias("effect"))
 
 
 def invoice_payloads(
@@ -139,8 +154,8 @@ def invoice_payloads(
 ) -> DataFrame:
     """Queue the provider's document for each consolidated invoice, or for those in one ``status``, once.
 
-    Returns the contents of each document. The outbox holds a very long invoice in pages; only this
-    result puts them together, and only if its ``items`` are asked for.
+    Returns the contents of each document. Only this result gathers an invoice's lines in one value,
+    and only if its ``items`` are asked for.
     """
     with Ledger(spark, data_dir, out_dir).commit("invoice_payloads") as commit:
         invoices = with_contact(where_equal(commit["invoices"], status=status), commit["partners"])
@@ -170,28 +185,77 @@ def single_booking_invoice_payloads(
 
 
 def mark_invoices_sent(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, receipts_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_at: datetime = BILLING_TIME,
+    link_base: str = "https://pay.example/invoice/p/#",
+    receipts_dir: str | None = None,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Record the provider's receipts: a pending invoice becomes sent and gets its external id.
+    """Turn pending invoices into sent ones by the provider's receipts, and mail each partner its payment link.
 
-    From then on payments can be matched to it. Returns the invoices that changed.
+    The receipts are the ``provider_receipts`` feed, or JSON lines of its columns in ``receipts_dir``.
+    An invoice takes the external id, by which payments are matched, from the receipt sent first. If
+    that has no link, ``link_base`` and the external id make one. Receipts that confirm nothing or
+    name an unknown invoice are quarantined. Returns every invoice, with its mail's data if it got one.
     """
-    receipts = spark.read.schema(RECEIPT).json(receipts_dir, mode="FAILFAST").dropna()
-    first = first_per_key(receipts, ["invoice_id"], ["sent_date", "external_invoice_id"])
+    sent = F.col("receipt").isNotNull()
+    confirmation = {
+        "status": F.lit("sent"),
+        "external_invoice_id": F.col("receipt.external_invoice_id"),
+        "sent_date": F.col("receipt.sent_date"),
+        "updated_at": moment(run_at),
+    }
+    link = F.coalesce(blank_to_null("receipt.payment_url"), F.concat(F.lit(link_base), "external_invoice_id"))
+    mailed = sent & F.col("partner_email").isNotNull()
+    mail = {"recipient_email": F.col("partner_email"), "subject": fill(INVOICE_SUBJECT), "payment_url": link}
     with Ledger(spark, data_dir, out_dir).commit("mark_invoices_sent") as commit:
-        pending = commit["invoices"].where(rules.status_is("pending")).drop("external_invoice_id", "sent_date")
-        sent = materialize(
-            pending.join(first, "invoice_id").withColumns({"status": F.lit("sent"), "updated_at": F.col("sent_date")})
-        )
-        commit.merge("invoices", sent)
-        commit.summarize(sent, sent=F.count("*"))
-    return sent.select("invoice_id", "partner_id", "external_invoice_id", "status", "sent_date")
-
-
-def _hand_over(commit: Commit, invoices: DataFrame, lines: DataFrame, today: date, policy: Policy) -> None:
-    """Queue each invoice's document for the provider and its mail for the partner."""
-    documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
-    commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
+        pending, others = split(commit["invoices"], rules.status_is("pending"))
+        answered = pending.join(_first_receipts(commit, receipts_dir), "invoice_id", "left")
+        answered = with_contact(update_where(answered, sent, **confirmation), commit["partners"], "left")
+        answered = materialize(answered.withColumns({name: F.when(mailed, value) for name, value in mail.items()}))
+        invoices = stack(others, answered)
+        commit.replace("invoices", invoices)
+        commit.summarize(answered, sent=F.count_if(sent), still_pending=F.count_if(~sent))
+        commit.post(mail=payment_link_mails(answered.where(mailed), policy))
+    effect = F.when(sent, "sent").otherwise("kept").alias("effect")
+    return invoices.select("invoice_id", "partner_id", effect, *confirmation, *mail)
+
+
+def _first_receipts(commit: Commit, receipts_dir: str | None) -> DataFrame:
+    """Quarantine the useless receipts, and return the first confirming ``receipt`` of each pending invoice."""
+    if receipts_dir:
+        receipts = commit.spark.read.schema(TABLES["provider_receipts"].columns).json(receipts_dir, mode="FAILFAST")
+    else:
+        receipts = commit["provider_receipts"]
+    states = commit["invoices"].select("invoice_id", F.col("status").eqNullSafe("pending").alias("pending"))
+    reason = first_label(
+        missing_external_id=is_blank("external_invoice_id"),
+        missing_sent_date=F.col("sent_date").isNull(),
+        unknown_invoice=F.col("pending").isNull(),
+    )
+    checked = receipts.join(states, "invoice_id", "left").withColumn("reason", reason)
+    checked = materialize(checked.where("pending OR reason IS NOT NULL").dropDuplicates(["receipt_id"]))
+    content = F.to_json(F.struct(*receipts.columns))
+    commit.merge("quarantine", refusals(checked, "provider_receipts", "receipt_id", F.lit(""), content))
+    first = F.min(F.struct("sent_date", "receipt_id", "external_invoice_id", "payment_url")).alias("receipt")
+    return checked.where("reason IS NULL").groupBy("invoice_id").agg(first)
+
+
+def _unfinished_invoices(commit: Commit) -> DataFrame:
+    """The pending consolidated invoices that lack their document or mail, or are not ``announced`` in the inbox."""
+    pending = commit["invoices"].where(rules.status_is("pending") & rules.is_consolidated())
+    inbox = where_equal(commit["notifications"], notification_type=notifications.INVOICE_CREATED[0])
+    announced = narrowed(inbox.selectExpr("related_invoice_id AS invoice_id"), pending.select("invoice_id"))
+    unposted = stack(
+        commit.unposted("invoices", pending.select("invoice_id", document_key())),
+        commit.unposted("mail", pending.select("invoice_id", invoice_mail_key())),
+    )
+    for name, ids in {"announced": announced, "unposted": unposted}.items():
+        pending = flagged(pending, ids.select("invoice_id").distinct(), name, unique=True)
+    return pending.where("unposted OR NOT announced")
 
 
 def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None:
@@ -210,6 +274,9 @@ def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None
     )
 
 
-def _flag_invoiced(bookings: DataFrame, billed: DataFrame, run_at: datetime) -> DataFrame:
-    marked = flagged(bookings, billed, "billed")
-    return update_where(marked, F.col("billed"), invoiced=F.lit(True), updated_at=moment(run_at)).drop("billed")
+def _flag_invoiced(bookings: DataFrame, among: Column, billed: DataFrame, run_at: datetime) -> DataFrame:
+    """Flag the bookings that meet ``among`` and are found in ``billed``. The others are not joined."""
+    candidates, others = split(bookings, among)
+    marked = flagged(candidates, billed, "billed")
+    changed = update_where(marked, F.col("billed"), invoiced=F.lit(True), updated_at=moment(run_at))
+    return stack(others, changed.drop("billed"))

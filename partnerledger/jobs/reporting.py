@@ -5,17 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerledger.functions.dates import previous_month
+from partnerledger.functions.dates import reported_month
+from partnerledger.functions.rules import status_is
 from partnerledger.jobs.bookkeeping import with_new_ids
 from partnerledger.operators.monthly_report import (
-    form_data,
-    missing_form_pages,
+    LISTED,
+    booking_pages,
+    formless_id_pages,
     new_forms,
+    report_documents,
     report_headers,
     report_mails,
     report_pages,
+    reported_id_pages,
 )
-from partnerledger.operators.ordering import whole_lists
+from partnerledger.operators.ordering import whole_bodies
 from partnerledger.policy import MAILING_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -40,13 +44,11 @@ def monthly_report_run(
     unusable is listed under ``report_errors`` and gets its mail from the first run after the fix.
     """
     today = run_at.date()
-    report_month = report_month or previous_month(today)
+    report_month = reported_month(report_month, today)
     reachable = F.col("partner_email").rlike(MAIL_ADDRESS)
     with Ledger(spark, data_dir, out_dir).commit("monthly_report_run") as commit:
         headers, pages = _prepare_reports(commit, run_at, report_month, policy)
-        pages = materialize(pages)
-        commit.export("report_data", pages.drop("unique_token").write.json)
-        commit.post(mail=report_mails(pages.where(reachable), today, policy))
+        commit.export("report_data", report_documents(pages).write.json)
         errors = headers.where(~reachable).select(
             "partner_id", "partner_name", F.lit("unusable mail address").alias("error")
         )
@@ -60,6 +62,7 @@ def monthly_report_run(
             forms_created=F.count_if(F.col("form_action") == "created"),
             forms_reused=F.count_if(F.col("form_action") == "reused"),
         )
+        commit.post(mail=report_mails(pages.where(reachable), today, policy))
     return headers.select(
         "partner_id",
         "report_month",
@@ -86,13 +89,14 @@ def monthly_report_html(
     report_month: date | None = None,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Every partner's report as a complete HTML mail, one row per page, without queueing any.
+    """Every partner's report as a complete HTML mail, without queueing any.
 
     Missing forms are created so that every link works; a later report run reuses them.
     """
     with Ledger(spark, data_dir, out_dir).commit("monthly_report_html") as commit:
-        _, pages = _prepare_reports(commit, run_at, report_month or previous_month(run_at.date()), policy)
-    return report_mails(pages, run_at.date(), policy).drop("message_key")
+        _, pages = _prepare_reports(commit, run_at, reported_month(report_month, run_at.date()), policy)
+    mails = whole_bodies(report_mails(pages, run_at.date(), policy).drop("message_key"))
+    return mails.withColumnRenamed("body", "html")
 
 
 def new_verification_forms(
@@ -102,35 +106,32 @@ def new_verification_forms(
     *,
     run_at: datetime = MAILING_TIME,
     report_month: date | None = None,
-    policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Create the month's missing forms, each with its bookings and a secret token, and return them.
-
-    A very long list of bookings is stored in pages; only this result puts them together.
-    """
+    """Create the month's missing forms, each with all its bookings and a secret token, and return them."""
+    report_month = reported_month(report_month, run_at.date())
     with Ledger(spark, data_dir, out_dir).commit("new_verification_forms") as commit:
-        forms, pages = _add_forms(commit, run_at, report_month or previous_month(run_at.date()), policy)
-    long_lists = whole_lists(pages.where("page_count > 1")).select("partner_id", form_data().alias("all_pages"))
-    completed = forms.join(long_lists, "partner_id", "left")
-    return completed.withColumn("form_data", F.coalesce("all_pages", "form_data")).drop("form_id", "all_pages")
-
-
-def _add_forms(commit: Commit, run_at: datetime, report_month: date, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Add the missing forms; return them and the pages of their bookings."""
-    sources = (commit[name] for name in ("partners", "bookings", "verification_forms"))
-    pages = missing_form_pages(*sources, run_at.date(), report_month, policy)
-    commit.append("form_pages", pages.where("page > 1").withColumn("form_data", form_data()))
-    forms = with_new_ids(commit, new_forms(pages, run_at), ["partner_id"], "verification_forms")
+        sources = (commit[name] for name in ("partners", "bookings", "verification_forms"))
+        forms = _add_forms(commit, formless_id_pages(*sources, run_at.date(), report_month), report_month, run_at)
+    return forms.drop("form_id")
+
+
+def _add_forms(commit: Commit, id_pages: DataFrame, report_month: date, run_at: datetime) -> DataFrame:
+    forms = with_new_ids(commit, new_forms(id_pages, report_month, run_at), ["partner_id"], "verification_forms")
     sent_at = F.col("sent_date")
     commit.append("verification_forms", forms.withColumns({"created_at": sent_at, "updated_at": sent_at}))
-    return forms, pages
+    return forms
 
 
 def _prepare_reports(
     commit: Commit, run_at: datetime, report_month: date, policy: Policy
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the missing forms; return one header per partner and the pages of all reports."""
-    sources = (commit[name] for name in ("partners", "monthly_traffic_reports", "bookings", "verification_forms"))
-    headers = materialize(report_headers(*sources, run_at.date(), report_month, policy))
-    created, _ = _add_forms(commit, run_at, report_month, policy)
-    return headers, report_pages(headers, created, commit["bookings"], run_at.date(), policy)
+    """Add the missing forms; return one header per partner and the pages of all reports. Bookings are read once."""
+    today, partners = run_at.date(), commit["partners"]
+    commit.prepare_ids("verification_forms")
+    scheduled = commit["bookings"].where(status_is("scheduled")).select("partner_id", "status", *LISTED)
+    scheduled = materialize(scheduled.join(partners, "partner_id", "left_semi"))
+    traffic, forms = commit["monthly_traffic_reports"], commit["verification_forms"]
+    headers = materialize(report_headers(partners, traffic, scheduled, forms, today, report_month, policy))
+    listed = materialize(booking_pages(scheduled, headers, policy))
+    created = _add_forms(commit, reported_id_pages(headers, listed, today), report_month, run_at)
+    return headers, report_pages(headers, created, listed, today, policy)

@@ -1,4 +1,6 @@
-SELECT invoice_id, partner_id, partner_email, billing_cycle, count(*) AS line_count, amount, due_date
-FROM invoices JOIN partners USING (partner_id) JOIN invoice_line_items USING (invoice_id)
+SELECT invoice_id, partner_id, partner_email, billing_cycle, count(line_item_id) AS line_count, amount, due_date,
+       CASE WHEN partner_email IS NULL THEN 'unknown_partner' WHEN line_count = 0 THEN 'no_lines'
+            ELSE 'dispatched' END AS outcome
+FROM invoices LEFT JOIN partners USING (partner_id) LEFT JOIN invoice_line_items USING (invoice_id)
 WHERE status = 'pending' AND billing_cycle IS NOT NULL
-GROUP BY ALL
+GROUP BY invoice_id, partner_id, partner_email, billing_cycle, amount, due_date

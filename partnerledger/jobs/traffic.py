@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import moment, month_of, previous_month
-from partnerledger.functions.text import first_label
 from partnerledger.jobs.bookkeeping import refusals, with_new_ids
-from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed
-from partnerledger.operators.rows import stack
+from partnerledger.operators.joins import lacking, matching
+from partnerledger.operators.rows import split, stack
 from partnerledger.operators.traffic import (
     COUNTS,
     PARTNER_MONTH,
+    UPLOAD_ORDER,
     check_records,
     cut_uploads,
-    overwrite_counts,
+    merge_counts,
     read_records,
     upload_history,
     winning_records,
+    with_partner_ids,
 )
 from partnerledger.policy import INTAKE_TIME
 from partnerledger.sources.csv_files import read_upload_folder
@@ -38,26 +39,20 @@ def traffic_csv_import(
     """Upsert the uploaded files, or the files in ``csv_dir`` for ``report_month``, into the traffic table.
 
     For each partner and month the last record wins. Bad files and records are quarantined and stop
-    no others. Returns the merged table with the effect on each row.
+    no others. Returns the merged table with the effect on each row, and its id if it was stored before.
     """
     if (csv_dir is None) != (report_month is None):
         raise ValueError("csv_dir and report_month go together")
-    ledger = Ledger(spark, data_dir, out_dir)
-    with ledger.commit("traffic_csv_import") as commit:
+    with Ledger(spark, data_dir, out_dir).commit("traffic_csv_import") as commit:
+        commit.prepare_ids("monthly_traffic_reports")
         if csv_dir:
             uploads = read_upload_folder(spark, csv_dir, report_month.replace(day=1))
         else:
             uploads = commit["traffic_uploads"]
-        checked = record_uploads(commit, cut_uploads(uploads))
-        winners, inserted = choose_winners(commit, checked, run_at)
-        commit.replace(
-            "monthly_traffic_reports", stack(overwrite_counts(commit["monthly_traffic_reports"], winners), inserted)
-        )
-    effect = first_label(updated=F.col("stored"), inserted=~F.col("stored")).otherwise("kept")
-    merged = lookup(
-        ledger["monthly_traffic_reports"], winners.select(*PARTNER_MONTH, "stored", "upload_id"), PARTNER_MONTH, "left"
-    )
-    return merged.select(*PARTNER_MONTH, *COUNTS, effect.alias("effect"), "upload_id")
+        winners = winning_records(record_uploads(commit, cut_uploads(uploads)), commit["traffic_origins"])
+        merged = materialize(merge_counts(commit["monthly_traffic_reports"], winners))
+        commit.replace("monthly_traffic_reports", settle_merge(commit, merged, run_at))
+    return merged.select(*PARTNER_MONTH, *COUNTS, "effect", "upload_id", F.col("report_id").alias("stored_report_id"))
 
 
 def traffic_upload_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,8 +89,7 @@ def record_uploads(commit: Commit, chunks: DataFrame) -> DataFrame:
 
     An upload that is checked again replaces its earlier entries, as its partners may exist by now.
     """
-    records = materialize(read_records(chunks))
-    checked = materialize(check_records(records, commit["partners"]))
+    checked = check_records(materialize(with_partner_ids(read_records(chunks), commit["partners"])))
     item = F.coalesce(F.col("record_number").cast("string"), F.lit(""))
     refused = refusals(checked, "traffic_uploads", "upload_id", item, F.coalesce("partner_email", "filename"))
     good = checked.where(F.col("reason").isNull()).select(F.col("upload_id").alias("source_id"), item.alias("item"))
@@ -112,12 +106,9 @@ def record_uploads(commit: Commit, chunks: DataFrame) -> DataFrame:
     return checked
 
 
-def choose_winners(commit: Commit, checked: DataFrame, run_at: datetime) -> tuple[DataFrame, DataFrame]:
-    """The winning records, flagged ``stored`` if their row exists, and new rows for the others."""
-    keys = checked.select(*PARTNER_MONTH)
-    origins = narrowed(commit["traffic_origins"], keys)
-    stored_keys = narrowed(commit["monthly_traffic_reports"], keys).select(*PARTNER_MONTH).distinct()
-    winners = materialize(flagged(winning_records(checked, origins), stored_keys, "stored"))
-    commit.merge("traffic_origins", winners)
-    inserted = with_new_ids(commit, winners.where(~F.col("stored")), PARTNER_MONTH, "monthly_traffic_reports")
-    return winners, inserted.withColumn("created_at", moment(run_at))
+def settle_merge(commit: Commit, merged: DataFrame, run_at: datetime) -> DataFrame:
+    """Note which upload set each of the ``merged`` rows, and return them with ids for the inserted ones."""
+    commit.merge("traffic_origins", merged.where("effect != 'kept'").select(*PARTNER_MONTH, *UPLOAD_ORDER).distinct())
+    inserted, stored = split(merged, F.col("effect") == "inserted")
+    inserted = with_new_ids(commit, inserted, PARTNER_MONTH, "monthly_traffic_reports")
+    return stack(stored, inserted.withColumn("created_at", moment(run_at)))

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partnerledger.sources.ledger import Ledger
+from partnerledger.sources.ledger import Ledger, is_month
 
 
 def compact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold added and changed rows into their tables, and tell the one Parquet folder of each written table.
+    """Fold added and changed rows into their tables, and tell each written table's Parquet folder, or one a month.
 
     Streams leave changes that every reader has to apply. After this, reads are plain scans again
     and any tool can open the folders.
     """
     with Ledger(spark, data_dir, out_dir).commit("compact_tables") as commit:
         for table, layout in commit.before.manifest.tables.items():
-            if layout.changes or len(layout.parts) > 1:
+            if layout.changes or len(layout.parts) > 1 and not all(map(is_month, layout.parts)):
                 commit.replace(table, commit[table])
-    folders = [(table, *layout.parts) for table, layout in commit.manifest.tables.items()]
+    folders = [(table, folder) for table, layout in commit.manifest.tables.items() for folder in layout.parts]
     return spark.createDataFrame(folders, "table_name string, folder string")

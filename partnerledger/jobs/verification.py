@@ -1,11 +1,12 @@
 """Taking in the partners' verification forms, and reminding those who have not answered."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerledger.functions.dates import long_date, moment, previous_month
+from partnerledger.functions.dates import long_date, moment, reported_month
 from partnerledger.functions.rules import status_is
 from partnerledger.jobs.bookkeeping import new_requests, refused_verdicts, settle
 from partnerledger.operators.joins import with_contact
@@ -29,11 +30,11 @@ def verification_submission_run(spark: SparkSession, data_dir: str, out_dir: str
         checked = materialize(check_submissions(new_requests(commit, commit["api_requests"], "form_submit"), forms))
         accepted = checked.where(is_accepted())
         verdicts = materialize(check_verdicts(accepted, commit["bookings"]))
-        bookings = apply_verdicts(commit["bookings"], verdicts.where(is_accepted()))
-        commit.replace("bookings", bookings)
-        commit.replace("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
+        applied = verdicts.where(is_accepted())
+        bookings = commit.rewrite("bookings", applied, partial(apply_verdicts, verdicts=applied))
+        commit.replace("verification_forms", close_forms(forms, accepted, applied))
         settle(commit, checked, refused_verdicts(verdicts))
-    return bookings.select(
+    return bookings().fillna({"verdict_count": 0}).select(
         "booking_id",
         "partner_id",
         "service_date",
@@ -61,7 +62,7 @@ def verification_reminder_run(
     The month defaults to the previous one, which is the one that current forms are for. Forms sent
     on or after ``spare_since`` are left alone. Returns every form as it is after the run.
     """
-    unanswered = status_is("sent") & (F.col("report_month") == (report_month or previous_month(run_at.date())))
+    unanswered = status_is("sent") & (F.col("report_month") == reported_month(report_month, run_at.date()))
     if spare_since:
         unanswered &= F.col("sent_date").isNull() | (F.col("sent_date") < moment(spare_since))
     reminded = F.col("partner_email").isNotNull()

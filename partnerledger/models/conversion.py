@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import month_of
-from partnerledger.operators.joins import lookup
 from partnerledger.policy import TODAY
 from partnerledger.sources.tables import open_tables
 
@@ -27,7 +26,7 @@ def lead_conversion_model(
     reported = by_month.agg(F.count("*").alias("reported_bookings"))
     traffic = tables["monthly_traffic_reports"].withColumn("month", month_of("report_month"))
     leads = traffic.where(F.col("warm_leads_sent").isNotNull())
-    months = lookup(leads, reported, ["partner_id", "month"], "left").fillna({"reported_bookings": 0})
+    months = leads.join(reported, ["partner_id", "month"], "left").fillna({"reported_bookings": 0})
     lines = months.where(F.col("report_month") < score_from).groupBy("partner_id").agg(
         F.count("*").alias("training_months"),
         (F.min("warm_leads_sent") < F.max("warm_leads_sent")).alias("leads_vary"),
@@ -36,7 +35,7 @@ def lead_conversion_model(
     )
     fitted = lines.where((F.col("training_months") >= min_months) & F.col("leads_vary"))
     intercept, slope = F.col("intercept"), F.col("slope")
-    return lookup(months.where(F.col("report_month") >= score_from), fitted, "partner_id").select(
+    return months.where(F.col("report_month") >= score_from).join(fitted, "partner_id").select(
         "partner_id",
         "report_month",
         "training_months",

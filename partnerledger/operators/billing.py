@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions import rules
 from partnerledger.functions.money import LINE_AMOUNT, cents
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import flagged, lookup
+from partnerledger.operators.joins import flagged, unpinned
 from partnerledger.policy import Policy
 
 TERMS = ("commission_type", "commission_rate", "flat_rate_amount")
@@ -16,7 +16,7 @@ TERMS = ("commission_type", "commission_rate", "flat_rate_amount")
 
 def with_terms(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """The rows whose partner exists, with its commission terms."""
-    return lookup(rows, partners.select("partner_id", *TERMS), "partner_id")
+    return rows.join(partners.select("partner_id", *TERMS), "partner_id")
 
 
 def price_bookings(bookings: DataFrame, partners: DataFrame, policy: Policy) -> DataFrame:
@@ -47,7 +47,7 @@ def total_bills(priced: DataFrame) -> DataFrame:
 
     ``amount`` is rounded once and each line separately, so ``lines_total`` may differ by cents.
     """
-    return priced.groupBy("partner_id").agg(
+    return unpinned(priced, ["partner_id"]).groupBy("partner_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("revenue").isNull()).alias("unpriced_count"),
         cents(F.sum("commission")).alias("amount"),
@@ -57,7 +57,7 @@ def total_bills(priced: DataFrame) -> DataFrame:
 
 def decide_bills(priced: DataFrame, invoices: DataFrame, billing_cycle: date) -> DataFrame:
     """Each partner's bill with its ``outcome``. One booking without revenue fails the whole bill."""
-    bills = flagged(total_bills(priced), invoiced_partners(invoices, billing_cycle), "has_invoice")
+    bills = flagged(total_bills(priced), invoiced_partners(invoices, billing_cycle), "has_invoice", unique=True)
     outcome = first_label(exists=F.col("has_invoice"), failed=F.col("unpriced_count") > 0).otherwise("created")
     return bills.select(
         "partner_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions import rules
 from partnerledger.functions.money import cents
-from partnerledger.operators.joins import lookup, matching, with_contact
+from partnerledger.operators.joins import lookup, matching, sparse_lookup, with_contact
 from partnerledger.operators.rows import stack
 
 
@@ -58,9 +58,9 @@ def detailed_invoices(
 ) -> DataFrame:
     """Invoices of existing partners with what they bill: the one booking, or the sum of the lines."""
     stays = bookings.select("booking_id", "guest_name", "service_date", "final_net_revenue")
-    with_lines = invoices.join(line_totals(lines), "invoice_id", "left")
+    with_lines = sparse_lookup(invoices, stays, "booking_id").join(line_totals(lines), "invoice_id", "left")
     single = F.col("booking_id").isNotNull()
-    return lookup(with_contact(with_lines, partners), stays, "booking_id", "left").select(
+    return with_contact(with_lines, partners).select(
         "invoice_id",
         "partner_id",
         "partner_name",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions import rules
 from partnerledger.functions.dates import long_month
 from partnerledger.functions.money import or_zero
+from partnerledger.functions.parts import part_numbers, part_text, unclosed_json
 from partnerledger.functions.text import fill
 from partnerledger.operators.joins import lookup
 from partnerledger.operators.ordering import paginate
@@ -31,11 +32,16 @@ LINE_ORDER = ("service_date", "booking_id", "line_item_id")
 
 
 def consolidated_pages(invoices: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:
-    """The contents of consolidated invoices that have lines, one row per page of ``items``."""
+    """The contents of consolidated invoices that have lines, one row per page of ``items``.
+
+    Invoices that carry their ``line_count`` spare the lines from being counted; then all lines must be theirs.
+    """
     terms = F.when(F.col("commission_type") == "flat_rate", fill(FLAT_TERMS, flat=or_zero("flat_rate_amount")))
     terms = terms.otherwise(fill(PERCENTAGE_TERMS, rate=rules.effective_rate(policy)))
     description = fill(LINE_DESCRIPTION, day=F.date_format("service_date", "M/d/yyyy"), terms=terms)
-    pages = paginate(lines, ["invoice_id"], LINE_ORDER, _item(description, "line_item_amount"), policy.lines_per_page)
+    sizes = invoices.selectExpr("invoice_id", "line_count AS count") if "line_count" in invoices.columns else None
+    item = _item(description, "line_item_amount")
+    pages = paginate(lines, ["invoice_id"], LINE_ORDER, item, policy.lines_per_part, sizes)
     headers = _headers(invoices.where(rules.is_consolidated()))
     plural = F.when(F.col("item_count") > 1, "s").otherwise("")
     return lookup(pages, headers, "invoice_id").withColumn(
@@ -60,14 +66,16 @@ def single_booking_pages(invoices: DataFrame, bookings: DataFrame, policy: Polic
 
 
 def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFrame:
-    """Outbox messages whose ``document`` follows the provider's invoicing format."""
+    """One outbox message an invoice, whose body is a JSON document in the provider's invoicing format."""
     currency = F.lit(policy.currency)
 
     def money(value: Column) -> Column:
         return _object(currency_code=currency, value=value)
 
-    items = F.transform("items", lambda item: item.withField("unit_amount", money(item["value"])).dropFields("value"))
-    document = _object(
+    def item_text(item: Column) -> Column:
+        return F.to_json(item.withField("unit_amount", money(item["value"])).dropFields("value"))
+
+    head = _object(
         detail=_object(
             invoice_number=F.col("invoice_number"),
             invoice_date=F.lit(today),
@@ -77,15 +85,21 @@ def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFra
         ),
         invoicer=_party(F.lit(policy.sender_name), F.lit(policy.sender_email)),
         primary_recipients=F.array(_object(billing_info=_party(F.col("recipient_name"), F.col("recipient_email")))),
-        items=items,
+        configuration=_object(partial_payment=_object(allow_partial_payment=F.lit(False)), allow_tip=F.lit(False)),
         amount=_object(breakdown=_object(item_total=money(F.col("total")))),
     )
-    return pages.select(document_key(F.col("page")), "invoice_id", "page", "page_count", document.alias("document"))
+    body = part_text(
+        F.concat(unclosed_json(head), F.lit(',"items":[')),
+        F.when(F.col("page") > 1, ","),
+        F.array_join(F.transform("items", item_text), ","),
+        closing="]}",
+    )
+    return pages.select(document_key(), "invoice_id", *part_numbers(), body.alias("body"))
 
 
-def document_key(page: Column) -> Column:
-    """The key under which a page of an invoice goes to the outbox."""
-    return fill(INVOICE_NUMBER + "/{page}", page=page).alias("message_key")
+def document_key() -> Column:
+    """The key under which an invoice's document goes to the outbox."""
+    return fill(INVOICE_NUMBER).alias("message_key")
 
 
 def _headers(invoices: DataFrame) -> DataFrame:

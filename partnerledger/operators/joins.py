@@ -3,19 +3,32 @@
 Spark broadcasts the looked-up side if it measures it as small. Otherwise adaptive execution splits
 the hot key's partition, but only if both sides come straight out of a shuffle and nothing further
 on relies on the join's partitioning. Next to an aggregate or another join on the same key it
-would silently give up. ``lookup`` rules those cases out.
+would silently give up. ``lookup`` rules those cases out. That costs the reuse of shuffles and the
+pushdown of filters on the key, so rows that are unique on the key take a plain join instead.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerledger.operators.rows import split, stack
+
+ID_RANGE_BITS = 5
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with one or a few rows per key."""
     keys = [on] if isinstance(on, str) else list(on)
-    return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)
+    return unpinned(rows.join(unpinned(table, keys), keys, how), keys)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left ``lookup`` by a link that is often null. Those rows go around the join instead of meeting in one task."""
+    linked, unlinked = split(rows, F.col(on).isNotNull())
+    return stack(lookup(linked, table, on, "left"), unlinked)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -28,9 +41,10 @@ def lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
-def flagged(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """All rows, with the boolean ``name`` telling whether they are found in ``keys``."""
-    joined = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")
+def flagged(rows: DataFrame, keys: DataFrame, name: str, *, unique: bool = False) -> DataFrame:
+    """All rows, with the boolean ``name`` telling whether they are in ``keys``. ``unique`` rows have no hot key."""
+    marks = keys.withColumn(name, F.lit(True))
+    joined = rows.join(marks, keys.columns, "left") if unique else lookup(rows, marks, keys.columns, "left")
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
@@ -42,6 +56,26 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(table, keys.distinct())
 
 
+def near_ids(ids: DataFrame) -> Column:
+    """A test that every value of the one column of ``ids`` passes, and that lets a scan skip files and pages with none.
+
+    It lists the lowest and highest id in each of up to 33 stretches of equal width, and only those are fetched.
+    """
+    column = F.col(*ids.columns)
+    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(column, max((highest - lowest).bit_length() - ID_RANGE_BITS, 0))
+    ranges = ids.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (column.between(first, last) for _, first, last in sorted(ranges)))
+
+
+def spanning(table: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows from the least to the greatest of a batch's ``values``, one column. Files outside are skipped unread."""
+    column = F.col(*values.columns)
+    return table.where(column.between(values.agg(F.min(column)).scalar(), values.agg(F.max(column)).scalar()))
+
+
 def already_logged(log: DataFrame, keys: DataFrame) -> DataFrame:
     """Those of a batch's ``keys`` that a growing log holds.
 
@@ -52,10 +86,13 @@ def already_logged(log: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_contact(rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
-    """The rows with their partner's name and mail address; by default only those whose partner exists."""
-    return lookup(rows, partners.select("partner_id", "partner_name", "partner_email"), "partner_id", how)
+    """The rows with their partner's name and mail address; by default only those whose partner exists.
+
+    ``partners`` is a stored table, so a plain join can be split. Call ``unpinned`` before grouping by partner.
+    """
+    return rows.join(partners.select("partner_id", "partner_name", "partner_email"), "partner_id", how)
 
 
-def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
+def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer connects to an earlier shuffle."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -7,20 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import long_date
+from partnerledger.functions.parts import part_numbers, part_text
 from partnerledger.functions.text import escape_html, fill, first_label
-from partnerledger.operators.joins import lookup
 from partnerledger.policy import Policy
 
 # A placeholder in a stored template: <%= name %>.
 TAG = r"(?U)<%= *(\w+) *%>"
 
-LETTER = """<!DOCTYPE html>
+LETTER_START = """<!DOCTYPE html>
 <html lang="en">
 <head><meta charset="utf-8"><title>{title}</title></head>
 <body style="font: 15px/1.5 sans-serif; max-width: 44em; margin: auto">
 <h1>{title}</h1>
 <p>Dear {partner},</p>
-{content}
+"""
+LETTER_END = """
 <p>Questions? Write to <a href="mailto:{office}">{office}</a>.<br>{sender}</p>
 </body>
 </html>
@@ -30,7 +31,11 @@ LETTER = """<!DOCTYPE html>
 INVOICE_SUBJECT = "Invoice #{invoice_id} - Commission Payment Due"
 INVOICE_TEXT = (
     "<p>Invoice #{invoice_id} covers {line_count} completed booking(s) and comes to <b>${amount}</b>, payable by"
-    " <b>{due}</b>. Our payment provider sends you the payment link separately.</p>"
+    " <b>{due}</b>. The payment link follows as soon as our payment provider has issued it.</p>"
+)
+PAYMENT_LINK_TEXT = (
+    "<p>Invoice #{invoice_id} for <b>${amount}</b> is payable by <b>{due}</b>.</p>\n"
+    '<p><a href="{link}">View and pay the invoice</a></p>'
 )
 REMINDER_SUBJECT = "Reminder: Partner Verification Form Due"
 REMINDER_TEXT = (
@@ -45,25 +50,47 @@ def form_address(policy: Policy) -> Column:
 
 
 def letters(rows: DataFrame, key: Column, subject: Column, content: Column, policy: Policy, *keep: str) -> DataFrame:
-    """Complete HTML mails around ``content``, for rows that carry their partner's name and address."""
-    html = fill(
-        LETTER,
-        title=escape_html(subject),
-        partner=escape_html("partner_name"),
-        content=content,
-        office=escape_html(F.lit(policy.sender_email)),
-        sender=escape_html(F.lit(policy.sender_name)),
+    """HTML mails around ``content``, for rows that carry their partner's name and address.
+
+    A row is a whole mail, or its ``page`` of ``page_count`` if it has those columns.
+    """
+    if "page" not in rows.columns:
+        rows = rows.withColumns({"page": F.lit(1), "page_count": F.lit(1)})
+    office, sender = (escape_html(F.lit(text)) for text in (policy.sender_email, policy.sender_name))
+    body = part_text(
+        fill(LETTER_START, title=escape_html(subject), partner=escape_html("partner_name")),
+        content,
+        closing=fill(LETTER_END, office=office, sender=sender),
     )
-    recipient = F.col("partner_email").alias("recipient_email")
     return rows.select(
-        key.alias("message_key"), "partner_id", *keep, recipient, subject.alias("subject"), html.alias("html")
+        key.alias("message_key"),
+        "partner_id",
+        *keep,
+        F.col("partner_email").alias("recipient_email"),
+        subject.alias("subject"),
+        *part_numbers(),
+        body.alias("body"),
     )
 
 
 def invoice_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
     """The mail that tells a partner of its new invoice."""
     content = fill(INVOICE_TEXT, due=long_date("due_date"))
-    return letters(invoices, fill("invoice/{invoice_id}"), fill(INVOICE_SUBJECT), content, policy)
+    return letters(invoices, invoice_mail_key(), fill(INVOICE_SUBJECT), content, policy)
+
+
+def payment_link_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
+    """The mail that takes a partner to the ``payment_url`` of an invoice that the provider has sent."""
+    content = fill(PAYMENT_LINK_TEXT, due=long_date("due_date"), link=escape_html("payment_url"))
+    return letters(invoices, payment_link_key(), fill(INVOICE_SUBJECT), content, policy)
+
+
+def invoice_mail_key() -> Column:
+    return fill("invoice/{invoice_id}").alias("message_key")
+
+
+def payment_link_key() -> Column:
+    return fill("payment_link/{invoice_id}").alias("message_key")
 
 
 def form_reminder_mails(forms: DataFrame, policy: Policy) -> DataFrame:
@@ -74,11 +101,13 @@ def form_reminder_mails(forms: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def render_templates(occasions: DataFrame, templates: DataFrame, **values: Column) -> DataFrame:
-    """Fill every template whose trigger an occasion has and whose delay it has outlasted.
+def render_templates(occasions: DataFrame, templates: DataFrame, about: str, **values: Column) -> DataFrame:
+    """Fill each of the ``templates`` whose delay an occasion has outlasted.
+
+    Occasions carry ``days_waiting`` and the id ``about``, by which they are dealt evenly over copies
+    of the templates. ``values`` are the known tag names. The result adds ``template_key``,
+    ``outcome``, and for rendered rows ``subject`` and ``html``.
 
-    Occasions carry ``send_trigger`` and ``days_waiting``; ``values`` are the known tag names. The
-    result adds ``template_key``, ``outcome``, and for rendered rows ``subject`` and ``html``.
     Templates are cut up once, before the join, and each text is put together in a single pass, so
     an inserted value is never searched for tags. Values are HTML-escaped.
     """
@@ -94,15 +123,15 @@ def render_templates(occasions: DataFrame, templates: DataFrame, **values: Colum
 
     unknown = F.array_except(F.concat("subject.tags", "html.tags"), F.lit(list(values)))
     outcome = first_label(inactive=~F.col("is_active").eqNullSafe(True), unknown_variable=F.size(unknown) > 0)
+    copies = int(occasions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = templates.withColumns({"subject": cut("subject"), "html": cut("html_body")}).select(
-        "send_trigger",
+        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
         "send_delay_days",
         "template_key",
         outcome.otherwise("rendered").alias("outcome"),
         "subject",
         "html",
     )
-    due = lookup(occasions, prepared, "send_trigger").where(
-        F.col("days_waiting") > F.coalesce("send_delay_days", F.lit(0))
-    )
+    pairs = occasions.withColumn("copy", F.pmod(F.hash(about), F.lit(copies))).join(prepared, "copy").drop("copy")
+    due = pairs.where(F.col("days_waiting") > F.coalesce("send_delay_days", F.lit(0)))
     return due.withColumns({"subject": filled("subject"), "html": filled("html")}).drop("send_delay_days")

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from partnerledger.functions import rules
 from partnerledger.functions.dates import long_date, long_month, moment
 from partnerledger.functions.money import or_zero, sum_if
+from partnerledger.functions.parts import part_numbers, part_text, unclosed_json
 from partnerledger.functions.text import escape_html, fill, first_label
-from partnerledger.operators.joins import lacking, lookup, matching
+from partnerledger.operators.joins import lookup, matching
 from partnerledger.operators.mail import form_address, letters
-from partnerledger.operators.ordering import paginate
+from partnerledger.operators.ordering import paginate, whole_lists
 from partnerledger.operators.rows import first_per_key, last_per_key, stack
 from partnerledger.operators.traffic import COUNTS
 from partnerledger.policy import Policy
 
 BOOKING_ORDER = ("service_date", "booking_id")
+LISTED = ("booking_id", "guest_name", "service_date", "expected_net_revenue")
+
+# A stored value ends at 2 GiB, and an id with its comma takes up to 21 bytes.
+MAX_FORM_BOOKINGS = 100_000_000
 
 # The subject and texts of the report mail.
 SUBJECT = "Monthly Partner Report - {month}"
@@ -27,10 +32,11 @@ FORM_TEXT = (
     "<p>{to_verify_count} booking(s) have reached their date. Please tell us by <b>{day}</b> which were completed,"
     ' canceled or rescheduled, and what the completed ones brought in.</p>\n<p><a href="{link}">Open the form</a></p>'
 )
-TABLE = (
-    '<h2>{heading}</h2>\n<table cellpadding="4">\n'
-    "<tr><th>Guest</th><th>Date</th><th>Expected revenue</th><th>Status</th></tr>\n{rows}\n</table>"
+TABLE_START = (
+    '\n<h2>{heading}</h2>\n<table cellpadding="4">\n'
+    "<tr><th>Guest</th><th>Date</th><th>Expected revenue</th><th>Status</th></tr>\n"
 )
+TABLE_END = "\n</table>"
 TABLE_ROW = "<tr><td>{guest_html}</td><td>{date_text}</td><td>{revenue_text}</td><td>{status_text}</td></tr>"
 
 
@@ -40,34 +46,37 @@ def month_tokens(forms: DataFrame, report_month: date) -> DataFrame:
     return first_per_key(of_month, ["partner_id"], ["form_id", "unique_token"]).drop("form_id")
 
 
-def missing_form_pages(
-    partners: DataFrame, bookings: DataFrame, forms: DataFrame, today: date, report_month: date, policy: Policy
+def formless_id_pages(
+    partners: DataFrame, bookings: DataFrame, forms: DataFrame, today: date, report_month: date
 ) -> DataFrame:
     """The ids of the bookings to verify, in pages, for each partner that has no form for the month."""
-    formless = lacking(partners.select("partner_id"), month_tokens(forms, report_month).select("partner_id"))
+    formless = partners.select("partner_id").join(month_tokens(forms, report_month), "partner_id", "left_anti")
     waiting = matching(bookings.where(rules.needs_verification(today)), formless)
-    pages = paginate(waiting, ["partner_id"], BOOKING_ORDER, F.col("booking_id"), policy.bookings_per_form)
-    return pages.withColumn("report_month", F.lit(report_month))
+    return paginate(waiting, ["partner_id"], BOOKING_ORDER, F.col("booking_id"))
 
 
-def form_data() -> Column:
-    """What a form stores until it is submitted: the booking ids in ``items`` as JSON."""
-    return F.to_json(F.struct(F.col("items").alias("retreats"))).alias("form_data")
+def reported_id_pages(headers: DataFrame, listed: DataFrame, today: date) -> DataFrame:
+    """Like ``formless_id_pages``, from the reports' headers and ``booking_pages``."""
+    formless = headers.where("form_action = 'created'").selectExpr("partner_id", "to_verify_count AS item_count")
+    ids = _sections(today)["to_verify"]["booking_id"].alias("items")
+    return lookup(listed.select("partner_id", "page", "page_count", ids), formless, "partner_id")
 
 
-def new_forms(pages: DataFrame, run_at: datetime) -> DataFrame:
-    """A form for each partner in ``pages``, holding its first page.
+def new_forms(id_pages: DataFrame, report_month: date, run_at: datetime) -> DataFrame:
+    """A form for each partner in ``id_pages``, whose ``form_data`` lists all its bookings. Fails if one cannot.
 
     A token is all it takes to answer a form, so it comes from the JVM's secure generator; Spark's
     own ``uuid()`` is seeded and predictable. Every evaluation draws new tokens: write the result once.
     """
-    return pages.where("page = 1").select(
+    too_long = F.raise_error(fill("the {item_count} bookings of partner {partner_id} do not fit on one form"))
+    fitting = F.when(F.col("item_count") <= MAX_FORM_BOOKINGS, F.col("items")).otherwise(too_long)
+    return whole_lists(id_pages.withColumn("items", fitting)).select(
         "partner_id",
-        "report_month",
+        F.lit(report_month).alias("report_month"),
         F.lit("sent").alias("status"),
         moment(run_at).alias("sent_date"),
         F.col("item_count").alias("booking_count"),
-        form_data(),
+        F.to_json(F.struct(F.col("items").alias("retreats"))).alias("form_data"),
         F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("unique_token"),
     )
 
@@ -109,31 +118,31 @@ def report_headers(
     return joined.withColumns(counts | revenues).withColumns(mailing).drop("report_id", "unique_token")
 
 
-def report_pages(
-    headers: DataFrame, created: DataFrame, bookings: DataFrame, today: date, policy: Policy
-) -> DataFrame:
-    """Each report with its form's token and the lists ``to_verify`` and ``upcoming``, one row per page.
+def booking_pages(scheduled: DataFrame, headers: DataFrame, policy: Policy) -> DataFrame:
+    """The scheduled bookings of each partner in ``headers``, in date order, as pages of ``lines_per_part`` items."""
+    sizes = headers.selectExpr("partner_id", "upcoming_count + to_verify_count AS count")
+    return paginate(scheduled, ["partner_id"], BOOKING_ORDER, F.struct(*LISTED), policy.lines_per_part, sizes)
+
 
-    ``created`` are the forms made for this run. Almost every report has one page.
-    A partner without scheduled bookings gets a page with empty lists.
+def report_pages(headers: DataFrame, created: DataFrame, listed: DataFrame, today: date, policy: Policy) -> DataFrame:
+    """Each page of ``listed`` with its report's header and token, and its share of the two lists.
+
+    Those are ``to_verify`` and ``upcoming``, and the ``_before`` column of each counts its entries
+    on earlier pages. ``created`` are the forms made for this run. A partner without scheduled
+    bookings gets a page with empty lists.
     """
-    line = F.struct("booking_id", "guest_name", "service_date", "expected_net_revenue")
-    scheduled = bookings.where(rules.status_is("scheduled")).select(
-        "partner_id", *BOOKING_ORDER, "guest_name", "expected_net_revenue"
-    )
-    filled = paginate(scheduled, ["partner_id"], BOOKING_ORDER, line, policy.lines_per_page)
     blank = headers.where("upcoming_count + to_verify_count = 0").selectExpr(
         "partner_id", "1 AS page", "1 AS page_count"
     )
     addressed = headers.join(created.select("partner_id", "unique_token"), "partner_id", "left")
-    items = F.coalesce("items", F.array())
-    lists = {
+    before = (F.col("page") - 1) * policy.lines_per_part
+    columns = _sections(today) | {
         "unique_token": F.coalesce("reused_token", "unique_token"),
-        "to_verify": F.filter(items, lambda booking: booking["service_date"] <= today),
-        "upcoming": F.filter(items, lambda booking: booking["service_date"] > today),
+        "to_verify_before": F.least(before, F.col("to_verify_count")),
+        "upcoming_before": F.greatest(before - F.col("to_verify_count"), F.lit(0)),
     }
-    pages = lookup(stack(filled, blank), addressed, "partner_id")
-    return pages.withColumns(lists).drop("items", "item_count", "reused_token")
+    pages = lookup(stack(listed, blank), addressed, "partner_id")
+    return pages.withColumns(columns).drop("items", "item_count", "reused_token")
 
 
 def booking_cells(booking: Column, today: date) -> dict[str, Column]:
@@ -147,22 +156,48 @@ def booking_cells(booking: Column, today: date) -> dict[str, Column]:
 
 
 def report_mails(pages: DataFrame, today: date, policy: Policy) -> DataFrame:
-    """One HTML mail per report page. Empty sections are left out, as is the link if nothing is to verify."""
+    """One HTML mail a partner. Empty sections are left out, as is the link if nothing is to verify."""
 
-    def table(heading: str, bookings: str) -> Column:
-        rows = F.transform(bookings, lambda booking: fill(TABLE_ROW, **booking_cells(booking, today)))
-        return F.when(F.size(bookings) > 0, fill(TABLE, heading=F.lit(heading), rows=F.array_join(rows, "\n")))
+    def table(section: str, heading: str, after: Column) -> Column:
+        rows = F.transform(section, lambda booking: fill(TABLE_ROW, **booking_cells(booking, today)))
+        return _stretch(section, rows, TABLE_START.format(heading=heading), "\n", F.concat(F.lit(TABLE_END), after))
 
-    content = F.concat_ws(
-        "\n",
+    request = fill("\n" + FORM_TEXT, day=long_date("deadline"), link=escape_html(form_address(policy)))
+    content = part_text(
         fill(TRAFFIC_TEXT, month=long_month("report_month")),
-        table("Bookings to verify", "to_verify"),
-        F.when(
-            F.col("to_verify_count") > 0,
-            fill(FORM_TEXT, day=long_date("deadline"), link=escape_html(form_address(policy))),
-        ),
-        table("Upcoming bookings", "upcoming"),
+        table("to_verify", "Bookings to verify", request),
+        table("upcoming", "Upcoming bookings", F.lit("")),
+        closing="",
+    )
+    return letters(pages, fill("report/{report_month}/{partner_id}"), F.col("subject"), content, policy, "report_month")
+
+
+def report_documents(pages: DataFrame) -> DataFrame:
+    """One JSON document a partner, in parts, with its figures and both lists but not its form's token."""
+    sections = ("to_verify", "upcoming")
+    working = {"page", "page_count", "unique_token", *sections, *(f"{section}_before" for section in sections)}
+    figures = unclosed_json(F.struct(*(column for column in pages.columns if column not in working)))
+    empty = (F.when(F.col(f"{section}_count") == 0, f',"{section}":[]') for section in sections)
+    filled = (
+        _stretch(section, F.transform(section, lambda booking: F.to_json(booking)), f',"{section}":[', ",", "]")
+        for section in sections
     )
-    subject = F.when(F.col("page_count") > 1, fill("{subject} ({page} of {page_count})")).otherwise(F.col("subject"))
-    key = fill("report/{report_month}/{partner_id}/{page}")
-    return letters(pages, key, subject, content, policy, "report_month", "page", "page_count")
+    body = part_text(F.concat_ws("", figures, *empty), *filled, closing="}")
+    return pages.select("partner_id", *part_numbers(), body.alias("body"))
+
+
+def _sections(today: date) -> dict[str, Column]:
+    """A page's ``items`` as the bookings to verify and the upcoming ones. In date order the former come first."""
+    items = F.coalesce("items", F.array())
+    return {
+        "to_verify": F.filter(items, lambda booking: booking["service_date"] <= today),
+        "upcoming": F.filter(items, lambda booking: booking["service_date"] > today),
+    }
+
+
+def _stretch(section: str, texts: Column, opening: str, separator: str, closing: Column | str) -> Column:
+    """A page's stretch of one of the two lists; null if it has none of it."""
+    before, size = F.col(f"{section}_before"), F.size(section)
+    start = F.when(before == 0, opening).otherwise(separator)
+    end = F.when(before + size == F.col(f"{section}_count"), closing).otherwise("")
+    return F.when(size > 0, F.concat(start, F.array_join(texts, separator), end))

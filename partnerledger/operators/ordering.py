@@ -78,19 +78,26 @@ def number_runs(rows: DataFrame, by: Sequence[str], order: Order, compare: Seque
 
 
 def paginate(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], item: Column, page_size: int = 100_000
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    item: Column,
+    page_size: int = 100_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Gather each group's rows into pages of at most ``page_size`` items, in ascending order, dropping none.
 
     Returns the group columns, ``page``, ``page_count``, the group's ``item_count`` and ``items``.
-    The groups are counted first, and only those that overflow a page pay for being numbered.
+    The groups are counted first, unless ``sizes`` has each one's ``count``, and only those that
+    overflow a page pay for being numbered.
     """
 
     def single_pages(short: DataFrame) -> DataFrame:
         gathered = short.groupBy(*by).agg(F.count("*").alias("item_count"), _in_order(item, *order).alias("items"))
         return gathered.selectExpr("*", "1L AS page", "1L AS page_count")
 
-    overflowing = materialize(rows.groupBy(*by).count().where(F.col("count") > page_size).select(*by))
+    sizes = rows.groupBy(*by).count() if sizes is None else sizes
+    overflowing = materialize(sizes.where(F.col("count") > page_size).select(*by))
     if overflowing.isEmpty():
         return single_pages(rows)
     long = matching(rows, overflowing).select(*by, *order, item.alias("_item"))
@@ -113,6 +120,13 @@ def whole_lists(pages: DataFrame) -> DataFrame:
     return pages.where("page_count = 1").select(*group, "items").union(joined)
 
 
+def whole_bodies(parts: DataFrame) -> DataFrame:
+    """One row a message with its whole ``body``, from rows that hold one ``part`` of ``part_count`` each."""
+    pages = parts.withColumnsRenamed({"part": "page", "part_count": "page_count", "body": "items"})
+    lists = whole_lists(pages.withColumn("items", F.array("items")))
+    return lists.withColumn("body", F.array_join("items", "")).drop("items")
+
+
 def top(rows: DataFrame, order: Order, count: int, name: str = "sort_position") -> DataFrame:
     """The first ``count`` rows, numbered from 1. Every task keeps only its own first ``count``."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))

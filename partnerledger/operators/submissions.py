@@ -10,7 +10,7 @@ from partnerledger.functions.json_fields import with_fields
 from partnerledger.functions.money import MONEY
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import blank_to_null, first_label, read_date, read_decimal
-from partnerledger.operators.joins import lookup, matching, narrowed
+from partnerledger.operators.joins import lookup, matching, narrowed, near_ids
 from partnerledger.operators.ordering import running_totals
 from partnerledger.operators.requests import REQUEST_ORDER
 from partnerledger.operators.rows import first_per_key, stack
@@ -25,6 +25,15 @@ ANSWER_KEY = r"\A(status|final_revenue|rescheduled_date|notes)_(0|[1-9][0-9]*)\z
 VERDICT_COLUMNS = ("status", "final_net_revenue", "rescheduled_date", "verification_date", "notes", "updated_at")
 
 
+def forms_and_bookings(forms: DataFrame, bookings: DataFrame, token: str | None) -> tuple[DataFrame, DataFrame]:
+    """The form with ``token`` and its partner's bookings, by filters that reach the scans; without a token, all."""
+    if token is None:
+        return forms, bookings
+    forms = forms.where(F.col("unique_token") == token)
+    owners = [form.partner_id for form in forms.select("partner_id").take(1)]
+    return forms, bookings.where(F.col("partner_id").isin(owners))
+
+
 def check_submissions(requests: DataFrame, forms: DataFrame) -> DataFrame:
     """Give distinct submissions their form's partner and month, and a ``reason`` unless accepted.
 
@@ -71,9 +80,14 @@ def read_answers(requests: DataFrame) -> DataFrame:
 
 
 def check_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own."""
+    """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own.
+
+    Each also gets its booking's ``service_date``, which tells where that is stored.
+    """
     verdicts = materialize(read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable"))
-    owners = narrowed(bookings, verdicts.select("booking_id")).select("booking_id", F.col("partner_id").alias("owner"))
+    named = verdicts.select("booking_id")
+    owners = narrowed(bookings.where(near_ids(named)), named)
+    owners = owners.select("booking_id", "service_date", F.col("partner_id").alias("owner"))
     refusal = first_label(
         unknown_booking=F.col("owner").isNull(), foreign_booking=F.col("owner") != F.col("partner_id")
     )

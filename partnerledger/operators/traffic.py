@@ -8,6 +8,7 @@ from partnerledger.functions.json_fields import with_computed
 from partnerledger.functions.text import first_label
 from partnerledger.operators.joins import lacking, lookup
 from partnerledger.operators.rows import first_per_key, last_per_key, named, split, stack
+from partnerledger.sources.scratch import materialize
 
 # The columns that an upload must have, in any order and among any others.
 COUNTS = ("traffic_delivered", "warm_leads_sent")
@@ -65,15 +66,20 @@ def read_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame, partners: DataFrame) -> DataFrame:
-    """Find each record's partner by its exact address, and give every unusable row a ``reason``.
+def with_partner_ids(records: DataFrame, partners: DataFrame) -> DataFrame:
+    """The records with the ``partner_id`` that has exactly their address, if any."""
+    accounts = partners.groupBy("partner_email").agg(F.min("partner_id").alias("partner_id"))
+    return lookup(records, accounts, "partner_email", "left")
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Give every unusable row of ``with_partner_ids`` a ``reason``.
 
     One faulty chunk refuses its whole file, which is then a single row without a record.
     """
     sound, faulty = split(records, F.col("outcome") == "imported")
-    refused = first_per_key(faulty, ["upload_id"], [F.col("outcome") != "malformed"])
-    accounts = partners.groupBy("partner_email").agg(F.min("partner_id").alias("partner_id"))
-    matched = lookup(lacking(sound, refused.select("upload_id")), accounts, "partner_email", "left")
+    refused = materialize(first_per_key(faulty, ["upload_id"], [F.col("outcome") != "malformed"]))
+    matched = lacking(sound, refused.select("upload_id"))
     refusal = first_label(
         unknown_partner=F.col("partner_id").isNull(),
         count_out_of_range=F.col("traffic_delivered").isNull() | F.col("warm_leads_sent").isNull(),
@@ -102,8 +108,9 @@ def winning_records(checked: DataFrame, origins: DataFrame) -> DataFrame:
     return compared.where(newest).drop("holder", "record_number")
 
 
-def overwrite_counts(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows, with the counts and ``upload_id`` of the winner for their partner and month, if any."""
-    uploaded = winners.select(*PARTNER_MONTH, "upload_id", F.struct(*COUNTS).alias("uploaded"))
-    counts = {name: F.coalesce(F.col("uploaded")[name], name) for name in COUNTS}
-    return lookup(stored, uploaded, PARTNER_MONTH, "left").withColumns(counts).drop("uploaded")
+def merge_counts(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows with their winner's counts, if they have one, and the other winners, each with its ``effect``."""
+    uploaded = winners.withColumn("uploaded", F.struct(*COUNTS)).drop(*COUNTS)
+    effect = first_label(kept=F.col("upload_id").isNull(), inserted=F.col("report_id").isNull()).otherwise("updated")
+    values = {name: F.coalesce(F.col("uploaded")[name], name) for name in COUNTS} | {"effect": effect}
+    return stored.join(uploaded, PARTNER_MONTH, "full").withColumns(values).drop("uploaded")

@@ -13,13 +13,17 @@ from partnerledger.functions.text import all_labels, first_label
 from partnerledger.operators.billing import with_terms
 from partnerledger.operators.charges import billed_bookings, booking_charges, line_totals, standing
 from partnerledger.operators.figures import completed_totals
-from partnerledger.operators.joins import flagged, lookup
+from partnerledger.operators.joins import flagged, lookup, matching
+from partnerledger.operators.ordering import paginate, whole_lists
 from partnerledger.operators.payments import is_payment, read_events
 from partnerledger.operators.rows import named, stack
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.schemas import TABLES
+from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
 
+INFLATED = "decimal(38,2)"
+
 
 def invoice_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consolidated invoice against the sum of its lines.
@@ -42,17 +46,23 @@ def invoice_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings charged on several invoices, and how much was charged beyond the first."""
+    """Bookings charged on several invoices, and how much was charged beyond the first.
+
+    The charges are counted first, and invoice ids are gathered only for the few bookings that have several.
+    """
     tables = open_tables(spark, data_dir)
-    charged = F.sum("billed_amount")
-    bookings = booking_charges(standing(tables["invoices"]), tables["invoice_line_items"]).groupBy("booking_id").agg(
-        F.count("*").alias("charge_count"),
-        F.sort_array(F.collect_list("invoice_id")).alias("invoice_ids"),
+    charges = booking_charges(standing(tables["invoices"]), tables["invoice_line_items"])
+    charges = materialize(charges.select("booking_id", "invoice_id", "billed_amount", "status"))
+    repeated = materialize(charges.groupBy("booking_id").count().where("count > 1"))
+    suspects, charged = matching(charges, repeated.select("booking_id")), F.sum("billed_amount")
+    totals = suspects.groupBy("booking_id").agg(
         cents(charged).alias("total_charged"),
         cents(charged - F.min_by("billed_amount", "invoice_id")).alias("excess_charged"),
         or_zero(sum_if(status_is("paid"), "billed_amount")).alias("total_paid"),
     )
-    return bookings.where("charge_count > 1")
+    lists = whole_lists(paginate(suspects, ["booking_id"], ["invoice_id"], F.col("invoice_id"), sizes=repeated))
+    listed = lists.selectExpr("booking_id", "item_count AS charge_count", "items AS invoice_ids")
+    return listed.join(totals, "booking_id")
 
 
 def billing_adjustments(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
@@ -102,26 +112,48 @@ def flat_join_overcounts(
     """The status board's sums beside what one flat join of partners, bookings and invoices makes of them.
 
     Boards built on such a join count each booking once per invoice of its partner and each invoice
-    once per booking; those that reach invoices through bookings miss the consolidated ones. This
+    once per booking. That inflates every sum, and with the revenue the percentage owed on it. This
     explains their figures, and needs only the row counts to do so, never the join itself.
+
+    Boards that reach invoices through bookings show ``commission_paid_per_booking``: it goes to the
+    booking's partner, and misses consolidated invoices and those whose booking is gone.
     """
     tables = open_tables(spark, data_dir)
-    stays = tables["bookings"].groupBy("partner_id").agg(
-        F.count("*").alias("bookings"), sum_if(status_is("completed"), "final_net_revenue").alias("total_revenue")
+    bookings, invoices = tables["bookings"], tables["invoices"]
+    stays = bookings.groupBy("partner_id").agg(
+        F.count("*").alias("bookings"),
+        F.count_if(status_is("completed")).alias("completed"),
+        sum_if(status_is("completed"), "final_net_revenue").alias("total_revenue"),
     )
-    bills = tables["invoices"].groupBy("partner_id").agg(
+    bills = invoices.groupBy("partner_id").agg(
         F.count("*").alias("invoices"),
         sum_if(rules.payment_is_overdue(today, policy), "amount").alias("overdue_amount"),
         sum_if(status_is("paid"), "amount").alias("commission_paid"),
-        sum_if(status_is("paid") & F.col("booking_id").isNotNull(), "amount").alias("commission_paid_per_booking"),
+    )
+    paid = invoices.where(status_is("paid")).groupBy("booking_id").agg(F.sum("amount").alias("amount"))
+    reached = paid.join(bookings, "booking_id").groupBy("partner_id").agg(
+        cents(F.sum("amount")).alias("commission_paid_per_booking")
     )
     repeated_per = {"total_revenue": "invoices", "overdue_amount": "bookings", "commission_paid": "bookings"}
     joined = {
-        f"{name}_joined": cents(F.col(name) * F.coalesce(rows, F.lit(1)), "decimal(38,2)")
+        f"{name}_joined": cents(F.col(name) * F.coalesce(rows, F.lit(1)), INFLATED)
         for name, rows in repeated_per.items()
     }
-    sums = tables["partners"].join(stays, "partner_id", "left").join(bills, "partner_id", "left")
-    return sums.select("partner_id", *repeated_per, *named(joined), "commission_paid_per_booking")
+
+    def owed(revenue: Column) -> Column:
+        return rules.board_commission(revenue, policy, F.coalesce("completed", F.lit(0)))
+
+    sums = tables["partners"]
+    for per_partner in (stays, bills, reached):
+        sums = sums.join(per_partner, "partner_id", "left")
+    return sums.select(
+        "partner_id",
+        *repeated_per,
+        cents(owed(F.col("total_revenue"))).alias("total_owed"),
+        *named(joined),
+        cents(owed(cents(joined["total_revenue_joined"], "decimal(28,2)")), INFLATED).alias("total_owed_joined"),
+        "commission_paid_per_booking",
+    )
 
 
 def billing_cycle_replay(
@@ -214,7 +246,7 @@ def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         broken(
             "bookings",
-            flagged(tables["bookings"], billed, "billed"),
+            flagged(tables["bookings"], billed, "billed", unique=True),
             completed_without_revenue=lacks("completed", "final_net_revenue"),
             rescheduled_without_date=lacks("rescheduled", "rescheduled_date"),
             billed_not_completed=F.col("billed") & status_is_not("completed"),

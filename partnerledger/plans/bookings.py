@@ -11,7 +11,7 @@ from partnerledger.functions.rules import status_is
 from partnerledger.functions.text import guest_key
 from partnerledger.operators.charges import billed_bookings, booking_charges
 from partnerledger.operators.graphs import chain_ends
-from partnerledger.operators.joins import lacking, lookup, matching, narrowed, with_contact
+from partnerledger.operators.joins import lookup, matching, narrowed, with_contact
 from partnerledger.operators.monthly_report import BOOKING_ORDER, booking_cells
 from partnerledger.operators.ordering import number_all, number_rows
 from partnerledger.operators.rows import where_equal
@@ -48,7 +48,7 @@ def bookings_awaiting_invoice(
     """Completed bookings that no invoice bills, whatever their ``invoiced`` flag claims."""
     tables = open_tables(spark, data_dir)
     billed = billed_bookings(tables["invoices"], tables["invoice_line_items"])
-    unbilled = lacking(tables["bookings"].where(status_is("completed")), billed)
+    unbilled = tables["bookings"].where(status_is("completed")).join(billed, "booking_id", "left_anti")
     billable_from = F.date_add("service_date", policy.billing_wait_days)
     return with_contact(unbilled, tables["partners"]).select(
         *STAY_WITH_CONTACT,

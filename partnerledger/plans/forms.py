@@ -6,32 +6,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partnerledger.functions import rules
-from partnerledger.functions.dates import add_months, month_of
+from partnerledger.functions.dates import month_of
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.operators.figures import latest_forms
 from partnerledger.operators.joins import lookup, matching, with_contact
 from partnerledger.operators.monthly_report import BOOKING_ORDER
 from partnerledger.operators.ordering import number_rows
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
-from partnerledger.operators.submissions import check_submissions, check_verdicts, read_answers
+from partnerledger.operators.submissions import check_submissions, check_verdicts, forms_and_bookings, read_answers
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
 
 
 def form_window_bookings(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, months_back: int = 3, months_ahead: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    token: str | None = None,
+    months_back: int = 3,
+    months_ahead: int = 12,
 ) -> DataFrame:
-    """The bookings that each open form shows, in date order.
+    """The bookings that each open form shows, or the one with ``token``, in date order.
 
     All forms of a partner show the same list, so it is numbered once per partner.
     """
     tables = open_tables(spark, data_dir)
     shown = ("guest_name", "service_date", "status", "expected_net_revenue")
-    open_forms = tables["verification_forms"].where(status_is_not("submitted")).select("partner_id", "unique_token")
+    forms, bookings = forms_and_bookings(tables["verification_forms"], tables["bookings"], token)
+    open_forms = forms.where(status_is_not("submitted")).select("partner_id", "unique_token")
     open_forms = matching(open_forms, tables["partners"].select("partner_id"))
-    in_window = F.col("service_date").between(add_months(today, -months_back), add_months(today, months_ahead))
-    bookings = tables["bookings"].where(in_window).select("booking_id", "partner_id", *shown)
+    in_window = rules.in_form_window(today, months_back, months_ahead)
+    bookings = bookings.where(in_window).select("booking_id", "partner_id", *shown)
     numbered = number_rows(bookings, ["partner_id"], BOOKING_ORDER, "sort_position")
     return lookup(numbered, open_forms, "partner_id").select(
         "unique_token", "booking_id", "partner_id", "sort_position", *shown
@@ -39,13 +46,16 @@ def form_window_bookings(
 
 
 def overdue_forms(spark: SparkSession, data_dir: str, *, today: date = TODAY, policy: Policy = STANDARD) -> DataFrame:
-    """Forms still unanswered after the grace period, and whether each is its partner's latest."""
+    """Forms still unanswered after the grace period, and whether each is its partner's latest.
+
+    A partner has about one form a month, so there is no hot key to split.
+    """
     tables = open_tables(spark, data_dir)
     forms = tables["verification_forms"]
-    latest = with_contact(
-        forms.groupBy("partner_id").agg(F.max("report_month").alias("latest_month")), tables["partners"]
-    )
-    return lookup(forms.where(rules.form_is_overdue(today, policy)), latest, "partner_id").select(
+    latest = forms.groupBy("partner_id").agg(F.max("report_month").alias("latest_month"))
+    overdue = forms.where(rules.form_is_overdue(today, policy))
+    return overdue.join(with_contact(latest, tables["partners"]), "partner_id").select(
+        "unique_token",
         "partner_id",
         "report_month",
         "partner_name",

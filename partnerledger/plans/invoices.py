@@ -13,10 +13,11 @@ from partnerledger.functions.text import all_labels, mentions
 from partnerledger.operators.billing import decide_bills, price_bookings
 from partnerledger.operators.charges import detailed_invoices
 from partnerledger.operators.documents import LINE_ORDER
-from partnerledger.operators.joins import flagged, lacking, lookup, matching, with_contact
+from partnerledger.operators.joins import flagged, matching, sparse_lookup, with_contact
 from partnerledger.operators.ordering import number_all, number_rows, paginate, whole_lists
 from partnerledger.operators.rows import stack, where_equal
 from partnerledger.policy import STANDARD, TODAY, Policy
+from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
 
 
@@ -73,12 +74,18 @@ def invoice_details(
 
 
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consolidated invoice with its line count and the distinct names of its guests."""
+    """Each consolidated invoice with its line count and the distinct names of its guests.
+
+    The lines are reduced to one row per listed invoice and guest before any are gathered.
+    """
     tables = open_tables(spark, data_dir)
-    pages = paginate(tables["invoice_line_items"], ["invoice_id"], ["guest_name", "line_item_id"], F.col("guest_name"))
-    guests = whole_lists(pages.withColumn("items", F.array_distinct("items")))
     consolidated = tables["invoices"].where(rules.is_consolidated())
-    return with_contact(consolidated.join(guests, "invoice_id", "left"), tables["partners"]).select(
+    guests = tables["invoice_line_items"].groupBy("invoice_id", "guest_name").agg(F.count("*").alias("lines"))
+    guests = materialize(matching(guests, consolidated.select("invoice_id")))
+    counts = guests.groupBy("invoice_id").agg(F.sum("lines").alias("line_count"))
+    names = whole_lists(paginate(guests, ["invoice_id"], ["guest_name"], F.col("guest_name")))
+    described = consolidated.join(counts, "invoice_id", "left").join(names, "invoice_id", "left")
+    return with_contact(described, tables["partners"]).select(
         "invoice_id",
         "partner_id",
         "partner_name",
@@ -90,8 +97,8 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "sent_date",
         "paid_date",
         "external_invoice_id",
-        F.coalesce("item_count", F.lit(0)).alias("line_item_count"),
-        F.array_join(F.array_distinct("items"), ", ").alias("guest_names"),
+        F.coalesce("line_count", F.lit(0)).alias("line_item_count"),
+        F.array_join("items", ", ").alias("guest_names"),
     )
 
 
@@ -99,15 +106,15 @@ def invoice_search(spark: SparkSession, data_dir: str, *, search: str = "VEL", t
     """Invoices whose partner or any of whose guests match ``search``, once per status filter they pass."""
     tables = open_tables(spark, data_dir)
     guest = mentions("guest_name", search)
-    invoices = flagged(tables["invoices"], tables["bookings"].where(guest).select("booking_id"), "own_guest")
-    invoices = flagged(
-        invoices, tables["invoice_line_items"].where(guest).select("invoice_id").distinct(), "line_guest"
-    )
+    own_guests = tables["bookings"].where(guest).select("booking_id", F.lit(True).alias("own_guest"))
+    line_guests = tables["invoice_line_items"].where(guest).select("invoice_id").distinct()
+    invoices = sparse_lookup(tables["invoices"], own_guests, "booking_id")
+    invoices = flagged(invoices, line_guests, "line_guest", unique=True)
     partners = tables["partners"].select(
         "partner_id", "partner_name", mentions("partner_name", search).alias("partner_match")
     )
-    searched = lookup(invoices, partners, "partner_id").withColumn(
-        "guest_match", F.col("own_guest") | F.col("line_guest")
+    searched = invoices.join(partners, "partner_id").withColumn(
+        "guest_match", F.col("own_guest").isNotNull() | F.col("line_guest")
     )
     filters = all_labels(
         all=F.lit(True),
@@ -129,7 +136,8 @@ def invoice_line_view(spark: SparkSession, data_dir: str, *, policy: Policy = ST
     stored = matching(lines.select("invoice_id", "booking_id", "line_item_id", *shown), invoices.select("invoice_id"))
     numbered = number_rows(stored, ["invoice_id"], LINE_ORDER, "line_number")
     stays = tables["bookings"].select("booking_id", "guest_name", "service_date")
-    estimates = lookup(lacking(invoices, lines.select("invoice_id").distinct()), stays, "booking_id", "left").select(
+    lineless = invoices.join(lines.select("invoice_id").distinct(), "invoice_id", "left_anti")
+    estimates = sparse_lookup(lineless, stays, "booking_id").select(
         "invoice_id",
         F.lit(1).alias("line_number"),
         F.coalesce("guest_name", F.lit("Consolidated Items")).alias("guest_name"),

@@ -27,7 +27,7 @@ def notification_feed(spark: SparkSession, data_dir: str, *, newest: int = 100,
         top(inbox.where(unread), order, newest_unread).withColumn("feed", F.lit("unread")),
     )
     counts = inbox.agg(F.struct(F.count_if(unread).alias("unread_count"), F.count("*").alias("total_count")))
-    named = lookup(feeds, tables["partners"].select("partner_id", "partner_name"), "partner_id", "left")
+    named = feeds.join(tables["partners"].select("partner_id", "partner_name"), "partner_id", "left")
     return named.withColumn("counts", counts.scalar()).select(
         "feed",
         "notification_id",
@@ -78,7 +78,7 @@ def email_activity_feed(
         top(log, order, newest).withColumn("feed", F.lit("all")),
         top_per_group(to_partners, ["partner_id"], order, newest_per_partner).withColumn("feed", F.lit("partner")),
     )
-    return lookup(feeds, tables["partners"].select("partner_id", "partner_name"), "partner_id", "left").select(
+    return feeds.join(tables["partners"].select("partner_id", "partner_name"), "partner_id", "left").select(
         "feed",
         "email_id",
         "sort_position",

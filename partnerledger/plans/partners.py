@@ -117,7 +117,7 @@ def traffic_month_report(
 ) -> DataFrame:
     """One month's traffic and leads per partner, in name order."""
     tables = open_tables(spark, data_dir)
-    of_month = tables["monthly_traffic_reports"].where(F.col("report_month") == report_month)
+    of_month = tables["monthly_traffic_reports"].where(F.col("report_month") == report_month.replace(day=1))
     rows = with_contact(last_per_key(of_month, ["partner_id"], ["report_id"]), tables["partners"])
     numbered = number_all(
         rows.select("partner_id", *CONTACT, "report_month", *COUNTS), ["partner_name", "partner_id"], "sort_position"

@@ -21,9 +21,8 @@ class Policy:
     # Days of the month on which partners are billed and on which their forms are due.
     billing_day: int = 10
     deadline_day: int = 15
-    # A mail or document with more lines than this, or a form with more bookings, continues on further pages.
-    lines_per_page: int = 5000
-    bookings_per_form: int = 1_000_000
+    # Lines of a mail or document that one task writes. This spreads the work and never changes the text.
+    lines_per_part: int = 5000
     # How the programme presents itself in mails and invoices.
     sender_name: str = "Partner Programme"
     sender_email: str = "partners@example.org"
@@ -33,8 +32,8 @@ class Policy:
     def __post_init__(self) -> None:
         if not (1 <= self.billing_day <= 28 and 1 <= self.deadline_day <= 28):
             raise ValueError("billing_day and deadline_day must be days that every month has")
-        if min(self.lines_per_page, self.bookings_per_form) < 1:
-            raise ValueError("a page must hold at least one entry")
+        if self.lines_per_part < 1:
+            raise ValueError("a part must hold at least one line")
 
 
 STANDARD = Policy()

@@ -2,8 +2,8 @@
 
 A job writes everything into a folder of its own and then publishes one manifest by a rename. Until
 that rename readers see the old tables, afterwards the new ones; a job that stops leaves only files
-that nothing points to. No file is ever overwritten or removed. One job writes to a ledger at a
-time: of two that start from the same version, the second to finish fails.
+that nothing points to. No file is ever overwritten or removed. Of two jobs that start from the same
+version, the second to finish fails with ``CommitConflict``; a stream then repeats its batch.
 """
 
 import copy
@@ -11,13 +11,14 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partnerledger.sources import files
 from partnerledger.sources.schemas import FOREIGN_KEYS, LOOSE_KEYS, TABLES
@@ -27,6 +28,11 @@ from partnerledger.sources.tables import Layout, Tables, latest_version, manifes
 # A table's added or changed rows are gathered into one folder once they fill this many.
 MAX_FOLDERS = 16
 PARALLEL_WRITES = 8
+MONTH = "month"
+
+
+class CommitConflict(FileExistsError):
+    """Another job committed first. Nothing of this one was published, so it can be tried again."""
 
 
 class Ledger:
@@ -56,7 +62,10 @@ class Ledger:
                 write.result()
         staged = f"{commit.folder}/manifest.json"
         files.write_text(self.spark, staged, json.dumps(asdict(commit.manifest), indent=1))
-        files.move_into_place(self.spark, staged, manifest_path(self.folder, commit.manifest.version))
+        try:
+            files.move_into_place(self.spark, staged, manifest_path(self.folder, commit.manifest.version))
+        except FileExistsError as error:
+            raise CommitConflict(f"{job} lost version {commit.manifest.version} to another job") from error
         self.tables = Tables(self.spark, commit.manifest)
         self._release_outbox()
 
@@ -73,7 +82,8 @@ class Ledger:
         manifest = self.tables.manifest
         for channel, staged in manifest.outbox.items():
             if files.exists(self.spark, staged):
-                files.move_into_place(self.spark, staged, f"{self.folder}/outbox/{channel}/{manifest.version:010d}")
+                with suppress(FileExistsError):
+                    files.move_into_place(self.spark, staged, f"{self.folder}/outbox/{channel}/{manifest.version:010d}")
 
 
 class Commit:
@@ -98,15 +108,35 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Write the whole table anew."""
-        rows = self._conform(table, rows)
-        self.manifest.tables[table] = Layout(_columns(rows), [self._write(table, rows.write.parquet)])
+        self._store(table, rows, [], [])
+
+    def rewrite(
+        self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> Callable[[], DataFrame]:
+        """Apply ``change`` to the months that the rows of ``touched`` lie in. The others are neither read nor written.
+
+        Rows not yet filed under a month go through ``change`` too. Once the commit is over, the returned
+        function reads the whole table, with any columns that ``change`` added, which are null elsewhere.
+        """
+        layout = self.before.layout(table)
+        months = tuple(f"/{MONTH}={month}" for (month,) in touched.select(_month(table)).distinct().collect())
+        kept = [] if layout.changes else [part for part in layout.parts if is_month(part) and not part.endswith(months)]
+        before = self.before.read(table, [part for part in layout.parts if part not in kept])
+        after = change(before)
+        path, schema = self._store(table, after, kept, [name for name in after.columns if name not in before.columns])
+
+        def read_back() -> DataFrame:
+            written = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+            return written.unionByName(self.before.read(table, kept), allowMissingColumns=True) if kept else written
+
+        return read_back
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held, without rewriting the others."""
         rows, layout = self._conform(table, rows), self.before.layout(table)
         parts = layout.parts
-        if len(parts) > MAX_FOLDERS:
-            parts, added = parts[:1], parts[1:]
+        if len(added := [part for part in parts[1:] if not is_month(part)]) >= MAX_FOLDERS:
+            parts = [part for part in parts if part not in added]
             rows = rows.union(self.spark.read.schema(rows.schema).parquet(*added))
             rows = rows.repartitionByRange(*(TABLES[table].key or rows.columns))
         written = self._write(table, rows.write.parquet)
@@ -138,14 +168,21 @@ class Commit:
     def post(self, **channels: DataFrame) -> None:
         """Queue messages as JSON lines under ``outbox/<channel>``, visible once the tables are.
 
-        A ``message_key`` that the channel has carried before is left out, so none is sent twice.
+        A row holds a message's ``body``, or its ``part`` of ``part_count``. The folder ``kind=message``
+        gets one line a message with its other columns, and ``kind=part`` the bodies. A ``message_key``
+        that the channel has carried before is left out, so none is sent twice.
         """
-        logged = []
-        for channel, messages in channels.items():
-            fresh = self.unposted(channel, messages)
-            self.manifest.outbox[channel] = self._write(f"outbox-{channel}", fresh.write.json)
-            logged.append(fresh.select(F.lit(channel).alias("channel"), "message_key"))
-        self.append("outbox_log", reduce(DataFrame.union, logged))
+        lines = {channel: _outbox_lines(self.unposted(channel, rows)) for channel, rows in channels.items()}
+        for channel, rows in lines.items():
+            self.manifest.outbox[channel] = self._write(f"outbox-{channel}", rows.write.partitionBy("kind").json)
+        for write in self.writes[-len(lines) :]:
+            write.result()
+        written = self.spark.read.schema("message_key string, kind string").json
+        keys = [
+            written(self.manifest.outbox[channel]).where("kind = 'message'").withColumn("channel", F.lit(channel))
+            for channel in lines
+        ]
+        self.append("outbox_log", reduce(DataFrame.union, keys))
 
     def unposted(self, channel: str, messages: DataFrame) -> DataFrame:
         return messages.join(self["outbox_log"].where(F.col("channel") == channel), "message_key", "left_anti")
@@ -172,10 +209,27 @@ class Commit:
         ]
         return max(reduce(DataFrame.union, ids).agg(F.max("id")).first()[0] or 0, 0)
 
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
+    def _conform(self, table: str, rows: DataFrame, *further: str) -> DataFrame:
         """``rows`` in the table's columns: missing ones are null, and the wider number type wins."""
         empty = self.spark.read.schema(self.before.layout(table).columns).parquet().limit(0)
-        return empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns)
+        return empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns, *further)
+
+    def _store(self, table: str, rows: DataFrame, kept: list[str], further: list[str]) -> tuple[str, StructType]:
+        """Make ``rows`` and the ``kept`` folders the table. ``further`` columns are written but not declared."""
+        rows = self._conform(table, rows, *further)
+        layout = self.manifest.tables[table] = Layout(_columns(rows.drop(*further)))
+
+        def write(path: str) -> None:
+            if TABLES[table].month_column:
+                filed = rows.withColumn(MONTH, _month(table)).sortWithinPartitions(MONTH, *TABLES[table].sort_columns)
+                filed.write.partitionBy(MONTH).parquet(path)
+                months = [f"{path}/{entry.name}" for entry in files.entries(self.spark, path) if not entry.is_file]
+                layout.parts = [*kept, *sorted(months)] or [path]
+            else:
+                rows.write.parquet(path)
+                layout.parts = [path]
+
+        return self._write(table, write), rows.schema
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         if name in self._names:
@@ -189,5 +243,26 @@ class Commit:
         return self._pool.submit(inheritable_thread_target(self.spark)(action), argument)
 
 
+def is_month(folder: str) -> bool:
+    return folder.rpartition("/")[2].startswith(f"{MONTH}=")
+
+
+def _month(table: str) -> Column:
+    return F.coalesce(F.date_format(TABLES[table].month_column, "yyyy-MM"), F.lit("none"))
+
+
+def _outbox_lines(rows: DataFrame) -> DataFrame:
+    """A line of kind ``part`` for each row, and one of kind ``message`` for each first part."""
+    if "part" not in rows.columns:
+        rows = rows.withColumns({"part": F.lit(1), "part_count": F.lit(1)})
+    kinds = F.when(F.col("part") == 1, F.lit(["message", "part"])).otherwise(F.lit(["part"]))
+    fields = {
+        name: F.when(F.col("kind") == ("part" if name in ("part", "body") else "message"), F.col(name))
+        for name in rows.columns
+        if name != "message_key"
+    }
+    return rows.withColumn("kind", F.explode(kinds)).withColumns(fields)
+
+
 def _columns(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, the columns that identify a row, and the id that new rows get."""
+    """A table's columns as DDL, the columns that identify a row, and the id that new rows get.
+
+    A table with a ``month_column`` is written partitioned by that date's month, and sorted by ``sort_columns``.
+    """
 
     columns: str
     key: tuple[str, ...] = ()
     id_column: str | None = None
+    month_column: str | None = None
+    sort_columns: tuple[str, ...] = ()
 
 
 # The application's database. An extract holds each table as ``<name>.parquet``.
@@ -28,6 +33,8 @@ STORED = {
         " notes string, invoiced boolean, created_at timestamp_ntz, updated_at timestamp_ntz",
         ("booking_id",),
         "booking_id",
+        month_column="service_date",
+        sort_columns=("partner_id", "booking_id"),
     ),
     "invoices": Table(
         "invoice_id bigint not null, booking_id bigint, partner_id bigint not null, amount decimal(10,2) not null,"
@@ -95,6 +102,10 @@ FEEDS = {
     "payment_events": Table(
         "event_id string not null, event_time timestamp_ntz not null, received_at timestamp_ntz not null, body string"
     ),
+    "provider_receipts": Table(
+        "receipt_id bigint not null, invoice_id bigint not null, external_invoice_id string, sent_date timestamp_ntz,"
+        " payment_url string, error_message string, received_at timestamp_ntz not null"
+    ),
 }
 
 # Tables that the jobs keep. They read as empty until a job has written them.
@@ -102,10 +113,6 @@ KEPT = {
     "partner_notes": Table(
         "note_id bigint, partner_id bigint, note string, created_by string, created_at timestamp_ntz", ("note_id",)
     ),
-    # The further pages of a form whose bookings are too many for its ``form_data``.
-    "form_pages": Table(
-        "partner_id bigint, report_month date, page bigint, form_data string", ("partner_id", "report_month", "page")
-    ),
     "upload_history": Table(
         "upload_id bigint, filename string, report_month date, outcome string, records_total bigint,"
         " records_success bigint, records_failed bigint, uploaded_by string, uploaded_at timestamp_ntz",
@@ -118,7 +125,7 @@ KEPT = {
     ),
     # Every request that has been dealt with; ``reason`` is null if it was accepted.
     "request_log": Table("request_id bigint, route string, reason string", ("request_id",)),
-    # Refused input: a whole request or upload (``item`` is empty), or one verdict or record of it.
+    # Refused input: a whole request, upload or receipt (``item`` is empty), or one verdict or record of it.
     "quarantine": Table(
         "source string, source_id bigint, item string, reason string, content string", ("source", "source_id", "item")
     ),
@@ -199,8 +206,8 @@ FOREIGN_KEYS = (
     ("email_activity_log", "related_invoice_id", "invoices"),
 )
 
-# A per-booking invoice names its booking but outlives it, so this link is never enforced.
-LOOSE_KEYS = (("invoices", "booking_id", "bookings"),)
+# Links that are never enforced: a per-booking invoice outlives its booking, and a receipt its invoice.
+LOOSE_KEYS = (("invoices", "booking_id", "bookings"), ("provider_receipts", "invoice_id", "invoices"))
 
 # The values that the status and type columns are meant to hold.
 COMMISSION_TYPES = ("percentage", "flat_rate")

@@ -5,6 +5,7 @@ write to: Parquet folders that never change, and one small manifest per commit t
 folders which make up each table. Tables that no job has touched stay in the extract.
 """
 
+import hashlib
 import json
 from dataclasses import dataclass, field
 
@@ -24,6 +25,11 @@ class Layout:
     changes: list[str] = field(default_factory=list)
 
 
+def stamp(folders: list[str]) -> int:
+    """A number by which a job can tell that a table's folders are still the ones it has seen."""
+    return int.from_bytes(hashlib.sha256(json.dumps(folders).encode()).digest()[:8])
+
+
 @dataclass
 class Manifest:
     """The state of a ledger after one commit. Version 0 is the untouched extract."""
@@ -68,9 +74,13 @@ class Tables:
         self.manifest = manifest
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name, self.layout(name).parts)
+
+    def read(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of a table that lie in some of its folders."""
         layout = self.layout(name)
-        rows = self.spark.read.schema(layout.columns).parquet(*layout.parts)
-        if not layout.parts:
+        rows = self.spark.read.schema(layout.columns).parquet(*parts)
+        if not parts:
             rows = rows.limit(0)
         if not layout.changes:
             return rows

@@ -10,7 +10,7 @@ from partnerledger.functions.money import or_zero
 from partnerledger.jobs.intake import take_portal_bookings
 from partnerledger.operators.booking_requests import check_booking_edits
 from partnerledger.operators.figures import booking_measures
-from partnerledger.operators.joins import narrowed
+from partnerledger.operators.joins import narrowed, near_ids
 from partnerledger.operators.merging import apply_edits, decisive_edits
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import named, split, stack
@@ -57,11 +57,12 @@ def booking_stats_stream(
 def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     """Find each edited booking's decisive edit so far, and move its partner's figures by the difference."""
     edited = edits.select("booking_id")
-    earlier = narrowed(commit["booking_edits"], edited)
+    nearby = near_ids(edited)
+    earlier = narrowed(commit["booking_edits"].where(nearby), edited)
     current = decisive_edits(stack(earlier, edits), "booking_id")
     commit.merge("booking_edits", current)
 
-    counted = commit["bookings"].select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
+    counted = commit["bookings"].where(nearby).select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
     bookings = materialize(narrowed(counted, edited))
     negated = {name: -F.col(name) for name in (*COUNTS, "completed_revenue")}
     contributions = stack(

@@ -14,11 +14,13 @@ from partnerledger.operators.requests import on_route
 from partnerledger.operators.rows import last_per_key, stack
 from partnerledger.policy import INTAKE_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
-from partnerledger.sources.scratch import materialize
+from partnerledger.sources.scratch import materialize, scratch_scope
+from partnerledger.sources.tables import Manifest, stamp
 from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 FORM = ("unique_token", "partner_id", "sent_date")
 SUBMISSION = ("request_id", "unique_token", "received_at")
+FORMS_SEEN = "form_response_stream forms"
 
 
 def form_response_stream(
@@ -34,6 +36,8 @@ def form_response_stream(
 
     Spark's own stream-stream outer join would need watermarks, drop what comes later and hold back
     the newest forms. Here both sides are remembered, so either may come first, by any margin.
+
+    Forms that other jobs add or close on the ledger are taken up at the start and with every batch.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     period_end = F.col("sent_date") + hours(policy.form_grace_days * 24)
@@ -44,27 +48,53 @@ def form_response_stream(
         with ledger.commit("form_response_timeouts") as commit:
             commit.merge("form_responses", expired.withColumn("response_state", state))
 
-    forms = read_feed(ledger, "verification_forms", pace).where(
-        F.col("sent_date").isNotNull() & status_is_not("submitted")
-    )
+    forms = read_feed(ledger, "verification_forms", pace).where(_awaits_answer())
     submissions = read_feed(ledger, "api_requests", pace).where(on_route("form_submit") & F.col("token").isNotNull())
     arrivals = stack(forms.select(*FORM), submissions.withColumnRenamed("token", "unique_token").select(*SUBMISSION))
-    run_stream(ledger, "form_response_stream", arrivals, partial(_match, period_end=period_end, state=state), pace)
+    match = partial(_match, period_end=period_end, state=state)
+    if _forms_stamp(ledger.tables.manifest) != ledger.tables.manifest.marks.get(FORMS_SEEN):
+        with scratch_scope(spark), ledger.commit("form_response_catch_up") as commit:
+            match(commit, spark.read.schema(arrivals.schema).parquet().limit(0))
+    run_stream(ledger, "form_response_stream", arrivals, match, pace)
     return ledger["form_responses"]
 
 
+def _awaits_answer() -> Column:
+    return F.col("sent_date").isNotNull() & status_is_not("submitted")
+
+
+def _forms_stamp(manifest: Manifest) -> int | None:
+    """Stands for the state of the forms table, once any job has written it."""
+    layout = manifest.tables.get("verification_forms")
+    return layout and stamp(layout.parts + layout.changes)
+
+
+def _form_changes(commit: Commit, streamed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The forms to track from now on, and the tokens of those to track no longer.
+
+    As long as no job has written the forms table, the streamed forms say it all. After that the table
+    has the last word, and is compared with what is tracked whenever it has changed.
+    """
+    tracked, current = commit["form_responses"], _forms_stamp(commit.manifest)
+    if current is None or current == commit.manifest.marks.get(FORMS_SEEN) and streamed.isEmpty():
+        return streamed, tracked.select("unique_token").limit(0)
+    commit.manifest.marks[FORMS_SEEN] = current
+    waiting = commit["verification_forms"].where(_awaits_answer()).select(*FORM)
+    closed = tracked.join(waiting, "unique_token", "left_anti").select("unique_token")
+    return waiting.join(tracked, list(FORM), "left_anti"), materialize(closed)
+
+
 def _match(commit: Commit, arrivals: DataFrame, period_end: Column, state: Column) -> None:
-    """Work out anew the state of every form whose token appears in the batch, on either side."""
+    """Work out anew the state of every form that is new or whose token appears in the batch."""
     seen = commit["form_submissions_seen"]
     is_form = F.col("request_id").isNull()
     posted = arrivals.where(~is_form).select(*SUBMISSION).distinct()
     fresh = lacking(posted, already_logged(seen, arrivals.select("request_id")))
     commit.append("form_submissions_seen", fresh)
 
-    known = narrowed(commit["form_responses"], arrivals.select("unique_token"))
-    forms = materialize(
-        last_per_key(stack(known, arrivals.where(is_form)).select(*FORM), ["unique_token"], ["sent_date"])
-    )
+    opened, closed = _form_changes(commit, arrivals.where(is_form))
+    known = lacking(narrowed(commit["form_responses"], arrivals.select("unique_token")), closed)
+    forms = materialize(last_per_key(stack(known, opened).select(*FORM), ["unique_token"], ["sent_date"]))
     responses = lookup(stack(seen, fresh), forms, "unique_token").where(
         F.col("received_at").between(F.col("sent_date"), period_end)
     )
@@ -72,4 +102,4 @@ def _match(commit: Commit, arrivals: DataFrame, period_end: Column, state: Colum
         F.count("*").alias("response_count"), F.min("received_at").alias("first_response_at")
     )
     states = forms.join(answers, "unique_token", "left").fillna({"response_count": 0})
-    commit.merge("form_responses", states.withColumn("response_state", state))
+    commit.merge("form_responses", states.withColumn("response_state", state), remove=closed)

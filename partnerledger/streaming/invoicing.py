@@ -20,7 +20,7 @@ from partnerledger.jobs.bookkeeping import new_requests, refused_requests, refus
 from partnerledger.jobs.invoicing import issue_invoices
 from partnerledger.operators.billing import invoiced_partners, price_bookings, total_bills
 from partnerledger.operators.documents import document_key
-from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed
+from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed, near_ids
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import stack, update_where, where_equal
 from partnerledger.operators.submissions import (
@@ -46,6 +46,7 @@ class Rewind(NamedTuple):
     earlier_bookings: DataFrame
     invoices: DataFrame
     lines: DataFrame
+    standing_lines: DataFrame
 
 
 def submission_invoicing_stream(
@@ -81,12 +82,17 @@ def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Po
     _record_submissions(commit, checked, verdicts, cycle)
 
     applied = verdicts.where(is_accepted())
-    before = _bookings_before(commit, accepted, applied, rewind)
-    _remember(commit, before.where("named"), cycle)
-    lines = _bill(commit, before, submissions, applied, rewind, today, policy)
-    after = flagged(apply_verdicts(before, applied), lines.select("booking_id"), "billed")
-    changed = after.where("named OR restored OR released OR billed")
-    commit.merge("bookings", update_where(changed, F.col("billed"), invoiced=F.lit(True)))
+    own = near_ids(accepted.select("partner_id"))
+    before = _bookings_before(commit["bookings"].where(own), accepted, applied, rewind)
+    done = invoiced_partners(lacking(commit["invoices"].where(own), rewind.invoices), cycle)
+    lines = _bill(commit, before, done, submissions, applied, rewind, today, policy)
+    billed_at = stack(lines, rewind.standing_lines).select("booking_id", F.col("created_at").alias("billed_at"))
+    billed = F.col("billed_at").isNotNull()
+    changed = before.join(billed_at, "booking_id", "left").where(F.expr("named OR restored OR released") | billed)
+    _remember(commit, changed.where(F.col("named") | billed), cycle)
+    touched_at = F.greatest("billed_at", F.when(F.col("named"), F.col("updated_at")))
+    after = update_where(apply_verdicts(changed, applied), billed, invoiced=F.lit(True), updated_at=touched_at)
+    commit.merge("bookings", after)
 
 
 def _check_batch(commit: Commit, posted: DataFrame, cycle: date) -> DataFrame:
@@ -115,7 +121,7 @@ def _record_submissions(commit: Commit, checked: DataFrame, verdicts: DataFrame,
 
 
 def _remember(commit: Commit, bookings: DataFrame, cycle: date) -> None:
-    """Keep the state of the bookings that are about to get their first verdict of this cycle."""
+    """Keep the state of the bookings that this cycle is about to change for the first time."""
     kept = where_equal(commit["bookings_before_verdicts"], billing_cycle=cycle).select("booking_id")
     first_time = lacking(bookings, matching(kept, bookings.select("booking_id")))
     commit.append("bookings_before_verdicts", first_time.withColumn("billing_cycle", F.lit(cycle)))
@@ -132,43 +138,43 @@ def _plan_rewind(commit: Commit, accepted: DataFrame, cycle: date) -> Rewind:
         where_equal(commit[table], billing_cycle=cycle)
         for table in ("accepted_submissions", "bookings_before_verdicts", "submission_invoices")
     )
+    lines = commit["invoice_line_items"]
     partners = overtaken(holders).select("partner_id").distinct()
     if partners.isEmpty():
-        return Rewind(
-            *(rows.limit(0) for rows in (holders, originals, issued.select("invoice_id"), commit["invoice_line_items"]))
-        )
+        return Rewind(*(rows.limit(0) for rows in (holders, originals, issued.select("invoice_id"), lines, lines)))
     partners = materialize(partners)
-    unsent = commit.unposted("invoices", overtaken(issued).select("invoice_id", document_key(F.lit(1))))
+    unsent = commit.unposted("invoices", overtaken(issued).select("invoice_id", document_key()))
     pending = commit["invoices"].where(rules.status_is("pending")).select("invoice_id")
     invoices = materialize(matching(pending, unsent.select("invoice_id")))
     again = lacking(matching(holders, partners), accepted.select("token"))
-    return Rewind(again, matching(originals, partners), invoices, matching(commit["invoice_line_items"], invoices))
+    standing = lacking(matching(issued, partners).select("invoice_id"), invoices)
+    return Rewind(again, matching(originals, partners), invoices, matching(lines, invoices), matching(lines, standing))
 
 
-def _bookings_before(commit: Commit, accepted: DataFrame, verdicts: DataFrame, rewind: Rewind) -> DataFrame:
+def _bookings_before(bookings: DataFrame, accepted: DataFrame, verdicts: DataFrame, rewind: Rewind) -> DataFrame:
     """The bookings that the batch may change or bill, in the state that its verdicts start from."""
-    bookings = matching(commit["bookings"], accepted.select("partner_id").distinct())
+    bookings = matching(bookings, accepted.select("partner_id").distinct())
     earlier = rewind.earlier_bookings.select("booking_id", F.struct(*VERDICT_COLUMNS).alias("earlier"))
     bookings = bookings.join(earlier, "booking_id", "left").withColumn("restored", F.col("earlier").isNotNull())
     bookings = update_where(bookings, F.col("restored"), **{name: F.col("earlier")[name] for name in VERDICT_COLUMNS})
-    bookings = flagged(bookings, rewind.lines.select("booking_id"), "released")
+    bookings = flagged(bookings, rewind.lines.select("booking_id"), "released", unique=True)
     bookings = update_where(bookings, F.col("released"), invoiced=F.lit(False))
-    bookings = flagged(bookings.drop("earlier"), verdicts.select("booking_id").distinct(), "named")
+    bookings = flagged(bookings.drop("earlier"), verdicts.select("booking_id").distinct(), "named", unique=True)
     return materialize(bookings.where("named OR restored OR NOT invoiced"))
 
 
 def _bill(
     commit: Commit,
     bookings: DataFrame,
+    done: DataFrame,
     submissions: DataFrame,
     verdicts: DataFrame,
     rewind: Rewind,
     today: date,
     policy: Policy,
 ) -> DataFrame:
-    """Invoice each partner as it stood at its first billable moment, drop withdrawn invoices, return the new lines."""
+    """Invoice each partner not ``done`` as at its first billable moment, drop withdrawn invoices, return the lines."""
     cycle = next_month(today)
-    done = invoiced_partners(lacking(commit["invoices"], rewind.invoices), cycle)
     candidates = bookings.where(rules.billable_if_completed(today, policy))
     moments = materialize(lacking(billing_moments(candidates, submissions, verdicts), done))
     limits = moments.select("partner_id", F.struct(*REQUEST_ORDER).alias("moment"))

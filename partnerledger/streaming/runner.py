@@ -1,12 +1,13 @@
 """Running a stream so that each micro-batch changes the ledger exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from partnerledger.sources import files
-from partnerledger.sources.ledger import Commit, Ledger
+from partnerledger.sources.ledger import Commit, CommitConflict, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
 
@@ -66,7 +67,8 @@ def run_stream(
     """Call ``apply`` with a commit and the rows of each micro-batch, until the stream ends.
 
     The batch's number is published together with its changes. If the job stops between that commit
-    and Spark's own, Spark delivers the batch again and it is recognized and passed over.
+    and Spark's own, Spark delivers the batch again and it is recognized and passed over. If another
+    job commits during a batch, the batch is applied anew to the tables that the other job has left.
     """
     checkpoint = f"{ledger.folder}/_streams/{name}"
     if name in ledger.tables.manifest.marks and not files.exists(ledger.spark, checkpoint):
@@ -74,11 +76,17 @@ def run_stream(
             f"the ledger holds batches of {name}, but the checkpoint that says which is gone: {checkpoint}"
         )
 
+    def is_new(number: int) -> bool:
+        return number > ledger.tables.manifest.marks.get(name, -1)
+
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if number > ledger.tables.manifest.marks.get(name, -1):
-            with scratch_scope(ledger.spark), ledger.commit(name) as commit:
-                commit.manifest.marks[name] = number
-                apply(commit, materialize(batch, ledger.spark))
+        with scratch_scope(ledger.spark):
+            arrived = materialize(batch, ledger.spark)
+            while is_new(number):
+                with suppress(CommitConflict), scratch_scope(ledger.spark), ledger.commit(name) as commit:
+                    if is_new(number):
+                        commit.manifest.marks[name] = number
+                        apply(commit, arrived)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

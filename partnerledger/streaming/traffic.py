@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerledger.jobs.traffic import choose_winners, record_uploads
-from partnerledger.operators.joins import matching
+from partnerledger.jobs.traffic import record_uploads, settle_merge
+from partnerledger.operators.joins import matching, spanning
 from partnerledger.operators.rows import stack
-from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, overwrite_counts
+from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, merge_counts, winning_records
 from partnerledger.policy import INTAKE_TIME
 from partnerledger.sources.ledger import Commit, Ledger
+from partnerledger.sources.scratch import materialize
 from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 TOTALS = ("partner_count", "uploaded_count", *COUNTS)
@@ -41,9 +42,12 @@ def traffic_upload_stream(
 
 
 def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
-    winners, inserted = choose_winners(commit, record_uploads(commit, chunks), run_at)
-    replaced = matching(commit["monthly_traffic_reports"], winners.select(*PARTNER_MONTH))
-    written = stack(overwrite_counts(replaced, winners), inserted)
+    checked = record_uploads(commit, chunks)
+    months = checked.select("report_month")
+    winners = materialize(winning_records(checked, spanning(commit["traffic_origins"], months)))
+    stored = spanning(commit["monthly_traffic_reports"], months)
+    replaced = materialize(matching(stored, winners.select(*PARTNER_MONTH)))
+    written = settle_merge(commit, materialize(merge_counts(replaced, winners)), run_at)
     commit.merge("monthly_traffic_reports", written)
     revisions = (_as_rows(replaced, -1), _as_rows(written, 1), _as_uploads(winners.where("first_upload")))
     commit.replace("traffic_totals", _add_up(commit["traffic_totals"], *revisions))

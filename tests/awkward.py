@@ -109,6 +109,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "traffic_uploads": [_upload(draw, number) for number in range(1, 61)],
         "api_requests": requests + draw.choices(requests, k=100),
         "payment_events": events + draw.choices(events, k=40),
+        "provider_receipts": 2 * [_receipt(draw, number) for number in draw.sample(range(1, 500), 300)],
     }
 
 
@@ -229,7 +230,7 @@ def _mail(draw: Draws, number: int) -> dict:
         "email_id": number,
         "partner_id": draw.maybe(draw.id(30)),
         "template_key": draw.choice(TEMPLATE_KEYS),
-        "recipient_email": "someone@test.example",
+        "recipient_email": f"someone{number % 9}@test.example",
         "subject": "Subject",
         "sent_at": draw.time(),
         "status": draw.choice(["sent", "sent", "sent", "failed", "bounced", "queued", None]),
@@ -333,3 +334,14 @@ def _event(draw: Draws) -> dict:
         "received_at": draw.choice(TIMES),
         "body": body,
     }
+
+
+def _receipt(draw: Draws, number: int) -> dict:
+    return {
+        "receipt_id": number,
+        "invoice_id": draw.id(150),
+        "external_invoice_id": draw.choice([None, "", " ", f"X{draw.id(130)}", f"Y{number}"]),
+        "sent_date": draw.maybe(draw.choice(TIMES[:3])),
+        "payment_url": draw.choice([None, "", f"https://pay.test/{number}?a=1&b=2"]),
+        "received_at": draw.choice(TIMES),
+    }

@@ -8,6 +8,7 @@ import pytest
 from partnerledger import build_session
 from partnerledger.sources import files
 from tests.awkward import awkward_extract
+from tests.support import extract
 
 # The tests write thousands of tiny files; without a checksum file beside each they run much faster.
 SETTINGS = {
@@ -63,6 +64,12 @@ def out(tmp_path) -> str:
     return str(tmp_path / "ledger")
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """``run(query, table=rows, ...)`` applies a query to an extract of just those rows."""
+    return lambda query, **tables: query(spark, extract(tmp_path_factory.mktemp("rows"), **tables))
+
+
 @pytest.fixture
 def stop_at():
     """``with stop_at(text):`` expects a job to die as it is about to publish a path that contains ``text``."""
@@ -80,3 +87,25 @@ def stop_at():
             yield
 
     return stopping
+
+
+@pytest.fixture
+def scans_of(spark, configure):
+    """``with scans_of(table) as found:`` lists, once the block is over, how it scanned that table of an extract."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(100)
+        return {each.executionId(): each for each in map(recent.apply, range(recent.size()))}
+
+    @contextmanager
+    def recording(table: str):
+        found, last = [], max(executions(), default=-1)
+        yield found
+        for number, execution in executions().items():
+            nodes = execution.physicalPlanDescription().split("\n\n") if number > last else []
+            found += {node.partition("Location")[2] for node in nodes if f"/{table}.parquet" in node}
+
+    return recording

@@ -95,6 +95,19 @@ def event(event_id, external_id, kind="PAID", status="PAID", value="150.00", **v
     } | values
 
 
+def receipt(receipt_id, invoice_id, **values):
+    answer = {"external_invoice_id": f"X{invoice_id}", "sent_date": "2025-06-15 11:00"}
+    return {"receipt_id": receipt_id, "invoice_id": invoice_id, "received_at": "2025-06-15 11:01"} | answer | values
+
+
+def mail(email_id, status="sent", **values):
+    return {"email_id": email_id, "recipient_email": "a@test.example", "subject": "Hello", "status": status} | values
+
+
+def traffic(report_id, partner_id=1, **values):
+    return {"report_id": report_id, "partner_id": partner_id, "report_month": "2025-05-01"} | values
+
+
 def arrow_schema(table: str) -> pa.Schema:
     columns = (column.split()[:2] for column in re.split(r", ", TABLES[table].columns))
     return pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns])
@@ -150,10 +163,23 @@ def exported(spark: SparkSession, folder: str, name: str) -> list[dict]:
     return json_lines(export_path(spark, folder, name).glob("part-*"))
 
 
+def joined_parts(parts: list[dict], key: str) -> dict:
+    """Each document's text, by its ``key``."""
+    bodies = {}
+    for part in sorted(parts, key=lambda part: part["part"]):
+        bodies[part[key]] = bodies.get(part[key], "") + part["body"]
+    return bodies
+
+
 def outbox(folder: str, channel: str) -> list[dict]:
-    return sorted(
-        json_lines(Path(folder, "outbox", channel).glob("*/part-*")), key=lambda message: message["message_key"]
-    )
+    """The queued messages, each with its whole ``body``, as a sender would read them."""
+    whole = []
+    for commit in sorted(Path(folder, "outbox", channel).glob("*")):
+        messages, parts = (json_lines(commit.glob(f"kind={kind}/part-*")) for kind in ("message", "part"))
+        assert len(parts) == sum(message["part_count"] for message in messages)
+        bodies = joined_parts(parts, "message_key")
+        whole += [message | {"body": bodies[message["message_key"]]} for message in messages]
+    return sorted(whole, key=lambda message: message["message_key"])
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:

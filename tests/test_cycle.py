@@ -1,6 +1,10 @@
+import json
+from datetime import datetime
+
 from partnerledger.jobs.cycle import monthly_cycle_run
 from partnerledger.sources.tables import latest_version, read_manifest
 from tests.support import (
+    add_file,
     booking,
     completed,
     event,
@@ -9,6 +13,7 @@ from tests.support import (
     invoice,
     outbox,
     partner,
+    receipt,
     request,
     stored,
     upload,
@@ -41,15 +46,15 @@ def test_a_stopped_cycle_resumes_and_each_step_sees_the_ones_before(spark, tmp_p
     assert jobs == ["monthly_cycle_run", *dict.fromkeys(job for _, job, _, _ in figures)]
     assert {
         (8, "consolidated_invoicing_run", "amount", 300),
-        (10, "payment_reconciliation_run", "paid", 1),
+        (11, "payment_reconciliation_run", "paid", 1),
     } <= set(figures)
-    mails = {mail["message_key"]: mail["html"] for mail in outbox(out, "mail")}
+    mails = {mail["message_key"]: mail["body"] for mail in outbox(out, "mail")}
     assert list(mails) == [
         "form_reminder/3/2025-05-01/2",
         "invoice/3",
-        *(f"report/2025-05-01/{number}/1" for number in (1, 2, 3, 4)),
+        *(f"report/2025-05-01/{number}" for number in (1, 2, 3, 4)),
     ]
-    assert "<b>345</b>" in mails["report/2025-05-01/2/1"] and "Late Report" in mails["report/2025-05-01/2/1"]
+    assert "<b>345</b>" in mails["report/2025-05-01/2"] and "Late Report" in mails["report/2025-05-01/2"]
     assert stored(spark, out, "verification_forms", "partner_id", "status") == [
         (1, "submitted"),
         (2, "sent"),
@@ -62,3 +67,18 @@ def test_a_stopped_cycle_resumes_and_each_step_sees_the_ones_before(spark, tmp_p
         (3, "Invoice Paid", 1),
         (4, "Payment Overdue", 2),
     ]
+
+
+def test_a_new_invoice_goes_from_pending_through_sent_to_paid(spark, tmp_path, out):
+    data = extract(tmp_path, partners=[partner(1)], bookings=[completed(1, 3000)])
+    monthly_cycle_run(spark, data, out)
+    assert stored(spark, out, "invoices", "invoice_id", "amount", "status") == [(1, 450, "pending")]
+
+    (tmp_path / "receipts.json").write_text(json.dumps(receipt(1, 1)))
+    add_file(data, "payment_events", [event("A", "X1")])
+    monthly_cycle_run(spark, data, out, run_at=datetime(2025, 7, 15, 10), receipts_dir=str(tmp_path / "receipts.json"))
+    assert stored(spark, out, "invoices", "external_invoice_id", "sent_date", "status") == [
+        ("X1", datetime(2025, 6, 15, 11), "paid")
+    ]
+    assert "payment_link/1" in [mail["message_key"] for mail in outbox(out, "mail")]
+    assert stored(spark, out, "notifications", "title") == ["Invoice Created", "Invoice Paid"]

@@ -13,7 +13,7 @@ from partnerledger.jobs.invoicing import (
     pending_invoice_dispatch,
     single_booking_invoice_payloads,
 )
-from tests.support import booking, completed, exported, extract, invoice, line, outbox, partner, stored, values
+from tests.support import booking, completed, exported, extract, invoice, line, outbox, partner, receipt, stored, values
 
 LARGEST = "99999999.99"
 
@@ -90,7 +90,7 @@ def test_only_billed_bookings_are_flagged(spark, billed):
 def test_every_invoice_has_a_document_a_mail_and_an_inbox_entry(spark, billed):
     documents, mails = outbox(billed, "invoices"), outbox(billed, "mail")
     assert [message["invoice_id"] for message in documents] == [11, 12, 13, 14]
-    document = documents[0]["document"]
+    document = json.loads(documents[0]["body"])
     assert document["detail"] == {
         "invoice_number": "INV-11",
         "invoice_date": "2025-06-15",
@@ -100,8 +100,9 @@ def test_every_invoice_has_a_document_a_mail_and_an_inbox_entry(spark, billed):
     }
     assert [item["unit_amount"]["value"] for item in document["items"]] == ["750.00", "525.00", "630.00"]
     assert document["amount"]["breakdown"]["item_total"] == {"currency_code": "USD", "value": "1905.00"}
+    assert document["configuration"]["partial_payment"] == {"allow_partial_payment": False}
     assert [mail["partner_id"] for mail in mails] == [1, 2, 3, 6]
-    assert "Ash &amp; Oak" in mails[0]["html"] and "$1905.00" in mails[0]["html"]
+    assert "Ash &amp; Oak" in mails[0]["body"] and "$1905.00" in mails[0]["body"]
     entries = stored(spark, billed, "notifications", "notification_id", "related_invoice_id", "is_read")
     assert entries == [(number, number + 10, False) for number in (1, 2, 3, 4)]
 
@@ -138,20 +139,49 @@ def test_the_next_month_bills_only_what_is_left_under_its_own_policy(spark, bill
     ]
 
 
-def test_receipts_turn_pending_invoices_into_sent_ones(spark, billed, out, tmp_path):
+def test_one_partner_can_be_billed_ahead_of_the_others(spark, data, out):
+    assert values(consolidated_invoicing_run(spark, data, out, partner_id=2), "partner_id", "amount") == [(2, 200)]
+    assert values(open_tables(spark, out)["bookings"].where("invoiced"), "booking_id") == [7]
+    assert values(consolidated_invoicing_run(spark, data, out).where("outcome = 'created'"), "partner_id") == [1, 3, 6]
+
+
+def test_the_first_receipt_marks_an_invoice_sent_and_its_link_is_mailed_once(spark, tmp_path, out, stop_at):
     receipts = [
-        (11, "X-late", "2025-06-15T12:00:00"),
-        (11, "X-11", "2025-06-15T11:00:00"),
-        (10, "X-10", "2025-06-15T11:00:00"),
+        receipt(1, 1, external_invoice_id="late", sent_date="2025-06-15 12:00"),
+        receipt(2, 1, payment_url="https://pay.test/?a&b"),
+        receipt(3, 1, external_invoice_id="tied"),
+        *(receipt(number + 2, number, payment_url="") for number in (2, 3, 4, 99)),
+        receipt(8, 5, sent_date=None),
+        receipt(9, 5, external_invoice_id=""),
+    ]
+    invoices = [invoice(number, 77 if number == 3 else 1, status="pending") for number in (1, 2, 3, 5)]
+    invoices.append(invoice(4, status="failed"))
+    data = extract(tmp_path, partners=[partner(1)], invoices=invoices, provider_receipts=receipts * 2)
+    assert values(mark_invoices_sent(spark, data), "invoice_id", "effect", "external_invoice_id", "payment_url") == [
+        (1, "sent", "X1", "https://pay.test/?a&b"),
+        (2, "sent", "X2", "https://pay.example/invoice/p/#X2"),
+        (3, "sent", "X3", None),
+        (4, "kept", None, None),
+        (5, "kept", None, None),
     ]
-    lines = (json.dumps(dict(zip(("invoice_id", "external_invoice_id", "sent_date"), receipt))) for receipt in receipts)
-    (tmp_path / "receipts.json").write_text("\n".join(lines))
-    for expected in ([11], []):
-        assert values(
-            mark_invoices_sent(spark, billed, out, receipts_dir=str(tmp_path / "receipts.json")), "invoice_id"
-        ) == expected
-    states = stored(spark, out, "invoices", "invoice_id", "status", "external_invoice_id")
-    assert states[:3] == [(10, "failed", None), (11, "sent", "X-11"), (12, "pending", None)]
+    with stop_at("outbox/mail"):
+        mark_invoices_sent(spark, data, out)
+    assert values(mark_invoices_sent(spark, data, out), "effect") == ["kept"] * 5
+    assert stored(spark, out, "invoices", "status") == ["failed", "pending", "sent", "sent", "sent"]
+    first, _ = outbox(out, "mail")
+    assert first["subject"] == "Invoice #1 - Commission Payment Due"
+    assert all(text in first["body"] for text in ('"https://pay.test/?a&amp;b"', "$150.00", "June 1, 2025"))
+    reasons = [(8, "missing_sent_date"), (9, "missing_external_id"), (101, "unknown_invoice")]
+    assert stored(spark, out, "quarantine", "source_id", "reason") == reasons
+
+
+def test_dispatch_still_mails_an_invoice_whose_document_is_queued(spark, tmp_path, out):
+    pending = invoice(1, status="pending", billing_cycle="2025-06-01")
+    data = extract(tmp_path, partners=[partner(1)], invoices=[pending], invoice_line_items=[line(1, 1, 1)])
+    invoice_payloads(spark, data, out)
+    assert values(pending_invoice_dispatch(spark, data, out), "outcome") == ["dispatched"]
+    assert (len(outbox(out, "invoices")), len(outbox(out, "mail"))) == (1, 1)
+    assert stored(spark, out, "notifications", "related_invoice_id") == [1]
 
 
 def test_pending_invoices_are_dispatched_once_and_not_after_the_billing_run_did(spark, billed, tmp_path, out):
@@ -171,23 +201,33 @@ def test_pending_invoices_are_dispatched_once_and_not_after_the_billing_run_did(
         notifications=[known],
     )
     for dispatched in ([1, 2], []):
-        assert values(pending_invoice_dispatch(spark, data, out), "invoice_id") == dispatched
+        outcomes = dict(values(pending_invoice_dispatch(spark, data, out), "invoice_id", "outcome"))
+        assert outcomes == dict.fromkeys(dispatched, "dispatched") | {3: "no_lines"}
         keys = [message["message_key"] for channel in ("invoices", "mail") for message in outbox(out, channel)]
-        assert keys == ["INV-1/1", "INV-2/1", "invoice/1", "invoice/2"]
+        assert keys == ["INV-1", "INV-2", "invoice/1", "invoice/2"]
         assert stored(spark, out, "notifications", "related_invoice_id", "title") == [(1, "T"), (2, "Invoice Created")]
 
 
-def test_a_long_invoice_is_paged_in_the_outbox_and_whole_in_the_result(spark, tmp_path, out):
-    lines = [line(number, 1, 10 - number) for number in range(1, 6)]
-    data = extract(
-        tmp_path, partners=[partner(1)], invoices=[invoice(1, billing_cycle="2025-06-01")], invoice_line_items=lines
-    )
-    names = [f"Retreat - Guest {number}" for number in range(5, 10)]
-    for _ in range(2):
-        (payload,) = invoice_payloads(spark, data, out, policy=Policy(lines_per_page=2)).collect()
-        assert [item.name for item in payload["items"]] == names
-        pages = [[item["name"] for item in message["document"]["items"]] for message in outbox(out, "invoices")]
-        assert pages == [names[:2], names[2:4], names[4:]]
+def test_an_invoice_of_5001_lines_is_one_document_with_all_items_and_one_total(spark, tmp_path, out):
+    data = extract(tmp_path, partners=[partner(1)], bookings=[completed(number, 100) for number in range(5001)])
+    consolidated_invoicing_run(spark, data, out)
+    (message,) = outbox(out, "invoices")
+    document = json.loads(message["body"])
+    assert [item["name"] for item in document["items"]] == [f"Retreat - Guest {number}" for number in range(5001)]
+    total = Decimal(document["amount"]["breakdown"]["item_total"]["value"])
+    assert sum(Decimal(item["unit_amount"]["value"]) for item in document["items"]) == total == 5001 * 15
+    assert len(outbox(out, "mail")) == 1
+
+
+def test_the_part_size_changes_no_document_and_a_rerun_adds_none(spark, awkward, tmp_path, many_slices):
+    results, documents = [], []
+    for folder, size in (("small", 2), ("large", 5000), ("small", 5000)):
+        results.append(values(invoice_payloads(spark, awkward, tmp_path / folder, policy=Policy(lines_per_part=size))))
+        documents.append([(each["message_key"], each["body"]) for each in outbox(tmp_path / folder, "invoices")])
+    assert results[0] == results[1] == results[2] and documents[0] == documents[1] == documents[2]
+    assert max(message["part_count"] for message in outbox(tmp_path / "small", "invoices")) > 1
+    names = {key: [item["name"] for item in json.loads(body)["items"]] for key, body in documents[0]}
+    assert names == {row[1]: [item.name for item in row[6]] for row in results[0]}
 
 
 def test_a_per_booking_invoice_without_revenue_gets_no_document(spark, tmp_path, out):
@@ -197,7 +237,8 @@ def test_a_per_booking_invoice_without_revenue_gets_no_document(spark, tmp_path,
     )
     assert values(single_booking_invoice_payloads(spark, data, out), "invoice_id") == [1, 2]
     (message,) = outbox(out, "invoices")
-    assert message["document"]["items"][0]["description"].endswith("Retreat Date: 2025-04-01\nNet Revenue: $1000.00")
+    (item,) = json.loads(message["body"])["items"]
+    assert item["description"].endswith("Retreat Date: 2025-04-01\nNet Revenue: $1000.00")
 
 
 def test_the_backfill_sets_flags_once_and_clears_none(spark, tmp_path, out):
@@ -207,4 +248,5 @@ def test_the_backfill_sets_flags_once_and_clears_none(spark, tmp_path, out):
     effects = dict(values(invoiced_flag_backfill(spark, data, out), "booking_id", "effect"))
     assert effects == {1: "flagged", 2: "flagged", 3: "defaulted", 4: "kept"}
     assert stored(spark, out, "bookings", "booking_id", "invoiced") == [(1, True), (2, True), (3, False), (4, True)]
+    assert stored(spark, out, "bookings", "updated_at") == [None] + [datetime(2025, 6, 15, 10)] * 3
     assert set(values(invoiced_flag_backfill(spark, data, out), "effect")) == {"kept"}

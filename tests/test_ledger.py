@@ -42,14 +42,14 @@ def test_the_second_of_two_concurrent_jobs_fails_and_its_retry_builds_on_the_fir
 def test_messages_appear_only_with_their_commit_and_only_once(spark, data, out, stop_at):
     def greet():
         with Ledger(spark, data, out).commit("greet") as commit:
-            commit.post(mail=commit["partners"].select(F.col("partner_email").alias("message_key")))
+            commit.post(mail=commit["partners"].selectExpr("partner_email AS message_key", "'Hi' AS body"))
 
     for place in ("_commits", "outbox/mail"):
         with stop_at(place):
             greet()
         assert outbox(out, "mail") == []
     greet()
-    assert outbox(out, "mail") == [{"message_key": "p1@test.example"}, {"message_key": "p2@test.example"}]
+    assert outbox(out, "mail") == [{"message_key": f"p{n}@test.example", "part_count": 1, "body": "Hi"} for n in (1, 2)]
 
 
 def test_merges_and_appends_survive_being_gathered(spark, data, out, monkeypatch):
@@ -67,9 +67,10 @@ def test_merges_and_appends_survive_being_gathered(spark, data, out, monkeypatch
     assert len(ledger.tables.layout("partners").changes) <= 2
     assert len(ledger.tables.layout("bookings").parts) <= 3
 
-    folders = dict(values(compact_tables(spark, data, out)))
+    folders = values(compact_tables(spark, data, out))
     for table in ("partners", "bookings"):
-        assert values(spark.read.parquet(folders[table])) == values(ledger[table])
+        own = [folder for name, folder in folders if name == table]
+        assert values(spark.read.parquet(*own)) == values(ledger[table])
 
 
 def test_ids_avoid_dangling_links_and_are_never_given_out_again(spark, data, out):
@@ -105,6 +106,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert not file.exists()
 
 
+def test_a_bare_local_session_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_root(SimpleNamespace(conf={"spark.sql.warehouse.dir": "store"}, sparkContext=context)) == "store"
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,5 @@
 import json
+import re
 import uuid
 from datetime import date
 from html.parser import HTMLParser
@@ -7,8 +8,10 @@ import pytest
 
 from partnerledger import Policy
 from partnerledger.jobs.reporting import monthly_report_html, monthly_report_run, new_verification_forms
+from partnerledger.jobs.verification import verification_reminder_run
+from partnerledger.operators import monthly_report
 from tests.awkward import awkward_tables
-from tests.support import booking, exported, extract, form, outbox, partner, stored, values
+from tests.support import booking, exported, extract, form, joined_parts, outbox, partner, stored, values
 
 
 class Page(HTMLParser):
@@ -70,11 +73,12 @@ def test_the_report_run_mails_everyone_it_can_exactly_once(spark, data, out, sto
     assert stored(spark, out, "verification_forms", "form_id", "partner_id", "status", "unique_token") == forms
     mails = outbox(out, "mail")
     base = Policy().form_url
-    assert [Page(mail["html"]).links for mail in mails] == [[base + forms[2][3]], [base + "token-7"], []]
-    assert "<b>812</b> visitors" in mails[0]["html"] and "June 15, 2025" in mails[0]["html"]
-    assert "<table" not in mails[2]["html"]
+    assert [Page(mail["body"]).links for mail in mails] == [[base + forms[2][3]], [base + "token-7"], []]
+    assert "<b>812</b> visitors" in mails[0]["body"] and "June 15, 2025" in mails[0]["body"]
+    assert "<table" not in mails[2]["body"]
     assert [error["partner_id"] for error in exported(spark, out, "report_errors")] == [4]
-    report = next(report for report in exported(spark, out, "report_data") if report["partner_id"] == 1)
+    report = json.loads(joined_parts(exported(spark, out, "report_data"), "partner_id")[1])
+    assert report["traffic_delivered"] == 812 and forms[2][3] not in str(report)
     assert [[row["booking_id"] for row in report[name]] for name in ("to_verify", "upcoming")] == [[2, 1], [3]]
 
 
@@ -101,25 +105,61 @@ def test_new_forms_list_all_waiting_bookings_and_keep_their_tokens(spark, awkwar
     assert tokens.isdisjoint(values(new_verification_forms(spark, awkward), "unique_token"))
 
 
-def test_every_scheduled_booking_can_be_read_back_from_the_paged_mails(spark, awkward, out, many_slices):
-    mails = monthly_report_html(spark, awkward, out, policy=Policy(lines_per_page=4, form_url="https://forms.test/"))
-    pages = values(mails, "partner_id", "page", "subject", "html")
+def test_every_scheduled_booking_can_be_read_back_from_its_partners_one_mail(spark, awkward, out, many_slices):
+    policy = Policy(lines_per_part=4, form_url="https://forms.test/")
+    mails = values(monthly_report_html(spark, awkward, out, policy=policy), "partner_id", "subject", "html")
     forms = stored(spark, out, "verification_forms", "partner_id", "report_month", "unique_token")
     tokens = {partner_id: token for partner_id, month, token in forms if month == date(2025, 5, 1)}
+    scheduled = scheduled_by_partner()
+    assert [mail[:2] for mail in mails] == [(key, "Monthly Partner Report - May 2025") for key in scheduled]
+    for partner_id, _, html in mails:
+        page, bookings = Page(html), scheduled[partner_id]
+        assert page.cells[0::4] == [row["guest_name"] for row in bookings]
+        assert page.cells[2::4] == ["$" + row["expected_net_revenue"] for row in bookings]
+        sections = {row["service_date"] <= "2025-06-15" for row in bookings}
+        assert page.links == ([f"https://forms.test/{tokens[partner_id]}"] if True in sections else [])
+        assert html.count("<table") == html.count("</table>") == len(sections)
+        assert html.count("<html") == 1 and html.endswith("</html>\n")
+
+
+def test_the_part_size_changes_neither_mails_nor_report_data_nor_forms(spark, awkward, tmp_path, many_slices):
+    written = []
+    for size in (2, 5000):
+        out = str(tmp_path / f"parts-of-{size}")
+        monthly_report_run(spark, awkward, out, policy=Policy(lines_per_part=size))
+        mails = [(mail["subject"], re.sub("verify/[-0-9a-f]{36}", "", mail["body"])) for mail in outbox(out, "mail")]
+        reports = joined_parts(exported(spark, out, "report_data"), "partner_id")
+        written.append((mails, reports, stored(spark, out, "verification_forms", "form_id", "form_data")))
+    assert written[0] == written[1]
     for partner_id, bookings in scheduled_by_partner().items():
-        own = [Page(html) for key, _, _, html in pages if key == partner_id]
-        cells = [cell for page in own for cell in page.cells]
-        assert len(own) == max(1, -(-len(bookings) // 4))
-        assert cells[0::4] == [row["guest_name"] for row in bookings]
-        assert cells[2::4] == ["$" + row["expected_net_revenue"] for row in bookings]
-        to_verify = any(row["service_date"] <= "2025-06-15" for row in bookings)
-        assert own[0].links == ([f"https://forms.test/{tokens[partner_id]}"] if to_verify else [])
-    assert pages[1][2].startswith("Monthly Partner Report - May 2025 (2 of ")
+        report = json.loads(written[0][1][partner_id])
+        listed = [row["booking_id"] for row in report["to_verify"] + report["upcoming"]]
+        assert listed == [row["booking_id"] for row in bookings]
 
 
-def test_a_form_with_too_many_bookings_is_stored_in_pages_and_returned_whole(spark, tmp_path, out):
+def test_a_partner_with_5001_bookings_gets_one_mail_and_one_whole_form(spark, tmp_path, out):
+    data = extract(tmp_path, partners=[partner(1)], bookings=[booking(number) for number in range(5001)])
+    monthly_report_run(spark, data, out)
+    (mail,) = outbox(out, "mail")
+    assert mail["subject"] == "Monthly Partner Report - May 2025"
+    assert Page(mail["body"]).cells[0::4] == [f"Guest {number}" for number in range(5001)]
+    (form_data,) = stored(spark, out, "verification_forms", "form_data")
+    assert json.loads(form_data) == {"retreats": list(range(5001))}
+
+
+def test_a_form_is_stored_as_it_is_returned_or_the_run_fails(spark, tmp_path, out, monkeypatch):
     data = extract(tmp_path, partners=[partner(1)], bookings=[booking(number) for number in range(1, 6)])
-    forms = new_verification_forms(spark, data, out, policy=Policy(bookings_per_form=2))
-    assert values(forms, "booking_count", "form_data") == [(5, '{"retreats":[1,2,3,4,5]}')]
-    assert stored(spark, out, "verification_forms", "form_data") == ['{"retreats":[1,2]}']
-    assert stored(spark, out, "form_pages", "page", "form_data") == [(2, '{"retreats":[3,4]}'), (3, '{"retreats":[5]}')]
+    monkeypatch.setattr(monthly_report, "MAX_FORM_BOOKINGS", 4)
+    with pytest.raises(Exception, match="the 5 bookings of partner 1 do not fit"):
+        new_verification_forms(spark, data, out)
+    monkeypatch.undo()
+    returned = values(new_verification_forms(spark, data, out), "form_data")
+    assert returned == stored(spark, out, "verification_forms", "form_data") == ['{"retreats":[1,2,3,4,5]}']
+
+
+def test_any_day_of_a_month_stands_for_that_month(spark, data, out):
+    mid_may = date(2025, 5, 20)
+    assert values(new_verification_forms(spark, data, out, report_month=mid_may), "partner_id") == [1, 4]
+    for job in (monthly_report_html, monthly_report_run, verification_reminder_run):
+        job(spark, data, out, report_month=mid_may)
+    assert stored(spark, out, "verification_forms", "report_month", "status") == [(date(2025, 5, 1), "overdue")] * 4

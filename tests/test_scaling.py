@@ -5,10 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from partnerledger.operators.joins import lookup
+from partnerledger.jobs.chasing import rendered_form_reminders, rendered_payment_reminders
+from partnerledger.jobs.invoicing import consolidated_invoicing_run
+from partnerledger.models.conversion import lead_conversion_model
+from partnerledger.operators.joins import lookup, sparse_lookup, with_contact
 from partnerledger.operators.ordering import running_totals
-from partnerledger.plans.bookings import upcoming_bookings
+from partnerledger.plans.audits import lifecycle_violations
+from partnerledger.plans.bookings import bookings_awaiting_invoice, upcoming_bookings
 from partnerledger.plans.finance import commission_forecast, top_partners
+from partnerledger.plans.forms import overdue_forms
+from partnerledger.plans.invoices import commission_lines, invoice_search
+from partnerledger.plans.lookups import form_token_lookup, partner_report_lookup
 from partnerledger.plans.messages import email_activity_feed, notification_feed
 from partnerledger.plans.partners import partner_metrics
 from tests.support import values
@@ -24,6 +31,7 @@ def skewed(spark, configure):
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
@@ -42,6 +50,22 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(skewed):
     assert "skew=true" in plan(result)
 
 
+def test_a_hot_partner_is_split_when_its_contact_is_looked_up(spark, skewed):
+    partners = spark.range(997).selectExpr("id AS partner_id", "string(id) AS partner_name", "'' AS partner_email")
+    addressed = with_contact(skewed.withColumnRenamed("key", "partner_id"), partners)
+    result = addressed.agg(F.sum("id"), F.max("partner_name"))
+    result.collect()
+    assert "skew=true" in plan(result)
+
+
+def test_rows_without_a_link_do_not_meet_in_one_task(spark, skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    sparse = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    joined = sparse_lookup(sparse, spark.range(997).selectExpr("id AS key", "id AS found"), "key")
+    loads = values(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("found")), "rows")
+    assert sum(loads) == ROW_COUNT and max(loads) < ROW_COUNT / 10
+
+
 def test_no_task_of_a_running_total_gets_the_whole_hot_group(skewed):
     totals = running_totals(skewed, ["key"], ["id"], total=F.col("id"))
     loads = values(totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("total") >= 0).alias("rows")), "rows")
@@ -72,3 +96,44 @@ def test_partner_figures_shuffle_each_table_once(spark, awkward, configure):
 def test_overall_figures_need_neither_a_cross_join_nor_a_forced_broadcast(spark, awkward, configure, report):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Cartesian|Broadcast", plan(report(spark, awkward)))
+
+
+@pytest.mark.parametrize(
+    ("report", "shuffles"),
+    [
+        (bookings_awaiting_invoice, 6),
+        (lifecycle_violations, 4),
+        (overdue_forms, 3),
+        (invoice_search, 6),
+        (lead_conversion_model, 6),
+    ],
+)
+def test_joins_on_unique_keys_reuse_their_shuffles(spark, awkward, configure, report, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan(report(spark, awkward)).count("Exchange") == shuffles
+
+
+def test_reminders_read_only_the_rows_that_are_due(spark, awkward, scans_of):
+    with scans_of("invoices") as invoices, scans_of("email_templates") as templates:
+        rendered_payment_reminders(spark, awkward)
+    with scans_of("verification_forms") as forms:
+        rendered_form_reminders(spark, awkward)
+    assert "In(status, [pending,sent])" in invoices[0] and "In(status, [overdue,sent])" in forms[0]
+    assert "EqualTo(send_trigger,payment_overdue)" in templates[0]
+
+
+def test_a_partner_filter_reaches_the_scans(spark, awkward, scans_of):
+    with scans_of("bookings") as bookings, scans_of("partners") as partners:
+        commission_lines(spark, awkward).where("partner_id = 7").collect()
+        partner_report_lookup(spark, awkward, partner_id=7).collect()
+    assert len(bookings) >= 2 and all("EqualTo(partner_id,7)" in scan for scan in bookings + partners)
+    with scans_of("bookings") as bookings:
+        consolidated_invoicing_run(spark, awkward, partner_id=7)
+    assert "EqualTo(partner_id,7)" in bookings[0]
+
+
+def test_a_token_filter_reaches_the_scans(spark, awkward, scans_of):
+    with scans_of("verification_forms") as forms, scans_of("bookings") as bookings:
+        form_token_lookup(spark, awkward, token="token-3").collect()
+    assert all("EqualTo(unique_token,token-3)" in scan for scan in forms)
+    assert bookings and all("EqualTo(partner_id," in scan for scan in bookings)

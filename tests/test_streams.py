@@ -10,9 +10,11 @@ import pytest
 
 from partnerledger import Ledger
 from partnerledger.equivalents import equivalent_sql
-from partnerledger.jobs.invoicing import pending_invoice_dispatch
+from partnerledger.jobs.invoicing import consolidated_invoicing_run, pending_invoice_dispatch
+from partnerledger.jobs.reporting import new_verification_forms
 from partnerledger.jobs.traffic import traffic_csv_import
 from partnerledger.jobs.verification import verification_submission_run
+from partnerledger.streaming import payments
 from partnerledger.streaming.bookings import booking_stats_stream, portal_booking_stream
 from partnerledger.streaming.forms import form_response_stream
 from partnerledger.streaming.invoicing import submission_invoicing_stream
@@ -24,6 +26,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     booking,
+    completed,
     event,
     extract,
     form,
@@ -107,10 +110,10 @@ def test_streamed_uploads_leave_the_tables_of_the_batch_import(spark, disturbed,
 
 def test_streamed_submissions_leave_the_tables_of_the_batch_run_plus_their_invoices(spark, disturbed, out, tmp_path):
     data, batch = disturbed(submission_invoicing_stream, "api_requests"), str(tmp_path / "batch")
-    verification_submission_run(spark, data, batch)
+    verdict_counts = dict(values(verification_submission_run(spark, data, batch), "booking_id", "verdict_count"))
     streamed, batched = Ledger(spark, data, out), Ledger(spark, data, batch)
-    for table in ("bookings", "verification_forms", "quarantine", "request_log"):
-        assert values(streamed[table].drop("invoiced")) == values(batched[table].drop("invoiced"))
+    for table in ("verification_forms", "quarantine", "request_log"):
+        assert values(streamed[table]) == values(batched[table])
 
     issued = streamed["submission_invoices"]
     lines = streamed["invoice_line_items"].join(batched["invoice_line_items"], "line_item_id", "left_anti")
@@ -119,10 +122,11 @@ def test_streamed_submissions_leave_the_tables_of_the_batch_run_plus_their_invoi
         issued, "invoice_id", "partner_id", "amount"
     )
     assert values(lines.groupBy("invoice_id").count()) == values(issued, "invoice_id", "line_count") != []
-    flags = dict(values(batched["bookings"], "booking_id", "invoiced")) | dict.fromkeys(
-        values(lines, "booking_id"), True
-    )
-    assert dict(values(streamed["bookings"], "booking_id", "invoiced")) == flags
+    expected = {row.booking_id: row.asDict() for row in batched["bookings"].collect()}
+    for booking_id, billed_at in values(lines, "booking_id", "created_at"):
+        last_verdict = expected[booking_id]["updated_at"] if verdict_counts[booking_id] else billed_at
+        expected[booking_id] |= {"invoiced": True, "updated_at": max(billed_at, last_verdict)}
+    assert {row.booking_id: row.asDict() for row in streamed["bookings"].collect()} == expected
 
 
 @pytest.mark.parametrize("handed_over, billed", [(False, (2, 1, 150)), (True, (1, 2, 300))])
@@ -158,16 +162,66 @@ def test_unusable_deliveries_become_dead_letters(spark, tmp_path, out):
         event("C", None),
         event("D", "X1", body="{cut"),
         event("E", "X9", "CREATED"),
+        event("F", "X2", body=event("F", "X2")["body"] + ",null] junk"),
     ]
-    data = extract(tmp_path, invoices=[invoice(1, external_invoice_id="X1")], payment_events=deliveries)
-    payment_webhook_stream(spark, data, out)
+    invoices = [invoice(number, external_invoice_id=f"X{number}") for number in (1, 2)]
+    data = extract(tmp_path, invoices=invoices, payment_events=deliveries)
+    assert values(payment_webhook_stream(spark, data, out), "invoice_id", "status") == [(1, "paid"), (2, "sent")]
     assert dict(stored(spark, out, "payment_dead_letters", "event_id", "reason")) == {
         "B": "unknown_invoice",
         "C": "missing_id",
         "D": "unreadable",
+        "F": "unreadable",
     }
 
 
+def test_a_stream_repeats_its_batch_when_another_job_commits_meanwhile(spark, tmp_path, out):
+    data = extract(
+        tmp_path,
+        partners=[partner(1)],
+        bookings=[completed(1, 1000)],
+        invoices=[invoice(1, external_invoice_id="X1")],
+        payment_events=[event("A", "X1"), event("B", "X9")],
+    )
+    apply, intruders = payments._apply_payments, [consolidated_invoicing_run]
+
+    def apply_during_another_job(commit, deliveries):
+        apply(commit, deliveries)
+        if intruders:
+            intruders.pop()(spark, data, out)
+
+    with patch.object(payments, "_apply_payments", apply_during_another_job):
+        assert values(payment_webhook_stream(spark, data, out), "invoice_id", "status") == [(1, "paid"), (2, "pending")]
+    assert stored(spark, out, "payment_dead_letters", "event_id") == ["B"]
+
+
+def test_the_form_stream_follows_forms_that_other_jobs_add_and_close(spark, tmp_path, out):
+    data = extract(tmp_path, partners=[partner(2)], bookings=[booking(1, 2)], verification_forms=[form(1)])
+    form_response_stream(spark, data, out)
+    (token,) = values(new_verification_forms(spark, data, out), "unique_token")
+    states = dict(values(form_response_stream(spark, data, out), "unique_token", "response_state"))
+    assert states == {"token-1": "timed_out", token: "waiting"}
+
+    add_file(data, "api_requests", [request(1, "form_submit", {}, token="token-1")])
+    verification_submission_run(spark, data, out)
+    add_file(data, "api_requests", [request(2, "form_submit", {}, token=token, received_at="2025-06-15 09:30")])
+    assert values(form_response_stream(spark, data, out), "unique_token", "response_state") == [(token, "answered")]
+    assert values(form_response_stream(spark, out), "unique_token", "response_state") == [(token, "answered")]
+
+
+def test_a_booking_billed_without_a_verdict_is_touched(spark, tmp_path, out):
+    data = extract(
+        tmp_path,
+        partners=[partner(1)],
+        bookings=[completed(1, 1000, updated_at="2025-04-02 08:00"), booking(2)],
+        verification_forms=[form(1)],
+        api_requests=[request(1, "form_submit", {}, token="token-1")],
+    )
+    submission_invoicing_stream(spark, data, out)
+    states = stored(spark, out, "bookings", "booking_id", "invoiced", "updated_at")
+    assert states == [(1, True, datetime(2025, 6, 11, 12, 1)), (2, False, None)]
+
+
 def test_waiting_forms_time_out_without_new_input(spark, tmp_path, out):
     data = extract(tmp_path, verification_forms=[form(1, sent_date="2025-06-13 09:00")])
     assert values(form_response_stream(spark, data, out), "response_state") == ["waiting"]

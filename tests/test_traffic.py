@@ -1,5 +1,6 @@
 """Importing traffic files. The broken files are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from partnerledger import open_tables
 from partnerledger.jobs.intake import partner_intake
 from partnerledger.jobs.traffic import traffic_csv_import, traffic_insert_missing
-from partnerledger.operators.traffic import check_records, cut_uploads, read_records
+from partnerledger.operators.traffic import check_records, cut_uploads, read_records, with_partner_ids
 from tests.support import extract, partner, request, stored, upload, values
 
 HEADER = "partner_email,traffic_delivered,warm_leads_sent\n"
@@ -80,6 +81,30 @@ def test_a_folder_of_files_is_imported_for_the_given_month(spark, data, out, tmp
     ]
 
 
+def test_every_csv_file_of_a_folder_is_on_record_in_utc(spark, data, out, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for hour, name in enumerate(["a.csv", "empty.csv", "B.CSV", "_c.csv"]):
+        (folder / name).write_text("" if name == "empty.csv" else f"{HEADER}p1@test.example,{hour},0")
+        os.utime(folder / name, (0, 3600 * hour))
+    merged = traffic_csv_import(spark, data, out, csv_dir=str(folder), report_month=date(2025, 5, 20))
+    assert values(merged, "stored_report_id", "traffic_delivered", "effect") == [(7, 3, "updated")]
+    history = stored(spark, out, "upload_history", "uploaded_at", "filename", "outcome")
+    assert [(time.hour, name, outcome) for time, name, outcome in history] == [
+        (0, "a.csv", "imported"),
+        (1, "empty.csv", "missing_columns"),
+        (2, "B.CSV", "imported"),
+        (3, "_c.csv", "imported"),
+    ]
+
+
+def test_stored_rows_of_one_partner_and_month_are_updated_alike(run):
+    rows, uploads = [STORED_ROW, STORED_ROW | {"report_id": 8}], [upload(1, HEADER + "p1@test.example,5,6")]
+    merged = run(traffic_csv_import, partners=[partner(1)], monthly_traffic_reports=rows, traffic_uploads=uploads)
+    assert values(merged) == [(1, date(2025, 5, 1), 5, 6, "updated", 1, report_id) for report_id in (7, 8)]
+
+
 def test_a_folder_needs_its_month(spark, data):
     with pytest.raises(ValueError):
         traffic_csv_import(spark, data, csv_dir=data)
@@ -94,9 +119,9 @@ def test_missing_months_are_filled_once(spark, tmp_path, out):
 
 
 def test_the_size_of_the_chunks_changes_nothing(spark, awkward):
-    tables = open_tables(spark, awkward)
+    uploads, partners = (open_tables(spark, awkward)[name] for name in ("traffic_uploads", "partners"))
     whole, cut = (
-        values(check_records(read_records(cut_uploads(tables["traffic_uploads"], size)), tables["partners"]))
+        values(check_records(with_partner_ids(read_records(cut_uploads(uploads, size)), partners)))
         for size in (1000, 2)
     )
     assert cut == whole
