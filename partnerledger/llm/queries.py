@@ -103,7 +103,7 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> D
         )
     )
     return assign_shards(manifest, shards, F.col("group_key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "group_key"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "group_key"
     )
 
 

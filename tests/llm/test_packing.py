@@ -40,7 +40,11 @@ def test_sequences_hold_every_word_once_and_respect_every_limit(spark, many_slic
     sequences = defaultdict(list)
     for piece in placed:
         sequences[piece.sequence_id].append(piece)
-    assert in_any_order((piece.doc_id, piece.length) for piece in sequences.pop(None)) == [(9001, 0), (9002, 0), (9003, 0)]
+    assert in_any_order((piece.doc_id, piece.length) for piece in sequences.pop(None)) == [
+        (9001, 0),
+        (9002, 0),
+        (9003, 0),
+    ]
     for pieces in sequences.values():
         sources = {piece.source for piece in pieces}
         assert len(sources) <= 2 and sources != {"a", "b"}

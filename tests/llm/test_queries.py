@@ -22,7 +22,9 @@ def column(folder, name: str, field: str) -> dict:
     return dict(zip(rows["doc_id"].to_pylist(), rows[field].to_pylist()))
 
 
-@pytest.mark.parametrize(("query", "name"), [(queries.url_verdicts, "pages"), (queries.formatted_chats, "conversations")])
+@pytest.mark.parametrize(
+    ("query", "name"), [(queries.url_verdicts, "pages"), (queries.formatted_chats, "conversations")]
+)
 def test_query_equals_its_sql(spark, samples, query, name):
     with duckdb.connect() as database:
         database.read_parquet(str(samples / "sf0.01" / f"{name}.parquet")).create_view(name)
