@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import identity, once, per_text, spare_name
+from partnerledger.llm.texts import broadcast_if_small, identity, once, per_text, spare_name
 from partnerledger.operators.joins import lookup, matching
 from partnerledger.sources.scratch import materialize
 
@@ -42,13 +42,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")
     lines = per_text(partial(winnow, min_lines=min_lines, min_words=min_words), WINNOWED)
-    winnowed = materialize(docs.select(identity().alias("document"), lines.alias("lines")).select("document", "lines.*"))
-    positions = _positions(winnowed, min_lines - 1)
+    winnowed = docs.select(identity().alias("document"), lines.alias("lines")).select("document", "lines.*")
+    positions = _positions(materialize(winnowed), min_lines - 1)
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     stretches = materialize(_extended(matching(positions, shared), min_lines, min_words))
 
     key = spare_name(docs, "document")
-    removals = materialize(_merged(_later(stretches))).withColumnRenamed("document", key)
+    removals = broadcast_if_small(_merged(_later(stretches)).withColumnRenamed("document", key), F.size("removed_runs"))
     runs = F.coalesce("removed_runs", F.array())
     changes = {
         "text": F.when(F.col("removed_runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), runs)),
