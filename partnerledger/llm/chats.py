@@ -3,16 +3,16 @@
 A service that logs the whole history with every request stores one conversation many times, each a
 little longer. A rolling hash after every turn makes those snapshots recognisable: their last hash
 turns up inside another conversation. The hash is a running sum of terms keyed by position, so even
-a single huge conversation is hashed in slices across the cluster.
+a single huge conversation is hashed in slices across the cluster. Only digests take part in that.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import LAST_ID, or_empty
-from partnerledger.operators.joins import lookup
+from partnerledger.llm.texts import LAST_ID, broadcast_if_small, or_empty
+from partnerledger.operators.joins import lacking, matching
 from partnerledger.operators.ordering import number_rows, running_totals
 
 TURN_KEY = ["conv_id", "turn", "digest"]
@@ -52,12 +52,13 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         or_empty("text").alias("text"),
     )
     numbered = number_rows(turns.select(*TURN_KEY).distinct(), ["conv_id"], TURN_KEY[1:], "position", "turn_count")
-    retained = lookup(numbered, _maximal(numbered), "conv_id")
-    return _rendered(turns.dropDuplicates(TURN_KEY).join(retained, TURN_KEY), template, turns_per_part)
+    parts = F.expr(f"explode(sequence(0, (turn_count - 1) div {turns_per_part}))")
+    retained = _maximal(numbered).withColumn("part", parts)
+    return _rendered(_gathered(turns, numbered, turns_per_part).join(retained, ["conv_id", "part"]), template)
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
-    """The first ``conv_id`` and the ``copies`` of each conversation that is no proper prefix of another.
+    """The first ``conv_id``, ``turn_count`` and ``copies`` of each conversation that is no proper prefix of another.
 
     Both sides of the anti-join are reduced to one row a hash, so a common opening turn is no hot key.
     """
@@ -70,30 +71,42 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     continued = hashed.where("position < turn_count").select(*prefix).distinct()
     ended = hashed.where("position = turn_count").groupBy(*prefix)
     conversations = ended.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    return conversations.join(continued, prefix, "left_anti").drop(*prefix)
+    return conversations.join(continued, prefix, "left_anti").selectExpr("conv_id", "position AS turn_count", "copies")
 
 
-def _rendered(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    head = F.concat(F.lit(template.opening), _defused("role", template), F.lit("\n"))
-    body = F.concat(_defused("text", template), F.lit(template.closing))
-    blocks = turns.select(
+def _gathered(turns: DataFrame, numbered: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct ``turns`` of each ``part`` of a conversation, in order.
+
+    Texts are shuffled once. Only those of a conversation with several parts first have to learn their own.
+    """
+    long = numbered.where(F.col("turn_count") > turns_per_part)
+    long_ids = broadcast_if_small(long.where("position = 1").select("conv_id"))
+    places = long.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
+    placed = matching(turns, long_ids).dropDuplicates(TURN_KEY).join(places, TURN_KEY)
+    parts = placed.unionByName(lacking(turns, long_ids).withColumn("part", F.lit(0))).groupBy("conv_id", "part")
+    return parts.agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def block(turn: Column) -> Column:
+        head = F.concat(F.lit(template.opening), _defused(turn.role, template), F.lit("\n"))
+        text = F.concat(head, _defused(turn.text, template), F.lit(f"{template.closing}\n"))
+        trained_from = F.when(turn.role.isin(*template.trained_roles), F.length(head))
+        return F.struct(text.alias("text"), trained_from.alias("trained_from"))
+
+    def add_span(spans: Column, block: Column) -> Column:
+        offset = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"] + 1, F.lit(0))
+        start, end = offset + block.trained_from, offset + F.length(block.text) - 1
+        return F.concat(spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
+
+    spans = F.aggregate("blocks", F.array().cast("array<struct<start: bigint, end: bigint>>"), add_span)
+    return parts.withColumn("blocks", F.transform("turns", block)).select(
         "conv_id",
         "turn_count",
         "copies",
-        "position",
-        F.expr(f"(position - 1) div {turns_per_part}").alias("part"),
-        F.concat(head, body, F.lit("\n")).alias("block"),
-        F.when(F.col("role").isin(*template.trained_roles), F.length(body)).alias("trained"),
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    span = F.struct((F.col("end") - F.col("trained")).alias("start"), "end")
-    return (
-        blocks.withColumn("end", F.sum(F.length("block")).over(so_far) - 1)
-        .groupBy("conv_id", "turn_count", "copies", "part")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "block")))["block"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("trained").isNotNull(), span))).alias("loss_spans"),
-        )
+        "part",
+        F.array_join("blocks.text", "").alias("text"),
+        F.filter(spans, lambda span: span["start"].isNotNull()).alias("loss_spans"),
     )
 
 
