@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before kept, and the
 All but the last return the columns that they were given.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from partnerledger.llm.queries import held_out, read_table
 from partnerledger.llm.simhash import drop_near_duplicates
 from partnerledger.llm.texts import WORD
 from partnerledger.llm.toxicity import drop_toxic, train_toxicity
-from partnerledger.sources.scratch import materialize
+from partnerledger.sources import files
+from partnerledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to ``out_dir/<stage>`` and reading it back.
+
+    Started again with the same ``out_dir``, the run goes on after the last stage that was finished.
+    Without one, the results lie in the shared checkpoint folder until the application ends.
+    """
+    out_dir = out_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, result := f"{out_dir}/{name}"):
+            staged = f"{result}-unfinished-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(staged)
+            files.move_into_place(spark, staged, result)
+        docs = spark.read.parquet(result)
     return docs
 
 
