@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -98,7 +99,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len({piece.sequence_id for piece in pieces if piece.doc_id == 200}) == 3
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_resumes_after_a_stop(spark, tmp_path, out, stop_at):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    with stop_at("mixing"):
+        corpus_pipeline.run(spark, str(tmp_path), out)
+    with patch.object(corpus_pipeline, "train_toxicity", side_effect=AssertionError("this stage was finished")):
+        assert corpus_pipeline.run(spark, str(tmp_path), out).isEmpty()
