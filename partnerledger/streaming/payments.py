@@ -79,23 +79,24 @@ def _addresses(commit: Commit, payments: DataFrame) -> DataFrame:
     """Pairs of external id and ``invoice_id``, among them all that the payments name.
 
     They are kept partitioned by a hash of the external id, in as many partitions as the invoices have
-    files, and a batch reads only its own. Jobs that give out external ids write the invoices anew, and
-    only then are the pairs made again.
+    files, and a batch reads only its own. They are made again after a job has rewritten or added to
+    the invoices.
     """
-    marks, current = commit.manifest.marks, stamp(commit.before.layout("invoices").parts)
+    marks, layout = commit.manifest.marks, commit.before.layout("invoices")
 
     def bucket() -> Column:
         return F.pmod(F.xxhash64("external_invoice_id"), F.lit(marks[f"{ADDRESSES} buckets"])).alias("bucket")
 
-    if marks.get(ADDRESSES) != current:
+    if marks.get(ADDRESSES) != stamp(layout.parts):
         invoices = commit["invoices"]
-        marks |= {ADDRESSES: current, f"{ADDRESSES} buckets": max(len(invoices.inputFiles()), 4)}
+        marks |= {ADDRESSES: stamp(layout.parts), f"{ADDRESSES} buckets": max(len(invoices.inputFiles()), 4)}
         pairs = invoices.select("external_invoice_id", "invoice_id", bucket()).dropna()
         commit.export(ADDRESSES, pairs.hint("rebalance", "bucket").write.partitionBy("bucket").parquet)
         return pairs
     own = [row.bucket for row in payments.select(bucket()).distinct().collect()]
     reader = commit.spark.read.schema("external_invoice_id string, invoice_id bigint, bucket bigint")
-    return reader.parquet(commit.manifest.exports[ADDRESSES]).where(F.col("bucket").isin(own))
+    pairs = reader.parquet(commit.manifest.exports[ADDRESSES]).where(F.col("bucket").isin(own))
+    return stack(pairs, commit.before.changes("invoices")) if layout.changes else pairs
 
 
 def _count_deliveries(commit: Commit, deliveries: DataFrame) -> None:
