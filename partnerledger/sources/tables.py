@@ -5,7 +5,6 @@ write to: Parquet folders that never change, and one small manifest per commit t
 folders which make up each table. Tables that no job has touched stay in the extract.
 """
 
-import hashlib
 import json
 from dataclasses import dataclass, field
 
@@ -25,11 +24,6 @@ class Layout:
     changes: list[str] = field(default_factory=list)
 
 
-def stamp(folders: list[str]) -> int:
-    """A number by which a job can tell that a table's folders are still the ones it has seen."""
-    return int.from_bytes(hashlib.sha256(json.dumps(folders).encode()).digest()[:8])
-
-
 @dataclass
 class Manifest:
     """The state of a ledger after one commit. Version 0 is the untouched extract."""

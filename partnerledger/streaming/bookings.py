@@ -17,7 +17,7 @@ from partnerledger.operators.rows import named, split, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, run_stream
 
 COUNTED_VALUES = ("service_date", "status", "final_net_revenue")
 COUNTS = ("booking_count", "upcoming_count", "needs_verification_count", "completed_count")
@@ -41,11 +41,13 @@ def booking_stats_stream(
 ) -> DataFrame:
     """Keep each partner's booking figures current while edits and deletions arrive, and return them.
 
-    The figures are counted in full at each start, since they depend on ``today``. After that a
-    batch only takes back what its bookings counted for and adds what they count for now.
+    The figures are counted in full at each start, since they depend on ``today``, and after another
+    job has changed the bookings. Otherwise a batch only takes back what its bookings counted for and
+    adds what they count for now.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("booking_stats_recount") as commit:
+        _bookings_changed(commit)
         commit.replace("partner_booking_stats", _figures(commit["bookings"], commit["booking_edits"], today))
     requests = read_feed(ledger, "api_requests", pace).where(on_route("booking_update", "booking_delete"))
     accepted = check_booking_edits(requests.where(F.col("booking_id").isNotNull())).where(is_accepted())
@@ -61,6 +63,10 @@ def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     earlier = narrowed(commit["booking_edits"].where(nearby), edited)
     current = decisive_edits(stack(earlier, edits), "booking_id")
     commit.merge("booking_edits", current)
+    if _bookings_changed(commit):
+        all_edits = decisive_edits(stack(commit["booking_edits"], edits), "booking_id")
+        commit.replace("partner_booking_stats", _figures(commit["bookings"], all_edits, today))
+        return
 
     counted = commit["bookings"].where(nearby).select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
     bookings = materialize(narrowed(counted, edited))
@@ -76,6 +82,11 @@ def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     commit.merge("partner_booking_stats", remaining, remove=emptied)
 
 
+def _bookings_changed(commit: Commit) -> bool:
+    layout = commit.before.layout("bookings")
+    return has_changed(commit, "booking_stats_stream bookings", layout.parts + layout.changes)
+
+
 def _figures(bookings: DataFrame, edits: DataFrame, today: date) -> DataFrame:
     """Each partner's figures over ``bookings`` as they are after ``edits``."""
     measures = booking_measures(today) | {"booking_count": F.count("*")}

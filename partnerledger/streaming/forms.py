@@ -15,8 +15,8 @@ from partnerledger.operators.rows import last_per_key, stack
 from partnerledger.policy import INTAKE_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize, scratch_scope
-from partnerledger.sources.tables import Manifest, stamp
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from partnerledger.sources.tables import Manifest
+from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream, stamp
 
 FORM = ("unique_token", "partner_id", "sent_date")
 SUBMISSION = ("request_id", "unique_token", "received_at")

@@ -10,8 +10,7 @@ from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.sources.tables import stamp
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, restart_tallies, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, restart_tallies, run_stream
 
 DAY_AND_TYPE = ("event_day", "event_type")
 ADDRESSES = "invoices_by_external_id"
@@ -87,9 +86,9 @@ def _addresses(commit: Commit, payments: DataFrame) -> DataFrame:
     def bucket() -> Column:
         return F.pmod(F.xxhash64("external_invoice_id"), F.lit(marks[f"{ADDRESSES} buckets"])).alias("bucket")
 
-    if marks.get(ADDRESSES) != stamp(layout.parts):
+    if has_changed(commit, ADDRESSES, layout.parts):
         invoices = commit["invoices"]
-        marks |= {ADDRESSES: stamp(layout.parts), f"{ADDRESSES} buckets": max(len(invoices.inputFiles()), 4)}
+        marks[f"{ADDRESSES} buckets"] = max(len(invoices.inputFiles()), 4)
         pairs = invoices.select("external_invoice_id", "invoice_id", bucket()).dropna()
         commit.export(ADDRESSES, pairs.hint("rebalance", "bucket").write.partitionBy("bucket").parquet)
         return pairs

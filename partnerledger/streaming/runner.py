@@ -1,5 +1,6 @@
 """Running a stream so that each micro-batch changes the ledger exactly once."""
 
+import hashlib
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
@@ -61,6 +62,17 @@ def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
                 commit.replace(table, commit[table].limit(0))
 
 
+def stamp(folders: list[str]) -> int:
+    """A number that stands for a list of folders, and so for the rows in them: folders never change."""
+    return int.from_bytes(hashlib.sha256(repr(folders).encode()).digest()[:8])
+
+
+def has_changed(commit: Commit, mark: str, folders: list[str]) -> bool:
+    """Whether another job has changed a table's ``folders`` since a stream last asked under this ``mark``."""
+    seen, commit.manifest.marks[mark] = commit.manifest.marks.get(mark), stamp(folders)
+    return seen != stamp(folders)
+
+
 def run_stream(
     ledger: Ledger, name: str, rows: DataFrame, apply: Callable[[Commit, DataFrame], object], pace: Pace
 ) -> None:

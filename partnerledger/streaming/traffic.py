@@ -13,7 +13,7 @@ from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads,
 from partnerledger.policy import INTAKE_TIME
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, run_stream
 
 TOTALS = ("partner_count", "uploaded_count", *COUNTS)
 
@@ -28,14 +28,12 @@ def traffic_upload_stream(
 ) -> DataFrame:
     """Upsert traffic files as they arrive, in any order, and return the monthly totals.
 
-    An upload that arrives late overwrites no newer one. The totals are counted in full at each
-    start, since other jobs may have written the table, and then revised by what each batch changes.
+    An upload that arrives late overwrites no newer one. The totals are counted in full at
+    first and after another job has written the table, and otherwise revised by what a batch changes.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_totals_recount") as commit:
-        stored = commit["monthly_traffic_reports"]
-        uploaded = matching(stored, commit["traffic_origins"].select(*PARTNER_MONTH))
-        commit.replace("traffic_totals", _add_up(_as_rows(stored, 1), _as_uploads(uploaded)))
+        commit.replace("traffic_totals", _totals_so_far(commit))
     chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
     run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace)
     return ledger["traffic_totals"]
@@ -50,7 +48,15 @@ def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
     written = settle_merge(commit, materialize(merge_counts(replaced, winners)), run_at)
     commit.merge("monthly_traffic_reports", written)
     revisions = (_as_rows(replaced, -1), _as_rows(written, 1), _as_uploads(winners.where("first_upload")))
-    commit.replace("traffic_totals", _add_up(commit["traffic_totals"], *revisions))
+    commit.replace("traffic_totals", _add_up(_totals_so_far(commit), *revisions))
+
+
+def _totals_so_far(commit: Commit) -> DataFrame:
+    """The totals before this commit. Other jobs add or replace the table's folders; the stream only merges."""
+    if not has_changed(commit, "traffic_upload_stream table", commit.before.layout("monthly_traffic_reports").parts):
+        return commit["traffic_totals"]
+    stored = commit["monthly_traffic_reports"]
+    return _add_up(_as_rows(stored, 1), _as_uploads(matching(stored, commit["traffic_origins"].select(*PARTNER_MONTH))))
 
 
 def _as_rows(traffic: DataFrame, sign: int) -> DataFrame:

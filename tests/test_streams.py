@@ -8,13 +8,12 @@ from unittest.mock import patch
 
 import pytest
 
-from partnerledger import Ledger
+from partnerledger import Ledger, streaming
 from partnerledger.equivalents import equivalent_sql
 from partnerledger.jobs.invoicing import consolidated_invoicing_run, pending_invoice_dispatch
 from partnerledger.jobs.reporting import new_verification_forms
-from partnerledger.jobs.traffic import traffic_csv_import
+from partnerledger.jobs.traffic import traffic_csv_import, traffic_insert_missing
 from partnerledger.jobs.verification import verification_submission_run
-from partnerledger.streaming import payments
 from partnerledger.streaming.bookings import booking_stats_stream, portal_booking_stream
 from partnerledger.streaming.forms import form_response_stream
 from partnerledger.streaming.invoicing import submission_invoicing_stream
@@ -35,6 +34,8 @@ from tests.support import (
     request,
     run_sql,
     stored,
+    traffic,
+    upload,
     values,
 )
 
@@ -175,6 +176,18 @@ def test_unusable_deliveries_become_dead_letters(spark, tmp_path, out):
     }
 
 
+def interrupted_by(job, module, step: str, *arguments):
+    """Have ``job`` commit while a stream's first batch is in ``step``."""
+    apply, waiting = getattr(module, step), [job]
+
+    def apply_during_the_job(*batch, **options):
+        apply(*batch, **options)
+        if waiting:
+            waiting.pop()(*arguments)
+
+    return patch.object(module, step, apply_during_the_job)
+
+
 def test_a_stream_repeats_its_batch_when_another_job_commits_meanwhile(spark, tmp_path, out):
     data = extract(
         tmp_path,
@@ -183,18 +196,30 @@ def test_a_stream_repeats_its_batch_when_another_job_commits_meanwhile(spark, tm
         invoices=[invoice(1, external_invoice_id="X1")],
         payment_events=[event("A", "X1"), event("B", "X9")],
     )
-    apply, intruders = payments._apply_payments, [consolidated_invoicing_run]
-
-    def apply_during_another_job(commit, deliveries):
-        apply(commit, deliveries)
-        if intruders:
-            intruders.pop()(spark, data, out)
-
-    with patch.object(payments, "_apply_payments", apply_during_another_job):
+    with interrupted_by(consolidated_invoicing_run, streaming.payments, "_apply_payments", spark, data, out):
         assert values(payment_webhook_stream(spark, data, out), "invoice_id", "status") == [(1, "paid"), (2, "pending")]
     assert stored(spark, out, "payment_dead_letters", "event_id") == ["B"]
 
 
+def test_running_tallies_take_in_what_other_jobs_write_meanwhile(spark, tmp_path, out):
+    data = extract(
+        tmp_path,
+        partners=[partner(1), partner(2)],
+        bookings=[booking(1), booking(2)],
+        verification_forms=[form(1)],
+        monthly_traffic_reports=[traffic(1)],
+        traffic_uploads=[upload(1, "partner_email,traffic_delivered,warm_leads_sent\np1@test.example,30,4")],
+        api_requests=[
+            request(1, "form_submit", {"status_1": "completed"}, token="token-1"),
+            request(2, "booking_delete", booking_id=2),
+        ],
+    )
+    with interrupted_by(verification_submission_run, streaming.bookings, "_revise_figures", spark, data, out):
+        assert values(booking_stats_stream(spark, data, out), "booking_count", "completed_count") == [(1, 1)]
+    with interrupted_by(traffic_insert_missing, streaming.traffic, "_import_chunks", spark, data, out):
+        assert values(traffic_upload_stream(spark, data, out)) == [(date(2025, 5, 1), 2, 1, 30, 4)]
+
+
 def test_the_form_stream_follows_forms_that_other_jobs_add_and_close(spark, tmp_path, out):
     data = extract(tmp_path, partners=[partner(2)], bookings=[booking(1, 2)], verification_forms=[form(1)])
     form_response_stream(spark, data, out)
