@@ -14,6 +14,7 @@ from pathlib import Path
 from typing import get_args
 
 from partnerledger.catalog import catalog
+from partnerledger.plans.lookups import NotFound
 from partnerledger.policy import Policy
 from partnerledger.session import build_session
 from partnerledger.sources.tables import open_tables
@@ -60,7 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     query, save = arguments.pop("query"), arguments.pop("save")
     spark = build_session()
-    result = query(spark, **arguments)
+    try:
+        result = query(spark, **arguments)
+    except NotFound as error:
+        raise SystemExit(str(error)) from None
     if save:
         result.write.parquet(save)
     else:

@@ -19,6 +19,10 @@ from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.tables import open_tables
 
 
+class NotFound(LookupError):
+    """What was asked for by its id is not stored."""
+
+
 def partner_report_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -30,14 +34,14 @@ def partner_report_lookup(
     """Every partner's report for the month of a day, or one partner's, without making a form or a mail.
 
     There is a row for each scheduled booking, numbered within its section, or a single row without a
-    booking. A month without a traffic row counts as zero. An unknown partner raises ``LookupError``.
+    booking. A month without a traffic row counts as zero. An unknown partner raises ``NotFound``.
     """
     tables, month = open_tables(spark, data_dir), report_month.replace(day=1)
     partners, traffic, bookings = (
         where_equal(tables[name], partner_id=partner_id) for name in ("partners", "monthly_traffic_reports", "bookings")
     )
     if partner_id is not None and partners.isEmpty():
-        raise LookupError(f"partner {partner_id} not found")
+        raise NotFound(f"partner {partner_id} not found")
     figures = first_per_key(where_equal(traffic, report_month=month).drop("created_at"), ["partner_id"], ["report_id"])
     headers = partners.join(figures, "partner_id", "left").select(
         "partner_id",

@@ -23,6 +23,11 @@ def test_a_job_tells_where_its_exports_are(spark, tmp_path, out, capsys):
     assert f"dashboard_stats: file:{out}/" in capsys.readouterr().out
 
 
+def test_an_unknown_partner_is_answered_with_not_found(spark, tmp_path):
+    with pytest.raises(SystemExit, match="partner 5 not found"):
+        main(["partner_report_lookup", extract(tmp_path), "--today", "2025-06-15", "--partner-id", "5"])
+
+
 def test_options_are_typed_and_the_day_is_required():
     parser = build_parser()
     given = parser.parse_args(
