@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.llm.texts import identity, word_count, words
+from partnerledger.operators.joins import lookup
 from partnerledger.sources.scratch import materialize
 
 
@@ -46,8 +47,8 @@ def pack_documents(
     form one. No sequence holds two pieces of one cluster.
 
     Returns ``doc_id``, ``text_hash``, ``source``, ``cluster_id``, ``copy``, the piece's ``start`` in
-    the document and ``length``, its ``sequence_id`` and its ``offset`` there. Sequence ids have gaps.
-    The result depends on the rows alone, not on their order or partitioning.
+    the document and ``length``, its ``sequence_id``, its ``offset`` there and the ``capacity``. Sequence
+    ids have gaps. The result depends on the rows alone, not on their order or partitioning.
 
     Repeated rows are all packed, as ``copy`` 0, 1 and so on. A null source is a source of its own and
     a null id is kept. A document without tokens has one row of length 0, in no sequence.
@@ -64,7 +65,7 @@ def pack_documents(
         .groupBy("doc_id", "text_hash", "source", "cluster_id", "size")
         .agg(F.count("*").alias("copies"))
     )
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(limits.capacity))
+    starts = _starts(F.col("size"), limits.capacity)
     piece_count = documents.agg(F.sum(F.col("copies") * F.size(starts))).first()[0] or 0
     pieces = (
         documents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -84,22 +85,28 @@ def pack_documents(
 
     batch = F.pmod(F.xxhash64(*pieces.columns), F.lit(piece_count // batch_pieces + 1))
     batches = pieces.where("length > 0").withColumn("batch", batch).groupBy("batch")
-    return batches.applyInArrow(pack_batch, unplaced.schema.toNullable()).union(unplaced)
+    placed = batches.applyInArrow(pack_batch, unplaced.schema.toNullable())
+    return placed.union(unplaced).withColumn("capacity", F.lit(limits.capacity))
 
 
 def packed_sequences(docs: DataFrame, placements: DataFrame, tokens: Column | None = None) -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``tokens``, and the ``doc_ids`` and ``offsets`` of their pieces.
 
     ``tokens`` is the array that ``size`` counted when the documents were packed, by default the words.
+    Documents are cut before they are shuffled, so no row is larger than a sequence.
     """
-    key = F.struct("doc_id", identity()["text_hash"].alias("text_hash"))
-    contents = docs.select(key.alias("document"), (words("text") if tokens is None else tokens).alias("tokens"))
-    placed = placements.where("length > 0").withColumn("document", F.struct("doc_id", "text_hash"))
-    piece = F.slice("tokens", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
+    placed = materialize(placements.where("length > 0").withColumn("piece", F.struct("doc_id", "text_hash", "start")))
+    capacity = placed.agg(F.max("capacity")).first()[0] or 1
+    text_hash, tokens = identity()["text_hash"], words("text") if tokens is None else tokens
+    contents = (
+        docs.select("doc_id", text_hash.alias("text_hash"), tokens.alias("tokens"))
+        .withColumn("start", F.explode(_starts(F.size("tokens").cast("bigint"), capacity)))
+        .selectExpr("struct(doc_id, text_hash, start) AS piece", f"slice(tokens, int(start) + 1, {capacity}) AS tokens")
+    )
     sequences = (
-        placed.join(contents.dropDuplicates(["document"]), "document")
+        lookup(placed, contents.dropDuplicates(["piece"]), "piece")
         .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", piece.alias("tokens")))).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("pieces"))
     )
     return sequences.selectExpr(
         "sequence_id", "flatten(pieces.tokens) AS tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
@@ -139,6 +146,11 @@ def best_fit(
         yield number, limits.capacity - room
 
 
+def _starts(size: Column, capacity: int) -> Column:
+    """Where a document's pieces begin. An empty one has a piece too."""
+    return F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(capacity))
+
+
 def _hardest_first(pieces: pa.Table, capacity: int) -> pa.Table:
     """The pieces from the longest down, but first the cluster that leaves most room in the bins it needs anyway."""
     ties = [(name, "ascending") for name in pieces.column_names if name != "length"]

@@ -74,3 +74,9 @@ def test_given_sizes_and_clusters_replace_words_and_equal_texts(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_a_chosen_sequence_of_a_huge_document_is_put_together_alone(spark):
+    docs = documents(spark, [(1, " ".join(map(str, range(1_000_000))))])
+    (sequence,) = packed_sequences(docs, pack_documents(docs).where("length < capacity")).collect()
+    assert sequence.tokens == [str(number) for number in range(488 * 2048, 1_000_000)]
