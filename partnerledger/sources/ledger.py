@@ -215,14 +215,19 @@ class Commit:
         return empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns, *further)
 
     def _store(self, table: str, rows: DataFrame, kept: list[str], further: list[str]) -> tuple[str, StructType]:
-        """Make ``rows`` and the ``kept`` folders the table. ``further`` columns are written but not declared."""
+        """Make ``rows`` and the ``kept`` folders the table. ``further`` columns are written but not declared.
+
+        The first time that a table is filed by month it is shuffled, or every task would leave a file in every month.
+        """
         rows = self._conform(table, rows, *further)
         layout = self.manifest.tables[table] = Layout(_columns(rows.drop(*further)))
 
         def write(path: str) -> None:
             if TABLES[table].month_column:
-                filed = rows.withColumn(MONTH, _month(table)).sortWithinPartitions(MONTH, *TABLES[table].sort_columns)
-                filed.write.partitionBy(MONTH).parquet(path)
+                filed = rows.withColumn(MONTH, _month(table))
+                if not any(map(is_month, self.before.layout(table).parts)):
+                    filed = filed.hint("rebalance", MONTH)
+                filed.sortWithinPartitions(MONTH, *TABLES[table].sort_columns).write.partitionBy(MONTH).parquet(path)
                 months = [f"{path}/{entry.name}" for entry in files.entries(self.spark, path) if not entry.is_file]
                 layout.parts = [*kept, *sorted(months)] or [path]
             else:
