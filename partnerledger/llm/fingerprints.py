@@ -40,16 +40,17 @@ class BottomK:
         an empty sketch. Repeated rows stay, with equal sketches.
         """
 
-        def shingle_hashes(word_hashes: Column) -> Column:
+        def shingle_hash(word_hashes: Column, start: Column) -> Column:
+            """Words are fetched by position, because ``slice`` would walk the whole text for every shingle."""
+            shingle = (F.get(word_hashes, start + step) for step in range(self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
+
+        def sketch(word_hashes: Column) -> Column:
             starts = F.sequence(F.lit(0), F.greatest(F.size(word_hashes) - self.shingle_words, F.lit(0)))
-            hashes = F.transform(
-                F.when(F.size(word_hashes) > 0, starts).otherwise(F.array()),
-                lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(word_hashes, start + 1, self.shingle_words)), 1),
-            )
-            return self._least(hashes)
-
-        word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
-        return docs.withColumn(name, once(word_hashes, shingle_hashes))
+            starts = F.when(F.size(word_hashes) > 0, starts).otherwise(F.array())
+            return self._least(F.transform(starts, lambda start: shingle_hash(word_hashes, start)))
+
+        return docs.withColumn(name, once(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)), sketch))
 
     def merge(self, *sketches: Column | str) -> Column:
         """The sketch of all the sketches' shingles together.

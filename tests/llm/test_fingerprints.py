@@ -69,6 +69,11 @@ def test_odd_rows_survive_the_round_trip_through_text(spark):
         BottomK(k=1)
 
 
+def test_a_million_words_are_sketched_whole(spark):
+    docs = SKETCHES.fingerprint(documents(spark, [(1, " ".join(map(str, range(1_000_000))))]))
+    assert docs.select(SKETCHES.distinct_shingles("sketch")).first()[0] == pytest.approx(1_000_000, rel=0.3)
+
+
 def test_sketching_needs_neither_python_nor_a_shuffle(spark):
     plan = plan_of(SKETCHES.fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text"))))
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan and "Exchange" not in plan
