@@ -119,10 +119,11 @@ def _extended(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
 
 def _later(stretches: DataFrame) -> DataFrame:
-    """The stretches that come after an equal one."""
+    """The stretches that come after an equal one, once each however often their row is repeated."""
     key, place = ["fingerprint", "content"], F.struct("document", "first_line")
     origins = stretches.groupBy(*key).agg(F.min(place).alias("origin"), F.count("*").alias("count")).where("count > 1")
-    return lookup(stretches, origins, key).where(place > F.col("origin"))
+    later = lookup(stretches, origins, key).where(place > F.col("origin"))
+    return later.select("document", "first_line", "last_line").distinct()
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -140,12 +141,13 @@ def _merged(stretches: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, runs: Column) -> Column:
-    """The lines before, between and after ``runs``, joined again."""
+    """The lines before, between and after ``runs``, fetched by number: ``slice`` would walk all of them every time."""
 
     def gap(lines: Column, index: Column) -> Column:
         start = F.coalesce(F.get(runs, index - 1).last_line + 1, F.lit(0))
         end = F.coalesce(F.get(runs, index).first_line, F.size(lines))
-        return F.slice(lines, start + 1, end - start)
+        numbers = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+        return F.transform(numbers, lambda number: lines[number])
 
     gaps = F.sequence(F.lit(0), F.size(runs))
     kept = once(F.split(text, "\n"), lambda lines: F.flatten(F.transform(gaps, lambda index: gap(lines, index))))

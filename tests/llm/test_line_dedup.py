@@ -3,7 +3,7 @@ import random
 import pytest
 
 from partnerledger.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split_words, with_extras
+from tests.llm.corpus import documents, in_any_order, odd_rows, plan_of, prose, split_words, with_extras
 
 
 def trying_every_run(texts: list[str], min_lines: int, min_words: int) -> list[tuple[str, int]]:
@@ -51,6 +51,14 @@ def test_a_passage_of_fifty_words_goes_even_on_one_line(spark):
     assert cleaned(spark, texts) == [(texts[0], 0), (f"two\nthree\n{remark}", 1), ("again", 19_999)]
 
 
+def test_too_many_removals_to_broadcast_give_the_same_texts(spark, monkeypatch, configure):
+    monkeypatch.setattr("partnerledger.llm.texts.MAX_BROADCAST_ENTRIES", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = remove_repeated_lines(documents(spark, [(number, f"{number}\na\nb\nc") for number in range(3)]))
+    assert sorted(row.text for row in result.collect()) == ["0\na\nb\nc", "1", "2"]
+    assert "Broadcast" not in plan_of(result)
+
+
 def test_every_window_has_a_fingerprint_and_most_lines_are_none():
     *_, anchors = winnow("\n".join(map(str, range(2000))).encode(), min_lines=9, min_words=50)
     positions = [-1, *(position for position, _ in anchors), 2000]
