@@ -31,7 +31,7 @@ def booking_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def portal_booking_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the bookings that partners reported through a form's link, where no stream does so."""
     with Ledger(spark, data_dir, out_dir).commit("portal_booking_intake") as commit:
-        checked = take_portal_bookings(commit, commit["api_requests"])
+        checked = take_portal_bookings(commit, commit["api_requests"], commit["verification_forms"])
     return checked.select(*commit["portal_requests"].columns)
 
 
@@ -56,12 +56,11 @@ def partner_intake(
     )
 
 
-def take_portal_bookings(commit: Commit, requests: DataFrame) -> DataFrame:
+def take_portal_bookings(commit: Commit, requests: DataFrame, forms: DataFrame) -> DataFrame:
     """Deal with the new portal requests among ``requests``, telling the administrators of each booking."""
     fresh = new_requests(commit, requests, "portal_booking")
     tokens = requests.where(on_route("portal_booking")).select(F.col("token").alias("unique_token"))
-    forms = narrowed(commit["verification_forms"], tokens)
-    checked = materialize(check_portal_bookings(fresh, forms, commit["partners"]))
+    checked = materialize(check_portal_bookings(fresh, narrowed(forms, tokens), commit["partners"]))
     settle(commit, checked)
     commit.append("portal_requests", checked)
     commit.append("notifications", notifications.booking_reported(_add_bookings(commit, checked, "notifications")))

@@ -17,6 +17,7 @@ from partnerledger.operators.rows import named, split, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
+from partnerledger.streaming.finding import near_texts
 from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, run_stream
 
 COUNTED_VALUES = ("service_date", "status", "final_net_revenue")
@@ -32,7 +33,7 @@ def portal_booking_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     requests = read_feed(ledger, "api_requests", pace).where(on_route("portal_booking"))
-    run_stream(ledger, "portal_booking_stream", requests, take_portal_bookings, pace)
+    run_stream(ledger, "portal_booking_stream", requests, _take_bookings, pace)
     return ledger["portal_requests"]
 
 
@@ -56,6 +57,11 @@ def booking_stats_stream(
     return ledger["partner_booking_stats"]
 
 
+def _take_bookings(commit: Commit, requests: DataFrame) -> None:
+    named = near_texts(commit, "verification_forms", requests.select(F.col("token").alias("unique_token")))
+    take_portal_bookings(commit, requests, commit["verification_forms"].where(named))
+
+
 def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     """Find each edited booking's decisive edit so far, and move its partner's figures by the difference."""
     edited = edits.select("booking_id")

@@ -1,0 +1,43 @@
+"""Finding a batch's rows by a random text, such as a token or an external id, without scanning the table.
+
+File statistics can skip by ids, which rise over time, but not by such texts. So the pairs of text and
+id are kept as an export, partitioned by a hash of the text into as many folders as the table has files.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from partnerledger.operators.joins import narrowed, near_ids
+from partnerledger.operators.rows import stack
+from partnerledger.sources.ledger import Commit
+from partnerledger.sources.schemas import TABLES
+from partnerledger.sources.scratch import materialize
+from partnerledger.streaming.runner import has_changed
+
+MIN_BUCKETS = 4
+
+
+def near_texts(commit: Commit, table: str, texts: DataFrame) -> Column:
+    """``near_ids`` for the rows of a table that hold one of ``texts``, whose one column is named like theirs."""
+    pairs = _pairs(commit, table, texts)
+    return near_ids(materialize(narrowed(pairs, texts).select(TABLES[table].id_column)))
+
+
+def _pairs(commit: Commit, table: str, texts: DataFrame) -> DataFrame:
+    """The partitions that ``texts`` fall in. They are made anew after a job has rewritten or added to the table."""
+    (column,), id_column = texts.columns, TABLES[table].id_column
+    name, marks, layout = f"{table}_by_{column}", commit.manifest.marks, commit.before.layout(table)
+
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(marks[f"{name} buckets"])).alias("bucket")
+
+    if has_changed(commit, name, layout.parts):
+        rows = commit[table]
+        marks[f"{name} buckets"] = max(len(rows.inputFiles()), MIN_BUCKETS)
+        pairs = rows.select(column, id_column, bucket()).dropna()
+        commit.export(name, pairs.hint("rebalance", "bucket").write.partitionBy("bucket").parquet)
+        return pairs
+    own = [row.bucket for row in texts.select(bucket()).distinct().collect()]
+    reader = commit.spark.read.schema(f"{column} string, {id_column} bigint, bucket bigint")
+    pairs = reader.parquet(commit.manifest.exports[name]).where(F.col("bucket").isin(own))
+    return stack(pairs, commit.before.changes(table)) if layout.changes else pairs

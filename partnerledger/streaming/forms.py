@@ -95,7 +95,8 @@ def _match(commit: Commit, arrivals: DataFrame, period_end: Column, state: Colum
     opened, closed = _form_changes(commit, arrivals.where(is_form))
     known = lacking(narrowed(commit["form_responses"], arrivals.select("unique_token")), closed)
     forms = materialize(last_per_key(stack(known, opened).select(*FORM), ["unique_token"], ["sent_date"]))
-    responses = lookup(stack(seen, fresh), forms, "unique_token").where(
+    recent = seen.where(F.col("received_at") >= forms.agg(F.min("sent_date")).scalar())
+    responses = lookup(stack(recent, fresh), forms, "unique_token").where(
         F.col("received_at").between(F.col("sent_date"), period_end)
     )
     answers = responses.groupBy("unique_token").agg(

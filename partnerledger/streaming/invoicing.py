@@ -34,6 +34,7 @@ from partnerledger.operators.submissions import (
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
+from partnerledger.streaming.finding import near_texts
 from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 POSTED = ("request_id", "received_at", "route", "token", "body")
@@ -74,12 +75,14 @@ def submission_invoicing_stream(
 
 def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Policy) -> None:
     cycle = next_month(today)
-    checked = _check_batch(commit, posted, cycle)
+    tokens = posted.select(F.col("token").alias("unique_token"))
+    forms = commit["verification_forms"].where(near_texts(commit, "verification_forms", tokens))
+    checked = _check_batch(commit, posted, forms, cycle)
     accepted = checked.where(is_accepted())
     rewind = _plan_rewind(commit, accepted, cycle)
     submissions = stack(accepted, rewind.submissions)
     verdicts = materialize(check_verdicts(submissions, commit["bookings"]))
-    _record_submissions(commit, checked, verdicts, cycle)
+    _record_submissions(commit, forms, checked, verdicts, cycle)
 
     applied = verdicts.where(is_accepted())
     own = near_ids(accepted.select("partner_id"))
@@ -95,17 +98,17 @@ def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Po
     commit.merge("bookings", after)
 
 
-def _check_batch(commit: Commit, posted: DataFrame, cycle: date) -> DataFrame:
+def _check_batch(commit: Commit, posted: DataFrame, forms: DataFrame, cycle: date) -> DataFrame:
     """The batch's new requests, and those that lose their form to an earlier one among them, each with its reason."""
     fresh = new_requests(commit, posted, "form_submit").withColumn("fresh", F.lit(True))
     holders = narrowed(where_equal(commit["accepted_submissions"], billing_cycle=cycle), posted.select("token"))
-    forms = flagged(commit["verification_forms"], holders.select(F.col("token").alias("unique_token")), "contested")
+    forms = flagged(forms, holders.select(F.col("token").alias("unique_token")), "contested", unique=True)
     reopened = update_where(forms, F.col("contested"), status=F.lit("sent"))
     checked = check_submissions(stack(fresh, holders.select(*POSTED)), reopened)
     return materialize(checked.where(F.col("fresh") | ~is_accepted()))
 
 
-def _record_submissions(commit: Commit, checked: DataFrame, verdicts: DataFrame, cycle: date) -> None:
+def _record_submissions(commit: Commit, forms: DataFrame, checked: DataFrame, verdicts: DataFrame, cycle: date) -> None:
     """Log the requests, close their forms and quarantine what is refused.
 
     The refused verdicts of a request that has now lost its form leave the quarantine.
@@ -113,7 +116,7 @@ def _record_submissions(commit: Commit, checked: DataFrame, verdicts: DataFrame,
     accepted = checked.where(is_accepted())
     commit.merge("request_log", checked)
     commit.merge("accepted_submissions", accepted.withColumn("billing_cycle", F.lit(cycle)))
-    forms = matching(commit["verification_forms"], accepted.select(F.col("token").alias("unique_token")))
+    forms = matching(forms, accepted.select(F.col("token").alias("unique_token")))
     commit.merge("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
     refused = refused_requests(checked)
     moot = matching(commit["quarantine"].where("item != ''"), refused.select("source", "source_id"))

@@ -1,19 +1,19 @@
 """Streams over the payment provider's webhook deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import hours
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import already_logged, flagged, lacking, lookup, matching, near_ids
+from partnerledger.operators.joins import already_logged, flagged, lacking, lookup
 from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
 from partnerledger.operators.rows import stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, restart_tallies, run_stream
+from partnerledger.streaming.finding import near_texts
+from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, restart_tallies, run_stream
 
 DAY_AND_TYPE = ("event_day", "event_type")
-ADDRESSES = "invoices_by_external_id"
 
 
 def payment_webhook_stream(
@@ -57,8 +57,7 @@ def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
     """Merge the payments that are newer than any applied to their invoice, and set aside what fits none."""
     payments = deliveries.where(is_payment())
     latest = payments.groupBy("external_invoice_id").agg(F.max("received_at").alias("received_at"))
-    named = materialize(matching(_addresses(commit, latest), latest.select("external_invoice_id")).select("invoice_id"))
-    nearby = near_ids(named)
+    nearby = near_texts(commit, "invoices", payments.select("external_invoice_id"))
     reached = materialize(lookup(commit["invoices"].where(nearby), latest, "external_invoice_id"))
     known = commit["webhook_payments"].where(nearby).withColumnRenamed("received_at", "known_at")
     outdated = known.join(reached, "invoice_id").where("known_at >= received_at").select("invoice_id")
@@ -74,30 +73,6 @@ def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
     commit.append("payment_dead_letters", unmatched.withColumn("reason", fault.otherwise("unknown_invoice")))
 
 
-def _addresses(commit: Commit, payments: DataFrame) -> DataFrame:
-    """Pairs of external id and ``invoice_id``, among them all that the payments name.
-
-    They are kept partitioned by a hash of the external id, in as many partitions as the invoices have
-    files, and a batch reads only its own. They are made again after a job has rewritten or added to
-    the invoices.
-    """
-    marks, layout = commit.manifest.marks, commit.before.layout("invoices")
-
-    def bucket() -> Column:
-        return F.pmod(F.xxhash64("external_invoice_id"), F.lit(marks[f"{ADDRESSES} buckets"])).alias("bucket")
-
-    if has_changed(commit, ADDRESSES, layout.parts):
-        invoices = commit["invoices"]
-        marks[f"{ADDRESSES} buckets"] = max(len(invoices.inputFiles()), 4)
-        pairs = invoices.select("external_invoice_id", "invoice_id", bucket()).dropna()
-        commit.export(ADDRESSES, pairs.hint("rebalance", "bucket").write.partitionBy("bucket").parquet)
-        return pairs
-    own = [row.bucket for row in payments.select(bucket()).distinct().collect()]
-    reader = commit.spark.read.schema("external_invoice_id string, invoice_id bigint, bucket bigint")
-    pairs = reader.parquet(commit.manifest.exports[ADDRESSES]).where(F.col("bucket").isin(own))
-    return stack(pairs, commit.before.changes("invoices")) if layout.changes else pairs
-
-
 def _count_deliveries(commit: Commit, deliveries: DataFrame) -> None:
     """Add a batch to the daily counts. Copies of an event are reduced before the shuffle."""
     events = deliveries.groupBy(*DAY_AND_TYPE, "event_id").agg(
