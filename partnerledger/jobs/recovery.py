@@ -11,7 +11,7 @@ from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import first_label, guest_key
 from partnerledger.jobs.bookkeeping import with_new_ids
 from partnerledger.operators.documents import document_key
-from partnerledger.operators.joins import flagged, lookup, narrowed
+from partnerledger.operators.joins import flagged, lookup, matching, narrowed
 from partnerledger.operators.mail import invoice_mail_key, payment_link_key
 from partnerledger.operators.ordering import number_all
 from partnerledger.operators.rows import split, stack, update_where
@@ -111,7 +111,7 @@ def _with_retry_outcome(commit: Commit, failed: DataFrame) -> DataFrame:
     """The failed invoices with ``booking_count`` and ``outcome``. Other invoices matter only for their bookings."""
     invoices, pair = commit["invoices"], ["invoice_id", "booking_id"]
     links = commit["invoice_line_items"].select(pair).union(invoices.select(pair).dropna())
-    own = materialize(links.join(failed, "invoice_id", "left_semi").distinct())
+    own = materialize(matching(links, failed.select("invoice_id")).distinct())
     rivals = lookup(narrowed(links, own.select("booking_id")), invoices.select("invoice_id", "status"), "invoice_id")
     holder = F.when(~F.bool_or(status_is_not("failed")), F.min("invoice_id")).alias("holder")
     stays = narrowed(commit["bookings"], own.select("booking_id")).select("booking_id", "status")
