@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return exactly the columns that they were given, further ones of any name included.
+Texts are read whole, null ones as empty. Rows with a null id or source go through like any other,
+and an empty table stays empty.
 """
 
 import uuid
