@@ -40,7 +40,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     closing marker of trained roles. A marker inside a role or text is broken by a zero-width space.
 
     Repeated rows count once. Null turn numbers come last, and rows with one number are ordered by
-    the SHA-256 of role and text. A null role reads ``unknown``. Rows without ``conv_id`` are left out.
+    the SHA-256 of role and text. A null role reads ``unknown``, a null text is empty and no text is
+    shortened. Rows without ``conv_id`` and other columns are left out; an empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("unknown"))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, or_empty("text")), 256))

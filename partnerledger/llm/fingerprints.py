@@ -37,7 +37,8 @@ class BottomK:
         """``docs`` with the sketch of each whole text under ``name``. Nothing is shuffled.
 
         A text with fewer words than a shingle is one shingle. One that is null or has no words gets
-        an empty sketch. Repeated rows stay, with equal sketches.
+        an empty sketch. Repeated rows stay, with equal sketches, and an empty table stays empty. A
+        column called ``name`` is replaced; no other is looked at.
         """
 
         def shingle_hash(word_hashes: Column, start: Column) -> Column:

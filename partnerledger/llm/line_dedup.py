@@ -37,7 +37,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     Every row comes back, with the shortened ``text``, its ``removed_runs`` (``first_line`` and
     ``last_line``, from 0) and the number of ``removed_lines``. A null text stays null. Rows with the
     same id and text are one document and fare alike; other rows that share an id are ordered by a
-    hash of their text, and null ids come last.
+    hash of their text, and null ids come last. Texts of any length are read whole, an empty table
+    stays empty, and columns named like the two results are replaced.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")

@@ -39,7 +39,8 @@ def mix_sources(
 
     A null source is a source of its own. One with no positive weight gets nothing, and repeated
     weights add up. A null or negative size is 0. Rows of a source that have the same id, or none,
-    draw the same lot and count as one document.
+    draw the same lot and count as one document. No document is cut, however long. An empty table
+    stays empty, and columns named like the three results are replaced.
     """
     size = F.greatest(word_count("text") if size is None else size.cast("bigint"), F.lit(0))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - LOT_BITS)

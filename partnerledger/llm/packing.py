@@ -51,7 +51,8 @@ def pack_documents(
     ids have gaps. The result depends on the rows alone, not on their order or partitioning.
 
     Repeated rows are all packed, as ``copy`` 0, 1 and so on. A null source is a source of its own and
-    a null id is kept. A document without tokens has one row of length 0, in no sequence.
+    a null id is kept. A document without tokens, such as a null text, has one row of length 0 and is
+    in no sequence. Other columns are ignored, and an empty table gives no rows.
     """
     text_hash = identity()["text_hash"]
     documents = materialize(

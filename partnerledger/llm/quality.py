@@ -62,7 +62,8 @@ def judge_quality(
 
     A text that fails the base rules, as null and empty ones do, is not kept and has no anomaly.
     Repeated rows stay. Null labels are ignored, and of several for one id the lowest counts. Unless
-    both kinds of label are found among the documents, only the base rules decide.
+    both kinds of label are found among the documents, only the base rules decide. Texts of any length
+    are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     measured = docs.select("doc_id", rule_statistics("text").alias("statistics")).select("doc_id", "statistics.*")
     statistics = materialize(measured.withColumn("base_failed", F.expr(BASE_RULES)))

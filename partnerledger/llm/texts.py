@@ -1,4 +1,4 @@
-"""What the corpus operators share: words, document identity, and running a small function over texts."""
+"""What the corpus operators share: words, document identity, small join sides, and functions run on each text."""
 
 from collections.abc import Callable
 

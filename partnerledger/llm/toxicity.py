@@ -87,7 +87,11 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Every row of ``docs`` with the ``score`` of its ``text``, and ``predicted``: 1 from ``threshold`` up, else 0."""
+    """Every row of ``docs`` with the ``score`` of its ``text``, and ``predicted``: 1 from ``threshold`` up, else 0.
+
+    Texts of any length are scored whole, and null or empty ones by the bias alone. Repeated rows stay
+    and an empty table stays empty. Columns with those two names are replaced; no other is looked at.
+    """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -31,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
     ``://``, has an empty host and path. Every row comes back once, however often a page or a rule
-    is repeated. Rules that are null, empty or have another verdict are ignored.
+    is repeated. Rules that are null, empty or have another verdict are ignored. URLs of any length
+    are read whole, either table may be empty, and columns named like the four results are replaced.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
