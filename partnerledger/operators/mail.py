@@ -13,6 +13,7 @@ from partnerledger.policy import Policy
 
 # A placeholder in a stored template: <%= name %>.
 TAG = r"(?U)<%= *(\w+) *%>"
+TEMPLATE_COPIES = 128
 
 LETTER_START = """<!DOCTYPE html>
 <html lang="en">
@@ -123,15 +124,14 @@ def render_templates(occasions: DataFrame, templates: DataFrame, about: str, **v
 
     unknown = F.array_except(F.concat("subject.tags", "html.tags"), F.lit(list(values)))
     outcome = first_label(inactive=~F.col("is_active").eqNullSafe(True), unknown_variable=F.size(unknown) > 0)
-    copies = int(occasions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = templates.withColumns({"subject": cut("subject"), "html": cut("html_body")}).select(
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+        F.explode(F.sequence(F.lit(0), F.lit(TEMPLATE_COPIES - 1))).alias("copy"),
         "send_delay_days",
         "template_key",
         outcome.otherwise("rendered").alias("outcome"),
         "subject",
         "html",
     )
-    pairs = occasions.withColumn("copy", F.pmod(F.hash(about), F.lit(copies))).join(prepared, "copy").drop("copy")
-    due = pairs.where(F.col("days_waiting") > F.coalesce("send_delay_days", F.lit(0)))
+    pairs = occasions.withColumn("copy", F.pmod(F.hash(about), F.lit(TEMPLATE_COPIES))).join(prepared, "copy")
+    due = pairs.drop("copy").where(F.col("days_waiting") > F.coalesce("send_delay_days", F.lit(0)))
     return due.withColumns({"subject": filled("subject"), "html": filled("html")}).drop("send_delay_days")

@@ -28,12 +28,13 @@ def traffic_upload_stream(
 ) -> DataFrame:
     """Upsert traffic files as they arrive, in any order, and return the monthly totals.
 
-    An upload that arrives late overwrites no newer one. The totals are counted in full at
-    first and after another job has written the table, and otherwise revised by what a batch changes.
+    An upload that arrives late overwrites no newer one. The totals are counted in full at each
+    start and after another job has written the table, and otherwise revised by what a batch changes.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_totals_recount") as commit:
-        commit.replace("traffic_totals", _totals_so_far(commit))
+        _table_changed(commit)
+        commit.replace("traffic_totals", _recounted(commit))
     chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
     run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace)
     return ledger["traffic_totals"]
@@ -48,13 +49,16 @@ def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
     written = settle_merge(commit, materialize(merge_counts(replaced, winners)), run_at)
     commit.merge("monthly_traffic_reports", written)
     revisions = (_as_rows(replaced, -1), _as_rows(written, 1), _as_uploads(winners.where("first_upload")))
-    commit.replace("traffic_totals", _add_up(_totals_so_far(commit), *revisions))
+    so_far = _recounted(commit) if _table_changed(commit) else commit["traffic_totals"]
+    commit.replace("traffic_totals", _add_up(so_far, *revisions))
 
 
-def _totals_so_far(commit: Commit) -> DataFrame:
-    """The totals before this commit. Other jobs add or replace the table's folders; the stream only merges."""
-    if not has_changed(commit, "traffic_upload_stream table", commit.before.layout("monthly_traffic_reports").parts):
-        return commit["traffic_totals"]
+def _table_changed(commit: Commit) -> bool:
+    """Other jobs add or replace the table's folders of rows; the stream itself only merges."""
+    return has_changed(commit, "traffic_upload_stream table", commit.before.layout("monthly_traffic_reports").parts)
+
+
+def _recounted(commit: Commit) -> DataFrame:
     stored = commit["monthly_traffic_reports"]
     return _add_up(_as_rows(stored, 1), _as_uploads(matching(stored, commit["traffic_origins"].select(*PARTNER_MONTH))))
 
