@@ -25,6 +25,7 @@ from partnerledger.sources.scratch import materialize
 SEED = 42
 SHINGLES_AT_ONCE = 65_535
 BUCKET = ["mask", "bits"]
+BITS = [*(1 << place for place in range(63)), -1 << 63]
 
 
 def simhash(text: Column | str = "text", shingle_words: int = 3) -> Column:
@@ -44,7 +45,8 @@ def near_duplicate_groups(
     least id that its links reach. ``bucket_size`` bounds the work in one place and changes no result.
 
     Texts that are null or have no words share the fingerprint zero, which links like any other.
-    Repeated rows stay. A null id names no component, so one that has no other id is null.
+    Repeated rows stay. A null id names no component, so one that has no other id is null. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, radius, bucket_size)
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -115,18 +117,19 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
         if not masks:
             return reduce(DataFrame.unionByName, settled, rows)
         settled.append(lacking(rows, crowded))
-        rows = materialize(_divided(matching(rows, crowded), masks, radius).distinct())
+        rows = materialize(_divided(matching(rows, crowded), masks, radius))
 
 
 def _divided(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each row under ``radius + 1`` wider masks, among which the bits outside its mask are dealt."""
-
-    def wider(mask: int) -> str:
-        free = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not mask & bit]
-        return ", ".join(f"{mask + sum(free[start :: radius + 1])}L" for start in range(radius + 1))
-
-    choices = ", ".join(f"{mask}L, array({wider(mask)})" for mask in masks)
+    wider = {}
+    for mask in masks:
+        free = [bit for bit in BITS if not mask & bit]
+        wider[mask] = [f"{mask + sum(free[start :: radius + 1])}L" for start in range(radius + 1)]
+    choices = ", ".join(f"{mask}L, array({', '.join(own)})" for mask, own in wider.items())
     widened = rows.selectExpr("fingerprint", f"explode(map({choices})[mask]) AS mask")
+    if len(set().union(*wider.values())) < len(masks) * (radius + 1):
+        widened = widened.distinct()
     return widened.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
