@@ -6,8 +6,8 @@ capacity is found by binary search, each candidate being checked by filling shar
 The search never sees the groups themselves, only sums over ranges of keys, and pretends that a range
 of several groups can be cut anywhere. That gives a lower bound. Spark then breaks up just the ranges
 that were cut, until every cut falls between two groups, at which point the bound is the optimum.
-Each pass fetches at most ``2 ** SPLIT_BITS`` sums for each of a few ranges a shard, whatever the size
-of the corpus. All work on rows is done by built-in Spark expressions.
+A pass fetches at most a few thousand sums a shard, whatever the size of the corpus. All work on rows
+is done by built-in Spark expressions.
 """
 
 from bisect import bisect_left, bisect_right
@@ -24,12 +24,14 @@ from partnerledger.operators.ordering import number_rows
 from partnerledger.sources.scratch import materialize
 
 SPLIT_BITS = 8
+MARGIN_ROWS = 256
 
 
 class KeyRange(NamedTuple):
     lowest: int
     highest: int
     size: int
+    rows: int
 
     @property
     def divisible(self) -> bool:
@@ -54,7 +56,9 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, size:
     no shard is empty unless there are fewer groups than shards.
 
     A null key counts as 0, and a size that is null or below 1 as 1. Repeated rows get neighbouring
-    slots, and null ids the first of their group.
+    slots, and null ids the first of their group. Null and empty texts are one group, and a group
+    larger than an even share sets the capacity. An empty table stays empty, and columns named like
+    the two results are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -81,7 +85,7 @@ def _first_keys(sizes: DataFrame, shards: int) -> list[int]:
         edges = list(accumulate((each.size for each in ranges), initial=0))
         capacity = _least_capacity(ranges, edges, shards)
         cuts = set(_greedy_cuts(ranges, edges, shards, capacity)).difference(edges)
-        coarse = {ranges[bisect_right(edges, cut) - 1] for cut in cuts}
+        coarse = _with_neighbours(ranges, {bisect_right(edges, cut) - 1 for cut in cuts})
         coarse |= {each for each in ranges if each.divisible and each.size * shards * 8 > edges[-1]}
         if not coarse:
             return [ranges[index].lowest for index in _even_cuts(edges, min(shards, len(ranges)), capacity)]
@@ -91,8 +95,18 @@ def _first_keys(sizes: DataFrame, shards: int) -> list[int]:
 
 def _summed(sizes: DataFrame, part: Column) -> list[KeyRange]:
     """The ranges into which ``part`` divides the keys for which it is not null."""
-    parts = sizes.where(part.isNotNull()).groupBy(part.alias("part")).agg(F.min("key"), F.max("key"), F.sum("size"))
-    return sorted(KeyRange(*row) for row in parts.drop("part").collect())
+    parts = sizes.where(part.isNotNull()).groupBy(part.alias("part"))
+    sums = parts.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).drop("part")
+    return sorted(KeyRange(*row) for row in sums.collect())
+
+
+def _with_neighbours(ranges: Sequence[KeyRange], indexes: set[int]) -> set[KeyRange]:
+    """The divisible ranges at ``indexes`` and within ``MARGIN_ROWS`` of them, where the cuts may move next."""
+    ends, found = list(accumulate((each.rows for each in ranges), initial=0)), set()
+    for index in indexes:
+        first, stop = bisect_left(ends, ends[index] - MARGIN_ROWS), bisect_right(ends, ends[index + 1] + MARGIN_ROWS)
+        found.update(each for each in ranges[first : stop - 1] if each.divisible)
+    return found
 
 
 def _finer_range(ranges: set[KeyRange]) -> Column:
