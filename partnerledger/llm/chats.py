@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import LAST_ID, broadcast_if_small, or_empty
-from partnerledger.operators.joins import lacking, matching
+from partnerledger.llm.text_joins import join_texts
+from partnerledger.llm.texts import LAST_ID, or_empty
 from partnerledger.operators.ordering import number_rows, running_totals
 
 TURN_KEY = ["conv_id", "turn", "digest"]
@@ -81,10 +81,11 @@ def _gathered(turns: DataFrame, numbered: DataFrame, turns_per_part: int) -> Dat
     Texts are shuffled once. Only those of a conversation with several parts first have to learn their own.
     """
     long = numbered.where(F.col("turn_count") > turns_per_part)
-    long_ids = broadcast_if_small(long.where("position = 1").select("conv_id"))
+    long_ids = long.where("position = 1").select("conv_id")
+    several, single = (join_texts(turns, long_ids, "conv_id", how) for how in ("inner", "left_anti"))
     places = long.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
-    placed = matching(turns, long_ids).dropDuplicates(TURN_KEY).join(places, TURN_KEY)
-    parts = placed.unionByName(lacking(turns, long_ids).withColumn("part", F.lit(0))).groupBy("conv_id", "part")
+    placed = several.dropDuplicates(TURN_KEY).join(places, TURN_KEY)
+    parts = placed.unionByName(single.withColumn("part", F.lit(0))).groupBy("conv_id", "part")
     return parts.agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
 
 

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import broadcast_if_small, identity, once, per_text, spare_name
+from partnerledger.llm.text_joins import join_texts
+from partnerledger.llm.texts import identity, once, per_text, spare_name
 from partnerledger.operators.joins import lookup, matching
 from partnerledger.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     stretches = materialize(_extended(matching(positions, shared), min_lines, min_words))
 
     key = spare_name(docs, "document")
-    removals = broadcast_if_small(_merged(_later(stretches)).withColumnRenamed("document", key), F.size("removed_runs"))
+    removals = _merged(_later(stretches)).withColumnRenamed("document", key)
     runs = F.coalesce("removed_runs", F.array())
     changes = {
         "text": F.when(F.col("removed_runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), runs)),
@@ -57,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
         "removed_lines": F.aggregate(runs, F.lit(0), lambda count, run: count + run.last_line - run.first_line + 1),
     }
     keyed = docs.drop("removed_runs").withColumn(key, identity())
-    return keyed.join(removals, key, "left").withColumns(changes).drop(key)
+    return join_texts(keyed, removals, key, "left", F.size("removed_runs")).withColumns(changes).drop(key)
 
 
 def winnow(text: bytes, min_lines: int, min_words: int) -> tuple[list, list, list, list]:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.llm.bit_slices import close_pairs, lowest_linked
-from partnerledger.llm.texts import broadcast_if_small, identity, per_text, spare_name
+from partnerledger.llm.text_joins import join_texts
+from partnerledger.llm.texts import identity, per_text, spare_name
 from partnerledger.operators.graphs import component_roots
 from partnerledger.operators.joins import lacking, lookup, matching
 from partnerledger.sources.scratch import materialize
@@ -60,19 +61,17 @@ def drop_near_duplicates(
     """One row of ``docs`` for each of its ``near_duplicate_groups``: the one with the least id.
 
     Of repeated rows one stays. Texts that share an id are ranked by a hash, and null ids last.
-    The texts are shuffled only if the duplicates are too many to broadcast.
+    No text is shuffled unless the duplicates are too many to broadcast; see ``join_texts``.
     """
     key = spare_name(docs, "document")
     grouped = _grouped(docs, shingle_words, radius, bucket_size)
     members = materialize(grouped.groupBy("root", F.col("document").alias(key)).count())
     ranked = lookup(members, members.groupBy("root").agg(F.min(key).alias("first")), "root")
     is_first, is_repeated = F.col(key) == F.col("first"), F.col("count") > 1
-    surplus, repeated = (
-        broadcast_if_small(ranked.where(condition).select(key))
-        for condition in (~is_first | is_repeated, is_first & is_repeated)
-    )
     keyed = docs.withColumn(key, identity())
-    return lacking(keyed, surplus).unionByName(matching(keyed, repeated).dropDuplicates([key])).drop(key)
+    single = join_texts(keyed, ranked.where(~is_first | is_repeated).select(key), key, "left_anti")
+    repeated = join_texts(keyed, ranked.where(is_first & is_repeated).select(key), key)
+    return single.unionByName(repeated.dropDuplicates([key])).drop(key)
 
 
 def hamming_components(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 1024) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the corpus operators share: words, document identity, small join sides, and functions run on each text."""
+"""What the corpus operators share: words, document identity, and functions run on each text."""
 
 from collections.abc import Callable
 
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from partnerledger.sources.scratch import materialize
-
 # Anything between ASCII white space. ``bytes.split()`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
-MAX_BROADCAST_ENTRIES = 500_000
 
 
 def or_empty(text: Column | str) -> Column:
@@ -42,16 +39,6 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFrame:
-    """``rows``, written, and marked for broadcast if they are few. A row of varying size counts as its ``entries``.
-
-    Joining them then moves no text. Beyond the limit both sides are shuffled, with the same result.
-    """
-    rows = materialize(rows)
-    total = rows.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    return F.broadcast(rows) if total <= MAX_BROADCAST_ENTRIES else rows
-
-
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row; inside an array function it would be once an element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

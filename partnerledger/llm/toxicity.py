@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerledger.llm.texts import broadcast_if_small, or_empty, per_text
+from partnerledger.llm.text_joins import join_texts
+from partnerledger.llm.texts import or_empty, per_text
 from partnerledger.sources.scratch import materialize
 
 NGRAM_LENGTHS = (4, 6, 8)
@@ -71,7 +72,7 @@ def train_toxicity(
     each time. Without any toxic example, no text is predicted toxic.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
+    examples = join_texts(docs.select("doc_id", "text"), verdicts, "doc_id")
     toxic, clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
 
     ngrams, in_toxic, in_clean = _telling_ngrams(examples, toxic, clean, max_features, min_chi_square)

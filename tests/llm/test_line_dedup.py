@@ -52,11 +52,12 @@ def test_a_passage_of_fifty_words_goes_even_on_one_line(spark):
 
 
 def test_too_many_removals_to_broadcast_give_the_same_texts(spark, monkeypatch, configure):
-    monkeypatch.setattr("partnerledger.llm.texts.MAX_BROADCAST_ENTRIES", 1)
+    monkeypatch.setattr("partnerledger.llm.text_joins.MAX_BROADCAST_ENTRIES", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = remove_repeated_lines(documents(spark, [(number, f"{number}\na\nb\nc") for number in range(3)]))
     assert sorted(row.text for row in result.collect()) == ["0\na\nb\nc", "1", "2"]
-    assert "Broadcast" not in plan_of(result)
+    broadcast_joins = [line for line in plan_of(result).splitlines() if "BroadcastHashJoin" in line]
+    assert broadcast_joins and all("[word#" in line for line in broadcast_joins)
 
 
 def test_every_window_has_a_fingerprint_and_most_lines_are_none():

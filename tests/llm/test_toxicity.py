@@ -53,7 +53,7 @@ def test_features_are_the_ngrams_of_single_words():
 
 
 def test_the_model_does_not_depend_on_partitions_or_the_kind_of_join(corpus, model, monkeypatch, configure):
-    monkeypatch.setattr("partnerledger.llm.texts.MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr("partnerledger.llm.text_joins.MAX_BROADCAST_ENTRIES", 0)
     monkeypatch.setattr(toxicity, "NGRAMS_AT_ONCE", 5000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     again = train_toxicity(corpus[0].repartition(5), corpus[1])
