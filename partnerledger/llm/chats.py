@@ -3,21 +3,27 @@
 A service that logs the whole history with every request stores one conversation many times, each a
 little longer. A rolling hash after every turn makes those snapshots recognisable: their last hash
 turns up inside another conversation. The hash is a running sum of terms keyed by position, so even
-a single huge conversation is hashed in slices across the cluster. Only digests take part in that.
+a single huge conversation is hashed in parts across the cluster. Only digests take part in that, and
+a filter of the retained ids then keeps the snapshots' texts out of the shuffle that gathers the rest.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerledger.llm.text_joins import join_texts
+from partnerledger.llm.text_joins import join_texts, sift
 from partnerledger.llm.texts import LAST_ID, or_empty
-from partnerledger.operators.ordering import number_rows, running_totals
+from partnerledger.operators.ordering import number_rows
+from partnerledger.sources.scratch import materialize
 
 TURN_KEY = ["conv_id", "turn", "digest"]
+PART_KEY = ["conv_id", "part"]
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
+# Where in a turn's digest the eight bytes for each half of the rolling hash begin.
+HASH_HALVES = {"high": 1, "low": 9}
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -43,50 +49,79 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     the SHA-256 of role and text. A null role reads ``unknown``, a null text is empty and no text is
     shortened. Rows without ``conv_id`` and other columns are left out; an empty table gives no rows.
     """
-    role = F.coalesce("role", F.lit("unknown"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, or_empty("text")), 256))
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce("turn", F.lit(LAST_ID)).alias("turn"),
-        F.substring(digest, 1, 16).alias("digest"),
-        role.alias("role"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
         or_empty("text").alias("text"),
     )
-    numbered = number_rows(turns.select(*TURN_KEY).distinct(), ["conv_id"], TURN_KEY[1:], "position", "turn_count")
+    turns = _in_parts(turns.withColumn("digest", _digest(F.col("role"), F.col("text"))), turns_per_part)
+    retained = materialize(_maximal(_prefix_hashes(turns, turns_per_part)))
+    likely, _ = sift(turns, retained, "conv_id")
     parts = F.expr(f"explode(sequence(0, (turn_count - 1) div {turns_per_part}))")
-    retained = _maximal(numbered).withColumn("part", parts)
-    return _rendered(_gathered(turns, numbered, turns_per_part).join(retained, ["conv_id", "part"]), template)
+    return _rendered(_gathered(likely).join(retained.withColumn("part", parts), PART_KEY), template)
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    """The first ``conv_id``, ``turn_count`` and ``copies`` of each conversation that is no proper prefix of another.
+def _digest(role: Column, text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, 16)
 
-    Both sides of the anti-join are reduced to one row a hash, so a common opening turn is no hot key.
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their ``part``. Only a conversation with more rows than fit in one has to be numbered for that."""
+    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    long, short = (join_texts(turns, long_ids, "conv_id", how) for how in ("inner", "left_anti"))
+    numbered = number_rows(long.select(*TURN_KEY).distinct(), ["conv_id"], TURN_KEY[1:], "position")
+    places = numbered.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
+    return long.dropDuplicates(TURN_KEY).join(places, TURN_KEY).unionByName(short.withColumn("part", F.lit(0)))
+
+
+def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's ``position`` of ``turn_count``, and the two halves of the hash of all turns so far.
+
+    Every part is summed alone, and one row a part carries its sums over to the later ones.
     """
+    within = Window.partitionBy(*PART_KEY).orderBy(*TURN_KEY[1:])
+    whole = Window.partitionBy("conv_id")
     terms = {
-        name: F.xxhash64("position", F.substring("digest", start, 8)).cast("decimal(20,0)")
-        for name, start in (("high", 1), ("low", 9))
+        half: F.xxhash64("position", F.substring("digest", start, 8)).cast("decimal(20,0)")
+        for half, start in HASH_HALVES.items()
     }
-    prefix = ["position", *terms]
-    hashed = running_totals(numbered, ["conv_id"], ["position"], **terms)
+    steps = (
+        turns.select(*TURN_KEY, "part")
+        .repartition(*PART_KEY)
+        .distinct()
+        .withColumn("position", F.col("part") * turns_per_part + F.row_number().over(within))
+        .withColumns(terms)
+    )
+    sums = steps.groupBy(*PART_KEY).agg(F.count("*").alias("turns"), *(F.sum(half).alias(half) for half in terms))
+    before = F.struct(*((F.sum(half).over(whole.orderBy("part")) - F.col(half)).alias(half) for half in terms))
+    carried = sums.select(*PART_KEY, F.sum("turns").over(whole).alias("turn_count"), before.alias("before"))
+    so_far = ((F.col("before")[half] + F.sum(half).over(within)).alias(half) for half in terms)
+    return steps.join(carried, PART_KEY).select("conv_id", "turn_count", "position", *so_far)
+
+
+def _maximal(hashed: DataFrame) -> DataFrame:
+    """The first ``conv_id``, ``turn_count`` and ``copies`` of each conversation that is no proper prefix of another.
+
+    Both sides of the anti-join are reduced to one row a hash, so a common opening turn is no hot key.
+    """
+    prefix = ["position", *HASH_HALVES]
     continued = hashed.where("position < turn_count").select(*prefix).distinct()
     ended = hashed.where("position = turn_count").groupBy(*prefix)
     conversations = ended.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     return conversations.join(continued, prefix, "left_anti").selectExpr("conv_id", "position AS turn_count", "copies")
 
 
-def _gathered(turns: DataFrame, numbered: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct ``turns`` of each ``part`` of a conversation, in order.
+def _gathered(turns: DataFrame) -> DataFrame:
+    """The distinct ``turns`` of each part, in order. Their digests are made again instead of being shuffled."""
 
-    Texts are shuffled once. Only those of a conversation with several parts first have to learn their own.
-    """
-    long = numbered.where(F.col("turn_count") > turns_per_part)
-    long_ids = long.where("position = 1").select("conv_id")
-    several, single = (join_texts(turns, long_ids, "conv_id", how) for how in ("inner", "left_anti"))
-    places = long.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
-    placed = several.dropDuplicates(TURN_KEY).join(places, TURN_KEY)
-    parts = placed.unionByName(single.withColumn("part", F.lit(0))).groupBy("conv_id", "part")
-    return parts.agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
+    def sortable(turn: Column) -> Column:
+        return F.struct(turn.turn, _digest(turn.role, turn.text), turn.role.alias("role"), turn.text.alias("text"))
+
+    parts = turns.groupBy(*PART_KEY).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return parts.withColumn("turns", F.sort_array(F.transform("turns", sortable)))
 
 
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -53,6 +53,19 @@ def test_nulls_repeats_long_texts_and_extra_columns(spark):
     assert format_chats(turns.limit(0)).isEmpty()
 
 
+def test_snapshots_that_pass_a_full_filter_are_still_dropped(spark, monkeypatch):
+    monkeypatch.setattr("partnerledger.llm.text_joins.FILTER_WORDS", 1)
+    logged = [(chat, last, turn) for chat in range(100) for last in range(3) for turn in range(last + 1)]
+    turns = table(spark, [(3 * chat + last, turn, "user", f"{chat} {turn}") for chat, last, turn in logged], TURNS)
+    assert sorted(chat.conv_id for chat in format_chats(turns).collect()) == list(range(2, 300, 3))
+
+
+def test_rows_repeated_beyond_a_part_count_once(spark):
+    rows = [(1, 0, "user", "x")] * 50 + [(1, 1, "user", "y"), (2, 0, "user", "x")]
+    (chat,) = format_chats(table(spark, rows, TURNS), turns_per_part=2).collect()
+    assert (chat.conv_id, chat.turn_count, chat.part, chat.text) == (1, 2, 0, rendered([("user", "x"), ("user", "y")]))
+
+
 def test_tied_turns_fall_in_one_order_in_every_conversation(spark):
     rows = [(1, 0, "user", "x"), (1, 0, "user", "y"), (2, 5, "user", "y"), (2, 5, "user", "x")]
     (chat,) = format_chats(table(spark, rows, TURNS)).collect()
