@@ -10,10 +10,12 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from typing import get_args
 
 from partnerledger.catalog import catalog
+from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.plans.lookups import NotFound
 from partnerledger.policy import Policy
 from partnerledger.session import build_session
@@ -62,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     query, save = arguments.pop("query"), arguments.pop("save")
     spark = build_session()
     try:
-        result = query(spark, **arguments)
+        result = retry_on_conflict(partial(query, spark, **arguments))
     except NotFound as error:
         raise SystemExit(str(error)) from None
     if save:

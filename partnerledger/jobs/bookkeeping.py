@@ -1,4 +1,8 @@
-"""Steps that many jobs share: giving out ids, remembering requests and quarantining bad input."""
+"""Steps that many jobs share: trying again, giving out ids, remembering requests and quarantining bad input."""
+
+from collections.abc import Callable
+from contextlib import suppress
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +11,21 @@ from partnerledger.operators.joins import already_logged, flagged
 from partnerledger.operators.ordering import Order, number_all
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
 from partnerledger.operators.rows import stack
-from partnerledger.sources.ledger import Commit
+from partnerledger.sources.ledger import Commit, CommitConflict
 from partnerledger.sources.schemas import TABLES
 
+COMMIT_ATTEMPTS = 3
+
+Result = TypeVar("Result")
+
+
+def retry_on_conflict(job: Callable[[], Result]) -> Result:
+    """Run a job, and anew on the latest tables if another commits first. The last attempt's conflict is raised."""
+    for _ in range(COMMIT_ATTEMPTS - 1):
+        with suppress(CommitConflict):
+            return job()
+    return job()
+
 
 def with_new_ids(commit: Commit, rows: DataFrame, order: Order, *tables: str) -> DataFrame:
     """Give each row a new id of every named table, consecutive in ``order``. The result is cheap to reuse."""

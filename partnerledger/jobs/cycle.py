@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.json_fields import as_type
 from partnerledger.functions.money import TOTAL
 from partnerledger.jobs import chasing, intake, invoicing, reporting, traffic, verification
+from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.operators.rows import stack
 from partnerledger.policy import BILLING_TIME, STANDARD, Policy
 from partnerledger.sources import files
@@ -29,7 +31,8 @@ def monthly_cycle_run(
     """Bring a month to its close: import, intake, reports, submissions, billing, reminders, payments, alerts.
 
     Every step is a commit of its own. Started again for the same day, the run passes over the steps
-    that the ledger shows as committed and goes on with the next.
+    that the ledger shows as committed and goes on with the next. A step that is overtaken by another
+    job's commit, such as a stream's, is repeated on the new tables, three times in all.
 
     If there are receipts, in ``receipts_dir`` or the ``provider_receipts`` feed, they turn pending
     invoices into sent ones after billing, so that their payments are found in the same run.
@@ -37,12 +40,12 @@ def monthly_cycle_run(
     Returns the figures from each step's summary as ``step``, ``job``, ``measure`` and ``value``.
     """
     ledger = Ledger(spark, data_dir, out_dir)
-    version = _begin(ledger, run_at.date())
+    version = retry_on_conflict(partial(_begin, ledger, run_at.date()))
     summaries = []
     for step, (job, arguments) in enumerate(_steps(ledger, run_at, receipts_dir, policy), start=1):
         if not (done := _next_commit(ledger, job.__name__, version)):
             with scratch_scope(spark):
-                job(spark, data_dir, ledger.folder, **arguments)
+                retry_on_conflict(partial(job, spark, data_dir, ledger.folder, **arguments))
             done = _next_commit(ledger, job.__name__, version)
         version = done.version
         summary = spark.read.text(done.exports[f"{job.__name__}_summary"])
@@ -85,7 +88,7 @@ def _begin(ledger: Ledger, day: date) -> int:
     mark = f"monthly_cycle_run {day}"
     if mark not in ledger.tables.manifest.marks:
         with ledger.commit("monthly_cycle_run") as commit:
-            commit.manifest.marks[mark] = commit.manifest.version
+            commit.manifest.marks.setdefault(mark, commit.manifest.version)
     return ledger.tables.manifest.marks[mark]
 
 

@@ -1,8 +1,15 @@
 import json
 from datetime import datetime
+from unittest.mock import Mock, patch
 
+import pytest
+
+from partnerledger.jobs import invoicing
+from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.jobs.cycle import monthly_cycle_run
+from partnerledger.sources.ledger import CommitConflict
 from partnerledger.sources.tables import latest_version, read_manifest
+from partnerledger.streaming.payments import payment_webhook_stream
 from tests.support import (
     add_file,
     booking,
@@ -69,6 +76,37 @@ def test_a_stopped_cycle_resumes_and_each_step_sees_the_ones_before(spark, tmp_p
     ]
 
 
+def test_a_step_overtaken_by_a_stream_is_repeated_and_bills_once(spark, tmp_path, out):
+    data = extract(
+        tmp_path,
+        partners=[partner(1)],
+        bookings=[completed(1, 1000)],
+        invoices=[invoice(1, external_invoice_id="X1")],
+        payment_events=[event("A", "X1")],
+    )
+    issue = invoicing.issue_invoices
+
+    def issue_while_a_payment_arrives(*arguments):
+        if attempts.call_count == 1:
+            payment_webhook_stream(spark, data, out)
+        return issue(*arguments)
+
+    with patch.object(invoicing, "issue_invoices", side_effect=issue_while_a_payment_arrives) as attempts:
+        monthly_cycle_run(spark, data, out)
+    assert attempts.call_count == 2
+    assert stored(spark, out, "invoices", "invoice_id", "status") == [(1, "paid"), (2, "pending")]
+    assert stored(spark, out, "invoice_line_items", "booking_id") == [1]
+    assert [mail["message_key"] for mail in outbox(out, "mail")].count("invoice/2") == 1
+
+
+@pytest.mark.parametrize(("error", "attempts"), [(CommitConflict, 3), (FileExistsError, 1)])
+def test_only_conflicts_are_retried_and_not_for_ever(error, attempts):
+    job = Mock(side_effect=error)
+    with pytest.raises(error):
+        retry_on_conflict(job)
+    assert job.call_count == attempts
+
+
 def test_a_new_invoice_goes_from_pending_through_sent_to_paid(spark, tmp_path, out):
     data = extract(tmp_path, partners=[partner(1)], bookings=[completed(1, 3000)])
     monthly_cycle_run(spark, data, out)
