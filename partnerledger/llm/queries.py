@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.llm.chats import format_chats
+from partnerledger.llm.collocations import frequent_phrases, rank_collocations
+from partnerledger.llm.jaccard import jaccard_groups
+from partnerledger.llm.lexical_search import rank_documents
 from partnerledger.llm.line_dedup import remove_repeated_lines
 from partnerledger.llm.mixing import cycled_weights, mix_sources
 from partnerledger.llm.packing import pack_documents
@@ -110,3 +113,19 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> D
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and its component under links of up to three bits."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its component and links at a similarity of 0.8 or more."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=5, percent=80)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents of the whole corpus that fit each benchmark item best, where a leak of it would show."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=50)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words, among those that occur ten times or more."""
+    phrases = frequent_phrases(read_table(spark, data_dir, "documents"), min_count=10, max_words=3)
+    return rank_collocations(phrases, top=2000, nested_percent=50)

@@ -17,6 +17,10 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_bytes(text: Column | str = "text") -> Column:
+    return or_empty(text).cast("binary")
+
+
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
@@ -39,6 +43,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bucket_count(rows: DataFrame, size: Column, per_bucket: int) -> int:
+    """Enough hash buckets to give each at most ``per_bucket`` of the rows' total ``size``, and every task one."""
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    return max(total // per_bucket + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row; inside an array function it would be once an element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -53,4 +63,4 @@ def per_text(measure: Callable[[bytes], object], returns: str, text: Column | st
     def measure_texts(texts: pa.Array) -> pa.Array:
         return pa.array([measure(value.as_py()) for value in texts], arrow_type)
 
-    return measure_texts(or_empty(text).cast("binary"))
+    return measure_texts(text_bytes(text))

@@ -24,11 +24,19 @@ def column(folder, name: str, field: str) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("query", "name"), [(queries.url_verdicts, "pages"), (queries.formatted_chats, "conversations")]
+    "query",
+    [
+        queries.url_verdicts,
+        queries.formatted_chats,
+        queries.similar_documents,
+        queries.benchmark_rankings,
+        queries.top_collocations,
+    ],
 )
-def test_query_equals_its_sql(spark, samples, query, name):
+def test_query_equals_its_sql(spark, samples, query):
     with duckdb.connect() as database:
-        database.read_parquet(str(samples / "sf0.01" / f"{name}.parquet")).create_view(name)
+        for name in ("pages", "conversations", "documents", "benchmark"):
+            database.read_parquet(str(samples / "sf0.01" / f"{name}.parquet")).create_view(name)
         assert_same_rows(query(spark, str(samples / "sf0.01")), database.sql(equivalent_sql(query)).to_arrow_table())
 
 
