@@ -1,8 +1,9 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 After Wang and Manning, "Baselines and Bigrams" (2012). Spark counts, over all labelled documents, how
-many of each class hold each n-gram. The n-grams that tell the classes apart become features: present
-or not, times the log of the ratio of those counts. Logistic regression then weighs them. Scoring
+many of each class hold each n-gram. Every n-gram that tells the classes apart becomes a feature: present
+or not, times the log of the ratio of those counts. Logistic regression then weighs them. N-grams are
+hashed into a space of fixed size, which bounds the counts and the model whatever the corpus. Scoring
 reads each whole text once and shuffles nothing.
 """
 
@@ -15,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.llm.text_joins import join_texts
-from partnerledger.llm.texts import or_empty, per_text
-from partnerledger.sources.scratch import materialize
+from partnerledger.llm.texts import per_text, text_bytes
+from partnerledger.llm.word_arrays import by_bucket, cut_at_spaces
 
 NGRAM_LENGTHS = (4, 6, 8)
 HASH_FACTOR = np.uint32(0x9E3779B1)
-SIEVE_BITS = 18
-NGRAMS_AT_ONCE = 4_000_000
+HASH_BITS = 22
+
+# How many low bits of a hash are dropped for its place in the sieve, and for its bucket in the shuffle.
+SIEVE_SHIFT, BUCKET_SHIFT = 3, 15
 
 # Every ASCII character but letters and digits separates words.
 SEPARATORS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -42,12 +45,13 @@ class ToxicityModel:
 
     def finder(self) -> Callable[[bytes], np.ndarray]:
         """A function from a text to the positions of the n-grams that it holds. A sieve spares most the search."""
-        known, sieve = self.ngrams, np.zeros(1 << SIEVE_BITS, bool)
-        sieve[known >> (32 - SIEVE_BITS)] = True
+        known, sieve = self.ngrams, np.zeros(1 << HASH_BITS - SIEVE_SHIFT, bool)
+        sieve[known >> SIEVE_SHIFT] = True
 
         def find(text: bytes) -> np.ndarray:
-            hashes = ngram_hashes(text)
-            likely = _distinct(hashes[sieve[hashes >> (32 - SIEVE_BITS)]])
+            likely = known[:0]
+            for hashes in ngram_hashes(text):
+                likely = _distinct(np.append(likely, hashes[sieve[hashes >> SIEVE_SHIFT]]))
             positions = np.searchsorted(known, likely, "right") - 1
             return positions[known[positions] == likely].astype(np.int32)
 
@@ -55,18 +59,12 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_features: int = 2048,
-    min_chi_square: float = 15.0,
-    fit_rows: int = 20_000,
-    penalty: float = 2.0,
+    docs: DataFrame, labels: DataFrame, min_chi_square: float = 15.0, fit_rows: int = 20_000, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label, 1 or 0, in ``labels``.
 
-    Features are the n-grams, ``max_features`` at most, whose counts differ most between the classes
-    and by at least ``min_chi_square``. Their weights are fitted on at most ``fit_rows`` labelled
-    documents, chosen by hash, with the L2 ``penalty``. Those two limits bound all that is fetched.
+    Features are all n-grams whose counts differ between the classes by at least ``min_chi_square``. Their
+    weights are fitted on at most ``fit_rows`` labelled documents, chosen by hash, with the L2 ``penalty``.
 
     Null labels are ignored, and of several for one id the highest counts. A repeated document counts
     each time. Without any toxic example, no text is predicted toxic.
@@ -75,7 +73,7 @@ def train_toxicity(
     examples = join_texts(docs.select("doc_id", "text"), verdicts, "doc_id")
     toxic, clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
 
-    ngrams, in_toxic, in_clean = _telling_ngrams(examples, toxic, clean, max_features, min_chi_square)
+    ngrams, in_toxic, in_clean = _telling_ngrams(examples, toxic, clean, min_chi_square)
     prior = toxic / max(toxic + clean, 1)
     ratios = np.log((in_toxic + prior) / toxic) - np.log((in_clean + 1 - prior) / clean)
     bayes = ToxicityModel(ngrams.astype(np.uint32), ratios, 0.0)
@@ -102,54 +100,54 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def ngram_hashes(text: bytes) -> np.ndarray:
-    """32-bit hashes of the n-grams of code points in the lower-cased words, each word with a space at both ends."""
-    spaced = f" {text.translate(SEPARATORS_AS_SPACES).decode(errors='replace').lower()} "
-    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-    in_word = points != ord(" ")
-    hashes, unbroken, found = points * HASH_FACTOR, np.ones(len(points), bool), []
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ points[length - 1 :]) * HASH_FACTOR
-        if length in NGRAM_LENGTHS:
-            found.append(hashes[unbroken[:-1]])
-        unbroken = unbroken[:-1] & in_word[length - 1 :]
-    return np.concatenate(found)
-
-
-def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, limit: int, min_chi_square: float) -> np.ndarray:
-    """Three rows: the chosen n-grams, ascending, and how many toxic and clean documents hold each."""
-    texts = examples.select(F.col("toxic").cast("int"), or_empty("text").cast("binary").alias("text"))
-    counts = texts.mapInArrow(_count_ngrams, "ngram bigint, toxic bigint, clean bigint").groupBy("ngram")
+def ngram_hashes(text: bytes) -> Iterator[np.ndarray]:
+    """Hashes of the n-grams of code points in the lower-cased words, each word with a space at both ends.
+
+    A long text gives one array for each stretch of it.
+    """
+    for stretch in cut_at_spaces(text.translate(SEPARATORS_AS_SPACES)):
+        points = np.frombuffer(f" {stretch.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
+        in_word = points != ord(" ")
+        hashes, unbroken, found = points * HASH_FACTOR, np.ones(len(points), bool), []
+        for length in range(2, max(NGRAM_LENGTHS) + 1):
+            hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ points[length - 1 :]) * HASH_FACTOR
+            if length in NGRAM_LENGTHS:
+                found.append(hashes[unbroken[:-1]])
+            unbroken = unbroken[:-1] & in_word[length - 1 :]
+        yield np.concatenate(found) >> 32 - HASH_BITS
+
+
+def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, min_chi_square: float) -> list[np.ndarray]:
+    """The n-grams that pass the test, ascending, and how many toxic and how many clean documents hold each."""
+    texts = examples.select(F.col("toxic").cast("int"), text_bytes().alias("text"))
+    packed = texts.mapInArrow(_count_ngrams, "bucket bigint, ngram array<int>, toxic array<int>, clean array<int>")
+    counts = packed.groupBy("bucket").applyInArrow(_add_counts, "ngram int, toxic bigint, clean bigint")
     held = F.col("toxic") + F.col("clean")
     contrast = F.col("toxic") * float(clean) - F.col("clean") * float(toxic)
     chi_square = F.try_divide(contrast**2 * (toxic + clean), held * float(toxic * clean) * (toxic + clean - held))
-    best = (
-        counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(chi_square >= min_chi_square)
-        .orderBy(chi_square.desc(), "ngram")
-        .limit(limit)
-    )
-    return np.array(sorted(materialize(best).collect()), np.int64).reshape(-1, 3).T
+    return [column.to_numpy() for column in counts.where(chi_square >= min_chi_square).toArrow().sort_by("ngram")]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Document counts by n-gram and class, summed over as many texts as fit in a buffer."""
-    buffers, filled = ([], []), [0, 0]
-
-    def flush(label: int) -> pa.RecordBatch:
-        ngrams, counts = np.unique(np.concatenate(buffers[label]), return_counts=True)
-        buffers[label].clear()
-        filled[label] = 0
-        toxic = counts * label
-        return pa.record_batch({"ngram": ngrams.astype(np.int64), "toxic": toxic, "clean": counts - toxic})
-
+    """A task's document counts by n-gram and class. An n-gram is marked with the last text that it was counted for."""
+    counts, counted_for = np.zeros((2, 1 << HASH_BITS), np.int32), np.zeros(1 << HASH_BITS, np.int32)
+    texts = (row for batch in batches for row in zip(batch["toxic"].to_pylist(), batch["text"]))
+    for number, (label, text) in enumerate(texts, start=1):
+        for hashes in ngram_hashes(text.as_py()):
+            counts[label][hashes[counted_for[hashes] != number]] += 1
+            counted_for[hashes] = number
+    seen = np.flatnonzero(counted_for).astype(np.int32)
+    yield pa.record_batch(by_bucket(seen >> BUCKET_SHIFT, ngram=seen, toxic=counts[1, seen], clean=counts[0, seen]))
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of all tasks' counts in one bucket."""
+    totals = {name: np.zeros(1 << BUCKET_SHIFT, np.int64) for name in ("toxic", "clean")}
     for batch in batches:
-        for label, text in zip(batch["toxic"].to_pylist(), batch["text"]):
-            buffers[label].append(_distinct(ngram_hashes(text.as_py())))
-            filled[label] += len(buffers[label][-1]) + 1
-            if filled[label] >= NGRAMS_AT_ONCE:
-                yield flush(label)
-    yield from (flush(label) for label in (0, 1) if buffers[label])
+        first = batch["bucket"][0].as_py() << BUCKET_SHIFT
+        for name, total in totals.items():
+            np.add.at(total, batch["ngram"].flatten().to_numpy() - first, batch[name].flatten().to_numpy().astype(int))
+    yield pa.record_batch({"ngram": np.arange(first, first + (1 << BUCKET_SHIFT), dtype=np.int32), **totals})
 
 
 def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float, steps: int = 12) -> tuple[np.ndarray, float]:

@@ -1,9 +1,11 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from partnerledger.llm import toxicity
 from partnerledger.llm.toxicity import drop_toxic, ngram_hashes, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, table, with_extras
 
@@ -46,23 +48,53 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_and_in_another_form(spark,
     assert "Exchange" not in plan_of(kept)
 
 
-def test_features_are_the_ngrams_of_single_words():
-    assert len(ngram_hashes(b"")) == len(ngram_hashes(b"a b")) == 0
-    assert len(ngram_hashes("abcdeé".encode())) == 5 + 3 + 1
-    assert sorted(ngram_hashes("ÉTÉ,Long-word".encode())) == sorted(ngram_hashes("word long  été".encode()))
+def plain_hashes(text: str | None) -> set[int]:
+    """Each n-gram cut out as text, and hashed a character at a time."""
+    words = {f" {word} " for word in re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())}
+    ngrams = {word[end - size : end] for word in words for size in (4, 6, 8) for end in range(size, len(word) + 1)}
+    hashes = set()
+    for ngram in ngrams:
+        value = 0
+        for character in ngram:
+            value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+        hashes.add(value >> 10)
+    return hashes
+
+
+@pytest.mark.parametrize("text", ["", "a b", "ÉTÉ,Long-word abcdeé", "x" * 2**20 + " then the rest"], ids=len)
+def test_features_are_the_ngrams_of_single_words(text):
+    assert set(np.concatenate(list(ngram_hashes(text.encode())))) == plain_hashes(text)
+
+
+def test_features_ratios_weights_and_scores_are_those_of_a_plain_version(corpus):
+    docs = corpus[0].where("doc_id BETWEEN 0 AND 599")
+    model = train_toxicity(docs, corpus[1], min_chi_square=4, penalty=2)
+    rows = [(plain_hashes(row.text), row.doc_id % 6 == 0, row.score) for row in score_toxicity(docs, model).collect()]
+    counts, errors, ratios = Counter(), Counter(), {}
+    for hashes, toxic, score in rows:
+        counts.update((ngram, toxic) for ngram in hashes)
+        errors.update(dict.fromkeys(hashes, toxic - score))
+    for ngram in errors:
+        a, b = counts[ngram, True], counts[ngram, False]
+        if 600 * (a * 500 - b * 100) ** 2 >= 4 * (a + b) * (600 - a - b) * 100 * 500 > 0:
+            ratios[ngram] = math.log((a + 1 / 6) / 100 / ((b + 5 / 6) / 500))
+    weights = dict(zip(model.ngrams.tolist(), model.weights))
+    assert weights.keys() == ratios.keys() and len(ratios) > 3000
+    # At the optimum, the penalty on each scaled feature balances the errors of the documents that have it.
+    assert weights == pytest.approx({ngram: ratio**2 * errors[ngram] / 2 for ngram, ratio in ratios.items()}, abs=1e-4)
+    for hashes, _, score in rows:
+        assert score == pytest.approx(1 / (1 + math.exp(-model.bias - sum(weights.get(each, 0) for each in hashes))))
 
 
 def test_the_model_does_not_depend_on_partitions_or_the_kind_of_join(corpus, model, monkeypatch, configure):
     monkeypatch.setattr("partnerledger.llm.text_joins.MAX_BROADCAST_ENTRIES", 0)
-    monkeypatch.setattr(toxicity, "NGRAMS_AT_ONCE", 5000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     again = train_toxicity(corpus[0].repartition(5), corpus[1])
     assert np.array_equal(again.ngrams, model.ngrams) and np.array_equal(again.weights, model.weights)
 
 
-def test_a_small_sample_and_few_features_still_classify(corpus):
-    small = train_toxicity(*corpus, max_features=40, fit_rows=200)
-    assert len(small.ngrams) == 40
+def test_a_small_sample_still_classifies(corpus):
+    small = train_toxicity(*corpus, fit_rows=200)
     assert score_toxicity(corpus[0], small).where("doc_id < 900 AND predicted != int(doc_id % 6 = 0)").count() <= 9
 
 
