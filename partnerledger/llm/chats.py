@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.llm.text_joins import join_texts, sift
 from partnerledger.llm.texts import LAST_ID, or_empty
-from partnerledger.operators.ordering import number_rows
+from partnerledger.operators.ordering import running_totals
 from partnerledger.sources.scratch import materialize
 
 TURN_KEY = ["conv_id", "turn", "digest"]
@@ -40,10 +40,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     Conversations are compared by their roles and texts in order, whatever the turn numbers. Of equal
     ones the lowest ``conv_id`` stays, and ``copies`` counts them.
 
-    Returns ``conv_id``, ``turn_count``, ``copies``, ``part`` (from 0), ``text`` and ``loss_spans``.
-    A part holds up to ``turns_per_part`` turns, and a conversation's parts end to end are its whole
-    text. The spans (``start``, ``end``, in code points of the part, end excluded) cover the text and
-    closing marker of trained roles. A marker inside a role or text is broken by a zero-width space.
+    Returns ``conv_id``, ``turn_count``, ``copies``, ``part`` (from 0) of ``part_count``, ``offset``, ``text``
+    and ``loss_spans``. Parts of ``turns_per_part`` turns only share out the work: end to end they are the
+    conversation's text, in which each begins at its ``offset``, and ``whole_chats`` joins them. The spans
+    (``start``, ``end``, in code points of that whole text, end excluded) cover the text and closing
+    marker of trained roles. A marker inside a role or text is broken by a zero-width space.
 
     Repeated rows count once. Null turn numbers come last, and rows with one number are ordered by
     the SHA-256 of role and text. A null role reads ``unknown``, a null text is empty and no text is
@@ -57,24 +58,42 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         F.coalesce("role", F.lit("unknown")).alias("role"),
         or_empty("text").alias("text"),
     )
-    turns = _in_parts(turns.withColumn("digest", _digest(F.col("role"), F.col("text"))), turns_per_part)
+    turns = _in_parts(turns.withColumn("digest", _digest(F.col("role"), F.col("text"))), turns_per_part, template)
     retained = materialize(_maximal(_prefix_hashes(turns, turns_per_part)))
     likely, _ = sift(turns, retained, "conv_id")
-    parts = F.expr(f"explode(sequence(0, (turn_count - 1) div {turns_per_part}))")
-    return _rendered(_gathered(likely).join(retained.withColumn("part", parts), PART_KEY), template)
+    counted = retained.withColumn("part_count", F.expr(f"(turn_count - 1) div {turns_per_part} + 1"))
+    parts = counted.withColumn("part", F.expr("explode(sequence(0, part_count - 1))"))
+    return _rendered(_gathered(likely).join(parts, PART_KEY), template)
+
+
+def whole_chats(parts: DataFrame) -> DataFrame:
+    """One row a conversation from those of ``format_chats``, with the same text and spans at every part size.
+
+    A conversation of one part is not moved. One of several must fit in a single value.
+    """
+    chat = ["conv_id", "turn_count", "copies"]
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
+    long = parts.where("part_count > 1").groupBy(*chat)
+    joined = long.agg(F.array_join(in_order["text"], ""), F.flatten(in_order["loss_spans"]))
+    return parts.where("part_count = 1").select(*chat, "text", "loss_spans").union(joined)
 
 
 def _digest(role: Column, text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, 16)
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with their ``part``. Only a conversation with more rows than fit in one has to be numbered for that."""
+def _in_parts(turns: DataFrame, turns_per_part: int, template: ChatTemplate) -> DataFrame:
+    """The turns with their ``part``, and an ``offset`` whose least in a part is where that begins in the text.
+
+    Only a conversation with more rows than fit in one part has to be numbered for that.
+    """
     long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
     long, short = (join_texts(turns, long_ids, "conv_id", how) for how in ("inner", "left_anti"))
-    numbered = number_rows(long.select(*TURN_KEY).distinct(), ["conv_id"], TURN_KEY[1:], "position")
-    places = numbered.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
-    return long.dropDuplicates(TURN_KEY).join(places, TURN_KEY).unionByName(short.withColumn("part", F.lit(0)))
+    sized = long.select(*TURN_KEY, F.length(_block(F.struct("role", "text"), template).text).alias("chars")).distinct()
+    summed = running_totals(sized, ["conv_id"], TURN_KEY[1:], position=F.lit(1), reach=F.col("chars"))
+    places = summed.selectExpr(*TURN_KEY, f"(position - 1) div {turns_per_part} AS part", "reach - chars AS offset")
+    first_part = short.withColumns({"part": F.lit(0), "offset": F.lit(0)})
+    return long.dropDuplicates(TURN_KEY).join(places, TURN_KEY).unionByName(first_part)
 
 
 def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -120,28 +139,33 @@ def _gathered(turns: DataFrame) -> DataFrame:
     def sortable(turn: Column) -> Column:
         return F.struct(turn.turn, _digest(turn.role, turn.text), turn.role.alias("role"), turn.text.alias("text"))
 
-    parts = turns.groupBy(*PART_KEY).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    gathered = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    parts = turns.groupBy(*PART_KEY).agg(F.min("offset").alias("offset"), gathered)
     return parts.withColumn("turns", F.sort_array(F.transform("turns", sortable)))
 
 
-def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    def block(turn: Column) -> Column:
-        head = F.concat(F.lit(template.opening), _defused(turn.role, template), F.lit("\n"))
-        text = F.concat(head, _defused(turn.text, template), F.lit(f"{template.closing}\n"))
-        trained_from = F.when(turn.role.isin(*template.trained_roles), F.length(head))
-        return F.struct(text.alias("text"), trained_from.alias("trained_from"))
+def _block(turn: Column, template: ChatTemplate) -> Column:
+    """A turn's ``text`` in the template, and where in it training starts, if it does."""
+    head = F.concat(F.lit(template.opening), _defused(turn.role, template), F.lit("\n"))
+    text = F.concat(head, _defused(turn.text, template), F.lit(f"{template.closing}\n"))
+    trained_from = F.when(turn.role.isin(*template.trained_roles), F.length(head))
+    return F.struct(text.alias("text"), trained_from.alias("trained_from"))
 
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def add_span(spans: Column, block: Column) -> Column:
-        offset = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"] + 1, F.lit(0))
+        offset = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"] + 1, F.col("offset"))
         start, end = offset + block.trained_from, offset + F.length(block.text) - 1
         return F.concat(spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
 
     spans = F.aggregate("blocks", F.array().cast("array<struct<start: bigint, end: bigint>>"), add_span)
-    return parts.withColumn("blocks", F.transform("turns", block)).select(
+    return parts.withColumn("blocks", F.transform("turns", lambda turn: _block(turn, template))).select(
         "conv_id",
         "turn_count",
         "copies",
         "part",
+        "part_count",
+        "offset",
         F.array_join("blocks.text", "").alias("text"),
         F.filter(spans, lambda span: span["start"].isNotNull()).alias("loss_spans"),
     )

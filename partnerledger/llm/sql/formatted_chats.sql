@@ -18,9 +18,10 @@ maximal AS (
 ),
 placed AS (
     SELECT *, place // 1000 AS part,
-           (sum(length(head || body) + 1) OVER (PARTITION BY conv_id, place // 1000 ORDER BY place) - 1)::BIGINT AS stop
+           (sum(length(head || body) + 1) OVER (PARTITION BY conv_id ORDER BY place) - 1)::BIGINT AS stop
     FROM numbered JOIN maximal USING (conv_id)
 )
-SELECT conv_id, turn_count, copies, part, string_agg(head || body || chr(10), '' ORDER BY place) AS text,
+SELECT conv_id, turn_count, copies, part, (turn_count - 1) // 1000 + 1 AS part_count,
+       min(stop - length(head || body)) AS "offset", string_agg(head || body || chr(10), '' ORDER BY place) AS text,
        coalesce(list({'start': stop - length(body), 'end': stop} ORDER BY place) FILTER (role = 'assistant'), []) AS loss_spans
 FROM placed GROUP BY ALL
