@@ -28,12 +28,14 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and correct ``n_chars``. A document goes only if that took its last word."""
+    """Delete repeated runs of lines and correct any ``n_chars``. A document goes only if it lost its last word."""
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", _carried()))
     untouched = F.col("removed_lines") == 0
-    n_chars = F.when(untouched, F.col("carried.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(WORD))
-    return _restored(kept.withColumn("carried", F.col("carried").withField("n_chars", n_chars)), docs)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(untouched, F.col("carried.n_chars")).otherwise(F.length("text"))
+        kept = kept.withColumn("carried", F.col("carried").withField("n_chars", n_chars))
+    return _restored(kept, docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
