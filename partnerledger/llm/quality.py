@@ -6,17 +6,17 @@ labelled rows show how few are too few. The texts are read once and never shuffl
 """
 
 import string
-from collections import Counter
-from itertools import islice
-from operator import eq
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.llm.isolation_forest import IsolationForest
 from partnerledger.llm.texts import per_text
+from partnerledger.llm.word_arrays import cut_at_spaces, run_hashes
 from partnerledger.operators.joins import lookup
 from partnerledger.sources.scratch import materialize
 
@@ -31,7 +31,16 @@ COUNTED = {
     "n_punctuation": string.punctuation.encode(),
     "n_capitals": string.ascii_uppercase.encode(),
 }
-STATISTICS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_short_words", "n_doubled_words", *COUNTED)
+STATISTICS = (
+    "n_words",
+    "word_chars",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_short_words",
+    "n_doubled_words",
+    *COUNTED,
+)
 
 # What the forest splits on. All are ratios, so that no text is unusual just for being long.
 FEATURES = (
@@ -41,6 +50,8 @@ FEATURES = (
     ("n_symbols", "n_words"),
     ("n_punctuation", "n_words"),
     ("n_capitals", "word_chars"),
+    ("n_dup_lines", "n_lines"),
+    ("n_repeat_words", "n_words"),
 )
 FEATURE_TOLERANCE = 0.1
 
@@ -80,33 +91,39 @@ def judge_quality(
 def rule_statistics(text: Column | str = "text") -> Column:
     """A struct of the ``STATISTICS`` of a whole text, all 0 for one that is null or empty.
 
-    ``word_chars`` counts the code points in words. A duplicate line has a word and equals an earlier
-    line, and a doubled word equals the one before it. ``n_repeat_words`` counts the words in any
+    ``word_chars`` counts the code points in words. A line counts if it has a word, and is a duplicate if it
+    equals an earlier one. A doubled word equals the one before it. ``n_repeat_words`` counts the words in any
     window of eight that occurs twice or more, its first occurrence included.
     """
     return per_text(_statistics, ", ".join(f"{name} bigint" for name in STATISTICS), text)
 
 
 def _statistics(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    """Words are cut out a stretch at a time, and only their 64-bit hashes are kept."""
+    hashes, short_words = [], 0
+    for words in map(bytes.split, cut_at_spaces(text)):
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+        short_words += sum(len(word) <= SHORT_WORD_BYTES for word in words)
+    hashes = np.concatenate(hashes)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
-        len(words),
+        len(hashes),
         len(text.translate(None, string.whitespace.encode()).decode(errors="replace")),
+        len(lines),
         len(lines) - len(set(lines)),
-        _repeat_words(words),
-        sum(len(word) <= SHORT_WORD_BYTES for word in words),
-        sum(map(eq, words, words[1:])),
+        _repeat_words(hashes),
+        short_words,
+        np.count_nonzero(hashes[1:] == hashes[:-1]),
         *(len(text) - len(text.translate(None, characters)) for characters in COUNTED.values()),
     )
 
 
-def _repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, start, None) for start in range(WINDOW_WORDS))))
-    if len(set(windows)) == len(windows):
+def _repeat_words(hashes: np.ndarray) -> int:
+    (windows,) = deque(run_hashes(hashes, WINDOW_WORDS), maxlen=1)
+    ordered = np.sort(windows)
+    if not len(repeated := ordered[1:][ordered[1:] == ordered[:-1]]):
         return 0
-    counts = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    starts = np.flatnonzero(repeated[np.searchsorted(repeated, windows, "right") - 1] == windows)
     return WINDOW_WORDS + int(np.minimum(np.diff(starts), WINDOW_WORDS).sum())
 
 

@@ -22,13 +22,17 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def runs(self, longest: int) -> Iterator[np.ndarray]:
-        """For each length from 1 to ``longest``, a 64-bit hash of the run of so many words at every position."""
+        """The ``run_hashes`` of these words. Each spelling is hashed once."""
         spelled = self.spellings.view(pa.binary()).to_numpy(zero_copy_only=False)
-        run = words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[self.codes]
-        yield run
-        for length in range(1, longest):
-            run = (run[:-1] ^ run[:-1] >> 32) * HASH_FACTOR + words[length:]
-            yield run
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        return run_hashes(hashes[self.codes], longest)
+
+
+def run_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """From the hashes of some words, for each length from 1 to ``longest``, that of the run at every position."""
+    yield (run := words)
+    for length in range(1, longest):
+        yield (run := (run[:-1] ^ run[:-1] >> 32) * HASH_FACTOR + words[length:])
 
 
 def split_words(texts: list[bytes] | pa.Array) -> Words:

@@ -71,13 +71,30 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, samples):
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
-def test_quality_verdicts_agree_with_the_labels(spark, samples):
-    good = column(samples / "sf0.1", "labels", "quality")
-    rows = queries.quality_verdicts(spark, str(samples / "sf0.1")).where("NOT base_failed").collect()
+def test_quality_verdicts_agree_with_held_out_labels(spark, samples, tmp_path):
+    good, folder = column(samples / "sf0.1", "labels", "quality"), str(samples / "sf0.1")
+    queries.read_table(spark, folder, "labels").where(~queries.held_out()).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    rows = queries.quality_verdicts(spark, str(tmp_path)).where(queries.held_out()).where("NOT base_failed").collect()
     outcomes = Counter((good[row.doc_id], row.kept) for row in rows if row.doc_id in good)
     assert outcomes[1, False] < 0.01 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]
 
 
+def test_packing_line_dedup_and_simhash_account_for_every_document(spark, samples):
+    texts, folder = column(samples / "sf0.01", "documents", "text"), str(samples / "sf0.01")
+    starts = Counter(piece.doc_id for piece in queries.packed_documents(spark, folder).where("start = 0").collect())
+    assert starts == Counter(key for key, text in texts.items() if split_words(text))
+    cleaned = queries.deduplicated_lines(spark, folder).collect()
+    assert len(cleaned) == len(texts) and all((row.text == texts[row.doc_id]) == (row.removed_lines == 0) for row in cleaned)
+    components = {(texts[row.doc_id], row.component_id) for row in queries.simhash_groups(spark, folder).collect()}
+    assert sorted(text for text, _ in components) == sorted(set(texts.values()))
+
+
+def test_line_dedup_needs_no_character_counts(spark):
+    docs = table(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id bigint, text string")
+    assert sorted(map(tuple, corpus_pipeline.line_dedup(spark, docs, "").collect())) == [(1, "a\nb\nc"), (2, "d")]
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(17)
     rows = [(number, prose(chance, 80), "ab"[number % 2]) for number in range(100)]
