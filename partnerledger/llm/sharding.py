@@ -6,12 +6,13 @@ capacity is found by binary search, each candidate being checked by filling shar
 The search never sees the groups themselves, only sums over ranges of keys, and pretends that a range
 of several groups can be cut anywhere. That gives a lower bound. Spark then breaks up just the ranges
 that were cut, until every cut falls between two groups, at which point the bound is the optimum.
-A pass fetches at most a few thousand sums a shard, whatever the size of the corpus. All work on rows
-is done by built-in Spark expressions.
+The ranges form a tree of 64 branches a level, so a pass fetches a few hundred sums a shard and a corpus
+64 times as large takes one pass more. All work on rows is done by built-in Spark expressions.
 """
 
+import json
+import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -23,8 +24,10 @@ from partnerledger.llm.texts import or_empty
 from partnerledger.operators.ordering import number_rows
 from partnerledger.sources.scratch import materialize
 
-SPLIT_BITS = 8
-MARGIN_ROWS = 256
+SPLIT_BITS = 6
+
+# A range of at most this many rows is broken up into its groups at once.
+FEW_ROWS = 256
 
 
 class KeyRange(NamedTuple):
@@ -80,49 +83,55 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _first_keys(sizes: DataFrame, shards: int) -> list[int]:
     """The key at which each shard but the first begins."""
-    ranges = _summed(sizes, F.shiftright("key", 64 - SPLIT_BITS))
+    top_level = 64 - SPLIT_BITS - (shards - 1).bit_length()
+    ranges = _summed(sizes, F.shiftright("key", top_level))
+    # Each cut wastes part of a group, so from pass to pass the cuts drift like a random walk.
+    margin = 2 * math.isqrt(shards) + 16
     while ranges:
         edges = list(accumulate((each.size for each in ranges), initial=0))
         capacity = _least_capacity(ranges, edges, shards)
         cuts = set(_greedy_cuts(ranges, edges, shards, capacity)).difference(edges)
-        coarse = _with_neighbours(ranges, {bisect_right(edges, cut) - 1 for cut in cuts})
+        coarse = _with_neighbours(ranges, {bisect_right(edges, cut) - 1 for cut in cuts}, margin)
         coarse |= {each for each in ranges if each.divisible and each.size * shards * 8 > edges[-1]}
         if not coarse:
             return [ranges[index].lowest for index in _even_cuts(edges, min(shards, len(ranges)), capacity)]
-        ranges = sorted([*set(ranges) - coarse, *_summed(sizes, _finer_range(coarse))])
+        ranges = sorted([*set(ranges) - coarse, *_finer_ranges(sizes, coarse, top_level)])
     return []
 
 
 def _summed(sizes: DataFrame, part: Column) -> list[KeyRange]:
-    """The ranges into which ``part`` divides the keys for which it is not null."""
-    parts = sizes.where(part.isNotNull()).groupBy(part.alias("part"))
-    sums = parts.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).drop("part")
-    return sorted(KeyRange(*row) for row in sums.collect())
+    """The ranges into which ``part`` divides the keys."""
+    sums = sizes.groupBy(part.alias("part")).agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
+    return sorted(KeyRange(*row) for row in sums.drop("part").collect())
 
 
-def _with_neighbours(ranges: Sequence[KeyRange], indexes: set[int]) -> set[KeyRange]:
-    """The divisible ranges at ``indexes`` and within ``MARGIN_ROWS`` of them, where the cuts may move next."""
+def _with_neighbours(ranges: Sequence[KeyRange], indexes: set[int], margin: int) -> set[KeyRange]:
+    """The divisible ranges at ``indexes`` and within ``margin`` rows of them, where the cuts may move next."""
     ends, found = list(accumulate((each.rows for each in ranges), initial=0)), set()
     for index in indexes:
-        first, stop = bisect_left(ends, ends[index] - MARGIN_ROWS), bisect_right(ends, ends[index + 1] + MARGIN_ROWS)
+        first, stop = bisect_left(ends, ends[index] - margin), bisect_right(ends, ends[index + 1] + margin)
         found.update(each for each in ranges[first : stop - 1] if each.divisible)
     return found
 
 
-def _finer_range(ranges: set[KeyRange]) -> Column:
-    """For keys within ``ranges``, the bits that their range's keys share and the next ``SPLIT_BITS``."""
-    prefixes = defaultdict(list)
+def _finer_ranges(sizes: DataFrame, ranges: set[KeyRange], top_level: int) -> list[KeyRange]:
+    """The branches of ``ranges``. Their keys are found by a join on the bits that they share above their ``level``."""
+    nodes = []
     for each in ranges:
         free_bits = (each.lowest ^ each.highest).bit_length()
-        prefixes[free_bits].append(each.lowest >> free_bits)
-    parts = [
-        F.when(
-            F.shiftright("key", free_bits).isin(shared),
-            F.col("key").bitwiseAND(-1 << max(free_bits - SPLIT_BITS, 0)),
-        )
-        for free_bits, shared in prefixes.items()
-    ]
-    return F.coalesce(*parts)
+        level = free_bits + (top_level - free_bits) % SPLIT_BITS
+        mask = -1 if each.rows <= FEW_ROWS else -1 << max(level - SPLIT_BITS, 0)
+        nodes.append({"level": level, "prefix": each.lowest >> level, "mask": mask})
+    listed = F.inline(_constant(nodes, "array<struct<level: int, prefix: bigint, mask: bigint>>"))
+    keys = sizes.withColumn("level", F.explode(F.lit(sorted({node["level"] for node in nodes}))))
+    keys = keys.withColumn("prefix", F.expr("shiftright(key, level)"))
+    inside = keys.join(sizes.sparkSession.range(1).select(listed), ["level", "prefix"])
+    return _summed(inside, F.col("key").bitwiseAND(F.col("mask")))
+
+
+def _constant(values: list, data_type: str) -> Column:
+    """A long list as one literal, which Spark parses once."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def _least_capacity(ranges: Sequence[KeyRange], edges: Sequence[int], shards: int) -> int:
@@ -166,11 +175,12 @@ def _even_cuts(edges: Sequence[int], shards: int, capacity: int) -> list[int]:
     return cuts[1:]
 
 
-def _shard_of(key: Column, first_keys: Sequence[int], lowest: int = 0) -> Column:
+def _shard_of(key: Column, first_keys: list[int]) -> Column:
     """How many of ``first_keys`` the key has reached, by bisection."""
-    if not first_keys:
-        return F.lit(lowest)
-    middle = len(first_keys) // 2
-    below = _shard_of(key, first_keys[:middle], lowest)
-    above = _shard_of(key, first_keys[middle + 1 :], lowest + middle + 1)
-    return F.when(key < first_keys[middle], below).otherwise(above)
+    table = _constant(first_keys, "array<bigint>")
+    strides = F.lit([1 << power for power in range(len(first_keys).bit_length(), -1, -1)])
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(table, reached + stride - 1) <= key, reached + stride).otherwise(reached)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from partnerledger.llm import sharding
 from partnerledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, table, with_extras
 
@@ -58,6 +59,20 @@ def test_the_largest_shard_is_the_least_possible(spark, many_slices, make, shard
     assert max(loads.values()) == least_largest_shard(list(groups.values()), shards)
 
 
+def test_a_million_groups_go_into_1024_shards_in_a_few_small_passes(spark, monkeypatch):
+    summed, passes = sharding._summed, []
+    monkeypatch.setattr(sharding, "_summed", lambda *arguments: passes.append(summed(*arguments)) or passes[-1])
+    rows = spark.range(1_000_000).selectExpr("id AS doc_id", "xxhash64(id) AS key", "pmod(hash(id), 5000) + 1 AS size")
+    loads = assign_shards(rows, 1024, F.col("key"), F.col("size")).groupBy("shard").sum("size").collect()
+    assert len(loads) == 1024 and len(passes) <= 5 and sum(map(len, passes)) < 300 * 1024
+
+    ends, reached = np.append(0, rows.toArrow().sort_by("key")["size"].to_numpy().cumsum()), 0
+    one_less = max(load for _, load in loads) - 1
+    for _ in range(1024):
+        reached = ends[np.searchsorted(ends, reached + one_less, "right") - 1]
+    assert reached < ends[-1]
+
+
 def test_equal_texts_share_a_shard_and_the_files_hold_every_row_in_order(spark, tmp_path, many_slices):
     chance = random.Random(14)
     texts = [prose(chance, 30) for _ in range(60)]
