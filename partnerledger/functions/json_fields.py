@@ -40,6 +40,18 @@ def with_fields(rows: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("fields", F.when(whole, F.get("fields", 0)))
 
 
+def with_elements(rows: DataFrame, column: str) -> DataFrame:
+    """In place of ``column``, each variant ``element`` and its ``position``, if the text is exactly one JSON array.
+
+    Text after the array is found out as in ``with_fields``.
+    """
+    wrapped = F.concat(F.lit("["), column, F.lit(f',["{END_SECRET}"]]'))
+    parsed = with_computed(rows, column, F.from_json(wrapped, "array<array<variant>>", STRICT_JSON))
+    whole = (F.size(column) == 2) & (as_type(F.get(F.get(column, 1), 0), "string") == END_SECRET)
+    elements = F.posexplode(F.when(whole, F.get(column, 0))).alias("position", "element")
+    return parsed.select(*(name for name in rows.columns if name != column), elements)
+
+
 def as_type(field: Column | str, data_type: str) -> Column:
     """A variant field as ``data_type``; null if it is absent, null or not convertible."""
     return F.try_variant_get(field, "$", data_type)

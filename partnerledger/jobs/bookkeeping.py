@@ -1,7 +1,8 @@
 """Steps that many jobs share: trying again, giving out ids, remembering requests and quarantining bad input."""
 
+import random
+import time
 from collections.abc import Callable
-from contextlib import suppress
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,21 @@ from partnerledger.sources.ledger import Commit, CommitConflict
 from partnerledger.sources.schemas import TABLES
 
 COMMIT_ATTEMPTS = 3
+FIRST_PAUSE_SECONDS = 0.5
 
 Result = TypeVar("Result")
 
 
-def retry_on_conflict(job: Callable[[], Result]) -> Result:
-    """Run a job, and anew on the latest tables if another commits first. The last attempt's conflict is raised."""
-    for _ in range(COMMIT_ATTEMPTS - 1):
-        with suppress(CommitConflict):
+def retry_on_conflict(job: Callable[[], Result], attempts: int = COMMIT_ATTEMPTS) -> Result:
+    """Run a job, and anew on the latest tables if another commits first. The last attempt's conflict is raised.
+
+    The pauses double and vary at random, so that two jobs do not keep overtaking each other.
+    """
+    for lost in range(attempts - 1):
+        try:
             return job()
+        except CommitConflict:
+            time.sleep(FIRST_PAUSE_SECONDS * 2**lost * random.uniform(0.5, 1))
     return job()
 
 

@@ -10,6 +10,7 @@ from partnerledger.functions.dates import long_date, long_month, moment
 from partnerledger.functions.rules import status_is
 from partnerledger.jobs.bookkeeping import with_new_ids
 from partnerledger.operators import notifications
+from partnerledger.operators.attempts import message_id
 from partnerledger.operators.joins import lookup, with_contact
 from partnerledger.operators.mail import form_address, render_templates
 from partnerledger.operators.payments import PAID_STATUS, provider_statuses
@@ -123,9 +124,10 @@ def rendered_form_reminders(
 
 def _queue_and_log(commit: Commit, mails: DataFrame, about: str, run_at: datetime) -> DataFrame:
     """Queue and log the rendered mails that have not gone out today. ``about`` is the id that each concerns."""
-    key = F.concat_ws("/", "template_key", about, F.lit(run_at.date())).alias("message_key")
+    today = F.lit(run_at.date())
+    message = message_id(F.concat_ws("/", "template_key", about, today), today)
     mails = materialize(
-        mails.withColumnRenamed("partner_email", "recipient_email").select(key, about, "partner_id", *RENDERED)
+        mails.withColumnRenamed("partner_email", "recipient_email").select(*message, about, "partner_id", *RENDERED)
     )
     rendered = mails.where("outcome = 'rendered'").drop("outcome")
     commit.post(mail=rendered.withColumnRenamed("html", "body"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.json_fields import as_type
 from partnerledger.functions.money import TOTAL
-from partnerledger.jobs import chasing, intake, invoicing, reporting, traffic, verification
+from partnerledger.jobs import chasing, intake, invoicing, recovery, reporting, traffic, verification
 from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.operators.rows import stack
 from partnerledger.policy import BILLING_TIME, STANDARD, Policy
@@ -34,8 +34,9 @@ def monthly_cycle_run(
     that the ledger shows as committed and goes on with the next. A step that is overtaken by another
     job's commit, such as a stream's, is repeated on the new tables, three times in all.
 
-    If there are receipts, in ``receipts_dir`` or the ``provider_receipts`` feed, they turn pending
-    invoices into sent ones after billing, so that their payments are found in the same run.
+    Failed invoices that are still right are requeued. If there are receipts, in ``receipts_dir`` or the
+    ``provider_receipts`` feed, they turn pending invoices into sent ones after billing, so that their
+    payments are found in the same run. Whatever is still pending and has not gone out is then dispatched.
 
     Returns the figures from each step's summary as ``step``, ``job``, ``measure`` and ``value``.
     """
@@ -61,12 +62,14 @@ def _steps(
 ) -> list[tuple[Callable[..., DataFrame], dict[str, object]]]:
     """The jobs with their arguments.
 
-    Flags are put right before billing so that nothing is billed twice, and forms that this very
-    run has sent are not yet called overdue.
+    Flags are put right after requeueing and before billing, so that nothing is billed twice. Receipts
+    come before the dispatch, so that the provider gets no invoice that it has. Forms that this very run
+    has sent are not yet called overdue.
     """
     timed = {"run_at": run_at}
     governed = {"run_at": run_at, "policy": policy}
     has_receipts = receipts_dir or files.exists(ledger.spark, ledger.tables.input_path("provider_receipts"))
+    confirming = governed | {"receipts_dir": receipts_dir, "since_retry": True}
     return [
         (traffic.traffic_csv_import, timed),
         (intake.partner_intake, {"policy": policy}),
@@ -74,9 +77,11 @@ def _steps(
         (intake.portal_booking_intake, {}),
         (reporting.monthly_report_run, governed),
         (verification.verification_submission_run, {}),
+        (recovery.failed_invoice_retry_run, governed),
         (invoicing.invoiced_flag_backfill, timed),
         (invoicing.consolidated_invoicing_run, governed),
-        *([(invoicing.mark_invoices_sent, governed | {"receipts_dir": receipts_dir})] if has_receipts else []),
+        *([(invoicing.mark_invoices_sent, confirming)] if has_receipts else []),
+        (invoicing.pending_invoice_dispatch, governed),
         (verification.verification_reminder_run, governed | {"spare_since": run_at.date()}),
         (chasing.payment_reconciliation_run, timed),
         (chasing.overdue_alert_run, governed),

@@ -9,7 +9,7 @@ from partnerledger.operators.joins import matching
 from partnerledger.operators.requests import named_ids
 from partnerledger.operators.rows import stack, update_where
 from partnerledger.sources.ledger import Ledger
-from partnerledger.sources.schemas import FOREIGN_KEYS, TABLES
+from partnerledger.sources.schemas import FOREIGN_KEYS, KEPT, TABLES
 from partnerledger.sources.scratch import materialize
 
 DELETE_ROUTES = {"partners": "partner_delete", "bookings": "booking_delete"}
@@ -29,7 +29,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     affected = []
     with Ledger(spark, data_dir, out_dir).commit("cascade_delete") as commit:
         for table in _parents_first():
-            if not commit.before.layout(table).parts:
+            if table in KEPT and not commit.before.layout(table).folders:
                 continue
             key, rows, route = list(TABLES[table].key), commit[table], DELETE_ROUTES.get(table)
             requested = named_ids(commit["api_requests"], route, *key) if route else None

@@ -1,9 +1,11 @@
 """Merging the administrators' edits into the tables.
 
-Each job writes its table anew and returns it. Refused requests are quarantined with their reason,
+Each job writes its table and returns it. Refused requests are quarantined with their reason,
 and applying the same requests again changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from partnerledger.operators.requests import is_accepted, named_ids, on_route, r
 from partnerledger.operators.rows import stack, update_where
 from partnerledger.operators.template_requests import TEMPLATE_VALUES, check_template_edits
 from partnerledger.plans.messages import partner_notes_feed
+from partnerledger.sources.filing import period
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
 
@@ -31,7 +34,8 @@ def booking_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
         bookings = commit["bookings"]
         checked = check_booking_edits(competing_requests(commit, "booking_update", "booking_delete"))
         edits = _decide(commit, refuse_unknown(checked, bookings.select("booking_id")), "booking_id")
-        commit.replace("bookings", apply_edits(bookings, edits, "booking_id", BOOKING_VALUES))
+        touched = bookings.join(edits, "booking_id", "left_semi").select(period("bookings"))
+        commit.rewrite("bookings", touched, partial(apply_edits, edits=edits, key="booking_id", columns=BOOKING_VALUES))
     return ledger["bookings"].select(
         "booking_id",
         "partner_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from partnerledger.jobs.bookkeeping import new_requests, settle, with_new_ids
 from partnerledger.operators import notifications
 from partnerledger.operators.booking_requests import BOOKING_VALUES, check_new_bookings, check_portal_bookings
-from partnerledger.operators.joins import narrowed
+from partnerledger.operators.joins import fetched
 from partnerledger.operators.partner_requests import check_new_partners
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.policy import STANDARD, Policy
@@ -31,7 +31,7 @@ def booking_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def portal_booking_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the bookings that partners reported through a form's link, where no stream does so."""
     with Ledger(spark, data_dir, out_dir).commit("portal_booking_intake") as commit:
-        checked = take_portal_bookings(commit, commit["api_requests"], commit["verification_forms"])
+        checked = take_portal_bookings(commit, commit["api_requests"])
     return checked.select(*commit["portal_requests"].columns)
 
 
@@ -56,11 +56,15 @@ def partner_intake(
     )
 
 
-def take_portal_bookings(commit: Commit, requests: DataFrame, forms: DataFrame) -> DataFrame:
-    """Deal with the new portal requests among ``requests``, telling the administrators of each booking."""
+def take_portal_bookings(commit: Commit, requests: DataFrame) -> DataFrame:
+    """Deal with the new portal requests among ``requests``, telling the administrators of each booking.
+
+    Tokens are looked up in the forms as of this commit, so a form works from the moment it is made.
+    """
     fresh = new_requests(commit, requests, "portal_booking")
     tokens = requests.where(on_route("portal_booking")).select(F.col("token").alias("unique_token"))
-    checked = materialize(check_portal_bookings(fresh, narrowed(forms, tokens), commit["partners"]))
+    forms = fetched(commit["verification_forms"], tokens)
+    checked = materialize(check_portal_bookings(fresh, forms, commit["partners"]))
     settle(commit, checked)
     commit.append("portal_requests", checked)
     commit.append("notifications", notifications.booking_reported(_add_bookings(commit, checked, "notifications")))

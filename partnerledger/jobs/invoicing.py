@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions import rules
@@ -12,14 +12,16 @@ from partnerledger.functions.money import or_zero, sum_if
 from partnerledger.functions.text import blank_to_null, fill, first_label, is_blank
 from partnerledger.jobs.bookkeeping import refusals, with_new_ids
 from partnerledger.operators import notifications
+from partnerledger.operators.attempts import with_attempt
 from partnerledger.operators.billing import decide_bills, price_bookings
 from partnerledger.operators.charges import billed_bookings, line_totals, standing
-from partnerledger.operators.documents import consolidated_pages, document_key, provider_documents, single_booking_pages
-from partnerledger.operators.joins import flagged, lookup, matching, narrowed, with_contact
-from partnerledger.operators.mail import INVOICE_SUBJECT, invoice_mail_key, invoice_mails, payment_link_mails
+from partnerledger.operators.documents import consolidated_pages, document_id, provider_documents, single_booking_pages
+from partnerledger.operators.joins import fetched, flagged, lookup, matching, narrowed, sparse_lookup, with_contact
+from partnerledger.operators.mail import INVOICE_SUBJECT, invoice_mail_id, invoice_mails, payment_link_mails
 from partnerledger.operators.ordering import whole_lists
 from partnerledger.operators.rows import split, stack, update_where, where_equal
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
+from partnerledger.sources.filing import OPEN, PERIOD, period
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize
@@ -40,7 +42,7 @@ def consolidated_invoicing_run(
 
     Invoices, line items, the bookings' flags and the inbox entries are committed together, and only
     then do the provider documents and mails reach the outbox. So a partner is billed wholly or not
-    at all, and no restart bills a booking twice.
+    at all, and no restart bills a booking twice. Settled bookings are neither read nor written again.
 
     Returns one row per partner with billable bookings: ``created``, ``exists`` if it has an invoice
     for the cycle already, or ``failed`` if one of the bookings has no final revenue.
@@ -49,18 +51,17 @@ def consolidated_invoicing_run(
     created = F.col("outcome") == "created"
     with Ledger(spark, data_dir, out_dir).commit("consolidated_invoicing_run") as commit:
         commit.prepare_ids("invoices", "invoice_line_items", "notifications")
-        partners, bookings, earlier = (
-            where_equal(commit[table], partner_id=partner_id) for table in ("partners", "bookings", "invoices")
-        )
+        sources = (commit["partners"], commit.before.open_bookings(), commit["invoices"])
+        partners, bookings, earlier = (where_equal(rows, partner_id=partner_id) for rows in sources)
         priced = materialize(price_bookings(bookings.where(rules.is_billable(today, policy)), partners, policy))
         bills = with_contact(decide_bills(priced, earlier, next_month(today)), partners)
         bills = materialize(bills.withColumn("due_date", F.when(created, rules.due_date(now, policy))))
         _report_bills(commit, bills, next_month(today))
 
         to_issue = bills.where(created).withColumn("created_at", now)
-        billed = to_issue.select("partner_id")
-        flag = partial(_flag_invoiced, among=rules.is_billable(today, policy), billed=billed, run_at=run_at)
-        commit.rewrite("bookings", matching(priced, billed), flag)
+        billed = matching(priced, to_issue.select("partner_id")).select("booking_id")
+        flag = partial(_flag_invoiced, billed=billed, run_at=run_at)
+        commit.rewrite("bookings", to_issue.withColumn(PERIOD, F.lit(OPEN)), flag)
         invoices, lines = issue_invoices(commit, to_issue, priced, "notifications")
         commit.append("invoices", invoices)
         commit.append("invoice_line_items", lines)
@@ -76,9 +77,9 @@ def issue_invoices(
 ) -> tuple[DataFrame, DataFrame]:
     """Turn one bill per partner into a pending invoice, and that partner's priced bookings into its lines."""
     commit.prepare_ids("invoice_line_items")
-    invoices = with_new_ids(commit, bills, ["partner_id"], "invoices", *further_ids).withColumns(
-        {"status": F.lit("pending"), "booking_id": F.lit(None).cast("bigint"), "updated_at": F.col("created_at")}
-    )
+    state = {"status": F.lit("pending"), "attempt": F.lit(1), "updated_at": F.col("created_at")}
+    invoices = with_new_ids(commit, bills, ["partner_id"], "invoices", *further_ids)
+    invoices = invoices.withColumns(state | {"booking_id": F.lit(None).cast("bigint")})
     lines = lookup(priced.drop("commission"), invoices.select("partner_id", "invoice_id", "created_at"), "partner_id")
     return invoices, with_new_ids(commit, lines, ["invoice_id", "service_date", "booking_id"], "invoice_line_items")
 
@@ -91,27 +92,33 @@ def pending_invoice_dispatch(
     run_at: datetime = BILLING_TIME,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Give each pending consolidated invoice whichever it lacks of its document, its mail and its inbox entry.
+    """Give each pending invoice, of either kind, whichever it lacks of its document, its mail and its inbox entry.
 
     Such invoices come from real-time invoicing, from a retry, or from a run in the application that
-    broke off. Returns those that lacked something: ``dispatched``, or held back for an
-    ``unknown_partner`` or for having ``no_lines``.
+    broke off. A document lists the invoice's lines, or else the one booking that it names. Returns those
+    that lacked something: ``dispatched``, or held back for an ``unknown_partner``, for having ``no_lines``
+    and no booking, or because their booking is missing or has ``no_revenue``.
     """
     dispatched = F.col("outcome") == "dispatched"
     with Ledger(spark, data_dir, out_dir).commit("pending_invoice_dispatch") as commit:
         pending = materialize(_unfinished_invoices(commit))
         lines = materialize(matching(commit["invoice_line_items"], pending.select("invoice_id")))
-        counted = pending.join(line_totals(lines), "invoice_id", "left").fillna({"line_count": 0})
-        obstacle = first_label(unknown_partner=F.col("partner_email").isNull(), no_lines=F.col("line_count") == 0)
-        judged = with_contact(counted, commit["partners"], "left")
-        judged = materialize(judged.withColumn("outcome", obstacle.otherwise("dispatched")))
+        priced = commit["bookings"].where(F.col("final_net_revenue").isNotNull())
+        stays = materialize(fetched(priced, pending.select("booking_id")))
+        judged = materialize(_with_dispatch_outcome(with_contact(pending, commit["partners"], "left"), lines, stays))
         amount = or_zero(sum_if(dispatched, "amount"))
         commit.summarize(judged, dispatched=F.count_if(dispatched), held_back=F.count_if(~dispatched), amount=amount)
 
-        invoices = judged.where(dispatched).withColumn("created_at", moment(run_at))
+        covered = {"created_at": moment(run_at), "line_count": F.expr("if(itemized, line_count, 1)")}
+        invoices = judged.where(dispatched).withColumns(covered)
         entries = notifications.invoice_created(invoices.where("NOT announced"))
         commit.append("notifications", with_new_ids(commit, entries, ["invoice_id"], "notifications"))
-        pages = consolidated_pages(invoices, matching(lines, invoices.select("invoice_id")), policy)
+        itemized, single = split(invoices, F.col("itemized"))
+        itemized = itemized.withColumn("billing_cycle", F.coalesce("billing_cycle", F.lit(next_month(run_at.date()))))
+        pages = stack(
+            consolidated_pages(itemized, matching(lines, itemized.select("invoice_id")), policy),
+            single_booking_pages(single, stays, policy),
+        )
         commit.post(invoices=provider_documents(pages, run_at.date(), policy), mail=invoice_mails(invoices, policy))
     return judged.select(
         "invoice_id", "partner_id", "partner_email", "billing_cycle", "line_count", "amount", "due_date", "outcome"
@@ -130,10 +137,10 @@ def invoiced_flag_backfill(
     def backfill(bookings: DataFrame) -> DataFrame:
         noted = bookings.withColumn("before", F.struct("invoiced"))
         defaulted = update_where(noted, missing, invoiced=F.lit(False), updated_at=moment(run_at))
-        return _flag_invoiced(defaulted, unflagged, overlooked.select("booking_id"), run_at)
+        return _flag_invoiced(defaulted, overlooked.select("booking_id"), run_at)
 
     with Ledger(spark, data_dir, out_dir).commit("invoiced_flag_backfill") as commit:
-        candidates = commit["bookings"].where(unflagged).select("booking_id", "service_date", "invoiced")
+        candidates = commit["bookings"].where(unflagged).select("booking_id", period("bookings"), "invoiced")
         billed = billed_bookings(standing(commit["invoices"]), commit["invoice_line_items"])
         overlooked = materialize(candidates.join(billed, "booking_id", "left_semi"))
         written = commit.rewrite("bookings", overlooked.union(candidates.where(missing)), backfill)
@@ -158,7 +165,7 @@ def invoice_payloads(
     and only if its ``items`` are asked for.
     """
     with Ledger(spark, data_dir, out_dir).commit("invoice_payloads") as commit:
-        invoices = with_contact(where_equal(commit["invoices"], status=status), commit["partners"])
+        invoices = _addressed_invoices(commit, status)
         pages = materialize(consolidated_pages(invoices, commit["invoice_line_items"], policy))
         commit.post(invoices=provider_documents(pages, today, policy))
     return whole_lists(pages).select(*ADDRESSED, "note", "items", "total")
@@ -178,7 +185,7 @@ def single_booking_invoice_payloads(
     An invoice whose booking has no final revenue is returned without a description and not queued.
     """
     with Ledger(spark, data_dir, out_dir).commit("single_booking_invoice_payloads") as commit:
-        invoices = with_contact(where_equal(commit["invoices"], status=status), commit["partners"])
+        invoices = _addressed_invoices(commit, status)
         pages = materialize(single_booking_pages(invoices, commit["bookings"], policy))
         commit.post(invoices=provider_documents(pages.where(F.col("description").isNotNull()), today, policy))
     return pages.select(*ADDRESSED, "description", "total")
@@ -192,6 +199,7 @@ def mark_invoices_sent(
     run_at: datetime = BILLING_TIME,
     link_base: str = "https://pay.example/invoice/p/#",
     receipts_dir: str | None = None,
+    since_retry: bool = False,
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Turn pending invoices into sent ones by the provider's receipts, and mail each partner its payment link.
@@ -200,6 +208,9 @@ def mark_invoices_sent(
     An invoice takes the external id, by which payments are matched, from the receipt sent first. If
     that has no link, ``link_base`` and the external id make one. Receipts that confirm nothing or
     name an unknown invoice are quarantined. Returns every invoice, with its mail's data if it got one.
+
+    With ``since_retry``, so are those sent before their invoice was last requeued: they belong to the
+    attempt that failed, and would bring back its dead link.
     """
     sent = F.col("receipt").isNotNull()
     confirmation = {
@@ -213,7 +224,8 @@ def mark_invoices_sent(
     mail = {"recipient_email": F.col("partner_email"), "subject": fill(INVOICE_SUBJECT), "payment_url": link}
     with Ledger(spark, data_dir, out_dir).commit("mark_invoices_sent") as commit:
         pending, others = split(commit["invoices"], rules.status_is("pending"))
-        answered = pending.join(_first_receipts(commit, receipts_dir), "invoice_id", "left")
+        receipts = _first_receipts(commit, receipts_dir, since_retry)
+        answered = with_attempt(pending, commit["invoice_retries"]).join(receipts, "invoice_id", "left")
         answered = with_contact(update_where(answered, sent, **confirmation), commit["partners"], "left")
         answered = materialize(answered.withColumns({name: F.when(mailed, value) for name, value in mail.items()}))
         invoices = stack(others, answered)
@@ -224,17 +236,24 @@ def mark_invoices_sent(
     return invoices.select("invoice_id", "partner_id", effect, *confirmation, *mail)
 
 
-def _first_receipts(commit: Commit, receipts_dir: str | None) -> DataFrame:
+def _addressed_invoices(commit: Commit, status: str | None) -> DataFrame:
+    invoices = with_attempt(where_equal(commit["invoices"], status=status), commit["invoice_retries"])
+    return with_contact(invoices, commit["partners"])
+
+
+def _first_receipts(commit: Commit, receipts_dir: str | None, since_retry: bool) -> DataFrame:
     """Quarantine the useless receipts, and return the first confirming ``receipt`` of each pending invoice."""
     if receipts_dir:
         receipts = commit.spark.read.schema(TABLES["provider_receipts"].columns).json(receipts_dir, mode="FAILFAST")
     else:
         receipts = commit["provider_receipts"]
     states = commit["invoices"].select("invoice_id", F.col("status").eqNullSafe("pending").alias("pending"))
+    states = with_attempt(states, commit["invoice_retries"])
     reason = first_label(
         missing_external_id=is_blank("external_invoice_id"),
         missing_sent_date=F.col("sent_date").isNull(),
         unknown_invoice=F.col("pending").isNull(),
+        before_retry=F.lit(since_retry) & (F.col("sent_date") < F.col("requeued_at")),
     )
     checked = receipts.join(states, "invoice_id", "left").withColumn("reason", reason)
     checked = materialize(checked.where("pending OR reason IS NOT NULL").dropDuplicates(["receipt_id"]))
@@ -245,19 +264,32 @@ def _first_receipts(commit: Commit, receipts_dir: str | None) -> DataFrame:
 
 
 def _unfinished_invoices(commit: Commit) -> DataFrame:
-    """The pending consolidated invoices that lack their document or mail, or are not ``announced`` in the inbox."""
-    pending = commit["invoices"].where(rules.status_is("pending") & rules.is_consolidated())
+    """The pending invoices whose attempt lacks its document or mail, or that are not ``announced`` in the inbox."""
+    pending = with_attempt(commit["invoices"].where(rules.status_is("pending")), commit["invoice_retries"])
     inbox = where_equal(commit["notifications"], notification_type=notifications.INVOICE_CREATED[0])
     announced = narrowed(inbox.selectExpr("related_invoice_id AS invoice_id"), pending.select("invoice_id"))
     unposted = stack(
-        commit.unposted("invoices", pending.select("invoice_id", document_key())),
-        commit.unposted("mail", pending.select("invoice_id", invoice_mail_key())),
+        commit.unposted("invoices", pending.select("invoice_id", *document_id())),
+        commit.unposted("mail", pending.select("invoice_id", *invoice_mail_id())),
     )
     for name, ids in {"announced": announced, "unposted": unposted}.items():
         pending = flagged(pending, ids.select("invoice_id").distinct(), name, unique=True)
     return pending.where("unposted OR NOT announced")
 
 
+def _with_dispatch_outcome(pending: DataFrame, lines: DataFrame, stays: DataFrame) -> DataFrame:
+    """The invoices with their ``line_count``, their ``outcome`` and whether their document is ``itemized`` by lines."""
+    counted = pending.join(line_totals(lines), "invoice_id", "left").fillna({"line_count": 0})
+    priced = sparse_lookup(counted, stays.select("booking_id", "final_net_revenue"), "booking_id")
+    itemized = (F.col("line_count") > 0) & (rules.is_consolidated() | F.col("final_net_revenue").isNull())
+    outcome = first_label(
+        unknown_partner=F.col("partner_email").isNull(),
+        dispatched=itemized | F.col("final_net_revenue").isNotNull(),
+        no_lines=F.col("booking_id").isNull(),
+    )
+    return priced.withColumns({"itemized": itemized, "outcome": outcome.otherwise("no_revenue")})
+
+
 def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None:
     outcome = F.col("outcome")
     error = fill("{unpriced_count} completed booking(s) have no final revenue").alias("error")
@@ -274,9 +306,7 @@ def _report_bills(commit: Commit, bills: DataFrame, billing_cycle: date) -> None
     )
 
 
-def _flag_invoiced(bookings: DataFrame, among: Column, billed: DataFrame, run_at: datetime) -> DataFrame:
-    """Flag the bookings that meet ``among`` and are found in ``billed``. The others are not joined."""
-    candidates, others = split(bookings, among)
-    marked = flagged(candidates, billed, "billed")
-    changed = update_where(marked, F.col("billed"), invoiced=F.lit(True), updated_at=moment(run_at))
-    return stack(others, changed.drop("billed"))
+def _flag_invoiced(bookings: DataFrame, billed: DataFrame, run_at: datetime) -> DataFrame:
+    """Flag the bookings whose ids are in ``billed``."""
+    marked = flagged(bookings, billed, "billed", unique=True)
+    return update_where(marked, F.col("billed"), invoiced=F.lit(True), updated_at=moment(run_at)).drop("billed")

@@ -10,9 +10,8 @@ from partnerledger.functions.dates import moment
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import first_label, guest_key
 from partnerledger.jobs.bookkeeping import with_new_ids
-from partnerledger.operators.documents import document_key
+from partnerledger.operators.attempts import with_attempt
 from partnerledger.operators.joins import flagged, lookup, matching, narrowed
-from partnerledger.operators.mail import invoice_mail_key, payment_link_key
 from partnerledger.operators.ordering import number_all
 from partnerledger.operators.rows import split, stack, update_where
 from partnerledger.policy import BILLING_TIME, INTAKE_TIME, STANDARD, TODAY, Policy
@@ -36,7 +35,8 @@ def failed_invoice_retry_run(
 
     The others are exported as ``invoices_to_review``: the partner is unknown, there are no bookings,
     one is on another invoice (of several failed ones the oldest has it), or one is no longer completed.
-    A requeued invoice's document and mails may go out once more. Returns every invoice that had failed.
+    Each requeueing is added to ``invoice_retries`` and begins a new attempt, whose document and mails
+    ``pending_invoice_dispatch`` sends under keys of their own. Returns every invoice that had failed.
     """
     requeued = F.col("outcome") == "requeued"
     fresh_start = {
@@ -48,13 +48,14 @@ def failed_invoice_retry_run(
     }
     with Ledger(spark, data_dir, out_dir).commit("failed_invoice_retry_run") as commit:
         failed, others = split(commit["invoices"], status_is("failed"))
+        failed = failed.withColumn("failed_external_id", F.col("external_invoice_id"))
         judged = materialize(update_where(_with_retry_outcome(commit, failed), requeued, **fresh_start))
         commit.replace("invoices", stack(others, judged))
         review = judged.where(~requeued).select("invoice_id", "partner_id", "amount", "booking_count", "outcome")
         commit.export("invoices_to_review", review.write.json)
-        keys = F.explode(F.array(document_key(), invoice_mail_key(), payment_link_key())).alias("message_key")
-        posted = judged.where(requeued).select(keys)
-        commit.replace("outbox_log", commit["outbox_log"].join(posted, "message_key", "left_anti"))
+        retried = with_attempt(judged.where(requeued), commit["invoice_retries"])
+        next_attempt = {"attempt": F.col("attempt") + 1, "requeued_at": moment(run_at)}
+        commit.append("invoice_retries", retried.withColumns(next_attempt))
         commit.summarize(judged, requeued=F.count_if(requeued), to_review=F.count_if(~requeued))
     return judged.select("invoice_id", "partner_id", "amount", "booking_count", "outcome", *fresh_start)
 

@@ -95,7 +95,7 @@ def monthly_report_html(
     """
     with Ledger(spark, data_dir, out_dir).commit("monthly_report_html") as commit:
         _, pages = _prepare_reports(commit, run_at, reported_month(report_month, run_at.date()), policy)
-    mails = whole_bodies(report_mails(pages, run_at.date(), policy).drop("message_key"))
+    mails = whole_bodies(report_mails(pages, run_at.date(), policy).drop("message_key", "message_month"))
     return mails.withColumnRenamed("body", "html")
 
 

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import moment, month_of, previous_month
+from partnerledger.functions.text import first_label
 from partnerledger.jobs.bookkeeping import refusals, with_new_ids
-from partnerledger.operators.joins import lacking, matching
+from partnerledger.operators.joins import flagged, lacking, matching
 from partnerledger.operators.rows import split, stack
 from partnerledger.operators.traffic import (
     COUNTS,
     PARTNER_MONTH,
     UPLOAD_ORDER,
     check_records,
+    cut_files,
     cut_uploads,
     merge_counts,
     read_records,
+    spread,
     upload_history,
     winning_records,
     with_partner_ids,
 )
 from partnerledger.policy import INTAKE_TIME
-from partnerledger.sources.csv_files import read_upload_folder
+from partnerledger.sources import files
+from partnerledger.sources.csv_files import read_csv_lines
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
 
@@ -46,20 +50,45 @@ def traffic_csv_import(
     with Ledger(spark, data_dir, out_dir).commit("traffic_csv_import") as commit:
         commit.prepare_ids("monthly_traffic_reports")
         if csv_dir:
-            uploads = read_upload_folder(spark, csv_dir, report_month.replace(day=1))
+            chunks = cut_files(*read_csv_lines(spark, csv_dir), report_month.replace(day=1))
         else:
-            uploads = commit["traffic_uploads"]
-        winners = winning_records(record_uploads(commit, cut_uploads(uploads)), commit["traffic_origins"])
-        merged = materialize(merge_counts(commit["monthly_traffic_reports"], winners))
-        commit.replace("monthly_traffic_reports", settle_merge(commit, merged, run_at))
+            chunks = spread(cut_uploads(commit["traffic_uploads"]))
+        merged = _upsert(commit, record_uploads(commit, chunks), run_at)
     return merged.select(*PARTNER_MONTH, *COUNTS, "effect", "upload_id", F.col("report_id").alias("stored_report_id"))
 
 
+def traffic_file_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_file: str,
+    report_month: date,
+    run_at: datetime = INTAKE_TIME,
+) -> DataFrame:
+    """Upsert one CSV file of any size into the traffic table, and tell what became of each of its records.
+
+    Records are numbered from 1 after the header. A partner's last one is ``imported`` and its others are
+    ``superseded``, as are all if a newer upload has set its month. One with an unknown address or a count
+    beyond 32 bits is ``rejected`` and quarantined. A missing column, broken quoting or an uneven field
+    count anywhere refuses the whole file: ``upload_history`` says so, and no record is returned.
+    """
+    with Ledger(spark, data_dir, out_dir).commit("traffic_file_import") as commit:
+        if files.is_folder(spark, csv_file):
+            raise ValueError("a folder of files is imported by traffic_csv_import")
+        commit.prepare_ids("monthly_traffic_reports")
+        checked = record_uploads(commit, cut_files(*read_csv_lines(spark, csv_file), report_month.replace(day=1)))
+        winners = _upsert(commit, checked, run_at).select("record_number").dropna().distinct()
+    records = flagged(checked.dropna(subset="record_number"), winners, "won", unique=True)
+    outcome = first_label(rejected=F.col("reason").isNotNull(), imported=F.col("won")).otherwise("superseded")
+    return records.select("record_number", "partner_email", "partner_id", *COUNTS, outcome.alias("outcome"))
+
+
 def traffic_upload_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the uploaded files and record each one's outcome and failed records, leaving the traffic table alone."""
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("traffic_upload_history") as commit:
-        record_uploads(commit, cut_uploads(commit["traffic_uploads"]))
+        record_uploads(commit, spread(cut_uploads(commit["traffic_uploads"])))
     return ledger["upload_history"].drop("uploaded_by", "uploaded_at")
 
 
@@ -69,7 +98,7 @@ def traffic_insert_missing(
     """Add zero rows for the months that a partner lacks, from its joining through the previous month.
 
     Months before the table's first are not filled, and stored rows are never touched. Returns the
-    completed table.
+    completed table, with each row's id if it was stored before.
     """
     last_month = F.lit(previous_month(run_at.date()))
     with Ledger(spark, data_dir, out_dir).commit("traffic_insert_missing") as commit:
@@ -81,7 +110,8 @@ def traffic_insert_missing(
         defaults = {name: F.lit(0) for name in COUNTS} | {"created_at": moment(run_at), "inserted": F.lit(True)}
         added = with_new_ids(commit, gaps, PARTNER_MONTH, "monthly_traffic_reports").withColumns(defaults)
         commit.append("monthly_traffic_reports", added)
-    return stack(stored.withColumn("inserted", F.lit(False)), added).select(*PARTNER_MONTH, *COUNTS, "inserted")
+    kept = stored.withColumns({"inserted": F.lit(False), "stored_report_id": F.col("report_id")})
+    return stack(kept, added).select(*PARTNER_MONTH, *COUNTS, "inserted", "stored_report_id")
 
 
 def record_uploads(commit: Commit, chunks: DataFrame) -> DataFrame:
@@ -112,3 +142,11 @@ def settle_merge(commit: Commit, merged: DataFrame, run_at: datetime) -> DataFra
     inserted, stored = split(merged, F.col("effect") == "inserted")
     inserted = with_new_ids(commit, inserted, PARTNER_MONTH, "monthly_traffic_reports")
     return stack(stored, inserted.withColumn("created_at", moment(run_at)))
+
+
+def _upsert(commit: Commit, checked: DataFrame, run_at: datetime) -> DataFrame:
+    """Write the traffic table with the winners among the checked records, and return it with the effect on each row."""
+    winners = winning_records(checked, commit["traffic_origins"])
+    merged = materialize(merge_counts(commit["monthly_traffic_reports"], winners))
+    commit.replace("monthly_traffic_reports", settle_merge(commit, merged, run_at))
+    return merged

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partnerledger.sources.ledger import Ledger, is_month
+from partnerledger.sources.filing import FILINGS, period_of
+from partnerledger.sources.ledger import Ledger
 
 
 def compact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold added and changed rows into their tables, and tell each written table's Parquet folder, or one a month.
+    """Fold added and changed rows into their tables, and tell each written table's Parquet folder, or one a period.
 
     Streams leave changes that every reader has to apply. After this, reads are plain scans again
-    and any tool can open the folders.
+    and any tool can open the folders. Bookings, invoices and forms that still lie in the extract get
+    their own layout too, so run it once before starting the streams on a large one.
     """
     with Ledger(spark, data_dir, out_dir).commit("compact_tables") as commit:
-        for table, layout in commit.before.manifest.tables.items():
-            if layout.changes or len(layout.parts) > 1 and not all(map(is_month, layout.parts)):
+        for table in commit.before.manifest.tables | FILINGS:
+            layout = commit.before.layout(table)
+            in_extract = table in FILINGS and commit.before.input_path(table) in layout.parts
+            scattered = len(layout.parts) > max(len(set(map(period_of, layout.filed()))), 1)
+            if layout.changes or in_extract or scattered:
                 commit.replace(table, commit[table])
     folders = [(table, folder) for table, layout in commit.manifest.tables.items() for folder in layout.parts]
     return spark.createDataFrame(folders, "table_name string, folder string")

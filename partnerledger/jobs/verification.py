@@ -13,8 +13,15 @@ from partnerledger.operators.joins import with_contact
 from partnerledger.operators.mail import form_reminder_mails
 from partnerledger.operators.requests import is_accepted
 from partnerledger.operators.rows import split, stack, update_where
-from partnerledger.operators.submissions import apply_verdicts, check_submissions, check_verdicts, close_forms
+from partnerledger.operators.submissions import (
+    apply_verdicts,
+    check_submissions,
+    check_verdicts,
+    close_forms,
+    read_verdicts,
+)
 from partnerledger.policy import MAILING_TIME, STANDARD, Policy
+from partnerledger.sources.filing import period
 from partnerledger.sources.ledger import Ledger
 from partnerledger.sources.scratch import materialize
 
@@ -23,13 +30,14 @@ def verification_submission_run(spark: SparkSession, data_dir: str, out_dir: str
     """Apply the posted forms to their partners' bookings and close those forms, in one commit.
 
     Refused requests are quarantined, as are verdicts on bookings that are unknown or another
-    partner's. Returns every booking in its final state with the number of verdicts applied to it.
+    partner's. Verdicts travel to the buckets of their bookings, which are not shuffled once filed.
+    Returns every booking in its final state with the number of verdicts applied to it.
     """
     with Ledger(spark, data_dir, out_dir).commit("verification_submission_run") as commit:
         forms = commit["verification_forms"]
         checked = materialize(check_submissions(new_requests(commit, commit["api_requests"], "form_submit"), forms))
         accepted = checked.where(is_accepted())
-        verdicts = materialize(check_verdicts(accepted, commit["bookings"]))
+        verdicts = materialize(check_verdicts(read_verdicts(accepted), commit["bookings"], period("bookings")))
         applied = verdicts.where(is_accepted())
         bookings = commit.rewrite("bookings", applied, partial(apply_verdicts, verdicts=applied))
         commit.replace("verification_forms", close_forms(forms, accepted, applied))

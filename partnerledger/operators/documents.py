@@ -1,4 +1,4 @@
-"""Invoices, given with their partner's name and address, as the nested documents that the provider takes."""
+"""Invoices, with their attempt and their partner's contact, as the nested documents that the provider takes."""
 
 from datetime import date
 
@@ -10,6 +10,7 @@ from partnerledger.functions.dates import long_month
 from partnerledger.functions.money import or_zero
 from partnerledger.functions.parts import part_numbers, part_text, unclosed_json
 from partnerledger.functions.text import fill
+from partnerledger.operators.attempts import invoice_message_id
 from partnerledger.operators.joins import lookup
 from partnerledger.operators.ordering import paginate
 from partnerledger.operators.rows import named
@@ -94,17 +95,18 @@ def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFra
         F.array_join(F.transform("items", item_text), ","),
         closing="]}",
     )
-    return pages.select(document_key(), "invoice_id", *part_numbers(), body.alias("body"))
+    return pages.select(*document_id(), "invoice_id", *part_numbers(), body.alias("body"))
 
 
-def document_key() -> Column:
-    """The key under which an invoice's document goes to the outbox."""
-    return fill(INVOICE_NUMBER).alias("message_key")
+def document_id() -> list[Column]:
+    """The id under which an invoice's document goes to the outbox."""
+    return invoice_message_id(INVOICE_NUMBER)
 
 
 def _headers(invoices: DataFrame) -> DataFrame:
     return invoices.select(
         "invoice_id",
+        "attempt",
         "booking_id",
         "billing_cycle",
         fill(INVOICE_NUMBER).alias("invoice_number"),

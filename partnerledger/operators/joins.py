@@ -7,16 +7,17 @@ would silently give up. ``lookup`` rules those cases out. That costs the reuse o
 pushdown of filters on the key, so rows that are unique on the key take a plain join instead.
 """
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.operators.rows import split, stack
 
-ID_RANGE_BITS = 5
+# The most keys that are fetched and handed to a scan, and the most bytes of one. Testing more against every
+# Bloom filter would cost as much as reading the rows.
+MAX_LISTED_KEYS, MAX_KEY_BYTES = 2000, 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,18 +57,18 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(table, keys.distinct())
 
 
-def near_ids(ids: DataFrame) -> Column:
-    """A test that every value of the one column of ``ids`` passes, and that lets a scan skip files and pages with none.
+def fetched(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``narrowed`` by one column of ids or texts, reading as little of the table as its files allow.
 
-    It lists the lowest and highest id in each of up to 33 stretches of equal width, and only those are fetched.
+    A few keys become a list in the scan's filter. Parquet then skips every row group whose Bloom filter,
+    dictionary or range has none of them, however scattered they are. More keys take one scan and a join.
     """
-    column = F.col(*ids.columns)
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    if lowest is None:
-        return F.lit(False)
-    stretch = F.shiftright(column, max((highest - lowest).bit_length() - ID_RANGE_BITS, 0))
-    ranges = ids.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()
-    return reduce(or_, (column.between(first, last) for _, first, last in sorted(ranges)))
+    (name,) = keys.columns
+    bounded = F.when(F.octet_length(F.col(name).cast("string")) <= MAX_KEY_BYTES, F.col(name))
+    listed = [key for (key,) in keys.dropna().select(bounded).distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS or None in listed:
+        return narrowed(table, keys)
+    return table.where(f"{name} IN ({', '.join(map(_literal, listed))})" if listed else "false")
 
 
 def spanning(table: DataFrame, values: DataFrame) -> DataFrame:
@@ -96,3 +97,10 @@ def with_contact(rows: DataFrame, partners: DataFrame, how: str = "inner") -> Da
 def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer connects to an earlier shuffle."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def _literal(key: int | str) -> str:
+    """SQL for a key. Texts come from outside, so any but the plainest is written in hex."""
+    if isinstance(key, int):
+        return f"{key}L"
+    return f"'{key}'" if re.fullmatch(r"[A-Za-z0-9_-]*", key) else f"string(X'{key.encode().hex()}')"

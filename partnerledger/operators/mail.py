@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import long_date
 from partnerledger.functions.parts import part_numbers, part_text
 from partnerledger.functions.text import escape_html, fill, first_label
+from partnerledger.operators.attempts import invoice_message_id, message_id
 from partnerledger.policy import Policy
 
 # A placeholder in a stored template: <%= name %>.
@@ -50,8 +51,10 @@ def form_address(policy: Policy) -> Column:
     return F.concat(F.lit(policy.form_url), F.replace(F.url_encode("unique_token"), F.lit("+"), F.lit("%20")))
 
 
-def letters(rows: DataFrame, key: Column, subject: Column, content: Column, policy: Policy, *keep: str) -> DataFrame:
-    """HTML mails around ``content``, for rows that carry their partner's name and address.
+def letters(
+    rows: DataFrame, message: list[Column], subject: Column, content: Column, policy: Policy, *keep: str
+) -> DataFrame:
+    """HTML mails around ``content`` with the id ``message``, for rows that carry their partner's name and address.
 
     A row is a whole mail, or its ``page`` of ``page_count`` if it has those columns.
     """
@@ -64,7 +67,7 @@ def letters(rows: DataFrame, key: Column, subject: Column, content: Column, poli
         closing=fill(LETTER_END, office=office, sender=sender),
     )
     return rows.select(
-        key.alias("message_key"),
+        *message,
         "partner_id",
         *keep,
         F.col("partner_email").alias("recipient_email"),
@@ -77,29 +80,24 @@ def letters(rows: DataFrame, key: Column, subject: Column, content: Column, poli
 def invoice_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
     """The mail that tells a partner of its new invoice."""
     content = fill(INVOICE_TEXT, due=long_date("due_date"))
-    return letters(invoices, invoice_mail_key(), fill(INVOICE_SUBJECT), content, policy)
+    return letters(invoices, invoice_mail_id(), fill(INVOICE_SUBJECT), content, policy)
 
 
 def payment_link_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
     """The mail that takes a partner to the ``payment_url`` of an invoice that the provider has sent."""
     content = fill(PAYMENT_LINK_TEXT, due=long_date("due_date"), link=escape_html("payment_url"))
-    return letters(invoices, payment_link_key(), fill(INVOICE_SUBJECT), content, policy)
+    return letters(invoices, invoice_message_id("payment_link/{invoice_id}"), fill(INVOICE_SUBJECT), content, policy)
 
 
-def invoice_mail_key() -> Column:
-    return fill("invoice/{invoice_id}").alias("message_key")
-
-
-def payment_link_key() -> Column:
-    return fill("payment_link/{invoice_id}").alias("message_key")
+def invoice_mail_id() -> list[Column]:
+    return invoice_message_id("invoice/{invoice_id}")
 
 
 def form_reminder_mails(forms: DataFrame, policy: Policy) -> DataFrame:
     """The mail that asks for an unanswered form, with its link and ``deadline_text``."""
     content = fill(REMINDER_TEXT, link=escape_html(form_address(policy)))
-    return letters(
-        forms, fill("form_reminder/{partner_id}/{report_month}/{form_id}"), fill(REMINDER_SUBJECT), content, policy
-    )
+    message = message_id(fill("form_reminder/{partner_id}/{report_month}/{form_id}"), "report_month")
+    return letters(forms, message, fill(REMINDER_SUBJECT), content, policy)
 
 
 def render_templates(occasions: DataFrame, templates: DataFrame, about: str, **values: Column) -> DataFrame:

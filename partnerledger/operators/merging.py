@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerledger.operators.joins import unpinned
 from partnerledger.operators.requests import REQUEST_ORDER
 from partnerledger.operators.rows import last_per_key
 
@@ -19,7 +20,8 @@ def apply_edits(table: DataFrame, edits: DataFrame, key: str, columns: Sequence[
     packed = edits.select(key, F.struct("deleted", *columns, F.col("received_at").alias("updated_at")).alias("edit"))
     edit = F.col("edit")
     values = {name: F.when(edit.isNull(), F.col(name)).otherwise(edit[name]) for name in (*columns, "updated_at")}
-    return table.join(packed, key, "left").where(edit.isNull() | ~edit["deleted"]).withColumns(values).drop("edit")
+    joined = table.join(unpinned(packed, [key]), key, "left")
+    return joined.where(edit.isNull() | ~edit["deleted"]).withColumns(values).drop("edit")
 
 
 def apply_partial_edits(table: DataFrame, edits: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

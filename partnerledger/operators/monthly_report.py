@@ -10,6 +10,7 @@ from partnerledger.functions.dates import long_date, long_month, moment
 from partnerledger.functions.money import or_zero, sum_if
 from partnerledger.functions.parts import part_numbers, part_text, unclosed_json
 from partnerledger.functions.text import escape_html, fill, first_label
+from partnerledger.operators.attempts import message_id
 from partnerledger.operators.joins import lookup, matching
 from partnerledger.operators.mail import form_address, letters
 from partnerledger.operators.ordering import paginate, whole_lists
@@ -169,7 +170,8 @@ def report_mails(pages: DataFrame, today: date, policy: Policy) -> DataFrame:
         table("upcoming", "Upcoming bookings", F.lit("")),
         closing="",
     )
-    return letters(pages, fill("report/{report_month}/{partner_id}"), F.col("subject"), content, policy, "report_month")
+    message = message_id(fill("report/{report_month}/{partner_id}"), "report_month")
+    return letters(pages, message, F.col("subject"), content, policy, "report_month")
 
 
 def report_documents(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers, running totals, runs and pages within groups of any size.
+"""Row numbers, running totals, runs, carried values and pages within groups of any size.
 
 A plain window sorts a whole group in one task. Here the rows are range-partitioned by group and
 order, which cuts a large group into slices of even size. Each slice is worked on alone, and one
@@ -77,6 +77,32 @@ def number_runs(rows: DataFrame, by: Sequence[str], order: Order, compare: Seque
     return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_row", "_shift")
 
 
+def carry_forward(
+    rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str], name: str, **following: str
+) -> DataFrame:
+    """Fill the nulls in ``columns`` with the group's last value before them, and number its rows from 1 as ``name``.
+
+    Each keyword adds that column's value in the group's next row, where it must not be null.
+    """
+    cut = _slices(rows, by, order)
+    lasts = (F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_row"))).alias(column) for column in columns)
+    firsts = (F.min_by(column, "_row").alias(added) for added, column in following.items())
+    spans = cut.groupBy(*by, "_slice").agg(F.count("*").alias(name), *lasts, *firsts)
+    earlier = _across(by).rowsBetween(Window.unboundedPreceding, -1)
+    around = F.struct(
+        (F.sum(name).over(_across(by)) - F.col(name)).alias(name),
+        *(F.last(column, ignorenulls=True).over(earlier).alias(column) for column in columns),
+        *(F.lead(added).over(_across(by)).alias(added) for added in following),
+    )
+    in_slice, outside = Window.partitionBy(*by, "_slice").orderBy("_row"), F.col("_around")
+    inside = {column: F.last(column, ignorenulls=True).over(_within(by)) for column in columns}
+    inside |= {added: F.lead(column).over(in_slice) for added, column in following.items()}
+    values = {column: F.coalesce(value, outside[column]) for column, value in inside.items()}
+    joined = cut.join(spans.select(*by, "_slice", around.alias("_around")), [*by, "_slice"])
+    filled = joined.withColumns(values | {name: outside[name] + F.row_number().over(in_slice)})
+    return filled.drop("_slice", "_row", "_around")
+
+
 def paginate(
     rows: DataFrame,
     by: Sequence[str],
@@ -88,8 +114,8 @@ def paginate(
     """Gather each group's rows into pages of at most ``page_size`` items, in ascending order, dropping none.
 
     Returns the group columns, ``page``, ``page_count``, the group's ``item_count`` and ``items``.
-    The groups are counted first, unless ``sizes`` has each one's ``count``, and only those that
-    overflow a page pay for being numbered.
+    The groups are counted first, unless ``sizes`` has each one's ``count`` or more, and only those
+    that overflow a page pay for being numbered.
     """
 
     def single_pages(short: DataFrame) -> DataFrame:
@@ -97,9 +123,10 @@ def paginate(
         return gathered.selectExpr("*", "1L AS page", "1L AS page_count")
 
     sizes = rows.groupBy(*by).count() if sizes is None else sizes
-    overflowing = materialize(sizes.where(F.col("count") > page_size).select(*by))
+    overflowing = sizes.where(F.col("count") > page_size).select(*by)
     if overflowing.isEmpty():
         return single_pages(rows)
+    overflowing = materialize(overflowing)
     long = matching(rows, overflowing).select(*by, *order, item.alias("_item"))
     numbered = number_rows(long, by, order, "_position", "item_count").selectExpr(
         "*", f"(_position - 1) div {page_size} + 1 AS page", f"(item_count - 1) div {page_size} + 1 AS page_count"

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import moment
 from partnerledger.functions.json_fields import with_fields
 from partnerledger.functions.money import MONEY
-from partnerledger.functions.text import read_decimal
+from partnerledger.functions.text import first_label, read_decimal
 
 # The provider's event format, and its names for a payment.
 EVENT_BODY = "struct<event_type: string, resource: struct<id: string, status: string, amount: struct<value: string>>>"
 PAID_EVENT = "INVOICING.INVOICE.PAID"
 PAID_STATUS = "PAID"
 
+# A delivery as the web server logs it, one to a line.
+DELIVERY_LINE = f"struct<event_id: string, received_at: string, payload: {EVENT_BODY}>"
+
 
 def read_events(deliveries: DataFrame) -> DataFrame:
     """The deliveries with the values of their bodies. Works on streams too."""
@@ -28,6 +31,24 @@ def read_events(deliveries: DataFrame) -> DataFrame:
     return with_fields(deliveries, EVENT_BODY).withColumns(values).drop("fields")
 
 
+def read_delivery_lines(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``event_id``, ``received_at``, ``external_invoice_id`` and ``outcome``, on streams too.
+
+    A line is ``broken`` unless it is one JSON object with an object as its payload; then nothing is read
+    from it. A payment has no outcome yet, and any other delivery is ``ignored``.
+    """
+    delivery = F.when(F.col("fields.payload").isNotNull(), F.col("fields"))
+    values = {
+        "event_id": delivery["event_id"],
+        "received_at": delivery["received_at"].try_cast("timestamp_ntz"),
+        "event_type": F.col("fields.payload.event_type"),
+        "external_invoice_id": F.col("fields.payload.resource.id"),
+    }
+    parsed = with_fields(lines.withColumnRenamed("line", "body"), DELIVERY_LINE).withColumns(values)
+    judged = parsed.withColumn("outcome", first_label(broken=delivery.isNull(), ignored=~is_payment()))
+    return judged.withColumnRenamed("body", "line").drop("fields", "event_type")
+
+
 def is_payment() -> Column:
     """A delivery that reports the payment of some invoice."""
     return F.col("event_type").eqNullSafe(PAID_EVENT) & F.col("external_invoice_id").isNotNull()

@@ -6,11 +6,11 @@ A posted form is a flat JSON map whose keys carry booking ids: ``status_17``, ``
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerledger.functions.json_fields import with_fields
+from partnerledger.functions.json_fields import as_decimal, as_type, with_elements, with_fields
 from partnerledger.functions.money import MONEY
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import blank_to_null, first_label, read_date, read_decimal
-from partnerledger.operators.joins import lookup, matching, narrowed, near_ids
+from partnerledger.operators.joins import lookup, matching, narrowed, unpinned
 from partnerledger.operators.ordering import running_totals
 from partnerledger.operators.requests import REQUEST_ORDER
 from partnerledger.operators.rows import first_per_key, stack
@@ -79,15 +79,15 @@ def read_answers(requests: DataFrame) -> DataFrame:
     )
 
 
-def check_verdicts(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The verdicts in the given submissions, with a ``reason`` unless the booking is that partner's own.
+def read_verdicts(submissions: DataFrame) -> DataFrame:
+    """The verdicts in some accepted submissions, as a written table."""
+    return materialize(read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable"))
 
-    Each also gets its booking's ``service_date``, which tells where that is stored.
-    """
-    verdicts = materialize(read_answers(submissions.select(*REQUEST_ORDER, "partner_id", "body")).where("actionable"))
-    named = verdicts.select("booking_id")
-    owners = narrowed(bookings.where(near_ids(named)), named)
-    owners = owners.select("booking_id", "service_date", F.col("partner_id").alias("owner"))
+
+def check_verdicts(verdicts: DataFrame, bookings: DataFrame, *carried: Column) -> DataFrame:
+    """The verdicts with a ``reason`` unless the booking is that partner's own, and the ``carried`` values of it."""
+    owners = narrowed(bookings, verdicts.select("booking_id"))
+    owners = owners.select("booking_id", F.col("partner_id").alias("owner"), *carried)
     refusal = first_label(
         unknown_booking=F.col("owner").isNull(), foreign_booking=F.col("owner") != F.col("partner_id")
     )
@@ -98,7 +98,8 @@ def apply_verdicts(bookings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The bookings after their verdicts, with ``verdict_count``.
 
     Applying verdicts in order leaves in each column what the last verdict that writes it has
-    written, so one aggregate per booking does the work of the whole sequence.
+    written, so one aggregate per booking does the work of the whole sequence. It is unpinned, or
+    Spark would shuffle bucketed bookings to match its partitions instead of the other way round.
     """
 
     def last(condition: Column, *values: Column | str) -> Column:
@@ -122,7 +123,7 @@ def apply_verdicts(bookings: DataFrame, verdicts: DataFrame) -> DataFrame:
         column: F.when(F.col(effect).isNull(), F.col(column)).otherwise(F.col(effect)[field])
         for column, (effect, field) in written_by.items()
     }
-    changed = bookings.join(effects, "booking_id", "left").withColumns(values)
+    changed = bookings.join(unpinned(effects, ["booking_id"]), "booking_id", "left").withColumns(values)
     return changed.select(*bookings.columns, F.coalesce("verdict_count", F.lit(0)).alias("verdict_count"))
 
 
@@ -152,6 +153,28 @@ def close_forms(forms: DataFrame, accepted: DataFrame, verdicts: DataFrame) -> D
     return forms.join(answers, "unique_token", "left").withColumns(closed).select(*forms.columns)
 
 
+def declarations(forms: DataFrame) -> DataFrame:
+    """What submitted forms hold: each verdict with its form's columns and its ``position`` in the list.
+
+    A form whose data is no JSON array declares nothing, nor does an element without a whole number as
+    its id or without a verdict. An unreadable revenue or date is null.
+    """
+
+    def field(name: str) -> Column:
+        return F.try_variant_get("element", f"$.{name}", "variant")
+
+    status = as_type(field("status"), "string")
+    elements = with_elements(forms.where(status_is("submitted")).drop("status"), "form_data")
+    return elements.where((F.schema_of_variant(field("id")) == "BIGINT") & status.isin(*VERDICTS)).withColumns(
+        {
+            "booking_id": as_type(field("id"), "bigint"),
+            "declared_status": status,
+            "declared_revenue": F.when(status == "completed", as_decimal(field("final_revenue"), MONEY)),
+            "declared_date": F.when(status == "rescheduled", read_date(as_type(field("rescheduled_date"), "string"))),
+        }
+    ).drop("element")
+
+
 def billing_moments(candidates: DataFrame, submissions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each partner's first submission after which some candidate is completed and none of those lacks revenue.
 

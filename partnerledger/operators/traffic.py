@@ -1,11 +1,14 @@
 """From uploaded CSV files to monthly traffic figures."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerledger.functions.csv_text import field_value, leading_integer, split_fields, split_records
 from partnerledger.functions.json_fields import with_computed
 from partnerledger.functions.text import first_label
+from partnerledger.operators.csv_records import find_records
 from partnerledger.operators.joins import lacking, lookup
 from partnerledger.operators.rows import first_per_key, last_per_key, named, split, stack
 from partnerledger.sources.scratch import materialize
@@ -39,10 +42,37 @@ def cut_uploads(uploads: DataFrame, chunk_size: int = RECORDS_PER_CHUNK) -> Data
     return headed.select(*UPLOAD_COLUMNS, "header", F.inline(chunks))
 
 
+def spread(chunks: DataFrame) -> DataFrame:
+    """Share out the chunks of ``cut_uploads``, which lie in the task that has read their file."""
+    return chunks.repartition("upload_id", "first_record")
+
+
+def cut_files(
+    listed: DataFrame, lines: DataFrame, report_month: date, chunk_size: int = RECORDS_PER_CHUNK
+) -> DataFrame:
+    """The chunks of ``cut_uploads`` from ``read_csv_lines``, without a file ever being in one place.
+
+    A file's id follows from its name, month and content, so it is recognized when it comes again. It
+    counts as uploaded when it was last changed. One found malformed already gets a lone quote as its header.
+    """
+    found, month = find_records(lines, chunk_size), F.lit(report_month)
+    uploads = listed.join(found.files, "filename", "left").select(
+        F.xxhash64("filename", month, "digest").alias("upload_id"),
+        "filename",
+        month.alias("report_month"),
+        F.lit(None).cast("string").alias("uploaded_by"),
+        F.col("changed_at").alias("uploaded_at"),
+        F.when(F.col("malformed"), '"').otherwise(F.coalesce("header", F.lit(""))).alias("header"),
+        (~F.col("malformed") & (F.col("record_count") > 0)).alias("has_chunks"),
+    )
+    filled, bare = split(materialize(uploads), F.col("has_chunks"))
+    empty_chunk = {"first_record": F.lit(1), "records": F.array().cast("array<string>")}
+    return stack(lookup(found.chunks, filled, "filename"), bare.withColumns(empty_chunk)).drop("has_chunks")
+
+
 def read_records(chunks: DataFrame) -> DataFrame:
     """One row per record of each sound chunk, and one row without ``record_number`` per faulty chunk."""
-    spread = chunks.repartition("upload_id", "first_record")
-    parsed = with_computed(spread, "header", F.transform(split_fields(F.col("header")), field_value))
+    parsed = with_computed(chunks, "header", F.transform(split_fields(F.col("header")), field_value))
     parsed = with_computed(parsed, "records", F.transform("records", split_fields))
     header, records = F.col("header"), F.col("records")
     ragged = F.exists(records, lambda record: record.isNull() | (F.size(record) != F.size(header)))
@@ -105,7 +135,7 @@ def winning_records(checked: DataFrame, origins: DataFrame) -> DataFrame:
     holders = origins.select(*PARTNER_MONTH, F.struct(*UPLOAD_ORDER).alias("holder"))
     compared = last.join(holders, PARTNER_MONTH, "left").withColumn("first_upload", F.col("holder").isNull())
     newest = F.col("first_upload") | (F.struct(*UPLOAD_ORDER) >= F.col("holder"))
-    return compared.where(newest).drop("holder", "record_number")
+    return compared.where(newest).drop("holder")
 
 
 def merge_counts(stored: DataFrame, winners: DataFrame) -> DataFrame:

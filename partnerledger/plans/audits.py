@@ -16,7 +16,8 @@ from partnerledger.operators.figures import completed_totals
 from partnerledger.operators.joins import flagged, lookup, matching
 from partnerledger.operators.ordering import paginate, whole_lists
 from partnerledger.operators.payments import is_payment, read_events
-from partnerledger.operators.rows import named, stack
+from partnerledger.operators.rows import last_per_key, named, stack
+from partnerledger.operators.submissions import declarations
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize
@@ -91,6 +92,30 @@ def billing_adjustments(spark: SparkSession, data_dir: str, *, policy: Policy =
     )
 
 
+def declared_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What partners last declared of their bookings on their forms, wherever the booking now says otherwise.
+
+    This settles a dispute over commission. Of several declarations the latest counts, by the form's time
+    and token and then its list. The ``finding`` is the first that applies of ``booking_missing`` (or it
+    is another partner's), ``status_changed``, ``revenue_changed`` and ``date_changed``.
+    """
+    tables, key = open_tables(spark, data_dir), ["partner_id", "booking_id"]
+    columns = ("partner_id", "form_id", "submitted_date", "unique_token", "status", "form_data")
+    declared = declarations(tables["verification_forms"].select(*columns))
+    latest = last_per_key(declared, key, ["submitted_date", "unique_token", "position"])
+    stored = ("status", "final_net_revenue", "rescheduled_date")
+    compared = latest.join(tables["bookings"].select(*key, *stored, F.lit(True).alias("found")), key, "left")
+    finding = first_label(
+        booking_missing=F.col("found").isNull(),
+        status_changed=F.expr("status IS DISTINCT FROM declared_status"),
+        revenue_changed=status_is("completed") & F.expr("final_net_revenue IS DISTINCT FROM declared_revenue"),
+        date_changed=status_is("rescheduled") & F.expr("rescheduled_date IS DISTINCT FROM declared_date"),
+    )
+    return compared.where(finding.isNotNull()).select(
+        *key, "form_id", finding.alias("finding"), "declared_status", "declared_revenue", "declared_date", *stored
+    )
+
+
 def commission_formula_gaps(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
     """Per partner, what billing would charge beside what the status board, the trend and the ranking show."""
     tables = open_tables(spark, data_dir)

@@ -13,7 +13,13 @@ from partnerledger.operators.joins import lookup, matching, with_contact
 from partnerledger.operators.monthly_report import BOOKING_ORDER
 from partnerledger.operators.ordering import number_rows
 from partnerledger.operators.requests import distinct_requests, is_accepted, on_route
-from partnerledger.operators.submissions import check_submissions, check_verdicts, forms_and_bookings, read_answers
+from partnerledger.operators.submissions import (
+    check_submissions,
+    check_verdicts,
+    forms_and_bookings,
+    read_answers,
+    read_verdicts,
+)
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
@@ -121,7 +127,7 @@ def submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     posted = distinct_requests(requests, "form_submit")
     checked = materialize(check_submissions(posted, tables["verification_forms"]))
     kinds = {"applied_count": None, "foreign_count": "foreign_booking", "unknown_count": "unknown_booking"}
-    counts = check_verdicts(checked.where(is_accepted()), tables["bookings"]).groupBy("request_id").agg(
+    counts = check_verdicts(read_verdicts(checked.where(is_accepted())), tables["bookings"]).groupBy("request_id").agg(
         *(F.count_if(F.col("reason").eqNullSafe(reason)).alias(name) for name, reason in kinds.items())
     )
     return checked.join(counts, "request_id", "left").select(

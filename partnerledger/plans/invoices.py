@@ -13,11 +13,10 @@ from partnerledger.functions.text import all_labels, mentions
 from partnerledger.operators.billing import decide_bills, price_bookings
 from partnerledger.operators.charges import detailed_invoices
 from partnerledger.operators.documents import LINE_ORDER
-from partnerledger.operators.joins import flagged, matching, sparse_lookup, with_contact
+from partnerledger.operators.joins import fetched, flagged, matching, sparse_lookup, with_contact
 from partnerledger.operators.ordering import number_all, number_rows, paginate, whole_lists
 from partnerledger.operators.rows import stack, where_equal
 from partnerledger.policy import STANDARD, TODAY, Policy
-from partnerledger.sources.scratch import materialize
 from partnerledger.sources.tables import open_tables
 
 
@@ -80,10 +79,10 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     consolidated = tables["invoices"].where(rules.is_consolidated())
-    guests = tables["invoice_line_items"].groupBy("invoice_id", "guest_name").agg(F.count("*").alias("lines"))
-    guests = materialize(matching(guests, consolidated.select("invoice_id")))
-    counts = guests.groupBy("invoice_id").agg(F.sum("lines").alias("line_count"))
-    names = whole_lists(paginate(guests, ["invoice_id"], ["guest_name"], F.col("guest_name")))
+    lines = tables["invoice_line_items"]
+    counts = lines.groupBy("invoice_id").count()
+    guests = matching(lines.select("invoice_id", "guest_name"), consolidated.select("invoice_id")).distinct()
+    names = whole_lists(paginate(guests, ["invoice_id"], ["guest_name"], F.col("guest_name"), sizes=counts))
     described = consolidated.join(counts, "invoice_id", "left").join(names, "invoice_id", "left")
     return with_contact(described, tables["partners"]).select(
         "invoice_id",
@@ -97,7 +96,7 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "sent_date",
         "paid_date",
         "external_invoice_id",
-        F.coalesce("line_count", F.lit(0)).alias("line_item_count"),
+        F.coalesce("count", F.lit(0)).alias("line_item_count"),
         F.array_join("items", ", ").alias("guest_names"),
     )
 
@@ -128,14 +127,20 @@ def invoice_search(spark: SparkSession, data_dir: str, *, search: str = "VEL", t
     )
 
 
-def invoice_line_view(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
-    """The lines of every invoice. One without lines gets a single line, estimated from the standard rate."""
+def invoice_line_view(
+    spark: SparkSession, data_dir: str, *, invoice_id: int | None = None, policy: Policy = STANDARD
+) -> DataFrame:
+    """The lines of every invoice, or of one. An invoice without any gets one line, estimated from the standard rate.
+
+    An ``invoice_id`` reaches the scans of invoices and lines, and that invoice's booking the scan of bookings.
+    """
     tables = open_tables(spark, data_dir)
-    invoices, lines = tables["invoices"], tables["invoice_line_items"]
+    invoices, lines = (where_equal(tables[name], invoice_id=invoice_id) for name in ("invoices", "invoice_line_items"))
+    bookings = tables["bookings"] if invoice_id is None else fetched(tables["bookings"], invoices.select("booking_id"))
     shown = ("guest_name", "service_date", "revenue", "commission_type", "line_item_amount")
     stored = matching(lines.select("invoice_id", "booking_id", "line_item_id", *shown), invoices.select("invoice_id"))
     numbered = number_rows(stored, ["invoice_id"], LINE_ORDER, "line_number")
-    stays = tables["bookings"].select("booking_id", "guest_name", "service_date")
+    stays = bookings.select("booking_id", "guest_name", "service_date")
     lineless = invoices.join(lines.select("invoice_id").distinct(), "invoice_id", "left_anti")
     estimates = sparse_lookup(lineless, stays, "booking_id").select(
         "invoice_id",

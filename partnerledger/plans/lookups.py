@@ -12,7 +12,7 @@ from partnerledger.functions.text import first_label
 from partnerledger.operators.joins import lookup
 from partnerledger.operators.monthly_report import BOOKING_ORDER, LISTED
 from partnerledger.operators.ordering import number_rows
-from partnerledger.operators.rows import first_per_key, where_equal
+from partnerledger.operators.rows import first_per_key, stack, where_equal
 from partnerledger.operators.submissions import forms_and_bookings
 from partnerledger.operators.traffic import COUNTS
 from partnerledger.policy import STANDARD, TODAY, Policy
@@ -59,22 +59,31 @@ def partner_report_lookup(
 
 
 def form_token_lookup(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, token: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    token: str | None = None,
+    with_bookings: bool = False,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """What a form's link leads to, for one ``token`` or for all that forms have or requests have brought.
 
     The outcome is ``not_found``, ``already_submitted`` or ``open``. An open form comes with its partner,
-    its deadline and the number of bookings that it shows; ``form_window_bookings`` with the same token
-    lists them.
+    its deadline and the number of bookings that it shows. ``with_bookings`` gives one token's whole page:
+    its row once for each of those bookings, in date order and from the same commit, or once without any.
     """
+    if with_bookings and token is None:
+        raise ValueError("bookings are listed for one token; form_window_bookings lists those of all forms")
     tables = open_tables(spark, data_dir)
     forms, bookings = forms_and_bookings(tables["verification_forms"], tables["bookings"], token)
     if token is None:
         asked = tables["api_requests"].select("token").dropna().distinct()
     else:
         asked = spark.range(1).select(F.lit(token).alias("token"))
-    shown = bookings.where(rules.in_form_window(today)).groupBy("partner_id").count()
-    partners = tables["partners"].select("partner_id", "partner_name").join(shown, "partner_id", "left")
+    shown = bookings.where(rules.in_form_window(today)).select("partner_id", *LISTED, "status")
+    counts = shown.groupBy("partner_id").count()
+    partners = tables["partners"].select("partner_id", "partner_name").join(counts, "partner_id", "left")
     known = lookup(forms.withColumnRenamed("unique_token", "token"), partners, "partner_id", "left")
     outcome = first_label(not_found=F.col("partner_name").isNull(), already_submitted=status_is("submitted"))
     details = {
@@ -83,8 +92,14 @@ def form_token_lookup(
         "deadline_text": long_date(F.lit(today.replace(day=policy.deadline_day))),
         "booking_count": F.coalesce("count", F.lit(0)),
     }
-    return asked.join(known, "token", "full").select(
+    found = asked.join(known, "token", "full").select(
         "token",
         outcome.otherwise("open").alias("outcome"),
         *(F.when(outcome.isNull(), value).alias(name) for name, value in details.items()),
     )
+    if not with_bookings:
+        return found
+    listed = number_rows(shown, ["partner_id"], BOOKING_ORDER, "sort_position")
+    bare = found.where(F.coalesce("booking_count", F.lit(0)) == 0)
+    page = stack(lookup(listed, found, "partner_id"), bare)
+    return page.select(*found.columns, "sort_position", *LISTED, "status").orderBy("sort_position")

@@ -1,15 +1,11 @@
 """A Spark session for running the jobs."""
 
-import atexit
 from collections.abc import Mapping
-from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
-from partnerledger.sources.scratch import checkpoint_folder, is_local
-
 # Adaptive execution is what splits a hot join key. The larger cache keeps a stream from compiling the same
-# code for every batch, and a table's month folders are listed without a job. No result depends on any of this.
+# code for every batch, and a table's partitions are listed without a job. No result depends on any of this.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,13 +22,4 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("partnerledger").config(map={**SETTINGS, **(settings or {})})
-    return with_local_scratch((builder.master(master) if master else builder).getOrCreate())
-
-
-def with_local_scratch(spark: SparkSession) -> SparkSession:
-    """Give a local session that names no checkpoint folder a temporary one, which goes when the program ends."""
-    if is_local(spark) and not checkpoint_folder(spark):
-        folder = TemporaryDirectory(prefix="partnerledger-", ignore_cleanup_errors=True)
-        atexit.register(folder.cleanup)
-        spark.sparkContext.setCheckpointDir(folder.name)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()

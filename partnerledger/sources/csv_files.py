@@ -1,7 +1,6 @@
-"""CSV exports that read back without loss, and folders of uploaded CSV files."""
+"""CSV exports that read back without loss, and uploaded CSV files of any size."""
 
 import uuid
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partnerledger.sources import files
-from partnerledger.sources.scratch import materialize, scratch_folder
+from partnerledger.sources.scratch import scratch_folder
 
 COPY_PREFIX = "copy-"
 
@@ -38,36 +37,37 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_upload_folder(spark: SparkSession, folder: str, report_month: date) -> DataFrame:
-    """Every file of a folder whose name ends in ``.csv``, in any case, as a row of ``traffic_uploads``.
+def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """One file, or every file of a folder whose name ends in ``.csv`` in any case: their list and their lines.
 
-    A file's id follows from its name, month and content, so it is recognized when it comes again.
-    ``uploaded_at`` is the time of its last change, in UTC.
+    The list has each ``filename`` and ``changed_at``, in UTC. Each ``line`` has its ``filename``, the offset
+    of the ``block`` that one task has read, and a ``position`` that rises through that block. Plain lines,
+    unlike CSV records, can be found from any point of a file, so a large one is read by many tasks.
 
-    Spark passes over empty files and those it takes for hidden, so the folder is listed here. Empty
-    files get their row from the list, and hidden ones are read from a copy under another name.
+    Spark passes over empty files and those it takes for hidden. So the list is made here, and hidden
+    files are read from a copy under another name.
     """
-    listed = [entry for entry in files.entries(spark, folder) if entry.is_file and entry.name.lower().endswith(".csv")]
-    contents = [_contents(spark, folder, name_from=1)]
+    listed = [entry for entry in files.entries(spark, path) if entry.is_file]
+    if files.is_folder(spark, path):
+        folder, pattern = path, "[!_.]*.[cC][sS][vV]"
+        listed = [entry for entry in listed if entry.name.lower().endswith(".csv")]
+    else:
+        folder, pattern = files.qualified(spark, path).rpartition("/")[0], "[!_.]*"
+    lines = [_lines(spark, path, pattern, name_from=1)]
     if hidden := [entry.name for entry in listed if entry.name.startswith(("_", "."))]:
         copies = scratch_folder(spark)
         for name in hidden:
             files.copy(spark, f"{folder}/{name}", f"{copies}/{COPY_PREFIX}{name}")
-        contents.append(_contents(spark, copies, name_from=len(COPY_PREFIX) + 1))
+        lines.append(_lines(spark, copies, "*", name_from=len(COPY_PREFIX) + 1))
     entries = spark.createDataFrame(listed, "filename string, is_file boolean, size bigint, changed_at timestamp_ntz")
-    empty = entries.where("size = 0").select("filename", F.lit(b"").alias("content"))
-    month = F.lit(report_month)
-    return reduce(DataFrame.union, contents, empty).join(materialize(entries), "filename").select(
-        F.xxhash64("filename", month, "content").alias("upload_id"),
-        "filename",
-        month.alias("report_month"),
-        F.lit(None).cast("string").alias("uploaded_by"),
-        F.col("changed_at").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_data"),
-    )
+    return entries.select("filename", "changed_at"), reduce(DataFrame.union, lines)
 
 
-def _contents(spark: SparkSession, folder: str, name_from: int) -> DataFrame:
+def _lines(spark: SparkSession, path: str, pattern: str, name_from: int) -> DataFrame:
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    visible = spark.read.load(folder, format="binaryFile", pathGlobFilter="[!_.]*.[cC][sS][vV]")
-    return visible.select(F.substr(name, F.lit(name_from)).alias("filename"), "content")
+    return spark.read.text(files.literal(path), lineSep="\n", pathGlobFilter=pattern).select(
+        F.substr(name, F.lit(name_from)).alias("filename"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.make_valid_utf8("value").alias("line"),
+    )

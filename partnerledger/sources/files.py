@@ -1,6 +1,7 @@
 """The few file operations that Spark has no call for, on whichever file system a path names."""
 
 import os
+import re
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -34,8 +35,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def literal(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """What a folder holds, hidden files included."""
+    """What a folder holds, hidden files included. A file lists itself."""
     system, location = resolve(spark, folder)
     return [
         Entry(

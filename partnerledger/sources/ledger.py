@@ -13,14 +13,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from partnerledger.sources import files
+from partnerledger.sources import files, filing
+from partnerledger.sources.filing import PERIOD, SECTION
 from partnerledger.sources.schemas import FOREIGN_KEYS, LOOSE_KEYS, TABLES
 from partnerledger.sources.scratch import new_folder
 from partnerledger.sources.tables import Layout, Tables, latest_version, manifest_path, open_tables, read_manifest
@@ -28,7 +28,6 @@ from partnerledger.sources.tables import Layout, Tables, latest_version, manifes
 # A table's added or changed rows are gathered into one folder once they fill this many.
 MAX_FOLDERS = 16
 PARALLEL_WRITES = 8
-MONTH = "month"
 
 
 class CommitConflict(FileExistsError):
@@ -51,6 +50,10 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def tables_at(self, version: int) -> Tables:
+        """The tables as an earlier commit left them."""
+        return Tables(self.spark, read_manifest(self.spark, self.folder, version))
+
     @contextmanager
     def commit(self, job: str) -> Iterator["Commit"]:
         """Collect a job's writes and publish them when the block ends without an error."""
@@ -94,6 +97,7 @@ class Commit:
 
     def __init__(self, ledger: Ledger, job: str, pool: ThreadPoolExecutor):
         self.spark = ledger.spark
+        self.ledger = ledger
         self.before = ledger.tables
         version = self.before.manifest.version + 1
         self.manifest = replace(copy.deepcopy(self.before.manifest), version=version, job=job, outbox={})
@@ -107,40 +111,53 @@ class Commit:
         return self.before[name]
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Write the whole table anew."""
-        self._store(table, rows, [], [])
+        """Write the whole table anew, in as many buckets as its size now calls for."""
+        rows = self._conform(table, rows)
+        buckets = filing.bucket_count(self.spark, table, self.before.layout(table).folders)
+        self._file(table, filing.into_buckets(rows, table, buckets), Layout(_columns(rows), buckets=buckets))
 
     def rewrite(
         self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> Callable[[], DataFrame]:
-        """Apply ``change`` to the months that the rows of ``touched`` lie in. The others are neither read nor written.
+        """Apply ``change`` to a bucketed table's periods that ``touched`` names in its ``period``, and to no others.
 
-        Rows not yet filed under a month go through ``change`` too. Once the commit is over, the returned
-        function reads the whole table, with any columns that ``change`` added, which are null elsewhere.
+        If ``change`` joins on the table's key, filed rows go from their buckets into the new ones without
+        a shuffle. Rows not yet filed go through it too. Once the commit is over, the returned function
+        reads the whole table, with any columns that ``change`` added, which are null elsewhere.
         """
         layout = self.before.layout(table)
-        months = tuple(f"/{MONTH}={month}" for (month,) in touched.select(_month(table)).distinct().collect())
-        kept = [] if layout.changes else [part for part in layout.parts if is_month(part) and not part.endswith(months)]
-        before = self.before.read(table, [part for part in layout.parts if part not in kept])
-        after = change(before)
-        path, schema = self._store(table, after, kept, [name for name in after.columns if name not in before.columns])
+        reopened = layout.filed() and layout.filed(self._periods_to_rewrite(table, touched))
+        kept = [part for part in layout.filed() if part not in reopened]
+        buckets = layout.buckets or filing.bucket_count(self.spark, table, layout.folders)
+        loose = self.before.read(table, layout.loose)
+        filed = (self.before.in_buckets(table, part) for part in reopened)
+        after = reduce(DataFrame.union, map(change, [filing.into_buckets(loose, table, buckets), *filed]))
+        further = [name for name in after.columns if name not in loose.columns]
+        after = self._conform(table, after, *further)
+        path = self._file(table, after, Layout(_columns(after.drop(*further)), list(kept), buckets=buckets))
 
         def read_back() -> DataFrame:
-            written = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-            return written.unionByName(self.before.read(table, kept), allowMissingColumns=True) if kept else written
+            written = self.spark.read.schema(after.schema).parquet(path, recursiveFileLookup=True)
+            return written.unionByName(self.before.scan(table, kept), allowMissingColumns=True) if kept else written
 
         return read_back
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows whose keys the table has never held, without rewriting the others."""
-        rows, layout = self._conform(table, rows), self.before.layout(table)
-        parts = layout.parts
-        if len(added := [part for part in parts[1:] if not is_month(part)]) >= MAX_FOLDERS:
+        """Add rows whose keys the table has never held, without rewriting the others.
+
+        Those of a bucketed table stay loose until its next rewrite.
+        """
+        rows, layout, laid_out = self._conform(table, rows), self.before.layout(table), filing.filing_of(table)
+        parts = list(layout.parts)
+        if laid_out.period and not laid_out.bucket_column:
+            self._file(table, rows, replace(layout, columns=_columns(rows), parts=parts))
+            return
+        if len(added := [part for part in layout.loose if part != parts[0]]) >= MAX_FOLDERS:
             parts = [part for part in parts if part not in added]
             rows = rows.union(self.spark.read.schema(rows.schema).parquet(*added))
             rows = rows.repartitionByRange(*(TABLES[table].key or rows.columns))
-        written = self._write(table, rows.write.parquet)
-        self.manifest.tables[table] = Layout(_columns(rows), [*parts, written], layout.changes)
+        written = self._write(table, partial(filing.write_loose, rows, table))
+        self.manifest.tables[table] = replace(layout, columns=_columns(rows), parts=[*parts, written])
 
     def merge(self, table: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows`` by key and drop the other keys in ``remove``, writing only those."""
@@ -152,8 +169,9 @@ class Commit:
         if len(folders) >= MAX_FOLDERS:
             earlier = self.before.changes(table).drop("_sequence").join(changes, key, "left_anti")
             folders, changes = [], changes.unionByName(earlier).repartitionByRange(*key)
-        written = self._write(table, changes.withColumn("_sequence", F.lit(len(folders))).write.parquet)
-        self.manifest.tables[table] = Layout(_columns(rows), layout.parts, [*folders, written])
+        numbered = changes.withColumn("_sequence", F.lit(len(folders)))
+        written = self._write(table, partial(filing.write_loose, numbered, table))
+        self.manifest.tables[table] = replace(layout, columns=_columns(rows), changes=[*folders, written])
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, which takes the place of any earlier export of that name."""
@@ -169,23 +187,29 @@ class Commit:
         """Queue messages as JSON lines under ``outbox/<channel>``, visible once the tables are.
 
         A row holds a message's ``body``, or its ``part`` of ``part_count``. The folder ``kind=message``
-        gets one line a message with its other columns, and ``kind=part`` the bodies. A ``message_key``
-        that the channel has carried before is left out, so none is sent twice.
+        gets one line a message with its other columns, and ``kind=part`` the bodies. Messages that are
+        not ``unposted`` are left out, so none is sent twice, and the others are added to ``outbox_log``.
         """
-        lines = {channel: _outbox_lines(self.unposted(channel, rows)) for channel, rows in channels.items()}
-        for channel, rows in lines.items():
-            self.manifest.outbox[channel] = self._write(f"outbox-{channel}", rows.write.partitionBy("kind").json)
-        for write in self.writes[-len(lines) :]:
-            write.result()
-        written = self.spark.read.schema("message_key string, kind string").json
-        keys = [
-            written(self.manifest.outbox[channel]).where("kind = 'message'").withColumn("channel", F.lit(channel))
-            for channel in lines
-        ]
-        self.append("outbox_log", reduce(DataFrame.union, keys))
+        logged = []
+        for channel, messages in channels.items():
+            if "part" not in messages.columns:
+                messages = messages.withColumns({"part": F.lit(1), "part_count": F.lit(1)})
+            fresh = self.unposted(channel, messages)
+            lines = _outbox_lines(fresh.drop("message_month"))
+            self.manifest.outbox[channel] = self._write(f"outbox-{channel}", lines.write.partitionBy("kind").json)
+            keys = fresh.where("part = 1").select("message_key", "message_month")
+            logged.append(keys.withColumn("channel", F.lit(channel)))
+        self.append("outbox_log", reduce(DataFrame.union, logged))
 
     def unposted(self, channel: str, messages: DataFrame) -> DataFrame:
-        return messages.join(self["outbox_log"].where(F.col("channel") == channel), "message_key", "left_anti")
+        """The messages whose ``message_key`` the channel has never carried.
+
+        Only the log's partitions for this channel and each ``message_month`` are read.
+        """
+        if not self.before.layout("outbox_log").parts:
+            return messages
+        log = self.before.in_periods("outbox_log", _distinct_periods(messages.select(filing.period("outbox_log"))))
+        return messages.join(log.where(F.col(SECTION) == channel), "message_key", "left_anti")
 
     def prepare_ids(self, *tables: str) -> None:
         """Start searching for the highest id of each table for which this ledger has not given out any yet."""
@@ -214,27 +238,20 @@ class Commit:
         empty = self.spark.read.schema(self.before.layout(table).columns).parquet().limit(0)
         return empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns, *further)
 
-    def _store(self, table: str, rows: DataFrame, kept: list[str], further: list[str]) -> tuple[str, StructType]:
-        """Make ``rows`` and the ``kept`` folders the table. ``further`` columns are written but not declared.
-
-        The first time that a table is filed by month it is shuffled, or every task would leave a file in every month.
-        """
-        rows = self._conform(table, rows, *further)
-        layout = self.manifest.tables[table] = Layout(_columns(rows.drop(*further)))
-
-        def write(path: str) -> None:
-            if TABLES[table].month_column:
-                filed = rows.withColumn(MONTH, _month(table))
-                if not any(map(is_month, self.before.layout(table).parts)):
-                    filed = filed.hint("rebalance", MONTH)
-                filed.sortWithinPartitions(MONTH, *TABLES[table].sort_columns).write.partitionBy(MONTH).parquet(path)
-                months = [f"{path}/{entry.name}" for entry in files.entries(self.spark, path) if not entry.is_file]
-                layout.parts = [*kept, *sorted(months)] or [path]
-            else:
-                rows.write.parquet(path)
-                layout.parts = [path]
-
-        return self._write(table, write), rows.schema
+    def _periods_to_rewrite(self, table: str, touched: DataFrame) -> list[str]:
+        """The touched periods, and those with a row that a merge has overridden: a rewrite folds all merges in."""
+        layout, periods = self.before.layout(table), touched.select(PERIOD)
+        if layout.changes:
+            filed, changed = (self.before.scan(table, folders) for folders in (layout.filed(), layout.changes))
+            overridden = filed.join(changed, list(TABLES[table].key), "left_semi")
+            periods = periods.union(overridden.select(filing.period(table)))
+        return _distinct_periods(periods)
+
+    def _file(self, table: str, rows: DataFrame, layout: Layout) -> str:
+        """Make ``layout`` the table's, and add to it the folders in which ``rows`` are filed."""
+        self.manifest.tables[table] = layout
+        write = partial(filing.write_filed, rows, table, layout.buckets)
+        return self._write(table, lambda path: layout.parts.extend(write(path)))
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         if name in self._names:
@@ -248,18 +265,13 @@ class Commit:
         return self._pool.submit(inheritable_thread_target(self.spark)(action), argument)
 
 
-def is_month(folder: str) -> bool:
-    return folder.rpartition("/")[2].startswith(f"{MONTH}=")
-
-
-def _month(table: str) -> Column:
-    return F.coalesce(F.date_format(TABLES[table].month_column, "yyyy-MM"), F.lit("none"))
+def _distinct_periods(rows: DataFrame) -> list[str]:
+    """Periods are years or months, so there are few to fetch however many the rows."""
+    return [name for (name,) in rows.select(PERIOD).distinct().collect()]
 
 
 def _outbox_lines(rows: DataFrame) -> DataFrame:
     """A line of kind ``part`` for each row, and one of kind ``message`` for each first part."""
-    if "part" not in rows.columns:
-        rows = rows.withColumns({"part": F.lit(1), "part_count": F.lit(1)})
     kinds = F.when(F.col("part") == 1, F.lit(["message", "part"])).otherwise(F.lit(["part"]))
     fields = {
         name: F.when(F.col("kind") == ("part" if name in ("part", "body") else "message"), F.col(name))

@@ -5,16 +5,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, the columns that identify a row, and the id that new rows get.
-
-    A table with a ``month_column`` is written partitioned by that date's month, and sorted by ``sort_columns``.
-    """
+    """A table's columns as DDL, the columns that identify a row, and the id that new rows get."""
 
     columns: str
     key: tuple[str, ...] = ()
     id_column: str | None = None
-    month_column: str | None = None
-    sort_columns: tuple[str, ...] = ()
 
 
 # The application's database. An extract holds each table as ``<name>.parquet``.
@@ -33,8 +28,6 @@ STORED = {
         " notes string, invoiced boolean, created_at timestamp_ntz, updated_at timestamp_ntz",
         ("booking_id",),
         "booking_id",
-        month_column="service_date",
-        sort_columns=("partner_id", "booking_id"),
     ),
     "invoices": Table(
         "invoice_id bigint not null, booking_id bigint, partner_id bigint not null, amount decimal(10,2) not null,"
@@ -129,7 +122,25 @@ KEPT = {
     "quarantine": Table(
         "source string, source_id bigint, item string, reason string, content string", ("source", "source_id", "item")
     ),
-    "outbox_log": Table("channel string, message_key string", ("channel", "message_key")),
+    # Every message ever queued, and every time that an invoice was requeued. Both are only added to.
+    "outbox_log": Table("channel string, message_key string, message_month date", ("channel", "message_key")),
+    "invoice_retries": Table(
+        "invoice_id bigint, attempt int, requeued_at timestamp_ntz, failed_external_id string",
+        ("invoice_id", "attempt"),
+    ),
+    "booking_history": Table(
+        "booking_id bigint, version bigint, change_kind string, request_id bigint, valid_from timestamp_ntz,"
+        " valid_to timestamp_ntz, partner_id bigint, guest_name string, service_date date, status string,"
+        " expected_net_revenue decimal(10,2), final_net_revenue decimal(10,2), rescheduled_date date,"
+        " verification_date timestamp_ntz, notes string",
+        ("booking_id", "version"),
+    ),
+    # The lines of the webhook's JSON files, counted per batch, event and what became of them; and those set aside.
+    "webhook_lines": Table(
+        "outcome string, external_invoice_id string, invoice_id bigint, event_id string, line_count bigint,"
+        " received_at timestamp_ntz"
+    ),
+    "webhook_dead_letters": Table("file string, line string, reason string, event_id string"),
     "webhook_payments": Table("invoice_id bigint, received_at timestamp_ntz", ("invoice_id",)),
     "payment_dead_letters": Table(
         "event_id string, event_time timestamp_ntz, received_at timestamp_ntz, body string, reason string"

@@ -4,10 +4,12 @@ A written table outlives any executor, fixes values that are drawn at random, an
 optimizer its true size, so that a small one is joined without shuffling the other side.
 """
 
+import atexit
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +18,20 @@ from partnerledger.sources import files
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The folder named by ``spark.checkpoint.dir`` or by ``setCheckpointDir``."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A local session that has none uses its warehouse instead."""
-    if root := checkpoint_folder(spark):
+    """The folder named by ``spark.checkpoint.dir`` or by ``setCheckpointDir``.
+
+    Only a session whose tasks all run in its own process may name none. It gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not is_local(spark):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return spark.conf.get("spark.sql.warehouse.dir")
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    folder = TemporaryDirectory(prefix="partnerledger-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -6,12 +6,15 @@ folders which make up each table. Tables that no job has touched stay in the ext
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partnerledger.sources import files
+from partnerledger.sources.filing import OPEN, PERIOD, SECTION, period, period_of, read_buckets, section
 from partnerledger.sources.schemas import FEEDS, KEPT, TABLES
 
 
@@ -22,6 +25,20 @@ class Layout:
     columns: str
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    buckets: int = 0
+
+    @property
+    def folders(self) -> list[str]:
+        return self.parts + self.changes
+
+    @property
+    def loose(self) -> list[str]:
+        """The folders whose rows are not filed by period."""
+        return [part for part in self.parts if not period_of(part)]
+
+    def filed(self, periods: Collection[str] | None = None) -> list[str]:
+        """The folders of these periods, or of all."""
+        return [part for part in self.parts if period_of(part) and (periods is None or period_of(part) in periods)]
 
 
 @dataclass
@@ -71,16 +88,48 @@ class Tables:
         return self.read(name, self.layout(name).parts)
 
     def read(self, name: str, parts: list[str]) -> DataFrame:
-        """The rows of a table that lie in some of its folders."""
-        layout = self.layout(name)
-        rows = self.spark.read.schema(layout.columns).parquet(*parts)
-        if not parts:
-            rows = rows.limit(0)
-        if not layout.changes:
+        """The rows of a table that lie in some of its folders, and all its changed rows."""
+        rows = self.scan(name, parts)
+        if not self.layout(name).changes:
             return rows
-        changes = self.changes(name)
-        untouched = rows.join(changes, list(TABLES[name].key), "left_anti").select(*rows.columns)
-        return untouched.union(changes.where(~F.col("_deleted")).select(*rows.columns))
+        return self._unchanged(name, rows).union(self.changes(name).where(~F.col("_deleted")).select(*rows.columns))
+
+    def scan(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders as they were written, whatever has become of them since."""
+        reader = self.spark.read.schema(self.layout(name).columns)
+        rows = reader.parquet(*folders, recursiveFileLookup=any(map(period_of, folders)))
+        return rows if folders else rows.limit(0)
+
+    def in_periods(self, name: str, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods, with their ``section``. Spark prunes folders by a filter or a join on that."""
+        layout = self.layout(name)
+        loose = self.read(name, layout.loose).withColumn(PERIOD, period(name)).where(F.col(PERIOD).isin(list(periods)))
+        loose = loose.withColumn(SECTION, section(name, layout.buckets)).drop(PERIOD)
+        reader = self.spark.read.schema(f"{layout.columns}, {SECTION} string")
+        filed = [reader.parquet(folder) for folder in layout.filed(periods)]
+        return self._unchanged(name, reduce(DataFrame.union, filed)).union(loose) if filed else loose
+
+    def open_bookings(self, partners: DataFrame | None = None) -> DataFrame:
+        """The bookings that may still be verified or billed, of all partners or of those with these ``partner_id``s.
+
+        No settled file is read, and dynamic partition pruning leaves out the sections of other partners.
+        Spark prunes only by a side that has a filter, hence the one that every section passes.
+        """
+        bookings = self.in_periods("bookings", [OPEN])
+        if partners is None:
+            return bookings.drop(SECTION)
+        wanted = partners.select("partner_id", F.lit(OPEN).alias(PERIOD)).distinct()
+        wanted = wanted.withColumn(SECTION, section("bookings", self.layout("bookings").buckets))
+        own = bookings.join(wanted.where(F.col(SECTION) > ""), [SECTION, "partner_id"], "left_semi")
+        return own.select(*bookings.columns).drop(SECTION)
+
+    def in_buckets(self, name: str, folder: str) -> DataFrame:
+        """The unchanged rows in a period's folder, which a join on the table's key leaves where they are.
+
+        Join each folder by itself: Spark 4.1 takes a union of such scans for bucketed, but does not run it so.
+        """
+        layout = self.layout(name)
+        return self._unchanged(name, read_buckets(self.spark, name, layout.columns, layout.buckets, folder))
 
     def layout(self, name: str) -> Layout:
         if name in self.manifest.tables:
@@ -102,6 +151,11 @@ class Tables:
         newest_first = Window.partitionBy(*TABLES[name].key).orderBy(F.desc("_sequence"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
+    def _unchanged(self, name: str, rows: DataFrame) -> DataFrame:
+        if not (changes := self.layout(name).changes):
+            return rows
+        return rows.join(self.scan(name, changes), list(TABLES[name].key), "left_anti").select(*rows.columns)
+
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of an extract, or those of a ledger as of its latest commit."""

@@ -10,18 +10,18 @@ from partnerledger.functions.money import or_zero
 from partnerledger.jobs.intake import take_portal_bookings
 from partnerledger.operators.booking_requests import check_booking_edits
 from partnerledger.operators.figures import booking_measures
-from partnerledger.operators.joins import narrowed, near_ids
+from partnerledger.operators.joins import fetched, narrowed
 from partnerledger.operators.merging import apply_edits, decisive_edits
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import named, split, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.finding import near_texts
-from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, changes_since, read_feed, run_stream
 
 COUNTED_VALUES = ("service_date", "status", "final_net_revenue")
 COUNTS = ("booking_count", "upcoming_count", "needs_verification_count", "completed_count")
+BOOKINGS_SEEN = "booking_stats_stream bookings seen"
 
 
 def portal_booking_stream(
@@ -33,7 +33,7 @@ def portal_booking_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     requests = read_feed(ledger, "api_requests", pace).where(on_route("portal_booking"))
-    run_stream(ledger, "portal_booking_stream", requests, _take_bookings, pace)
+    run_stream(ledger, "portal_booking_stream", requests, take_portal_bookings, pace)
     return ledger["portal_requests"]
 
 
@@ -43,12 +43,12 @@ def booking_stats_stream(
     """Keep each partner's booking figures current while edits and deletions arrive, and return them.
 
     The figures are counted in full at each start, since they depend on ``today``, and after another
-    job has changed the bookings. Otherwise a batch only takes back what its bookings counted for and
-    adds what they count for now.
+    job has rewritten bookings. Otherwise a batch only takes back what its own bookings, and those that
+    others have added or changed, counted for and adds what they count for now.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     with ledger.commit("booking_stats_recount") as commit:
-        _bookings_changed(commit)
+        changes_since(commit, BOOKINGS_SEEN, "bookings")
         commit.replace("partner_booking_stats", _figures(commit["bookings"], commit["booking_edits"], today))
     requests = read_feed(ledger, "api_requests", pace).where(on_route("booking_update", "booking_delete"))
     accepted = check_booking_edits(requests.where(F.col("booking_id").isNotNull())).where(is_accepted())
@@ -57,30 +57,27 @@ def booking_stats_stream(
     return ledger["partner_booking_stats"]
 
 
-def _take_bookings(commit: Commit, requests: DataFrame) -> None:
-    named = near_texts(commit, "verification_forms", requests.select(F.col("token").alias("unique_token")))
-    take_portal_bookings(commit, requests, commit["verification_forms"].where(named))
-
-
 def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     """Find each edited booking's decisive edit so far, and move its partner's figures by the difference."""
-    edited = edits.select("booking_id")
-    nearby = near_ids(edited)
-    earlier = narrowed(commit["booking_edits"].where(nearby), edited)
+    edited, since = edits.select("booking_id"), changes_since(commit, BOOKINGS_SEEN, "bookings")
+    concerned = edited.union(since.keys) if since else edited
+    earlier = fetched(commit["booking_edits"], concerned)
     current = decisive_edits(stack(earlier, edits), "booking_id")
     commit.merge("booking_edits", current)
-    if _bookings_changed(commit):
+    if not since:
         all_edits = decisive_edits(stack(commit["booking_edits"], edits), "booking_id")
         commit.replace("partner_booking_stats", _figures(commit["bookings"], all_edits, today))
         return
 
-    counted = commit["bookings"].where(nearby).select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at")
-    bookings = materialize(narrowed(counted, edited))
+    states = stack(commit["bookings"].withColumn("now", F.lit(True)), since.before)
+    states = states.select("booking_id", "partner_id", *COUNTED_VALUES, "updated_at", "now")
+    counted = materialize(fetched(states, concerned))
+    now, before = split(counted, F.col("now"))
     negated = {name: -F.col(name) for name in (*COUNTS, "completed_revenue")}
     contributions = stack(
-        narrowed(commit["partner_booking_stats"], bookings.select("partner_id")),
-        _figures(bookings, earlier, today).withColumns(negated),
-        _figures(bookings, current, today),
+        narrowed(commit["partner_booking_stats"], counted.select("partner_id")),
+        _figures(before, earlier, today).withColumns(negated),
+        _figures(now, current, today),
     )
     sums = {name: F.sum(name) for name in COUNTS} | {"completed_revenue": or_zero(F.sum("completed_revenue"))}
     revised = materialize(contributions.groupBy("partner_id").agg(*named(sums)))
@@ -88,11 +85,6 @@ def _revise_figures(commit: Commit, edits: DataFrame, today: date) -> None:
     commit.merge("partner_booking_stats", remaining, remove=emptied)
 
 
-def _bookings_changed(commit: Commit) -> bool:
-    layout = commit.before.layout("bookings")
-    return has_changed(commit, "booking_stats_stream bookings", layout.parts + layout.changes)
-
-
 def _figures(bookings: DataFrame, edits: DataFrame, today: date) -> DataFrame:
     """Each partner's figures over ``bookings`` as they are after ``edits``."""
     measures = booking_measures(today) | {"booking_count": F.count("*")}

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import hours, moment
 from partnerledger.functions.rules import status_is_not
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import already_logged, lacking, lookup, narrowed
+from partnerledger.operators.joins import already_logged, fetched, lacking, lookup, narrowed
 from partnerledger.operators.requests import on_route
 from partnerledger.operators.rows import last_per_key, stack
 from partnerledger.policy import INTAKE_TIME, STANDARD, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize, scratch_scope
-from partnerledger.sources.tables import Manifest
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream, stamp
+from partnerledger.streaming.runner import CATCH_UP, Pace, changes_since, read_feed, run_stream
 
 FORM = ("unique_token", "partner_id", "sent_date")
 SUBMISSION = ("request_id", "unique_token", "received_at")
-FORMS_SEEN = "form_response_stream forms"
+FORMS_SEEN = "form_response_stream forms seen"
 
 
 def form_response_stream(
@@ -52,7 +51,7 @@ def form_response_stream(
     submissions = read_feed(ledger, "api_requests", pace).where(on_route("form_submit") & F.col("token").isNotNull())
     arrivals = stack(forms.select(*FORM), submissions.withColumnRenamed("token", "unique_token").select(*SUBMISSION))
     match = partial(_match, period_end=period_end, state=state)
-    if _forms_stamp(ledger.tables.manifest) != ledger.tables.manifest.marks.get(FORMS_SEEN):
+    if _forms_are_ahead(ledger):
         with scratch_scope(spark), ledger.commit("form_response_catch_up") as commit:
             match(commit, spark.read.schema(arrivals.schema).parquet().limit(0))
     run_stream(ledger, "form_response_stream", arrivals, match, pace)
@@ -63,23 +62,27 @@ def _awaits_answer() -> Column:
     return F.col("sent_date").isNotNull() & status_is_not("submitted")
 
 
-def _forms_stamp(manifest: Manifest) -> int | None:
-    """Stands for the state of the forms table, once any job has written it."""
-    layout = manifest.tables.get("verification_forms")
-    return layout and stamp(layout.parts + layout.changes)
+def _forms_are_ahead(ledger: Ledger) -> bool:
+    """Whether a job has written the forms table since the stream last looked at it."""
+    seen = ledger.tables.manifest.marks.get(FORMS_SEEN)
+    earlier = ledger.tables_at(seen).manifest.tables if seen else {}
+    return ledger.tables.manifest.tables.get("verification_forms") != earlier.get("verification_forms")
 
 
 def _form_changes(commit: Commit, streamed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The forms to track from now on, and the tokens of those to track no longer.
 
     As long as no job has written the forms table, the streamed forms say it all. After that the table
-    has the last word, and is compared with what is tracked whenever it has changed.
+    has the last word. Only its added and changed rows are compared with what is tracked, unless it was rewritten.
     """
-    tracked, current = commit["form_responses"], _forms_stamp(commit.manifest)
-    if current is None or current == commit.manifest.marks.get(FORMS_SEEN) and streamed.isEmpty():
+    tracked, forms = commit["form_responses"], commit["verification_forms"]
+    since = changes_since(commit, FORMS_SEEN, "verification_forms")
+    if "verification_forms" not in commit.manifest.tables:
         return streamed, tracked.select("unique_token").limit(0)
-    commit.manifest.marks[FORMS_SEEN] = current
-    waiting = commit["verification_forms"].where(_awaits_answer()).select(*FORM)
+    if since:
+        tokens = since.keys.union(streamed.select("unique_token"))
+        tracked, forms = fetched(tracked, tokens), fetched(forms, tokens)
+    waiting = forms.where(_awaits_answer()).select(*FORM)
     closed = tracked.join(waiting, "unique_token", "left_anti").select("unique_token")
     return waiting.join(tracked, list(FORM), "left_anti"), materialize(closed)
 

@@ -19,8 +19,8 @@ from partnerledger.functions.dates import next_month
 from partnerledger.jobs.bookkeeping import new_requests, refused_requests, refused_verdicts
 from partnerledger.jobs.invoicing import issue_invoices
 from partnerledger.operators.billing import invoiced_partners, price_bookings, total_bills
-from partnerledger.operators.documents import document_key
-from partnerledger.operators.joins import flagged, lacking, lookup, matching, narrowed, near_ids
+from partnerledger.operators.documents import document_id
+from partnerledger.operators.joins import fetched, flagged, lacking, lookup, matching, narrowed
 from partnerledger.operators.requests import REQUEST_ORDER, is_accepted, on_route
 from partnerledger.operators.rows import stack, update_where, where_equal
 from partnerledger.operators.submissions import (
@@ -30,11 +30,11 @@ from partnerledger.operators.submissions import (
     check_submissions,
     check_verdicts,
     close_forms,
+    read_verdicts,
 )
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.finding import near_texts
 from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 POSTED = ("request_id", "received_at", "route", "token", "body")
@@ -75,19 +75,19 @@ def submission_invoicing_stream(
 
 def _take_submissions(commit: Commit, posted: DataFrame, today: date, policy: Policy) -> None:
     cycle = next_month(today)
-    tokens = posted.select(F.col("token").alias("unique_token"))
-    forms = commit["verification_forms"].where(near_texts(commit, "verification_forms", tokens))
+    forms = fetched(commit["verification_forms"], posted.select(F.col("token").alias("unique_token")))
     checked = _check_batch(commit, posted, forms, cycle)
     accepted = checked.where(is_accepted())
     rewind = _plan_rewind(commit, accepted, cycle)
     submissions = stack(accepted, rewind.submissions)
-    verdicts = materialize(check_verdicts(submissions, commit["bookings"]))
+    verdicts = read_verdicts(submissions)
+    bookings = _concerned_bookings(commit, accepted, verdicts, rewind.earlier_bookings, rewind.lines)
+    verdicts = materialize(check_verdicts(verdicts, bookings))
     _record_submissions(commit, forms, checked, verdicts, cycle)
 
     applied = verdicts.where(is_accepted())
-    own = near_ids(accepted.select("partner_id"))
-    before = _bookings_before(commit["bookings"].where(own), accepted, applied, rewind)
-    done = invoiced_partners(lacking(commit["invoices"].where(own), rewind.invoices), cycle)
+    before = _bookings_before(bookings, accepted, applied, rewind)
+    done = invoiced_partners(lacking(commit["invoices"], rewind.invoices), cycle)
     lines = _bill(commit, before, done, submissions, applied, rewind, today, policy)
     billed_at = stack(lines, rewind.standing_lines).select("booking_id", F.col("created_at").alias("billed_at"))
     billed = F.col("billed_at").isNotNull()
@@ -108,6 +108,13 @@ def _check_batch(commit: Commit, posted: DataFrame, forms: DataFrame, cycle: dat
     return materialize(checked.where(F.col("fresh") | ~is_accepted()))
 
 
+def _concerned_bookings(commit: Commit, accepted: DataFrame, *naming: DataFrame) -> DataFrame:
+    """The open bookings of the batch's partners, read from their sections, and any others that it names by id."""
+    own = materialize(commit.before.open_bookings(accepted))
+    elsewhere = lacking(stack(*(rows.select("booking_id") for rows in naming)), own.select("booking_id"))
+    return stack(own, materialize(fetched(commit["bookings"], elsewhere)))
+
+
 def _record_submissions(commit: Commit, forms: DataFrame, checked: DataFrame, verdicts: DataFrame, cycle: date) -> None:
     """Log the requests, close their forms and quarantine what is refused.
 
@@ -146,7 +153,8 @@ def _plan_rewind(commit: Commit, accepted: DataFrame, cycle: date) -> Rewind:
     if partners.isEmpty():
         return Rewind(*(rows.limit(0) for rows in (holders, originals, issued.select("invoice_id"), lines, lines)))
     partners = materialize(partners)
-    unsent = commit.unposted("invoices", overtaken(issued).select("invoice_id", document_key()))
+    first_documents = overtaken(issued).withColumn("attempt", F.lit(1)).select("invoice_id", *document_id())
+    unsent = commit.unposted("invoices", first_documents)
     pending = commit["invoices"].where(rules.status_is("pending")).select("invoice_id")
     invoices = materialize(matching(pending, unsent.select("invoice_id")))
     again = lacking(matching(holders, partners), accepted.select("token"))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import hours
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import already_logged, flagged, lacking, lookup
-from partnerledger.operators.payments import PAID_EVENT, is_payment, read_events
-from partnerledger.operators.rows import stack
+from partnerledger.operators.joins import already_logged, fetched, flagged, lacking, lookup
+from partnerledger.operators.payments import PAID_EVENT, is_payment, read_delivery_lines, read_events
+from partnerledger.operators.rows import split, stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.finding import near_texts
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, restart_tallies, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, read_lines, restart_tallies, run_stream
 
 DAY_AND_TYPE = ("event_day", "event_type")
+LINE_FATE = ("outcome", "external_invoice_id", "invoice_id")
 
 
 def payment_webhook_stream(
@@ -33,6 +33,30 @@ def payment_webhook_stream(
     return invoices.select("invoice_id", "partner_id", "amount", "status", "paid_date", "has_payment")
 
 
+def webhook_json_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, json_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Mark invoices paid from the JSON-lines files that arrive in ``json_dir``, and account for every line.
+
+    A line reads ``{"event_id": ..., "received_at": ..., "payload": <the provider's event>}``. It is
+    ``broken``, ``ignored`` as no payment, a payment for an ``unknown_invoice``, or ``applied`` just as by
+    ``payment_webhook_stream``. One without a readable time counts as received when its file was written.
+    Broken lines and unknown payments are kept verbatim in ``webhook_dead_letters``.
+
+    Returns the lines and distinct events so far by outcome, external id and invoice, with the paid date.
+    """
+    ledger = Ledger(spark, data_dir, out_dir)
+    lines = read_delivery_lines(read_lines(spark, json_dir, pace))
+    timed = lines.withColumn("received_at", F.coalesce("received_at", "written_at")).drop("written_at")
+    restart_tallies(ledger, "webhook_json_stream", "webhook_lines", "webhook_dead_letters")
+    run_stream(ledger, "webhook_json_stream", timed, _take_lines, pace)
+    return ledger["webhook_lines"].groupBy(*LINE_FATE).agg(
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("event_id").alias("event_count"),
+        F.max(F.when(F.col("outcome") == "applied", F.col("received_at"))).alias("paid_date"),
+    )
+
+
 def payment_event_windows_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -53,21 +77,36 @@ def payment_event_windows_stream(
     return ledger["payment_event_days"]
 
 
-def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
-    """Merge the payments that are newer than any applied to their invoice, and set aside what fits none."""
-    payments = deliveries.where(is_payment())
+def _pay_invoices(commit: Commit, payments: DataFrame) -> DataFrame:
+    """Merge the payments that are newer than any applied to their invoice. Returns every invoice that one names."""
     latest = payments.groupBy("external_invoice_id").agg(F.max("received_at").alias("received_at"))
-    nearby = near_texts(commit, "invoices", payments.select("external_invoice_id"))
-    reached = materialize(lookup(commit["invoices"].where(nearby), latest, "external_invoice_id"))
-    known = commit["webhook_payments"].where(nearby).withColumnRenamed("received_at", "known_at")
-    outdated = known.join(reached, "invoice_id").where("known_at >= received_at").select("invoice_id")
+    invoices = fetched(commit["invoices"], payments.select("external_invoice_id"))
+    reached = paid = materialize(lookup(invoices, latest, "external_invoice_id"))
+    if commit.before.layout("webhook_payments").folders:
+        known = fetched(commit["webhook_payments"], reached.select("invoice_id"))
+        compared = reached.join(known.withColumnRenamed("received_at", "known_at"), "invoice_id", "left")
+        paid = compared.where("known_at IS NULL OR known_at < received_at")
     paid_at = F.col("received_at")
-    paid = reached.join(outdated, "invoice_id", "left_anti").withColumns(
-        {"status": F.lit("paid"), "paid_date": paid_at, "updated_at": paid_at}
-    )
-    commit.merge("invoices", paid)
+    commit.merge("invoices", paid.withColumns({"status": F.lit("paid"), "paid_date": paid_at, "updated_at": paid_at}))
     commit.merge("webhook_payments", paid)
+    return reached.select("external_invoice_id", "invoice_id")
+
 
+def _take_lines(commit: Commit, lines: DataFrame) -> None:
+    """Apply a batch's payments, count its lines by what became of them, and set aside the broken and the unknown."""
+    payments, others = split(lines, F.col("outcome").isNull())
+    matched = lookup(payments, _pay_invoices(commit, payments), "external_invoice_id", "left")
+    outcome = F.when(F.col("invoice_id").isNull(), "unknown_invoice").otherwise("applied")
+    judged = stack(others, matched.withColumn("outcome", outcome))
+    counts = (F.count("*").alias("line_count"), F.max("received_at").alias("received_at"))
+    commit.append("webhook_lines", judged.groupBy(*LINE_FATE, "event_id").agg(*counts))
+    unusable = judged.where(F.col("outcome").isin("broken", "unknown_invoice"))
+    commit.append("webhook_dead_letters", unusable.withColumnRenamed("outcome", "reason"))
+
+
+def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
+    """Apply a batch's payments, and set aside what fits no invoice."""
+    reached = _pay_invoices(commit, deliveries.where(is_payment()))
     unmatched = lacking(deliveries, reached.select("external_invoice_id").distinct())
     fault = first_label(unreadable=~F.col("readable"), missing_id=F.col("external_invoice_id").isNull())
     commit.append("payment_dead_letters", unmatched.withColumn("reason", fault.otherwise("unknown_invoice")))

@@ -2,18 +2,23 @@
 
 import hashlib
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.sources import files
-from partnerledger.sources.ledger import Commit, CommitConflict, Ledger
+from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
 
 # By default Spark silently skips a new file whose timestamp is a week behind the newest one.
 MAX_FILE_AGE = "36500d"
+BATCH_ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
@@ -33,21 +38,35 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Changes(NamedTuple):
+    """A table as it was at some commit, and the keys of the rows that have been added, changed or removed since."""
+
+    before: DataFrame
+    keys: DataFrame
+
+
 def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     """A table's input files as a stream.
 
     The path is given as a pattern, since Spark takes a plain path only for a folder and a table
-    may also be a single file. A pattern that matches nothing would pass for an idle stream.
+    may also be a single file.
     """
     path = ledger.tables.input_path(table)
-    if not files.exists(ledger.spark, path):
-        raise FileNotFoundError(path)
-    reader = ledger.spark.readStream.schema(TABLES[table].columns).option("maxFileAge", MAX_FILE_AGE)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return _reader(ledger.spark, path, pace).schema(TABLES[table].columns).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def read_lines(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """Each ``line`` of the files that arrive in a folder, with its ``file`` and when that was written, in UTC.
+
+    This is how JSON lines are read. Spark's own JSON source drops blank lines, overlooks text behind a
+    value and makes several rows of an array, all without a corrupt record to show for it.
+    """
+    written = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.unix_seconds("_metadata.file_modification_time")
+    )
+    return _reader(spark, folder, pace).text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), written.alias("written_at"), F.col("value").alias("line")
+    )
 
 
 def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
@@ -73,6 +92,21 @@ def has_changed(commit: Commit, mark: str, folders: list[str]) -> bool:
     return seen != stamp(folders)
 
 
+def changes_since(commit: Commit, mark: str, table: str) -> Changes | None:
+    """What other jobs have done to a table since a stream last asked under this ``mark``.
+
+    Only the folders that they added are read. ``None`` the first time, and after a job has rewritten part of the table.
+    """
+    seen, commit.manifest.marks[mark] = commit.manifest.marks.get(mark), commit.manifest.version
+    if seen is None:
+        return None
+    earlier = commit.ledger.tables_at(seen)
+    old, new = (set(tables.layout(table).folders) for tables in (earlier, commit.before))
+    if not old <= new:
+        return None
+    return Changes(earlier[table], commit.before.scan(table, sorted(new - old)).select(*TABLES[table].key))
+
+
 def run_stream(
     ledger: Ledger, name: str, rows: DataFrame, apply: Callable[[Commit, DataFrame], object], pace: Pace
 ) -> None:
@@ -80,7 +114,8 @@ def run_stream(
 
     The batch's number is published together with its changes. If the job stops between that commit
     and Spark's own, Spark delivers the batch again and it is recognized and passed over. If another
-    job commits during a batch, the batch is applied anew to the tables that the other job has left.
+    job commits during a batch, the batch is applied anew to the tables that the other job has left,
+    after a growing pause. After ``BATCH_ATTEMPTS`` the stream fails, and a restart takes that batch up.
     """
     checkpoint = f"{ledger.folder}/_streams/{name}"
     if name in ledger.tables.manifest.marks and not files.exists(ledger.spark, checkpoint):
@@ -91,14 +126,16 @@ def run_stream(
     def is_new(number: int) -> bool:
         return number > ledger.tables.manifest.marks.get(name, -1)
 
+    def attempt(arrived: DataFrame, number: int) -> None:
+        with scratch_scope(ledger.spark), ledger.commit(name) as commit:
+            if is_new(number):
+                commit.manifest.marks[name] = number
+                apply(commit, arrived)
+
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(ledger.spark):
-            arrived = materialize(batch, ledger.spark)
-            while is_new(number):
-                with suppress(CommitConflict), scratch_scope(ledger.spark), ledger.commit(name) as commit:
-                    if is_new(number):
-                        commit.manifest.marks[name] = number
-                        apply(commit, arrived)
+        if is_new(number):
+            with scratch_scope(ledger.spark):
+                retry_on_conflict(partial(attempt, materialize(batch, ledger.spark), number), BATCH_ATTEMPTS)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -106,3 +143,13 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _reader(spark: SparkSession, path: str, pace: Pace) -> DataStreamReader:
+    """A reader of files at this pace. A path that does not exist might otherwise pass for an idle stream."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if pace.files_per_batch:
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)

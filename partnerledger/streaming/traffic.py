@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partnerledger.jobs.traffic import record_uploads, settle_merge
 from partnerledger.operators.joins import matching, spanning
 from partnerledger.operators.rows import stack
-from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, merge_counts, winning_records
+from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, merge_counts, spread, winning_records
 from partnerledger.policy import INTAKE_TIME
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
@@ -41,7 +41,7 @@ def traffic_upload_stream(
 
 
 def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
-    checked = record_uploads(commit, chunks)
+    checked = record_uploads(commit, spread(chunks))
     months = checked.select("report_month")
     winners = materialize(winning_records(checked, spanning(commit["traffic_origins"], months)))
     stored = spanning(commit["monthly_traffic_reports"], months)

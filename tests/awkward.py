@@ -176,7 +176,22 @@ def _line(draw: Draws, number: int) -> dict:
 def _form(draw: Draws, number: int, partner_id: int, month: str) -> dict:
     ids = {"unique_token": f"token-{number}", "form_id": number, "partner_id": partner_id, "report_month": month}
     status = {"status": draw.choice(["sent", "sent", "submitted", "overdue", "Sent", None])}
-    return ids | status | {name: draw.time() for name in ("sent_date", "submitted_date", "updated_at")}
+    times = {name: draw.time() for name in ("sent_date", "submitted_date", "updated_at")}
+    return ids | status | times | {"form_data": _declarations(random.Random(number))}
+
+
+def _declarations(draw: random.Random) -> str | None:
+    verdicts = [
+        {
+            "id": draw.choice([number, number, number, str(number), number + 0.0, 2**63, None]),
+            "status": draw.choice(["completed", "completed", "canceled", "rescheduled", "Completed", None]),
+            "final_revenue": draw.choice([1000, 0.005, "1000.00", "-0.005", "99999999.995", "1e3", "", True, None]),
+            "rescheduled_date": draw.choice([*DAYS, "2025-09-31", "2025-6-1", 20250615, None]),
+        }
+        for number in draw.choices(range(1, 410), k=draw.randint(0, 60))
+    ]
+    text = json.dumps([*verdicts, 7, None])
+    return draw.choice([text] * 6 + [text[:-1], f"{text}]", '{"retreats":[1]}', "", None])
 
 
 def _traffic(draw: Draws, number: int, partner_id: int, month: str) -> dict:

@@ -1,4 +1,6 @@
 import os
+import re
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -45,12 +47,12 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -90,22 +92,71 @@ def stop_at():
 
 
 @pytest.fixture
-def scans_of(spark, configure):
-    """``with scans_of(table) as found:`` lists, once the block is over, how it scanned that table of an extract."""
+def executions(spark, configure):
+    """``with executions() as found:`` lists, once the block is over, Spark's records of the queries that it ran."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     store = spark._jsparkSession.sharedState().statusStore()
 
-    def executions() -> dict:
+    def latest() -> dict:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         recent = store.executionsList().takeRight(100)
         return {each.executionId(): each for each in map(recent.apply, range(recent.size()))}
 
     @contextmanager
-    def recording(table: str):
-        found, last = [], max(executions(), default=-1)
+    def recording():
+        found, last = [], max(latest(), default=-1)
         yield found
-        for number, execution in executions().items():
-            nodes = execution.physicalPlanDescription().split("\n\n") if number > last else []
-            found += {node.partition("Location")[2] for node in nodes if f"/{table}.parquet" in node}
+        found += [execution for number, execution in latest().items() if number > last]
+
+    return recording
+
+
+@pytest.fixture
+def plans(executions):
+    """``with plans() as found:`` lists the physical plans of the block's queries."""
+
+    @contextmanager
+    def recording():
+        found = []
+        with executions() as ran:
+            yield found
+        found += [execution.physicalPlanDescription() for execution in ran]
+
+    return recording
+
+
+@pytest.fixture
+def scans_of(plans):
+    """``with scans_of(table) as found:`` lists how the block scanned an extract's table, or partitions of that name."""
+
+    @contextmanager
+    def recording(table: str):
+        found = []
+        with plans() as ran:
+            yield found
+        for plan in ran:
+            scans = (node.partition("Location")[2] for node in plan.split("\n\n") if ") Scan " in node)
+            found += {scan for scan in scans if re.search(rf"/{table}(\.parquet|=)", scan)}
+
+    return recording
+
+
+@pytest.fixture
+def rows_read(spark, executions):
+    """``with rows_read(folder) as read:`` adds up Spark's counts from the block's scans of such folders."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    @contextmanager
+    def recording(folder: str):
+        read = Counter()
+        with executions() as ran:
+            yield read
+        for number in (execution.executionId() for execution in ran):
+            measured = dict(re.findall(r"^(\d+) -> ([\d,]+)$", store.executionMetrics(number).mkString("\n"), re.M))
+            for node in as_java(store.planGraph(number).allNodes()):
+                if node.name().startswith("Scan") and f"/{folder}" in node.desc():
+                    for metric in as_java(node.metrics()):
+                        read[metric.name()] += int(measured.get(str(metric.accumulatorId()), "0").replace(",", ""))
 
     return recording

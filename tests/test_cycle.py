@@ -9,6 +9,7 @@ from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.jobs.cycle import monthly_cycle_run
 from partnerledger.sources.ledger import CommitConflict
 from partnerledger.sources.tables import latest_version, read_manifest
+from partnerledger.streaming.invoicing import submission_invoicing_stream
 from partnerledger.streaming.payments import payment_webhook_stream
 from tests.support import (
     add_file,
@@ -18,6 +19,7 @@ from tests.support import (
     extract,
     form,
     invoice,
+    line,
     outbox,
     partner,
     receipt,
@@ -52,8 +54,8 @@ def test_a_stopped_cycle_resumes_and_each_step_sees_the_ones_before(spark, tmp_p
     jobs = [read_manifest(spark, out, version + 1).job for version in range(latest_version(spark, out))]
     assert jobs == ["monthly_cycle_run", *dict.fromkeys(job for _, job, _, _ in figures)]
     assert {
-        (8, "consolidated_invoicing_run", "amount", 300),
-        (11, "payment_reconciliation_run", "paid", 1),
+        (9, "consolidated_invoicing_run", "amount", 300),
+        (13, "payment_reconciliation_run", "paid", 1),
     } <= set(figures)
     mails = {mail["message_key"]: mail["body"] for mail in outbox(out, "mail")}
     assert list(mails) == [
@@ -120,3 +122,31 @@ def test_a_new_invoice_goes_from_pending_through_sent_to_paid(spark, tmp_path, o
     ]
     assert "payment_link/1" in [mail["message_key"] for mail in outbox(out, "mail")]
     assert stored(spark, out, "notifications", "title") == ["Invoice Created", "Invoice Paid"]
+
+
+def test_failed_and_real_time_invoices_all_reach_their_partners(spark, tmp_path, out):
+    first_try = {"external_invoice_id": "OLD", "sent_date": "2025-05-15 11:00"}
+    data = extract(
+        tmp_path,
+        partners=[partner(1), partner(2)],
+        bookings=[completed(1, 1000), completed(2, 1000, invoiced=True), booking(3, 2)],
+        invoices=[
+            invoice(1, status="failed", booking_id=1),
+            invoice(2, status="failed", billing_cycle="2025-06-01", **first_try),
+        ],
+        invoice_line_items=[line(1, 2, 2)],
+        provider_receipts=[receipt(1, 2, **first_try)],
+        verification_forms=[form(1, 2)],
+        api_requests=[request(1, "form_submit", {"status_3": "completed", "final_revenue_3": "10"}, token="token-1")],
+    )
+    submission_invoicing_stream(spark, data, out)
+    monthly_cycle_run(spark, data, out)
+    assert stored(spark, out, "invoices", "status") == ["pending"] * 3
+    assert stored(spark, out, "quarantine", "source_id", "reason") == [(1, "before_retry")]
+
+    add_file(data, "provider_receipts", [receipt(number + 1, number) for number in (1, 2, 3)])
+    monthly_cycle_run(spark, data, out, run_at=datetime(2025, 6, 16, 10))
+    assert stored(spark, out, "invoices", "external_invoice_id", "status") == [(f"X{n}", "sent") for n in (1, 2, 3)]
+    assert [document["message_key"] for document in outbox(out, "invoices")] == ["INV-1/2", "INV-2/2", "INV-3"]
+    links = [mail["body"] for mail in outbox(out, "mail") if mail["message_key"].startswith("payment_link")]
+    assert [f'#X{number}"' in body for number, body in enumerate(links, start=1)] == [True] * 3

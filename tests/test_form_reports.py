@@ -161,3 +161,22 @@ def test_a_report_is_read_for_any_month_and_for_one_partner(spark, tmp_path):
         assert values(report, *shown) == rows
     with pytest.raises(LookupError, match="partner 9 not found"):
         partner_report_lookup(spark, data, partner_id=9)
+
+
+def test_one_lookup_gives_an_open_form_with_its_bookings_in_date_order(spark, tmp_path):
+    days = ["2026-06-15", "2025-03-15", "2025-03-14", "2025-03-15"]
+    data = extract(
+        tmp_path,
+        partners=[partner(1), partner(2)],
+        bookings=[booking(number, service_date=day) for number, day in enumerate(days)],
+        verification_forms=[form(1), form(2, 2), form(3, status="submitted")],
+    )
+
+    def page(token: str) -> list[tuple]:
+        rows = form_token_lookup(spark, data, token=token, with_bookings=True).collect()
+        assert {row[:6] for row in rows} == set(values(form_token_lookup(spark, data, token=token)))
+        return [(row.outcome, row.sort_position, row.booking_id) for row in rows]
+
+    assert page("token-1") == [("open", 1, 1), ("open", 2, 3), ("open", 3, 0)]
+    others = {"token-2": "open", "token-3": "already_submitted", "token-4": "not_found"}
+    assert [page(token) for token in others] == [[(outcome, None, None)] for outcome in others.values()]

@@ -42,7 +42,8 @@ def test_the_second_of_two_concurrent_jobs_fails_and_its_retry_builds_on_the_fir
 def test_messages_appear_only_with_their_commit_and_only_once(spark, data, out, stop_at):
     def greet():
         with Ledger(spark, data, out).commit("greet") as commit:
-            commit.post(mail=commit["partners"].selectExpr("partner_email AS message_key", "'Hi' AS body"))
+            greeting = ("partner_email AS message_key", "DATE '2025-06-01' AS message_month", "'Hi' AS body")
+            commit.post(mail=commit["partners"].selectExpr(*greeting))
 
     for place in ("_commits", "outbox/mail"):
         with stop_at(place):
@@ -70,7 +71,7 @@ def test_merges_and_appends_survive_being_gathered(spark, data, out, monkeypatch
     folders = values(compact_tables(spark, data, out))
     for table in ("partners", "bookings"):
         own = [folder for name, folder in folders if name == table]
-        assert values(spark.read.parquet(*own)) == values(ledger[table])
+        assert values(spark.read.parquet(*own, recursiveFileLookup=True)) == values(ledger[table])
 
 
 def test_ids_avoid_dangling_links_and_are_never_given_out_again(spark, data, out):
@@ -106,9 +107,9 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert not file.exists()
 
 
-def test_a_bare_local_session_uses_its_warehouse():
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(conf={"spark.sql.warehouse.dir": "store"}, sparkContext=context)) == "store"
+def test_the_folder_that_the_session_names_is_used():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "store"}, sparkContext=SimpleNamespace(master="yarn"))
+    assert shared_root(cluster) == "store"
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

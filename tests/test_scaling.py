@@ -14,7 +14,7 @@ from partnerledger.plans.audits import lifecycle_violations
 from partnerledger.plans.bookings import bookings_awaiting_invoice, upcoming_bookings
 from partnerledger.plans.finance import commission_forecast, top_partners
 from partnerledger.plans.forms import overdue_forms
-from partnerledger.plans.invoices import commission_lines, invoice_search
+from partnerledger.plans.invoices import commission_lines, invoice_line_view, invoice_search
 from partnerledger.plans.lookups import form_token_lookup, partner_report_lookup
 from partnerledger.plans.messages import email_activity_feed, notification_feed
 from partnerledger.plans.partners import partner_metrics
@@ -137,3 +137,14 @@ def test_a_token_filter_reaches_the_scans(spark, awkward, scans_of):
         form_token_lookup(spark, awkward, token="token-3").collect()
     assert all("EqualTo(unique_token,token-3)" in scan for scan in forms)
     assert bookings and all("EqualTo(partner_id," in scan for scan in bookings)
+
+
+def test_one_invoices_lines_are_read_by_its_id(spark, awkward, scans_of):
+    everything = invoice_line_view(spark, awkward)
+    estimated = everything.where("estimated AND service_date IS NOT NULL")
+    for invoice_id in (everything.where("line_number = 2").first().invoice_id, estimated.first().invoice_id):
+        with scans_of("invoices") as invoices, scans_of("invoice_line_items") as lines, scans_of("bookings") as stays:
+            found = values(invoice_line_view(spark, awkward, invoice_id=invoice_id))
+        assert found == values(everything.where(F.col("invoice_id") == invoice_id))
+        assert invoices and lines and all(f"EqualTo(invoice_id,{invoice_id})" in scan for scan in invoices + lines)
+        assert all("EqualTo(booking_id," in scan for scan in stays)

@@ -10,15 +10,17 @@ import pytest
 
 from partnerledger import Ledger, streaming
 from partnerledger.equivalents import equivalent_sql
+from partnerledger.jobs import bookkeeping
 from partnerledger.jobs.invoicing import consolidated_invoicing_run, pending_invoice_dispatch
 from partnerledger.jobs.reporting import new_verification_forms
 from partnerledger.jobs.traffic import traffic_csv_import, traffic_insert_missing
 from partnerledger.jobs.verification import verification_submission_run
+from partnerledger.sources.ledger import CommitConflict
 from partnerledger.streaming.bookings import booking_stats_stream, portal_booking_stream
 from partnerledger.streaming.forms import form_response_stream
 from partnerledger.streaming.invoicing import submission_invoicing_stream
 from partnerledger.streaming.payments import payment_event_windows_stream, payment_webhook_stream
-from partnerledger.streaming.runner import Pace
+from partnerledger.streaming.runner import BATCH_ATTEMPTS, Pace
 from partnerledger.streaming.traffic import traffic_upload_stream
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -29,6 +31,7 @@ from tests.support import (
     event,
     extract,
     form,
+    interrupted_by,
     invoice,
     partner,
     request,
@@ -176,18 +179,6 @@ def test_unusable_deliveries_become_dead_letters(spark, tmp_path, out):
     }
 
 
-def interrupted_by(job, module, step: str, *arguments):
-    """Have ``job`` commit while a stream's first batch is in ``step``."""
-    apply, waiting = getattr(module, step), [job]
-
-    def apply_during_the_job(*batch, **options):
-        apply(*batch, **options)
-        if waiting:
-            waiting.pop()(*arguments)
-
-    return patch.object(module, step, apply_during_the_job)
-
-
 def test_a_stream_repeats_its_batch_when_another_job_commits_meanwhile(spark, tmp_path, out):
     data = extract(
         tmp_path,
@@ -201,6 +192,16 @@ def test_a_stream_repeats_its_batch_when_another_job_commits_meanwhile(spark, tm
     assert stored(spark, out, "payment_dead_letters", "event_id") == ["B"]
 
 
+def test_a_stream_that_keeps_losing_backs_off_then_fails_and_loses_nothing(spark, tmp_path, out):
+    data = extract(tmp_path, invoices=[invoice(1, external_invoice_id="X1")], payment_events=[event("A", "X1")])
+    always_overtaken = patch.object(streaming.payments, "_apply_payments", side_effect=CommitConflict("overtaken"))
+    with always_overtaken, patch.object(bookkeeping, "time") as clock, pytest.raises(Exception, match="overtaken"):
+        payment_webhook_stream(spark, data, out)
+    pauses = [call.args[0] for call in clock.sleep.call_args_list]
+    assert len(pauses) == BATCH_ATTEMPTS - 1 and pauses == sorted(pauses)
+    assert values(payment_webhook_stream(spark, data, out), "status") == ["paid"]
+
+
 def test_running_tallies_take_in_what_other_jobs_write_meanwhile(spark, tmp_path, out):
     data = extract(
         tmp_path,
