@@ -17,7 +17,7 @@ from partnerledger.sources.scratch import materialize
 ADDRESS = r"://([^/?#]*)([^?#]*)"
 VERDICTS = ("allow", "block")
 
-# Every URL carries this token, for the rules that have no whole token of their own, such as ``*casino*``.
+# A rule that has no whole token, such as ``*casino*``, is filed under this one. Only then do all URLs carry it.
 ANY_TOKEN = ""
 
 
@@ -39,9 +39,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = (F.regexp_extract(or_empty("url"), ADDRESS, group) for group in (1, 2))
     located = pages.drop("rule", "verdict").withColumns({"host": _lower(host), "path": path})
     address = F.concat("host", "path")
-    tokens = F.array_union(F.regexp_extract_all(address, F.lit(r"\P{Punct}+"), 0), F.array(F.lit(ANY_TOKEN)))
-    url_tokens = materialize(located.select("host", "path").distinct()).withColumn("token", F.explode(tokens))
-    candidates = lookup(url_tokens, index_rules(rules, url_tokens), "token")
+    tokens = F.array_distinct(F.regexp_extract_all(address, F.lit(r"\P{Punct}+"), 0))
+    urls = materialize(located.select("host", "path").distinct())
+    index = index_rules(rules, urls.withColumn("token", F.explode(tokens)))
+    if not index.where(F.col("token") == ANY_TOKEN).isEmpty():
+        tokens = F.array_append(tokens, ANY_TOKEN)
+    candidates = lookup(urls.withColumn("token", F.explode(tokens)), index, "token")
     strongest = F.max(F.struct(F.length("rule"), "verdict", "rule"))
     decided = (
         candidates.where(F.regexp_like(address, "regex"))
