@@ -33,6 +33,11 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """The zoneless time that UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(date(1970, 1, 1)))
+
+
 def hours(count: int) -> Column:
     """An interval of that many hours."""
     return F.make_dt_interval(hours=F.lit(count))

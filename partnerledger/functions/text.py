@@ -5,11 +5,14 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from partnerledger.functions.dates import in_utc
+
 # Characters that HTML reserves, and their entities. The ampersand must be replaced first.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;"}
 
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIME = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9:.]+"
 
 
 def fill(pattern: str, **values: Column) -> Column:
@@ -61,6 +64,12 @@ def read_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def read_timestamp(text: Column) -> Column:
+    """An ISO date with its time, brought to UTC if it names a zone; null for anything else."""
+    local, zoned = text.try_cast("timestamp_ntz"), in_utc(text.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(rf"{ISO_TIME}\z"), local).when(text.rlike(ISO_TIME), zoned)
+
+
 def first_label(**conditions: Column) -> Column:
     """The name of the first condition that holds; null if none does, unless ``otherwise`` follows."""
     label = F

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.json_fields import as_type
 from partnerledger.functions.money import TOTAL
-from partnerledger.jobs import chasing, intake, invoicing, recovery, reporting, traffic, verification
+from partnerledger.jobs import chasing, dead_letters, intake, invoicing, recovery, reporting, traffic, verification
 from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.operators.rows import stack
 from partnerledger.policy import BILLING_TIME, STANDARD, Policy
-from partnerledger.sources import files
 from partnerledger.sources.ledger import Ledger
+from partnerledger.sources.schemas import FEEDS
 from partnerledger.sources.scratch import scratch_scope
-from partnerledger.sources.tables import Manifest, latest_version, read_manifest
+from partnerledger.sources.tables import Manifest, Tables, latest_version, read_manifest
 
 
 def monthly_cycle_run(
@@ -36,14 +36,15 @@ def monthly_cycle_run(
 
     Failed invoices that are still right are requeued. If there are receipts, in ``receipts_dir`` or the
     ``provider_receipts`` feed, they turn pending invoices into sent ones after billing, so that their
-    payments are found in the same run. Whatever is still pending and has not gone out is then dispatched.
+    payments are found in the same run, also those that a stream has set aside. Whatever is still pending
+    and has not gone out is then dispatched. The broken lines of JSON feeds are put on record first.
 
     Returns the figures from each step's summary as ``step``, ``job``, ``measure`` and ``value``.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     version = retry_on_conflict(partial(_begin, ledger, run_at.date()))
-    summaries = []
-    for step, (job, arguments) in enumerate(_steps(ledger, run_at, receipts_dir, policy), start=1):
+    steps, summaries = _steps(ledger.tables_at(version), run_at, receipts_dir, policy), []
+    for step, (job, arguments) in enumerate(steps, start=1):
         if not (done := _next_commit(ledger, job.__name__, version)):
             with scratch_scope(spark):
                 retry_on_conflict(partial(job, spark, data_dir, ledger.folder, **arguments))
@@ -58,9 +59,9 @@ def monthly_cycle_run(
 
 
 def _steps(
-    ledger: Ledger, run_at: datetime, receipts_dir: str | None, policy: Policy
+    tables: Tables, run_at: datetime, receipts_dir: str | None, policy: Policy
 ) -> list[tuple[Callable[..., DataFrame], dict[str, object]]]:
-    """The jobs with their arguments.
+    """The jobs with their arguments, for the ``tables`` as the cycle first found them.
 
     Flags are put right after requeueing and before billing, so that nothing is billed twice. Receipts
     come before the dispatch, so that the provider gets no invoice that it has. Forms that this very run
@@ -68,9 +69,11 @@ def _steps(
     """
     timed = {"run_at": run_at}
     governed = {"run_at": run_at, "policy": policy}
-    has_receipts = receipts_dir or files.exists(ledger.spark, ledger.tables.input_path("provider_receipts"))
+    has_receipts = receipts_dir or tables.has_feed("provider_receipts")
+    has_dead_letters = tables.manifest.tables.keys() & {"payment_dead_letters", "webhook_dead_letters"}
     confirming = governed | {"receipts_dir": receipts_dir, "since_retry": True}
     return [
+        *([(dead_letters.feed_audit_run, {})] if any(map(tables.json_path, FEEDS)) else []),
         (traffic.traffic_csv_import, timed),
         (intake.partner_intake, {"policy": policy}),
         (intake.booking_intake, {}),
@@ -81,6 +84,7 @@ def _steps(
         (invoicing.invoiced_flag_backfill, timed),
         (invoicing.consolidated_invoicing_run, governed),
         *([(invoicing.mark_invoices_sent, confirming)] if has_receipts else []),
+        *([(dead_letters.payment_replay_run, {})] if has_dead_letters else []),
         (invoicing.pending_invoice_dispatch, governed),
         (verification.verification_reminder_run, governed | {"spare_since": run_at.date()}),
         (chasing.payment_reconciliation_run, timed),

@@ -22,8 +22,8 @@ from partnerledger.operators.ordering import whole_lists
 from partnerledger.operators.rows import split, stack, update_where, where_equal
 from partnerledger.policy import BILLING_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.filing import OPEN, PERIOD, period
+from partnerledger.sources.json_lines import judged_lines, read_lines, sound_rows, tally_lines
 from partnerledger.sources.ledger import Commit, Ledger
-from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize
 
 ADDRESSED = ("invoice_id", "invoice_number", "recipient_name", "recipient_email", "due_date")
@@ -244,7 +244,10 @@ def _addressed_invoices(commit: Commit, status: str | None) -> DataFrame:
 def _first_receipts(commit: Commit, receipts_dir: str | None, since_retry: bool) -> DataFrame:
     """Quarantine the useless receipts, and return the first confirming ``receipt`` of each pending invoice."""
     if receipts_dir:
-        receipts = commit.spark.read.schema(TABLES["provider_receipts"].columns).json(receipts_dir, mode="FAILFAST")
+        lines = read_lines(commit.spark.read, receipts_dir)
+        broken = judged_lines(lines, "provider_receipts").where("fault IS NOT NULL")
+        commit.merge("feed_dead_letters", tally_lines(broken))
+        receipts = sound_rows(lines, "provider_receipts")
     else:
         receipts = commit["provider_receipts"]
     states = commit["invoices"].select("invoice_id", F.col("status").eqNullSafe("pending").alias("pending"))

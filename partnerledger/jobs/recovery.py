@@ -10,14 +10,16 @@ from partnerledger.functions.dates import moment
 from partnerledger.functions.rules import status_is, status_is_not
 from partnerledger.functions.text import first_label, guest_key
 from partnerledger.jobs.bookkeeping import with_new_ids
+from partnerledger.jobs.invoicing import mark_invoices_sent, pending_invoice_dispatch
 from partnerledger.operators.attempts import with_attempt
 from partnerledger.operators.joins import flagged, lookup, matching, narrowed
 from partnerledger.operators.ordering import number_all
 from partnerledger.operators.rows import split, stack, update_where
+from partnerledger.plans.invoices import invoice_attempts
 from partnerledger.policy import BILLING_TIME, INTAKE_TIME, STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import MAIL_STATUSES
-from partnerledger.sources.scratch import materialize
+from partnerledger.sources.scratch import materialize, scratch_scope
 
 # Attempts that agree in all of these, nulls included, are tries at the same mail.
 SAME_MAIL = ("recipient_email", "subject", "template_key", "related_booking_id", "related_invoice_id")
@@ -60,6 +62,28 @@ def failed_invoice_retry_run(
     return judged.select("invoice_id", "partner_id", "amount", "booking_count", "outcome", *fresh_start)
 
 
+def invoice_redelivery_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_at: datetime = BILLING_TIME,
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """Move every unsent invoice a step towards its partner, for the days between two monthly cycles.
+
+    Failed invoices that are still right are requeued, the receipts of each current attempt make it
+    sent, and what is still pending is dispatched unless it has been. Each step is a commit that does
+    nothing twice, so a stopped run is simply started again. Returns all ``invoice_attempts``.
+    """
+    folder = Ledger(spark, data_dir, out_dir).folder
+    with scratch_scope(spark):
+        failed_invoice_retry_run(spark, data_dir, folder, run_at=run_at, policy=policy)
+        mark_invoices_sent(spark, data_dir, folder, run_at=run_at, since_retry=True, policy=policy)
+        pending_invoice_dispatch(spark, data_dir, folder, run_at=run_at, policy=policy)
+    return invoice_attempts(spark, folder)
+
+
 def rescheduled_rebooking_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_at: datetime = INTAKE_TIME
 ) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import month_of
 from partnerledger.functions.text import fill
+from partnerledger.operators.rows import stack
+
+# How the keys of an attempt's three messages begin: the provider's document, our notice, and the payment link.
+MESSAGE_PREFIXES = {"document_key": "INV-", "mail_key": "invoice/", "link_key": "payment_link/"}
+MESSAGE_KEY = rf"\A({'|'.join(MESSAGE_PREFIXES.values())})(-?[0-9]+)(?:/([0-9]+))?\z"
 
 
 def with_attempt(invoices: DataFrame, retries: DataFrame) -> DataFrame:
@@ -22,6 +27,28 @@ def message_id(key: Column, day: Column | str) -> list[Column]:
     return [key.alias("message_key"), month_of(day).alias("message_month")]
 
 
-def invoice_message_id(pattern: str) -> list[Column]:
+def invoice_message_id(message: str) -> list[Column]:
     """The id of a message about an invoice's ``attempt``: ``INV-7`` for the first, then ``INV-7/2`` and so on."""
-    return message_id(F.concat_ws("/", fill(pattern), F.nullif("attempt", F.lit(1))), "due_date")
+    first_key = fill(MESSAGE_PREFIXES[message] + "{invoice_id}")
+    return message_id(F.concat_ws("/", first_key, F.nullif("attempt", F.lit(1))), "due_date")
+
+
+def attempt_history(invoices: DataFrame, retries: DataFrame, log: DataFrame) -> DataFrame:
+    """Every attempt of every invoice, with the keys of the messages that the outbox ``log`` has for it.
+
+    A requeueing ends the attempt before it as ``failed``; the last one has the invoice's own status.
+    """
+    current = with_attempt(invoices.select("invoice_id", "partner_id", "status", "external_invoice_id"), retries)
+    given_up = retries.join(invoices.select("invoice_id", "partner_id"), "invoice_id").selectExpr(
+        "invoice_id",
+        "attempt - 1 AS attempt",
+        "partner_id",
+        "'failed' AS status",
+        "failed_external_id AS external_invoice_id",
+        "requeued_at AS given_up_at",
+    )
+    prefix, invoice_id, attempt = (F.regexp_extract("message_key", MESSAGE_KEY, group) for group in (1, 2, 3))
+    about = {"invoice_id": invoice_id.try_cast("bigint"), "attempt": F.coalesce(attempt.try_cast("int"), F.lit(1))}
+    keys = (F.max(F.when(prefix == start, log.message_key)).alias(name) for name, start in MESSAGE_PREFIXES.items())
+    posted = log.where(prefix != "").withColumns(about).groupBy(*about).agg(*keys)
+    return stack(given_up, current.drop("requeued_at")).join(posted, list(about), "left")

@@ -100,7 +100,7 @@ def provider_documents(pages: DataFrame, today: date, policy: Policy) -> DataFra
 
 def document_id() -> list[Column]:
     """The id under which an invoice's document goes to the outbox."""
-    return invoice_message_id(INVOICE_NUMBER)
+    return invoice_message_id("document_key")
 
 
 def _headers(invoices: DataFrame) -> DataFrame:

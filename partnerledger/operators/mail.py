@@ -86,11 +86,11 @@ def invoice_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
 def payment_link_mails(invoices: DataFrame, policy: Policy) -> DataFrame:
     """The mail that takes a partner to the ``payment_url`` of an invoice that the provider has sent."""
     content = fill(PAYMENT_LINK_TEXT, due=long_date("due_date"), link=escape_html("payment_url"))
-    return letters(invoices, invoice_message_id("payment_link/{invoice_id}"), fill(INVOICE_SUBJECT), content, policy)
+    return letters(invoices, invoice_message_id("link_key"), fill(INVOICE_SUBJECT), content, policy)
 
 
 def invoice_mail_id() -> list[Column]:
-    return invoice_message_id("invoice/{invoice_id}")
+    return invoice_message_id("mail_key")
 
 
 def form_reminder_mails(forms: DataFrame, policy: Policy) -> DataFrame:

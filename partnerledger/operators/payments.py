@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions.dates import moment
 from partnerledger.functions.json_fields import with_fields
 from partnerledger.functions.money import MONEY
-from partnerledger.functions.text import first_label, read_decimal
+from partnerledger.functions.text import first_label, read_decimal, read_timestamp
 
 # The provider's event format, and its names for a payment.
 EVENT_BODY = "struct<event_type: string, resource: struct<id: string, status: string, amount: struct<value: string>>>"
@@ -40,7 +40,7 @@ def read_delivery_lines(lines: DataFrame) -> DataFrame:
     delivery = F.when(F.col("fields.payload").isNotNull(), F.col("fields"))
     values = {
         "event_id": delivery["event_id"],
-        "received_at": delivery["received_at"].try_cast("timestamp_ntz"),
+        "received_at": read_timestamp(delivery["received_at"]),
         "event_type": F.col("fields.payload.event_type"),
         "external_invoice_id": F.col("fields.payload.resource.id"),
     }

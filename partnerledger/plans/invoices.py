@@ -10,6 +10,7 @@ from partnerledger.functions.dates import next_month
 from partnerledger.functions.money import LINE_AMOUNT, cents, or_zero, sum_if
 from partnerledger.functions.rules import status_is
 from partnerledger.functions.text import all_labels, mentions
+from partnerledger.operators.attempts import attempt_history
 from partnerledger.operators.billing import decide_bills, price_bookings
 from partnerledger.operators.charges import detailed_invoices
 from partnerledger.operators.documents import LINE_ORDER
@@ -155,6 +156,17 @@ def invoice_line_view(
     return stack(numbered.select("invoice_id", "line_number", *shown, F.lit(False).alias("estimated")), estimates)
 
 
+def invoice_attempts(spark: SparkSession, data_dir: str, *, invoice_id: int | None = None) -> DataFrame:
+    """Each attempt to get an invoice, or every invoice, to its partner: how it ended and what was sent for it.
+
+    The keys of its document, its notice and its mail with the payment link are null unless a ledger
+    has queued them. An attempt that was followed by another is ``failed``, with ``given_up_at``.
+    """
+    tables = open_tables(spark, data_dir)
+    invoices, retries = (where_equal(tables[name], invoice_id=invoice_id) for name in ("invoices", "invoice_retries"))
+    return attempt_history(invoices, retries, tables["outbox_log"])
+
+
 def invoice_aging(spark: SparkSession, data_dir: str, *, today: date = TODAY, policy: Policy = STANDARD) -> DataFrame:
     """Commission past the grace period per partner, split by how long it has been due."""
     tables = open_tables(spark, data_dir)

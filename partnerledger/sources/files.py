@@ -51,6 +51,12 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def as_pattern(path: str) -> str:
+    """Like ``literal``, but never a plain path, which a stream accepts only for a folder and not for a file."""
+    path = path.rstrip("/")
+    return f"{literal(path[:-1])}[{literal(path[-1])}]"
+
+
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """What a folder holds, hidden files included. A file lists itself."""
     system, location = resolve(spark, folder)

@@ -231,6 +231,7 @@ class Commit:
             for name, column in [(table, TABLES[table].id_column), *users]
             if files.exists(self.spark, path := self.before.input_path(name))
         ]
+        ids += [self.before[name].select(column) for name, column in users if self.before.json_path(name)]
         return max(reduce(DataFrame.union, ids).agg(F.max("id")).first()[0] or 0, 0)
 
     def _conform(self, table: str, rows: DataFrame, *further: str) -> DataFrame:

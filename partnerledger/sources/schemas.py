@@ -81,7 +81,7 @@ STORED = {
     ),
 }
 
-# Raw input, delivered at least once and never changed by a job.
+# Raw input, delivered at least once and never changed by a job. A feed may also come as ``<name>.jsonl``.
 FEEDS = {
     "traffic_uploads": Table(
         "upload_id bigint not null, filename string not null, report_month date not null, uploaded_by string,"
@@ -122,6 +122,10 @@ KEPT = {
     "quarantine": Table(
         "source string, source_id bigint, item string, reason string, content string", ("source", "source_id", "item")
     ),
+    # The lines of a feed's JSON files that are no row of it, verbatim, each with how often its file has it.
+    "feed_dead_letters": Table(
+        "feed string, file string, digest string, fault string, line string, line_count bigint", ("file", "digest")
+    ),
     # Every message ever queued, and every time that an invoice was requeued. Both are only added to.
     "outbox_log": Table("channel string, message_key string, message_month date", ("channel", "message_key")),
     "invoice_retries": Table(
@@ -140,7 +144,10 @@ KEPT = {
         "outcome string, external_invoice_id string, invoice_id bigint, event_id string, line_count bigint,"
         " received_at timestamp_ntz"
     ),
-    "webhook_dead_letters": Table("file string, line string, reason string, event_id string"),
+    "webhook_dead_letters": Table(
+        "file string, line string, reason string, event_id string, external_invoice_id string,"
+        " received_at timestamp_ntz"
+    ),
     "webhook_payments": Table("invoice_id bigint, received_at timestamp_ntz", ("invoice_id",)),
     "payment_dead_letters": Table(
         "event_id string, event_time timestamp_ntz, received_at timestamp_ntz, body string, reason string"

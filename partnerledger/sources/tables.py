@@ -1,8 +1,9 @@
 """Reading tables from an extract or from a ledger.
 
-An extract is a folder with one ``<table>.parquet`` per table. A ledger is the folder that jobs
-write to: Parquet folders that never change, and one small manifest per commit that lists the
-folders which make up each table. Tables that no job has touched stay in the extract.
+An extract is a folder with one ``<table>.parquet`` per table; a feed may have a ``<table>.jsonl``
+beside that or in its place. A ledger is the folder that jobs write to: Parquet folders that never
+change, and one small manifest per commit that lists the folders which make up each table. Tables
+that no job has touched stay in the extract.
 """
 
 import json
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.sources import files
 from partnerledger.sources.filing import OPEN, PERIOD, SECTION, period, period_of, read_buckets, section
+from partnerledger.sources.json_lines import read_lines, sound_rows
 from partnerledger.sources.schemas import FEEDS, KEPT, TABLES
 
 
@@ -85,7 +87,8 @@ class Tables:
         self.manifest = manifest
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, self.layout(name).parts)
+        rows, path = self.read(name, self.layout(name).parts), self.json_path(name)
+        return rows.union(sound_rows(read_lines(self.spark.read, path), name)) if path else rows
 
     def read(self, name: str, parts: list[str]) -> DataFrame:
         """The rows of a table that lie in some of its folders, and all its changed rows."""
@@ -135,12 +138,20 @@ class Tables:
         if name in self.manifest.tables:
             return self.manifest.tables[name]
         path = self.input_path(name)
-        unwritten = name in KEPT and not files.exists(self.spark, path)
-        return Layout(TABLES[name].columns, [] if unwritten else [path])
+        absent = (name in KEPT or self.json_path(name)) and not files.exists(self.spark, path)
+        return Layout(TABLES[name].columns, [] if absent else [path])
 
     def input_path(self, name: str) -> str:
         return f"{self.manifest.feeds if name in FEEDS else self.manifest.extract}/{name}.parquet"
 
+    def json_path(self, name: str) -> str | None:
+        """The file or folder of a feed's JSON lines, if it has any."""
+        path = f"{self.manifest.feeds}/{name}.jsonl"
+        return path if name in FEEDS and files.exists(self.spark, path) else None
+
+    def has_feed(self, name: str) -> bool:
+        return bool(self.json_path(name)) or files.exists(self.spark, self.input_path(name))
+
     def changes(self, name: str) -> DataFrame:
         """The latest change of each changed row. A key has at most one row per change folder."""
         layout = self.layout(name)

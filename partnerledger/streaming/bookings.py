@@ -33,7 +33,7 @@ def portal_booking_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     requests = read_feed(ledger, "api_requests", pace).where(on_route("portal_booking"))
-    run_stream(ledger, "portal_booking_stream", requests, take_portal_bookings, pace)
+    run_stream(ledger, "portal_booking_stream", requests, take_portal_bookings, pace, "api_requests")
     return ledger["portal_requests"]
 
 
@@ -53,7 +53,7 @@ def booking_stats_stream(
     requests = read_feed(ledger, "api_requests", pace).where(on_route("booking_update", "booking_delete"))
     accepted = check_booking_edits(requests.where(F.col("booking_id").isNotNull())).where(is_accepted())
     edits = accepted.select("booking_id", "deleted", *REQUEST_ORDER, *COUNTED_VALUES)
-    run_stream(ledger, "booking_stats_stream", edits, partial(_revise_figures, today=today), pace)
+    run_stream(ledger, "booking_stats_stream", edits, partial(_revise_figures, today=today), pace, "api_requests")
     return ledger["partner_booking_stats"]
 
 

@@ -54,7 +54,7 @@ def form_response_stream(
     if _forms_are_ahead(ledger):
         with scratch_scope(spark), ledger.commit("form_response_catch_up") as commit:
             match(commit, spark.read.schema(arrivals.schema).parquet().limit(0))
-    run_stream(ledger, "form_response_stream", arrivals, match, pace)
+    run_stream(ledger, "form_response_stream", arrivals, match, pace, "api_requests")
     return ledger["form_responses"]
 
 

@@ -68,7 +68,7 @@ def submission_invoicing_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     posted = read_feed(ledger, "api_requests", pace).where(on_route("form_submit")).select(*POSTED)
     take = partial(_take_submissions, today=today, policy=policy)
-    run_stream(ledger, "submission_invoicing_stream", posted, take, pace)
+    run_stream(ledger, "submission_invoicing_stream", posted, take, pace, "api_requests")
     issued = where_equal(ledger["submission_invoices"], billing_cycle=next_month(today))
     return issued.select("partner_id", "request_id", "line_count", "amount", "due_date")
 

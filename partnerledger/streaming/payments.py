@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.dates import hours
 from partnerledger.functions.text import first_label
-from partnerledger.operators.joins import already_logged, fetched, flagged, lacking, lookup
+from partnerledger.jobs.dead_letters import pay_invoices
+from partnerledger.operators.joins import already_logged, flagged, lacking, lookup
 from partnerledger.operators.payments import PAID_EVENT, is_payment, read_delivery_lines, read_events
 from partnerledger.operators.rows import split, stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, read_lines, restart_tallies, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, arriving_lines, read_feed, restart_tallies, run_stream
 
 DAY_AND_TYPE = ("event_day", "event_type")
 LINE_FATE = ("outcome", "external_invoice_id", "invoice_id")
@@ -21,14 +22,14 @@ def payment_webhook_stream(
 ) -> DataFrame:
     """Mark invoices paid as the provider's deliveries arrive. The latest delivery gives the paid date.
 
-    Unreadable bodies and payments that fit no invoice go to ``payment_dead_letters``. Returns every
-    invoice in its final state, and whether a payment reached it.
+    Unreadable bodies and payments that fit no invoice go to ``payment_dead_letters``, where
+    ``payment_replay_run`` finds them. Returns every invoice in its final state, and whether a payment reached it.
     """
     ledger = Ledger(spark, data_dir, out_dir)
     deliveries = read_events(read_feed(ledger, "payment_events", pace))
     of_interest = deliveries.where(~F.col("readable") | (F.col("event_type") == PAID_EVENT))
     restart_tallies(ledger, "payment_webhook_stream", "payment_dead_letters")
-    run_stream(ledger, "payment_webhook_stream", of_interest, _apply_payments, pace)
+    run_stream(ledger, "payment_webhook_stream", of_interest, _apply_payments, pace, "payment_events")
     invoices = flagged(ledger["invoices"], ledger["webhook_payments"].select("invoice_id"), "has_payment", unique=True)
     return invoices.select("invoice_id", "partner_id", "amount", "status", "paid_date", "has_payment")
 
@@ -46,13 +47,15 @@ def webhook_json_stream(
     Returns the lines and distinct events so far by outcome, external id and invoice, with the paid date.
     """
     ledger = Ledger(spark, data_dir, out_dir)
-    lines = read_delivery_lines(read_lines(spark, json_dir, pace))
+    lines = read_delivery_lines(arriving_lines(spark, json_dir, pace))
     timed = lines.withColumn("received_at", F.coalesce("received_at", "written_at")).drop("written_at")
     restart_tallies(ledger, "webhook_json_stream", "webhook_lines", "webhook_dead_letters")
     run_stream(ledger, "webhook_json_stream", timed, _take_lines, pace)
-    return ledger["webhook_lines"].groupBy(*LINE_FATE).agg(
+    sums = (F.sum("line_count").alias("line_count"), F.max("received_at").alias("received_at"))
+    events = ledger["webhook_lines"].groupBy(*LINE_FATE, "event_id").agg(*sums).where("line_count > 0")
+    return events.groupBy(*LINE_FATE).agg(
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("event_id").alias("event_count"),
+        F.count("event_id").alias("event_count"),
         F.max(F.when(F.col("outcome") == "applied", F.col("received_at"))).alias("paid_date"),
     )
 
@@ -73,29 +76,14 @@ def payment_event_windows_stream(
         (F.col("received_at") > F.col("event_time") + hours(1)).alias("late"),
     )
     restart_tallies(ledger, "payment_event_windows_stream", "payment_event_days", "payment_events_seen")
-    run_stream(ledger, "payment_event_windows_stream", deliveries, _count_deliveries, pace)
+    run_stream(ledger, "payment_event_windows_stream", deliveries, _count_deliveries, pace, "payment_events")
     return ledger["payment_event_days"]
 
 
-def _pay_invoices(commit: Commit, payments: DataFrame) -> DataFrame:
-    """Merge the payments that are newer than any applied to their invoice. Returns every invoice that one names."""
-    latest = payments.groupBy("external_invoice_id").agg(F.max("received_at").alias("received_at"))
-    invoices = fetched(commit["invoices"], payments.select("external_invoice_id"))
-    reached = paid = materialize(lookup(invoices, latest, "external_invoice_id"))
-    if commit.before.layout("webhook_payments").folders:
-        known = fetched(commit["webhook_payments"], reached.select("invoice_id"))
-        compared = reached.join(known.withColumnRenamed("received_at", "known_at"), "invoice_id", "left")
-        paid = compared.where("known_at IS NULL OR known_at < received_at")
-    paid_at = F.col("received_at")
-    commit.merge("invoices", paid.withColumns({"status": F.lit("paid"), "paid_date": paid_at, "updated_at": paid_at}))
-    commit.merge("webhook_payments", paid)
-    return reached.select("external_invoice_id", "invoice_id")
-
-
 def _take_lines(commit: Commit, lines: DataFrame) -> None:
     """Apply a batch's payments, count its lines by what became of them, and set aside the broken and the unknown."""
     payments, others = split(lines, F.col("outcome").isNull())
-    matched = lookup(payments, _pay_invoices(commit, payments), "external_invoice_id", "left")
+    matched = lookup(payments, pay_invoices(commit, payments), "external_invoice_id", "left")
     outcome = F.when(F.col("invoice_id").isNull(), "unknown_invoice").otherwise("applied")
     judged = stack(others, matched.withColumn("outcome", outcome))
     counts = (F.count("*").alias("line_count"), F.max("received_at").alias("received_at"))
@@ -106,7 +94,7 @@ def _take_lines(commit: Commit, lines: DataFrame) -> None:
 
 def _apply_payments(commit: Commit, deliveries: DataFrame) -> None:
     """Apply a batch's payments, and set aside what fits no invoice."""
-    reached = _pay_invoices(commit, deliveries.where(is_payment()))
+    reached = pay_invoices(commit, deliveries.where(is_payment()))
     unmatched = lacking(deliveries, reached.select("external_invoice_id").distinct())
     fault = first_label(unreadable=~F.col("readable"), missing_id=F.col("external_invoice_id").isNull())
     commit.append("payment_dead_letters", unmatched.withColumn("reason", fault.otherwise("unknown_invoice")))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from partnerledger.jobs.bookkeeping import retry_on_conflict
+from partnerledger.operators.rows import split, stack
 from partnerledger.sources import files
+from partnerledger.sources.json_lines import judged_lines, read_lines, sound_rows, tally_lines
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
@@ -20,6 +22,8 @@ from partnerledger.sources.scratch import materialize, scratch_scope
 MAX_FILE_AGE = "36500d"
 BATCH_ATTEMPTS = 10
 
+Step = Callable[[Commit, DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,27 +50,17 @@ class Changes(NamedTuple):
 
 
 def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
-    """A table's input files as a stream.
-
-    The path is given as a pattern, since Spark takes a plain path only for a folder and a table
-    may also be a single file.
-    """
-    path = ledger.tables.input_path(table)
-    return _reader(ledger.spark, path, pace).schema(TABLES[table].columns).parquet(f"{path[:-1]}[{path[-1]}]")
+    """A table's input files as a stream: its Parquet files, its sound JSON lines, or both."""
+    path, json_path = ledger.tables.input_path(table), ledger.tables.json_path(table)
+    sources = [sound_rows(arriving_lines(ledger.spark, json_path, pace), table)] if json_path else []
+    if not json_path or files.exists(ledger.spark, path):
+        sources.append(_reader(ledger.spark, path, pace).schema(TABLES[table].columns).parquet(files.as_pattern(path)))
+    return stack(*sources)
 
 
-def read_lines(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """Each ``line`` of the files that arrive in a folder, with its ``file`` and when that was written, in UTC.
-
-    This is how JSON lines are read. Spark's own JSON source drops blank lines, overlooks text behind a
-    value and makes several rows of an array, all without a corrupt record to show for it.
-    """
-    written = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=F.unix_seconds("_metadata.file_modification_time")
-    )
-    return _reader(spark, folder, pace).text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"), written.alias("written_at"), F.col("value").alias("line")
-    )
+def arriving_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The lines of the files that arrive in a folder, as a stream."""
+    return read_lines(_reader(spark, path, pace), path)
 
 
 def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
@@ -107,11 +101,11 @@ def changes_since(commit: Commit, mark: str, table: str) -> Changes | None:
     return Changes(earlier[table], commit.before.scan(table, sorted(new - old)).select(*TABLES[table].key))
 
 
-def run_stream(
-    ledger: Ledger, name: str, rows: DataFrame, apply: Callable[[Commit, DataFrame], object], pace: Pace
-) -> None:
+def run_stream(ledger: Ledger, name: str, rows: DataFrame, apply: Step, pace: Pace, feed: str | None = None) -> None:
     """Call ``apply`` with a commit and the rows of each micro-batch, until the stream ends.
 
+    If the ``feed`` that they come from has JSON lines, its broken ones go to ``feed_dead_letters``.
+
     The batch's number is published together with its changes. If the job stops between that commit
     and Spark's own, Spark delivers the batch again and it is recognized and passed over. If another
     job commits during a batch, the batch is applied anew to the tables that the other job has left,
@@ -123,6 +117,10 @@ def run_stream(
             f"the ledger holds batches of {name}, but the checkpoint that says which is gone: {checkpoint}"
         )
 
+    if json_path := feed and ledger.tables.json_path(feed):
+        broken = judged_lines(arriving_lines(ledger.spark, json_path, pace), feed).where("fault IS NOT NULL")
+        rows, apply = stack(rows, broken.select(F.struct("*").alias("dead_letter"))), partial(_set_aside, then=apply)
+
     def is_new(number: int) -> bool:
         return number > ledger.tables.manifest.marks.get(name, -1)
 
@@ -145,6 +143,12 @@ def run_stream(
         query.stop()
 
 
+def _set_aside(commit: Commit, arrived: DataFrame, then: Step) -> None:
+    broken, sound = split(arrived, F.col("dead_letter").isNotNull())
+    commit.merge("feed_dead_letters", tally_lines(broken.select("dead_letter.*")))
+    then(commit, sound.drop("dead_letter"))
+
+
 def _reader(spark: SparkSession, path: str, pace: Pace) -> DataStreamReader:
     """A reader of files at this pace. A path that does not exist might otherwise pass for an idle stream."""
     if not files.exists(spark, path):

@@ -36,7 +36,7 @@ def traffic_upload_stream(
         _table_changed(commit)
         commit.replace("traffic_totals", _recounted(commit))
     chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
-    run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace)
+    run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace, "traffic_uploads")
     return ledger["traffic_totals"]
 
 
