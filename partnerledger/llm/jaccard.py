@@ -17,6 +17,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ from partnerledger.sources.scratch import materialize
 
 # The two halves of a set's 128-bit digest.
 DIGEST = ["digest", "digest_end"]
-OUTLINE = ["n_shingles", "n_screened", *DIGEST]
-SCREENED_PER_BUCKET = 1_000_000
+OUTLINE = ["n_shingles", *DIGEST]
+SHINGLES_PER_BUCKET = 2_000_000
 
 # What a set takes up in a block beside its shingles. It limits the number of tiny sets in one.
 SET_WEIGHT = 256
@@ -41,8 +42,8 @@ SET_WEIGHT = 256
 # A word that no UTF-8 text has. It brings a short text to the length of one shingle.
 FILLER = b" \xff"
 
-# In the screen, this stands for a shingle that is known to be shared, and for the several sets that hold it.
-SHARED = 0
+# In the screen, the owner of a shingle that several sets are known to hold.
+SEVERAL = 0
 
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_size: int = 2**19) -> DataFrame:
@@ -61,7 +62,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 100 percent")
     texts = docs.select("doc_id", identity().alias("document"), text_bytes().alias("text"))
-    outline = _outline(shingle_words, percent).alias("outline")
+    outline = _outline(shingle_words).alias("outline")
     rows = materialize(texts.select("doc_id", "document", outline).select("doc_id", "document", "outline.*"))
     firsts = (F.min(name).alias(name) for name in ("doc_id", "document"))
     sets = materialize(rows.where("n_shingles > 0").groupBy(*OUTLINE).agg(*firsts, F.count("*").alias("copies")))
@@ -112,13 +113,12 @@ def _shingles(width: int) -> Column:
     return shingles("text").alias("shingles")
 
 
-def _outline(width: int, percent: int) -> Column:
-    """The sizes and the digest of a text's set, which is not kept: it would take more room than the text."""
+def _outline(width: int) -> Column:
+    """The size and the digest of a text's set, which is not kept: it would take more room than the text."""
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in OUTLINE))
     def outline(texts: pa.Array) -> pa.Array:
-        sets = chain.from_iterable(_shingle_sets(texts, width))
-        figures = [(len(own), len(_screened(own, percent)), *_digest(own)) for own in sets]
+        figures = [(len(own), *_digest(own)) for own in chain.from_iterable(_shingle_sets(texts, width))]
         return pa.array(figures, pa.struct(dict.fromkeys(OUTLINE, pa.int64())))
 
     return outline("text")
@@ -128,47 +128,72 @@ def _digest(shingles: np.ndarray) -> list[int]:
     return np.frombuffer(xxhash.xxh3_128_digest(shingles), np.int64).tolist()
 
 
-def _screened(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles that the screen looks at: by their hash, twice the share that a linked set may have to itself."""
-    return shingles[(shingles >> 32) % 100 <= 2 * (100 - percent)]
-
-
 def _screen(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The sets that may have a link. Only shingles proven to be in no other set count against one, so none is lost."""
-    buckets = bucket_count(sets, F.col("n_screened") * F.col("copies"), SCREENED_PER_BUCKET)
+    """The sets that may have a link. Only shingles proven to be in no other set count against one, so none is lost.
+
+    A set starts in debt by the number of its screened shingles that must be shared. Those meet in buckets
+    by shingle, and each that finds company there earns its set a credit. Both meet in buckets by set.
+    """
+    buckets = bucket_count(sets, F.col("n_shingles") * F.col("copies"), SHINGLES_PER_BUCKET)
     deal = partial(_deal_postings, width=width, percent=percent, buckets=buckets)
-    postings = texts.select("text").mapInArrow(deal, "bucket bigint, shingles array<bigint>, owners array<bigint>")
-    counts = postings.groupBy("bucket").applyInArrow(_count_shared, "digest bigint, shared bigint")
-    shared = counts.groupBy("digest").agg(F.sum("shared").alias("shared"))
-    unshared = F.col("n_screened") - F.coalesce("shared", F.lit(0))
-    return sets.join(shared, "digest", "left").where(F.col("n_shingles") - unshared >= _needed(percent))
+    postings = texts.select("text").mapInArrow(deal, "bucket bigint, owners array<bigint>, marks array<int>")
+    balances = postings.groupBy("bucket").applyInArrow(
+        lambda bucket: _credited(bucket, buckets), "bucket bigint, owners array<bigint>, amounts array<bigint>"
+    )
+    return sets.join(balances.groupBy("bucket").applyInArrow(_solvent, "digest bigint"), "digest", "left_semi")
 
 
 def _deal_postings(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets: int) -> Iterator:
-    """Pairs of a shingle and a set's digest, in buckets by shingle.
+    """Pairs of a set's digest and a mark: 31 bits of a shingle, or the complement of the set's debt.
 
-    A shingle that several sets hold right here goes to its bucket just once, and those sets are credited
-    in their own buckets. So the most common passage fills no bucket.
+    Screened are, by their hash, twice the share of shingles that a linked set may have to itself. A task
+    deals a set once, and likewise a shingle that it knows to be shared, whose holders then owe less. So
+    neither the most copied text nor the most common passage fills a bucket.
     """
+    dealt, common = set(), np.empty(0, np.int64)
     for portion in _shingle_sets(chain.from_iterable(batch["text"] for batch in batches), width):
-        sets = {_digest(own)[0]: _screened(own, percent) for own in portion}
+        if not (sets := {digest: own for own in portion if (digest := _digest(own)[0]) not in dealt}):
+            continue
+        dealt.update(sets)
+        digests, sizes = np.fromiter(sets, np.int64), np.array([len(own) for own in sets.values()])
         shingles = np.concatenate(list(sets.values()))
-        owners = np.repeat(np.fromiter(sets, np.int64), [len(own) for own in sets.values()])
-        shared = _held_by_several(shingles, owners)
-        common = np.unique(shingles[shared])
-        yield pa.record_batch(
-            by_bucket(
-                np.append(np.where(shared, owners, shingles), common) % buckets,
-                shingles=np.append(np.where(shared, SHARED, shingles), common),
-                owners=np.append(owners, np.full(len(common), SHARED)),
-            )
-        )
-
-
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    shingles, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "owners"))
-    shared = _held_by_several(shingles, owners) | (shingles == SHARED)
-    return pa.table(list(np.unique(owners[shared], return_counts=True)), ["digest", "shared"])
+        screened = (shingles >> 32) % 100 <= 2 * (100 - percent)
+        shingles, holders = shingles[screened], np.repeat(np.arange(len(sets)), sizes)[screened]
+
+        unknown = ~pc.is_in(shingles, pa.array(common)).to_numpy(zero_copy_only=False)
+        shingles, holders = shingles[unknown], holders[unknown]
+        alone = ~_held_by_several(shingles, holders)
+        newly_common = np.unique(shingles[~alone])
+        common = np.append(common, newly_common)[-SHINGLES_PER_BUCKET:]
+
+        spare = sizes * (100 - percent) // 100
+        debts = np.maximum(np.bincount(holders[alone], minlength=len(sets)) - spare, 0)
+        sent = np.append(shingles[alone], newly_common)
+        owners = np.concatenate([digests[holders[alone]], np.full(len(newly_common), SEVERAL), digests])
+        marks = np.append(sent >> 32 & 2**31 - 1, ~debts).astype(np.int32)
+        yield pa.record_batch(by_bucket(np.append(sent, digests) % buckets, owners=owners, marks=marks))
+
+
+def _credited(bucket: pa.Table, buckets: int) -> pa.Table:
+    """What the sets owe and earn in one bucket of postings. Two shingles with one mark only make them earn more."""
+    owners, marks = _flat(bucket, "owners", "marks")
+    counts = ((marks < 0) | _held_by_several(marks, owners)) & (owners != SEVERAL)
+    owners, amounts = _sums(owners[counts], np.where(marks < 0, -~marks, 1)[counts])
+    return pa.table(by_bucket(owners % buckets, owners=owners, amounts=amounts))
+
+
+def _solvent(bucket: pa.Table) -> pa.Table:
+    owners, amounts = _sums(*_flat(bucket, "owners", "amounts"))
+    return pa.table({"digest": owners[amounts >= 0]})
+
+
+def _flat(bucket: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[name]).to_numpy() for name in names]
+
+
+def _sums(owners: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(places, amounts).astype(np.int64)
 
 
 def _held_by_several(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from partnerledger.llm import jaccard
+from partnerledger.llm import jaccard, word_arrays
 from partnerledger.llm.inverted_lists import InvertedLists
 from partnerledger.llm.jaccard import jaccard_groups
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_extras
@@ -80,6 +81,17 @@ def test_a_crowd_is_searched_in_bounded_tiles_and_strangers_in_none(spark, monke
     assert max(tile["count"] for tile in seen[0].groupBy("home", "lane").count().collect()) < 150
 
 
+def test_a_task_deals_a_copied_text_and_a_common_passage_once(monkeypatch):
+    monkeypatch.setattr(word_arrays, "BYTES_AT_ONCE", 20_000)
+    chance = random.Random(4)
+    copied, passage = prose(chance, 300), prose(chance, 300)
+    texts = [text.encode() for number in range(500) for text in (copied, f"{passage} x{number}")]
+    dealt = list(jaccard._deal_postings(iter([pa.record_batch({"text": texts})]), width=5, percent=80, buckets=3))
+    marks = np.concatenate([batch["marks"].flatten().to_numpy() for batch in dealt])
+    assert len(dealt) > 50 and (marks < 0).sum() == 501
+    assert len(set(marks[marks >= 0])) == (marks >= 0).sum() < 600
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.randoms(use_true_random=False), st.integers(1, 12), st.integers(0, 400))
 def test_the_search_finds_the_sets_with_enough_overlap(chance, needed, among):
