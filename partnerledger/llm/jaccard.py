@@ -34,6 +34,7 @@ from partnerledger.sources.scratch import materialize
 # The two halves of a set's 128-bit digest.
 DIGEST = ["digest", "digest_end"]
 OUTLINE = ["n_shingles", *DIGEST]
+LINKS = "member bigint, partner bigint, links bigint"
 SHINGLES_PER_BUCKET = 2_000_000
 
 # What a set takes up in a block beside its shingles. It limits the number of tiny sets in one.
@@ -45,8 +46,13 @@ FILLER = b" \xff"
 # In the screen, the owner of a shingle that several sets are known to hold.
 SEVERAL = 0
 
+# In place of a component, for a block in which a list holds several.
+MIXED = -1
 
-def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_size: int = 2**19) -> DataFrame:
+
+def jaccard_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_size: int = 2**19, count_links: bool = True
+) -> DataFrame:
     """For each row of ``docs`` its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased, as 64-bit
@@ -55,6 +61,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
     component is named after the least id that its links reach. ``block_size`` bounds the shingles
     indexed in one place and changes no result.
 
+    A crowd of near copies has links by the square of its size, and counting them takes as long. Without
+    ``count_links`` that column is left out, and the same components take time in proportion to the crowd.
+
     A text that is null or has no words has an empty set and no link. Repeated rows stay and are linked
     to each other. A null id names no component, so one that has no other id is null. Texts of any
     length are read whole, other columns are ignored, and an empty table gives no rows.
@@ -71,17 +80,24 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
     members = materialize(members)
     own_texts = join_texts(texts, members.select("document", "member"), "document")
     shingled = materialize(own_texts.select("member", _shingles(shingle_words)).dropDuplicates(["member"]))
-    tiles = _tiles(_filed(members, shingled, percent, block_size), block_size).join(shingled, "member")
-    links = tiles.groupBy("home", "lane").applyInArrow(
-        lambda tile: _search(tile, percent), "member bigint, partner bigint, links bigint"
-    )
+    filed = _filed(members, shingled, percent, block_size)
+    postings = filed.select("member", "block", F.explode("short").alias("shingle"))
+
+    def search(visits: DataFrame) -> DataFrame:
+        tiles = _tiles(filed, visits, block_size).join(shingled, "member").groupBy("home", "lane")
+        return materialize(tiles.applyInArrow(lambda tile: _search(tile, percent), LINKS))
 
-    linked = sets.join(_components(members, materialize(links)), DIGEST, "left").selectExpr(
+    links = search(_visits(postings, first_only=not count_links))
+    if not count_links:
+        links = links.union(search(_visits_to_strangers(postings, _roots(links))))
+
+    linked = sets.join(_components(members, links), DIGEST, "left").selectExpr(
         *DIGEST, "coalesce(component_id, doc_id) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    return lookup(rows, linked, DIGEST, "left").selectExpr(
+    grouped = lookup(rows, linked, DIGEST, "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _needed(percent: int) -> Column:
@@ -227,15 +243,30 @@ def _filed(members: DataFrame, shingled: DataFrame, percent: int, block_size: in
     return materialize(placed.withColumn("block", F.expr(f"(place - weight) div {block_size}")))
 
 
-def _tiles(filed: DataFrame, block_size: int) -> DataFrame:
+def _visits(postings: DataFrame, first_only: bool) -> DataFrame:
+    """The postings of the short lists, each with every block, or just the first, that is ``home`` to its list."""
+    if first_only:
+        return lookup(postings, postings.groupBy("shingle").agg(F.min("block").alias("home")), "shingle")
+    return lookup(postings, postings.selectExpr("shingle", "block AS home").distinct(), "shingle")
+
+
+def _visits_to_strangers(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """All ``_visits`` but those that cannot enlarge the visitor's component, as the list holds no other there."""
+    rooted = lookup(postings, roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    sole_root = F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(MIXED).alias("residents")
+    homes = materialize(rooted.groupBy("shingle", F.col("block").alias("home")).agg(sole_root))
+    foreign = lookup(rooted, homes.drop("home").distinct(), "shingle").where("residents != root")
+    return lookup(foreign, homes, ["shingle", "residents"])
+
+
+def _tiles(filed: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
     """Each member once for every tile in which it is ``indexed``, ``asks`` or both.
 
-    A member asks in its own block and the earlier ones that its short lists reach. A block with many
+    A member asks in its own block and the earlier ones that it visits. A block with many
     visitors is copied to as many lanes as it takes to give each about a block of them.
     """
-    postings = filed.select("member", "block", F.explode("short").alias("shingle"))
-    homes = postings.selectExpr("shingle", "block AS home").distinct()
-    visits = lookup(postings, homes, "shingle").where("home <= block").select("member", "home").distinct()
+    earlier = visits.where("home < block").select("member", "home").distinct()
+    visits = earlier.union(filed.select("member", "block"))
     visits = materialize(visits.join(filed.select("member", "copies", "weight", "place", "block"), "member"))
     lanes = visits.groupBy("home").agg(F.ceil(F.sum("weight") / (2 * block_size)).alias("lanes"))
     own_lane, indexed = F.pmod(F.xxhash64("member"), "lanes"), F.col("home") == F.col("block")
@@ -268,13 +299,18 @@ def _search(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"member": members, "partner": members[roots], "links": links}).filter(links > 0)
 
 
-def _components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The digest of each set that is linked to a different one, with its ``component_id`` and ``links``."""
+def _roots(links: DataFrame) -> DataFrame:
+    """Each ``member`` that is connected to a lower one, and as its ``root`` the lowest."""
     edges = links.where("member != partner").selectExpr(
         "greatest(member, partner) AS node", "least(member, partner) AS root"
     )
+    return component_roots(edges).withColumnRenamed("node", "member")
+
+
+def _components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The digest of each set that is linked to a different one, with its ``component_id`` and ``links``."""
     linked = members.join(links.groupBy("member").agg(F.sum("links").alias("links")), "member")
-    rooted = linked.join(component_roots(edges).withColumnRenamed("node", "member"), "member", "left")
+    rooted = linked.join(_roots(links), "member", "left")
     rooted = materialize(rooted.select(*DIGEST, "doc_id", "links", F.coalesce("root", "member").alias("root")))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(rooted, names, "root").select(*DIGEST, "component_id", "links")

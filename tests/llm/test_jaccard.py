@@ -58,6 +58,12 @@ def test_components_and_links_are_those_of_all_pairs(spark, width, percent, bloc
     assert in_any_order(jaccard_groups(docs, width, percent, block_size).collect()) == all_pairs(rows, width, percent)
 
 
+def test_without_counting_links_the_components_are_the_same(spark):
+    rows = families(random.Random(7)) + odd_rows()
+    found = jaccard_groups(documents(spark, rows), block_size=1000, count_links=False)
+    assert in_any_order(found.collect()) == in_any_order(row[:3] for row in all_pairs(rows))
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(105)]
     rows = [(1, " ".join(words[:104])), (2, " ".join(words[:84])), (3, " ".join(words[21:104]))]
@@ -70,15 +76,32 @@ def test_tables_without_words(spark, rows):
     assert in_any_order(jaccard_groups(documents(spark, rows)).collect()) == all_pairs(rows)
 
 
-def test_a_crowd_is_searched_in_bounded_tiles_and_strangers_in_none(spark, monkeypatch):
-    chance, cut, seen = random.Random(3), jaccard._tiles, []
-    monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: seen.append(cut(*arguments)) or seen[0])
+@pytest.fixture
+def crowd(spark):
+    """Three hundred near copies among six hundred strangers."""
+    chance = random.Random(3)
     page = prose(chance, 200)
-    rows = [(number, f"{page} x{number}" if number < 300 else prose(chance, 200)) for number in range(900)]
-    found = jaccard_groups(documents(spark, rows), block_size=20_000).collect()
+    return documents(spark, [(n, f"{page} x{n}" if n < 300 else prose(chance, 200)) for n in range(900)])
+
+
+@pytest.fixture
+def tilings(monkeypatch):
+    cut, seen = jaccard._tiles, []
+    monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: seen.append(cut(*arguments)) or seen[-1])
+    return seen
+
+
+def test_a_crowd_is_searched_in_bounded_tiles_and_strangers_in_none(crowd, tilings):
+    found = jaccard_groups(crowd, block_size=20_000).collect()
     assert {(row.component_id, row.n_links) for row in found if row.doc_id < 300} == {(0, 299)}
-    assert seen[0].select("member").distinct().count() == 300
-    assert max(tile["count"] for tile in seen[0].groupBy("home", "lane").count().collect()) < 150
+    assert tilings[0].select("member").distinct().count() == 300
+    assert max(tile["count"] for tile in tilings[0].groupBy("home", "lane").count().collect()) < 150
+
+
+def test_a_crowd_of_thirty_blocks_is_connected_by_three_searches_a_member(crowd, tilings):
+    found = jaccard_groups(crowd, block_size=4500, count_links=False).collect()
+    assert all(row.component_id == (row.doc_id if row.doc_id >= 300 else 0) for row in found)
+    assert sum(tiles.where("asks").count() for tiles in tilings) <= 3 * 300
 
 
 def test_a_task_deals_a_copied_text_and_a_common_passage_once(monkeypatch):
