@@ -94,7 +94,8 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, nested_percent: int =
     order = [F.desc("score"), F.desc("a"), "phrase"]
     ranked = top_per_group(materialize(free.drop("weakest", "longer", "cut")), ["lang"], order, top, "rank")
     totals = phrases.where("n_words = 0").select("lang", F.col("count").alias("n"))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    shown = ("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(totals, "lang").select(*shown)
 
 
 def _end_words(count: Column) -> Column:
@@ -119,7 +120,7 @@ def _slots(run: np.ndarray, lang: str) -> np.ndarray:
 def _counted(
     texts: DataFrame, proposed: Broadcast | None, covered: Broadcast | None, longest: int, min_count: int, buckets: int
 ) -> DataFrame:
-    """The frequent phrases whose parts are all ``proposed``, unless they are also all in the earlier bitmap ``covered``.
+    """The frequent phrases whose parts are all ``proposed``, unless all were in the earlier bitmap ``covered`` too.
 
     Without proposals every phrase is counted. A few megabytes of text are summed before the shuffle,
     so the most common phrase adds one entry for each, and the buckets go by the hash of the phrase.
@@ -138,13 +139,7 @@ def _counted(
                     yield pa.record_batch({"lang": pa.repeat(lang, len(packed["bucket"])), **packed})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = []
-        for batch in batches:
-            entries = [pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten().cast(pa.int64())]
-            so_far = pa.concat_tables([*totals, pa.table(entries, ["phrase", "count"])])
-            summed = so_far.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
-            totals = [summed.rename_columns(["phrase", "count"])]
-        for frequent in totals[0].filter(pc.field("count") >= min_count).combine_chunks().to_batches():
+        for frequent in _bucket_totals(batches).filter(pc.field("count") >= min_count).combine_chunks().to_batches():
             yield _described(frequent, key[0].as_py(), longest)
 
     packed = texts.mapInArrow(count, "lang string, bucket bigint, phrases string, counts array<int>")
@@ -152,6 +147,22 @@ def _counted(
     return packed.groupBy("lang", "bucket").applyInArrow(add_up, columns)
 
 
+def _bucket_totals(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """Each ``phrase`` of a bucket with its ``count``. To keep this linear, entries wait until they outnumber sums."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns(["phrase", "count"])
+
+    held = []
+    for batch in batches:
+        if held and sum(map(len, held)) > 2 * len(held[0]):
+            held = [summed(held)]
+        entries = [pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten().cast(pa.int64())]
+        held.append(pa.table(entries, ["phrase", "count"]))
+    return summed(held)
+
+
 def _stretches(texts: Iterable[bytes], overlap: int) -> Iterator[tuple[bytes, int]]:
     """The texts with each break as the word ``.``, a long one in stretches, and how many words each repeats."""
     for text in texts:

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BYTES_AT_ONCE = 4 * 2**20
+# The arrays for a portion of texts take some fifty times its size.
+BYTES_AT_ONCE = 2 * 2**20
+STRETCH_BYTES = 2**20
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 Item = TypeVar("Item")
@@ -56,7 +58,7 @@ def portions(items: Iterable[Item], size: Callable[[Item], int] = len) -> Iterat
         yield held
 
 
-def cut_at_spaces(text: bytes, size: int = BYTES_AT_ONCE // 4) -> Iterator[bytes]:
+def cut_at_spaces(text: bytes, size: int = STRETCH_BYTES) -> Iterator[bytes]:
     """A text in stretches that end at the first space after ``size`` bytes, so that no word is cut."""
     start = 0
     while (end := text.find(b" ", start + size)) >= 0:
