@@ -61,13 +61,13 @@ def consolidated_invoicing_run(
         to_issue = bills.where(created).withColumn("created_at", now)
         billed = matching(priced, to_issue.select("partner_id")).select("booking_id")
         flag = partial(_flag_invoiced, billed=billed, run_at=run_at)
-        commit.rewrite("bookings", to_issue.withColumn(PERIOD, F.lit(OPEN)), flag)
+        commit.meanwhile(lambda: commit.rewrite("bookings", to_issue.withColumn(PERIOD, F.lit(OPEN)), flag))
         invoices, lines = issue_invoices(commit, to_issue, priced, "notifications")
-        commit.append("invoices", invoices)
-        commit.append("invoice_line_items", lines)
-        commit.append("notifications", notifications.invoice_created(invoices))
+        commit.meanwhile(lambda: commit.append("invoice_line_items", with_line_ids(commit, lines)))
         documents = provider_documents(consolidated_pages(invoices, lines, policy), today, policy)
         commit.post(invoices=documents, mail=invoice_mails(invoices, policy))
+        commit.append("invoices", invoices)
+        commit.append("notifications", notifications.invoice_created(invoices))
     eligible = F.col("line_count").alias("eligible_count")
     return bills.select("partner_id", "billing_cycle", "outcome", eligible, "amount", "lines_total", "due_date")
 
@@ -75,13 +75,18 @@ def consolidated_invoicing_run(
 def issue_invoices(
     commit: Commit, bills: DataFrame, priced: DataFrame, *further_ids: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Turn one bill per partner into a pending invoice, and that partner's priced bookings into its lines."""
+    """Turn one bill per partner into a pending invoice, and its priced bookings into lines that have no id yet."""
     commit.prepare_ids("invoice_line_items")
     state = {"status": F.lit("pending"), "attempt": F.lit(1), "updated_at": F.col("created_at")}
     invoices = with_new_ids(commit, bills, ["partner_id"], "invoices", *further_ids)
     invoices = invoices.withColumns(state | {"booking_id": F.lit(None).cast("bigint")})
     lines = lookup(priced.drop("commission"), invoices.select("partner_id", "invoice_id", "created_at"), "partner_id")
-    return invoices, with_new_ids(commit, lines, ["invoice_id", "service_date", "booking_id"], "invoice_line_items")
+    return invoices, lines.withColumn("line_item_id", F.lit(None).cast("bigint"))
+
+
+def with_line_ids(commit: Commit, lines: DataFrame) -> DataFrame:
+    """New lines with ids that rise in the order in which their invoices list them."""
+    return with_new_ids(commit, lines, ["invoice_id", "service_date", "booking_id"], "invoice_line_items")
 
 
 def pending_invoice_dispatch(
@@ -228,12 +233,11 @@ def mark_invoices_sent(
         answered = with_attempt(pending, commit["invoice_retries"]).join(receipts, "invoice_id", "left")
         answered = with_contact(update_where(answered, sent, **confirmation), commit["partners"], "left")
         answered = materialize(answered.withColumns({name: F.when(mailed, value) for name, value in mail.items()}))
-        invoices = stack(others, answered)
-        commit.replace("invoices", invoices)
+        commit.merge("invoices", answered.where(sent))
         commit.summarize(answered, sent=F.count_if(sent), still_pending=F.count_if(~sent))
         commit.post(mail=payment_link_mails(answered.where(mailed), policy))
     effect = F.when(sent, "sent").otherwise("kept").alias("effect")
-    return invoices.select("invoice_id", "partner_id", effect, *confirmation, *mail)
+    return stack(others, answered).select("invoice_id", "partner_id", effect, *confirmation, *mail)
 
 
 def _addressed_invoices(commit: Commit, status: str | None) -> DataFrame:

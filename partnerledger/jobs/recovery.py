@@ -49,10 +49,10 @@ def failed_invoice_retry_run(
         "updated_at": moment(run_at),
     }
     with Ledger(spark, data_dir, out_dir).commit("failed_invoice_retry_run") as commit:
-        failed, others = split(commit["invoices"], status_is("failed"))
+        failed = commit["invoices"].where(status_is("failed"))
         failed = failed.withColumn("failed_external_id", F.col("external_invoice_id"))
         judged = materialize(update_where(_with_retry_outcome(commit, failed), requeued, **fresh_start))
-        commit.replace("invoices", stack(others, judged))
+        commit.merge("invoices", judged.where(requeued))
         review = judged.where(~requeued).select("invoice_id", "partner_id", "amount", "booking_count", "outcome")
         commit.export("invoices_to_review", review.write.json)
         retried = with_attempt(judged.where(requeued), commit["invoice_retries"])

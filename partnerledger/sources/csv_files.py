@@ -12,6 +12,9 @@ from partnerledger.sources.scratch import scratch_folder
 
 COPY_PREFIX = "copy-"
 
+# What may follow ``.csv`` in a name. Many tasks share a bzip2 file, and a single one streams through a gzip file.
+COMPRESSIONS = ("", ".gz", ".bz2")
+
 # RFC 4180 quoting, nothing trimmed, times to the microsecond. Null is an empty field; empty text is "".
 DIALECT = {
     "header": True,
@@ -38,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """One file, or every file of a folder whose name ends in ``.csv`` in any case: their list and their lines.
+    """One file, or every ``.csv`` file of a folder, in any case and compressed or not: their list and their lines.
 
     The list has each ``filename`` and ``changed_at``, in UTC. Each ``line`` has its ``filename``, the offset
     of the ``block`` that one task has read, and a ``position`` that rises through that block. Plain lines,
@@ -49,8 +52,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """
     listed = [entry for entry in files.entries(spark, path) if entry.is_file]
     if files.is_folder(spark, path):
-        folder, pattern = path, "[!_.]*.[cC][sS][vV]"
-        listed = [entry for entry in listed if entry.name.lower().endswith(".csv")]
+        folder, pattern = path, "[!_.]*.[cC][sS][vV]{" + ",".join(COMPRESSIONS) + "}"
+        listed = [entry for entry in listed if _is_csv(entry.name)]
     else:
         folder, pattern = files.qualified(spark, path).rpartition("/")[0], "[!_.]*"
     lines = [_lines(spark, path, pattern, name_from=1)]
@@ -63,6 +66,10 @@ def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return entries.select("filename", "changed_at"), reduce(DataFrame.union, lines)
 
 
+def _is_csv(name: str) -> bool:
+    return any(name.removesuffix(ending).lower().endswith(".csv") for ending in COMPRESSIONS)
+
+
 def _lines(spark: SparkSession, path: str, pattern: str, name_from: int) -> DataFrame:
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(files.literal(path), lineSep="\n", pathGlobFilter=pattern).select(

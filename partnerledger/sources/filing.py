@@ -20,7 +20,7 @@ OPEN = "open"
 
 BUCKET_BYTES = 4 * 2**30
 MIN_BUCKETS = 2
-SECTIONS_PER_BUCKET, MAX_SECTIONS = 4, 64
+SECTIONS_PER_BUCKET, MAX_SECTIONS = 1, 64
 
 # A batch tests up to a few thousand keys against each Bloom filter, so a single test must err very rarely.
 BLOOM_ERROR_RATE = 1e-5
@@ -32,15 +32,15 @@ class Filing:
     """The layout of one table.
 
     ``period`` and ``section`` are the SQL for its partition columns; a job replaces whole periods. The
-    ``searched_column`` gets a Bloom filter for every ``group_rows`` rows, which is then the most that
-    finding one value reads. A session's own ``parquet.block.row.count.limit`` takes precedence.
+    ``searched_columns`` get a Bloom filter for every ``group_rows`` rows, which is then the most that
+    finding one row reads. A session's own ``parquet.block.row.count.limit`` takes precedence.
     """
 
     period: str | None = None
     section: str | None = None
     bucket_column: str | None = None
     sort_columns: tuple[str, ...] = ()
-    searched_column: str | None = None
+    searched_columns: tuple[str, ...] = ()
     group_rows: int = 8192
 
 
@@ -52,11 +52,11 @@ FILINGS = {
         section=f"if({PERIOD} = '{OPEN}', string(pmod(xxhash64(partner_id), {{sections}})), 'all')",
         bucket_column="booking_id",
         sort_columns=("partner_id", "booking_id"),
-        searched_column="booking_id",
-        group_rows=65_536,
+        searched_columns=("booking_id", "partner_id"),
+        group_rows=32_768,
     ),
-    "invoices": Filing(searched_column="external_invoice_id"),
-    "verification_forms": Filing(sort_columns=("unique_token",), searched_column="unique_token"),
+    "invoices": Filing(searched_columns=("external_invoice_id",)),
+    "verification_forms": Filing(sort_columns=("unique_token",), searched_columns=("unique_token",)),
     "outbox_log": Filing(period="coalesce(date_format(message_month, 'yyyy-MM'), 'none')", section="channel"),
 }
 
@@ -141,12 +141,9 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 
 def _options(rows: DataFrame, table: str) -> dict[str, object]:
     filing = filing_of(table)
-    if not (column := filing.searched_column):
+    if not filing.searched_columns:
         return {}
     group_rows = rows.sparkSession.conf.get(GROUP_ROWS_SETTING, None) or filing.group_rows
-    return {
-        GROUP_ROWS_SETTING: group_rows,
-        f"parquet.bloom.filter.enabled#{column}": True,
-        f"parquet.bloom.filter.expected.ndv#{column}": group_rows,
-        f"parquet.bloom.filter.fpp#{column}": BLOOM_ERROR_RATE,
-    }
+    bloom = {"enabled": True, "expected.ndv": group_rows, "fpp": BLOOM_ERROR_RATE}
+    filters = {f"parquet.bloom.filter.{key}#{name}": bloom[key] for name in filing.searched_columns for key in bloom}
+    return {GROUP_ROWS_SETTING: group_rows} | filters

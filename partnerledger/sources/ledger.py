@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import copy_context
 from dataclasses import asdict, replace
 from functools import partial, reduce
 
@@ -110,6 +111,10 @@ class Commit:
     def __getitem__(self, name: str) -> DataFrame:
         return self.before[name]
 
+    def meanwhile(self, step: Callable[[], object]) -> None:
+        """Start a step that has to compute something before it can write, beside what the job does next."""
+        self.writes.append(self._start(step))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Write the whole table anew, in as many buckets as its size now calls for."""
         rows = self._conform(table, rows)
@@ -122,23 +127,27 @@ class Commit:
         """Apply ``change`` to a bucketed table's periods that ``touched`` names in its ``period``, and to no others.
 
         If ``change`` joins on the table's key, filed rows go from their buckets into the new ones without
-        a shuffle. Rows not yet filed go through it too. Once the commit is over, the returned function
-        reads the whole table, with any columns that ``change`` added, which are null elsewhere.
+        a shuffle. Loosely added rows go through it too, and the extract keeps the other periods. Once the
+        commit is over, the returned function reads the whole table, with any columns that ``change``
+        added, which are null elsewhere.
         """
         layout = self.before.layout(table)
-        reopened = layout.filed() and layout.filed(self._periods_to_rewrite(table, touched))
-        kept = [part for part in layout.filed() if part not in reopened]
+        lasting = [part for part in layout.parts if part == self.before.input_path(table)] + layout.filed()
+        periods = self._periods_to_rewrite(table, touched, lasting)
+        reopened = layout.filed(periods)
+        kept = [part for part in lasting if part not in reopened]
+        vacated = sorted({*layout.vacated, *periods}) if lasting != layout.filed() else []
         buckets = layout.buckets or filing.bucket_count(self.spark, table, layout.folders)
-        loose = self.before.read(table, layout.loose)
+        loose = self.before.unfiled(table, periods)
         filed = (self.before.in_buckets(table, part) for part in reopened)
         after = reduce(DataFrame.union, map(change, [filing.into_buckets(loose, table, buckets), *filed]))
         further = [name for name in after.columns if name not in loose.columns]
         after = self._conform(table, after, *further)
-        path = self._file(table, after, Layout(_columns(after.drop(*further)), list(kept), buckets=buckets))
+        path = self._file(table, after, Layout(_columns(after.drop(*further)), list(kept), [], buckets, vacated))
 
         def read_back() -> DataFrame:
             written = self.spark.read.schema(after.schema).parquet(path, recursiveFileLookup=True)
-            return written.unionByName(self.before.scan(table, kept), allowMissingColumns=True) if kept else written
+            return written.unionByName(Tables(self.spark, self.manifest).scan(table, kept), allowMissingColumns=True)
 
         return read_back
 
@@ -239,12 +248,12 @@ class Commit:
         empty = self.spark.read.schema(self.before.layout(table).columns).parquet().limit(0)
         return empty.unionByName(rows, allowMissingColumns=True).select(*empty.columns, *further)
 
-    def _periods_to_rewrite(self, table: str, touched: DataFrame) -> list[str]:
+    def _periods_to_rewrite(self, table: str, touched: DataFrame, lasting: list[str]) -> list[str]:
         """The touched periods, and those with a row that a merge has overridden: a rewrite folds all merges in."""
         layout, periods = self.before.layout(table), touched.select(PERIOD)
         if layout.changes:
-            filed, changed = (self.before.scan(table, folders) for folders in (layout.filed(), layout.changes))
-            overridden = filed.join(changed, list(TABLES[table].key), "left_semi")
+            stored, changed = (self.before.scan(table, folders) for folders in (lasting, layout.changes))
+            overridden = stored.join(changed, list(TABLES[table].key), "left_semi")
             periods = periods.union(overridden.select(filing.period(table)))
         return _distinct_periods(periods)
 
@@ -262,8 +271,8 @@ class Commit:
         self.writes.append(self._start(write, path))
         return path
 
-    def _start(self, action: Callable[[str], object], argument: str) -> Future:
-        return self._pool.submit(inheritable_thread_target(self.spark)(action), argument)
+    def _start(self, action: Callable[..., object], *arguments: str) -> Future:
+        return self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(action), *arguments)
 
 
 def _distinct_periods(rows: DataFrame) -> list[str]:

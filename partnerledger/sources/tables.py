@@ -22,12 +22,16 @@ from partnerledger.sources.schemas import FEEDS, KEPT, TABLES
 
 @dataclass
 class Layout:
-    """A table's files: folders of rows, and folders of changed rows that override them by key."""
+    """A table's files: folders of rows, and folders of changed rows that override them by key.
+
+    The first folder may be the extract's. Its rows in the ``vacated`` periods have moved to later ones.
+    """
 
     columns: str
     parts: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     buckets: int = 0
+    vacated: list[str] = field(default_factory=list)
 
     @property
     def folders(self) -> list[str]:
@@ -99,14 +103,29 @@ class Tables:
 
     def scan(self, name: str, folders: list[str]) -> DataFrame:
         """The rows in some of a table's folders as they were written, whatever has become of them since."""
-        reader = self.spark.read.schema(self.layout(name).columns)
-        rows = reader.parquet(*folders, recursiveFileLookup=any(map(period_of, folders)))
-        return rows if folders else rows.limit(0)
+        layout = self.layout(name)
+
+        def read(*paths: str) -> DataFrame:
+            reader = self.spark.read.schema(layout.columns)
+            rows = reader.parquet(*paths, recursiveFileLookup=any(map(period_of, paths)))
+            return rows if paths else rows.limit(0)
+
+        if layout.vacated and folders[:1] == layout.parts[:1]:
+            return read(folders[0]).where(~period(name).isin(layout.vacated)).union(read(*folders[1:]))
+        return read(*folders)
+
+    def unfiled(self, name: str, periods: Collection[str]) -> DataFrame:
+        """The rows that the extract still holds of some periods, and all that have been added or changed loosely."""
+        layout, extract = self.layout(name), self.input_path(name)
+        rows = self.read(name, [part for part in layout.loose if part != extract])
+        if extract not in layout.parts or not (left := set(periods).difference(layout.vacated)):
+            return rows
+        return self._unchanged(name, self.scan(name, [extract]).where(period(name).isin(left))).union(rows)
 
     def in_periods(self, name: str, periods: Collection[str]) -> DataFrame:
         """The rows of some periods, with their ``section``. Spark prunes folders by a filter or a join on that."""
         layout = self.layout(name)
-        loose = self.read(name, layout.loose).withColumn(PERIOD, period(name)).where(F.col(PERIOD).isin(list(periods)))
+        loose = self.unfiled(name, periods).withColumn(PERIOD, period(name)).where(F.col(PERIOD).isin(list(periods)))
         loose = loose.withColumn(SECTION, section(name, layout.buckets)).drop(PERIOD)
         reader = self.spark.read.schema(f"{layout.columns}, {SECTION} string")
         filed = [reader.parquet(folder) for folder in layout.filed(periods)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions import rules
 from partnerledger.functions.dates import next_month
 from partnerledger.jobs.bookkeeping import new_requests, refused_requests, refused_verdicts
-from partnerledger.jobs.invoicing import issue_invoices
+from partnerledger.jobs.invoicing import issue_invoices, with_line_ids
 from partnerledger.operators.billing import invoiced_partners, price_bookings, total_bills
 from partnerledger.operators.documents import document_id
 from partnerledger.operators.joins import fetched, flagged, lacking, lookup, matching, narrowed
@@ -109,8 +109,11 @@ def _check_batch(commit: Commit, posted: DataFrame, forms: DataFrame, cycle: dat
 
 
 def _concerned_bookings(commit: Commit, accepted: DataFrame, *naming: DataFrame) -> DataFrame:
-    """The open bookings of the batch's partners, read from their sections, and any others that it names by id."""
-    own = materialize(commit.before.open_bookings(accepted))
+    """The open bookings of the batch's partners, and any others that it names by id.
+
+    Only those partners' sections are opened, and as the files are sorted by partner, only their row groups read.
+    """
+    own = materialize(fetched(commit.before.open_bookings(accepted), accepted.select("partner_id")))
     elsewhere = lacking(stack(*(rows.select("booking_id") for rows in naming)), own.select("booking_id"))
     return stack(own, materialize(fetched(commit["bookings"], elsewhere)))
 
@@ -196,6 +199,6 @@ def _bill(
     terms = {"billing_cycle": F.lit(cycle), "created_at": issued_at, "due_date": rules.due_date(issued_at, policy)}
     invoices, lines = issue_invoices(commit, total_bills(priced).join(moments, "partner_id").withColumns(terms), priced)
     commit.merge("invoices", invoices, remove=rewind.invoices)
-    commit.merge("invoice_line_items", lines, remove=rewind.lines)
+    commit.meanwhile(lambda: commit.merge("invoice_line_items", with_line_ids(commit, lines), remove=rewind.lines))
     commit.merge("submission_invoices", invoices, remove=rewind.invoices)
     return lines

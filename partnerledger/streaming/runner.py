@@ -95,10 +95,11 @@ def changes_since(commit: Commit, mark: str, table: str) -> Changes | None:
     if seen is None:
         return None
     earlier = commit.ledger.tables_at(seen)
-    old, new = (set(tables.layout(table).folders) for tables in (earlier, commit.before))
-    if not old <= new:
+    old, new = earlier.layout(table), commit.before.layout(table)
+    if old.vacated != new.vacated or not set(old.folders) <= set(new.folders):
         return None
-    return Changes(earlier[table], commit.before.scan(table, sorted(new - old)).select(*TABLES[table].key))
+    added = [folder for folder in new.folders if folder not in old.folders]
+    return Changes(earlier[table], commit.before.scan(table, added).select(*TABLES[table].key))
 
 
 def run_stream(ledger: Ledger, name: str, rows: DataFrame, apply: Step, pace: Pace, feed: str | None = None) -> None:

@@ -1,5 +1,7 @@
 """CSV files that many tasks read, and JSON lines as a stream. The broken files and lines are made up for the tests."""
 
+import bz2
+import gzip
 import json
 import os
 import random
@@ -9,7 +11,7 @@ from unittest.mock import patch
 import pytest
 
 from partnerledger import Ledger, open_tables
-from partnerledger.jobs.traffic import traffic_file_import
+from partnerledger.jobs.traffic import traffic_csv_import, traffic_file_import
 from partnerledger.operators.csv_records import find_records
 from partnerledger.operators.traffic import check_records, cut_files, cut_uploads, read_records, with_partner_ids
 from partnerledger.sources.csv_files import read_csv_lines
@@ -62,6 +64,17 @@ def test_a_file_read_by_many_tasks_keeps_its_order_and_its_quoted_line_breaks(sp
         assert sorted(map(int, stored(spark, out, "quarantine", "item"))) == list(range(3, 201, 3))
 
 
+def test_compressed_files_and_a_byte_order_mark_change_no_record(spark, data, out, tmp_path, small_blocks):
+    text = "".join([HEADER, *records(200)]).encode("utf-8-sig")
+    (folder := tmp_path / "uploads").mkdir()
+    contents = {"a.CSV": text, "b.csv.gz": gzip.compress(text), "c.csv.bz2": bz2.compress(text)}
+    for name, content in (contents | {"d.txt.gz": gzip.compress(text)}).items():
+        (folder / name).write_bytes(content)
+    traffic_csv_import(spark, data, out, csv_dir=str(folder), report_month=MAY)
+    history = stored(spark, out, "upload_history", "filename", "records_total", "records_failed")
+    assert history == [(name, 200, 66) for name in contents]
+
+
 def test_one_fault_anywhere_refuses_the_whole_file(spark, data, out, tmp_path, small_blocks):
     file = tmp_path / "_traffic.csv"
     file.write_bytes("".join([HEADER, *records(100), "p1@test.example,1,2\n"]).encode())

@@ -30,6 +30,19 @@ def test_a_failing_write_publishes_none_of_the_tables(spark, data, out):
     assert values(Ledger(spark, data, out)["partners"], "partner_id") == [1, 2]
 
 
+def test_a_commit_waits_for_what_its_side_steps_write_and_fails_with_them(spark, data, out):
+    def keep_partners(commit, condition):
+        commit.meanwhile(lambda: commit.replace("partners", materialize(commit["partners"]).where(condition)))
+
+    with pytest.raises(Exception, match="broken on purpose"), Ledger(spark, data, out).commit("job") as commit:
+        keep_partners(commit, F.raise_error("broken on purpose").isNull())
+    before = set(Path(urlparse(shared_root(spark)).path).iterdir())
+    with scratch_scope(spark), Ledger(spark, data, out).commit("job") as commit:
+        keep_partners(commit, "partner_id = 2")
+    assert stored(spark, out, "partners", "partner_id") == [2] and open_tables(spark, out).manifest.version == 1
+    assert set(Path(urlparse(shared_root(spark)).path).iterdir()) == before
+
+
 def test_the_second_of_two_concurrent_jobs_fails_and_its_retry_builds_on_the_first(spark, data, out):
     first, second = Ledger(spark, data, out), Ledger(spark, data, out)
     with pytest.raises(FileExistsError), second.commit("slow") as slow, first.commit("fast") as fast:

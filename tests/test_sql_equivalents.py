@@ -6,26 +6,43 @@ import pytest
 
 from partnerledger.catalog import catalog
 from partnerledger.equivalents import equivalent_sql
+from partnerledger.jobs.upkeep import compact_tables
 from tests.support import assert_same_rows, run_sql
 
 STATED = [query for query in catalog().values() if equivalent_sql(query)]
 
+# These read or write a table by its periods, sections, buckets or Bloom filters, where it has them.
+LAYOUT_AWARE = (
+    "booking_changes_merge",
+    "booking_history_replay",
+    "booking_stats_stream",
+    "consolidated_invoicing_run",
+    "invoiced_flag_backfill",
+    "payment_webhook_stream",
+    "portal_booking_stream",
+    "submission_invoicing_stream",
+    "verification_submission_run",
+)
+CASES = [(data, query) for data in ("sample", "awkward") for query in STATED]
+CASES += [("filed", catalog()[name]) for name in LAYOUT_AWARE]
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, samples, awkward):
+def comparisons(request, spark, samples, awkward, tmp_path_factory):
     """The selected comparisons, running side by side: on small data a query mostly waits for its planner.
 
     The awkward rows are read with groups cut into slices, and in a time zone in which one of their
-    times does not exist.
+    times does not exist. The filed ledger holds the same rows in the tables' own layouts.
     """
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/New_York")
     elsewhere.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings = {"sample": (spark, str(samples / "sf0.01")), "awkward": (elsewhere, awkward)}
+    compact_tables(spark, awkward, filed := str(tmp_path_factory.mktemp("filed")))
+    settings = {"sample": (spark, str(samples / "sf0.01")), "awkward": (elsewhere, awkward), "filed": (spark, filed)}
 
     def compare(query, data: str) -> None:
         session, folder = settings[data]
-        expected = run_sql(equivalent_sql(query), folder)
+        expected = run_sql(equivalent_sql(query), awkward if data == "filed" else folder)
         assert expected.num_rows
         assert_same_rows(query(session, folder), expected)
 
@@ -35,7 +52,6 @@ def comparisons(request, spark, samples, awkward):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED)
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize(("data", "query"), CASES)
 def test_query_equals_its_sql(request, comparisons, data, query):
     comparisons[request.node.name].result()
