@@ -35,14 +35,16 @@ def test_only_maximal_conversations_are_rendered_whatever_the_part_size(spark, m
             assert [part.part for part in own] == list(range(-(-len(history) // turns_per_part)))
             assert {(part.turn_count, part.copies) for part in own} == {(len(history), histories.count(history))}
             assert "".join(part.text for part in own) == rendered(history)
-            assert all(part.part_count == len(own) and rendered(history).startswith(part.text, part.offset) for part in own)
+            assert all(part.part_count == len(own) for part in own)
+            assert all(rendered(history).startswith(part.text, part.offset) for part in own)
             trained = [rendered(history)[span.start : span.end] for part in own for span in part.loss_spans]
             assert trained == [f"{text}<|im_end|>" for role, text in history if role == "assistant"]
 
 
 def test_a_conversation_of_1001_turns_comes_out_whole_at_every_part_size(spark):
     history = [(("assistant", "user")[step % 2], f"é{step}" * (step % 4)) for step in range(1001)]
-    rows = [*((1, step, *turn) for step, turn in enumerate(history)), *((2, step, "assistant", "<|im_end|>") for step in range(9))]
+    rows = [(1, step, *turn) for step, turn in enumerate(history)]
+    rows += [(2, step, "assistant", "<|im_end|>") for step in range(9)]
     one, *others = (
         whole_chats(format_chats(table(spark, rows, TURNS), turns_per_part=size)).orderBy("conv_id").collect()
         for size in (2000, 1000, 7)

@@ -85,7 +85,8 @@ def test_packing_line_dedup_and_simhash_account_for_every_document(spark, sample
     starts = Counter(piece.doc_id for piece in queries.packed_documents(spark, folder).where("start = 0").collect())
     assert starts == Counter(key for key, text in texts.items() if split_words(text))
     cleaned = queries.deduplicated_lines(spark, folder).collect()
-    assert len(cleaned) == len(texts) and all((row.text == texts[row.doc_id]) == (row.removed_lines == 0) for row in cleaned)
+    assert len(cleaned) == len(texts)
+    assert all((row.text == texts[row.doc_id]) == (row.removed_lines == 0) for row in cleaned)
     components = {(texts[row.doc_id], row.component_id) for row in queries.simhash_groups(spark, folder).collect()}
     assert sorted(text for text, _ in components) == sorted(set(texts.values()))
 
