@@ -22,6 +22,7 @@ from partnerledger.llm.word_arrays import by_bucket, cut_at_spaces
 NGRAM_LENGTHS = (4, 6, 8)
 HASH_FACTOR = np.uint32(0x9E3779B1)
 HASH_BITS = 22
+FIT_BLOCK_ROWS = 256
 
 # How many low bits of a hash are dropped for its place in the sieve, and for its bucket in the shuffle.
 SIEVE_SHIFT, BUCKET_SHIFT = 3, 15
@@ -153,21 +154,29 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float, steps: int = 12) -> tuple[np.ndarray, float]:
     """Logistic regression on the sparse, scaled features, by Newton steps solved with conjugate gradients.
 
-    One empty, clean example is added, so that a lack of evidence never reads as toxic.
+    One empty, clean example is added, so that a lack of evidence never reads as toxic. The sample is gone
+    through in blocks and never copied. The last weight is the bias.
     """
-    features = sample["features"].combine_chunks()
-    labels = np.append(sample["toxic"].to_numpy(), 0)
-    rows = np.append(features.value_parent_indices().to_numpy(), np.arange(len(labels)))
-    columns = np.append(features.flatten().to_numpy(), np.full(len(labels), len(ratios)))
-    scale, penalties = np.append(ratios, 1.0), np.append(np.full(len(ratios), penalty), 0.1)
+    lists = [batch["features"] for batch in sample.to_batches(FIT_BLOCK_ROWS)]
+    blocks = [(features.flatten().to_numpy(), features.value_lengths().to_numpy()) for features in lists]
+    labels, penalties = np.append(sample["toxic"].to_numpy(), 0), np.append(np.full(len(ratios), penalty), 0.1)
 
     def per_row(vector: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (vector * scale)[columns])
+        scaled = vector[:-1] * ratios
+        sums = (
+            np.add.reduceat(np.append(scaled.take(features), 0), lengths.cumsum() - lengths) * (lengths > 0)
+            for features, lengths in blocks
+        )
+        return np.concatenate([*sums, [0]]) + vector[-1]
 
     def per_feature(vector: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, vector[rows]) * scale
+        sums, rest = np.zeros(len(ratios)), vector
+        for features, lengths in blocks:
+            own, rest = np.split(rest, [len(lengths)])
+            np.add.at(sums, features, own.repeat(lengths))
+        return np.append(sums * ratios, vector.sum())
 
-    weights = np.zeros(len(scale))
+    weights = np.zeros(len(penalties))
     for _ in range(steps):
         chances = _sigmoid(per_row(weights))
         direction = residual = per_feature(labels - chances) - penalties * weights
