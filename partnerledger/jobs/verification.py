@@ -39,7 +39,7 @@ def verification_submission_run(spark: SparkSession, data_dir: str, out_dir: str
         accepted = checked.where(is_accepted())
         verdicts = materialize(check_verdicts(read_verdicts(accepted), commit["bookings"], period("bookings")))
         applied = verdicts.where(is_accepted())
-        commit.replace("verification_forms", close_forms(forms, accepted, applied))
+        commit.merge("verification_forms", close_forms(forms, accepted, applied))
         bookings = commit.rewrite("bookings", applied, partial(apply_verdicts, verdicts=applied))
         settle(commit, checked, refused_verdicts(verdicts))
     return bookings().fillna({"verdict_count": 0}).select(
@@ -68,7 +68,8 @@ def verification_reminder_run(
     """On deadline day, remind the partners whose form for the month is unanswered and mark it overdue.
 
     The month defaults to the previous one, which is the one that current forms are for. Forms sent
-    on or after ``spare_since`` are left alone. Returns every form as it is after the run.
+    on or after ``spare_since`` are left alone. Only the reminded forms are written. Returns every form
+    as it is after the run.
     """
     unanswered = status_is("sent") & (F.col("report_month") == reported_month(report_month, run_at.date()))
     if spare_since:
@@ -79,11 +80,10 @@ def verification_reminder_run(
         waiting = with_contact(waiting, commit["partners"], "left")
         waiting = update_where(waiting, reminded, status=F.lit("overdue"), updated_at=moment(run_at))
         waiting = materialize(waiting.withColumn("deadline_text", F.when(reminded, long_date(F.lit(run_at.date())))))
-        forms = stack(others, waiting)
-        commit.replace("verification_forms", forms)
+        commit.merge("verification_forms", waiting.where(reminded))
         commit.post(mail=form_reminder_mails(waiting.where(reminded), policy))
         commit.summarize(waiting, reminded=F.count_if(reminded))
-    return forms.select(
+    return stack(others, waiting).select(
         "unique_token",
         "partner_id",
         "report_month",

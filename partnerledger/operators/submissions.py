@@ -128,7 +128,7 @@ def apply_verdicts(bookings: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def close_forms(forms: DataFrame, accepted: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The forms, those with an accepted submission now holding its time and its applied verdicts.
+    """Just the forms with an accepted submission, now holding its time and its applied verdicts.
 
     A form's list of verdicts is smaller than the one request body that it was read from.
     """
@@ -149,8 +149,7 @@ def close_forms(forms: DataFrame, accepted: DataFrame, verdicts: DataFrame) -> D
         "updated_at": answered_at,
         "form_data": F.coalesce("verdicts", F.lit("[]")),
     }
-    closed = {name: F.when(answered_at.isNull(), F.col(name)).otherwise(value) for name, value in values.items()}
-    return forms.join(answers, "unique_token", "left").withColumns(closed).select(*forms.columns)
+    return forms.join(answers, "unique_token").withColumns(values).select(*forms.columns)
 
 
 def declarations(forms: DataFrame) -> DataFrame:

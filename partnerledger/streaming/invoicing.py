@@ -126,7 +126,6 @@ def _record_submissions(commit: Commit, forms: DataFrame, checked: DataFrame, ve
     accepted = checked.where(is_accepted())
     commit.merge("request_log", checked)
     commit.merge("accepted_submissions", accepted.withColumn("billing_cycle", F.lit(cycle)))
-    forms = matching(forms, accepted.select(F.col("token").alias("unique_token")))
     commit.merge("verification_forms", close_forms(forms, accepted, verdicts.where(is_accepted())))
     refused = refused_requests(checked)
     moot = matching(commit["quarantine"].where("item != ''"), refused.select("source", "source_id"))
