@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partnerledger.functions.csv_text import field_value, leading_integer, split_fields, split_records
 from partnerledger.functions.json_fields import with_computed
-from partnerledger.functions.text import first_label
+from partnerledger.functions.text import first_label, read_date
 from partnerledger.operators.csv_records import find_records
 from partnerledger.operators.joins import lacking, lookup
 from partnerledger.operators.rows import first_per_key, last_per_key, named, split, stack
@@ -22,6 +22,9 @@ UPLOAD_ORDER = ("uploaded_at", "upload_id")
 UPLOAD_COLUMNS = ("upload_id", "filename", "report_month", "uploaded_by", "uploaded_at")
 RECORDS_PER_CHUNK = 5000
 
+# A month's folder is named 2025-06 or 2025-06-01, or as a partition: report_month=2025-06-01.
+MONTH_FOLDER = r"\A(?:report_month=)?([0-9]{4}-[0-9]{2})(?:-01)?/"
+
 
 def cut_uploads(uploads: DataFrame, chunk_size: int = RECORDS_PER_CHUNK) -> DataFrame:
     """Cut each file into chunks of records, each with the file's header, so that a huge file can be shared out.
@@ -48,7 +51,7 @@ def spread(chunks: DataFrame) -> DataFrame:
 
 
 def cut_files(
-    listed: DataFrame, lines: DataFrame, report_month: date, chunk_size: int = RECORDS_PER_CHUNK
+    listed: DataFrame, lines: DataFrame, report_month: date | Column, chunk_size: int = RECORDS_PER_CHUNK
 ) -> DataFrame:
     """The chunks of ``cut_uploads`` from ``read_csv_lines``, without a file ever being in one place.
 
@@ -70,6 +73,11 @@ def cut_files(
     return stack(lookup(found.chunks, filled, "filename"), bare.withColumns(empty_chunk)).drop("has_chunks")
 
 
+def folder_month() -> Column:
+    """The month that the first folder of a ``filename`` stands for, if any."""
+    return read_date(F.concat(F.regexp_extract("filename", MONTH_FOLDER, 1), F.lit("-01")))
+
+
 def read_records(chunks: DataFrame) -> DataFrame:
     """One row per record of each sound chunk, and one row without ``record_number`` per faulty chunk."""
     parsed = with_computed(chunks, "header", F.transform(split_fields(F.col("header")), field_value))
@@ -78,7 +86,9 @@ def read_records(chunks: DataFrame) -> DataFrame:
     ragged = F.exists(records, lambda record: record.isNull() | (F.size(record) != F.size(header)))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)
     fault = first_label(
-        malformed=header.isNull() | ragged, missing_columns=(F.size(records) == 0) | (F.size(absent) > 0)
+        no_month=F.col("report_month").isNull(),
+        malformed=header.isNull() | ragged,
+        missing_columns=(F.size(records) == 0) | (F.size(absent) > 0),
     )
     from_end = {name: (-F.array_position(F.reverse(header), name)).cast("int") for name in REQUIRED_COLUMNS}
     checked = parsed.withColumns({"outcome": fault.otherwise("imported"), "places": F.struct(*named(from_end))})

@@ -3,10 +3,12 @@
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from partnerledger.functions.dates import in_utc
 from partnerledger.sources import files
 from partnerledger.sources.scratch import scratch_folder
 
@@ -14,6 +16,7 @@ COPY_PREFIX = "copy-"
 
 # What may follow ``.csv`` in a name. Many tasks share a bzip2 file, and a single one streams through a gzip file.
 COMPRESSIONS = ("", ".gz", ".bz2")
+VISIBLE_CSV = "[!_.]*.[cC][sS][vV]{" + ",".join(COMPRESSIONS) + "}"
 
 # RFC 4180 quoting, nothing trimmed, times to the microsecond. Null is an empty field; empty text is "".
 DIALECT = {
@@ -52,7 +55,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """
     listed = [entry for entry in files.entries(spark, path) if entry.is_file]
     if files.is_folder(spark, path):
-        folder, pattern = path, "[!_.]*.[cC][sS][vV]{" + ",".join(COMPRESSIONS) + "}"
+        folder, pattern = path, VISIBLE_CSV
         listed = [entry for entry in listed if _is_csv(entry.name)]
     else:
         folder, pattern = files.qualified(spark, path).rpartition("/")[0], "[!_.]*"
@@ -66,15 +69,37 @@ def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return entries.select("filename", "changed_at"), reduce(DataFrame.union, lines)
 
 
+def arriving_csv_lines(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
+    """As a stream, the lines of the ``.csv`` files that arrive at any depth of a folder, unless they are hidden.
+
+    Each ``line`` has its ``block``, its file's ``changed_at`` and as ``filename`` the path within the
+    folder. A batch holds whole files, and must get its ``with_positions`` before anything moves its rows.
+    """
+    text = reader.text(files.as_pattern(folder), lineSep="\n", pathGlobFilter=VISIBLE_CSV, recursiveFileLookup=True)
+    up_to_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/"
+    name = _decoded(F.regexp_replace("_metadata.file_path", up_to_folder, ""))
+    return text.select(*_line_columns(name), in_utc("_metadata.file_modification_time").alias("changed_at"))
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Lines as they come from their scan, with a ``position`` that rises through each block."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
 def _is_csv(name: str) -> bool:
     return any(name.removesuffix(ending).lower().endswith(".csv") for ending in COMPRESSIONS)
 
 
 def _lines(spark: SparkSession, path: str, pattern: str, name_from: int) -> DataFrame:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(files.literal(path), lineSep="\n", pathGlobFilter=pattern).select(
-        F.substr(name, F.lit(name_from)).alias("filename"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.make_valid_utf8("value").alias("line"),
-    )
+    text = spark.read.text(files.literal(path), lineSep="\n", pathGlobFilter=pattern)
+    return with_positions(text.select(*_line_columns(F.substr(_decoded("_metadata.file_name"), F.lit(name_from)))))
+
+
+def _line_columns(name: Column) -> list[Column]:
+    block = F.col("_metadata.file_block_start")
+    return [name.alias("filename"), block.alias("block"), F.make_valid_utf8("value").alias("line")]
+
+
+def _decoded(path: Column | str) -> Column:
+    """A path as it is spelled outside a URI, in which a plus is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

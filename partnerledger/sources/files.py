@@ -40,6 +40,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the file system's root to ``path``."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, location = resolve(spark, path)

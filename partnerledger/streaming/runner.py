@@ -49,18 +49,29 @@ class Changes(NamedTuple):
     keys: DataFrame
 
 
+def paced_reader(spark: SparkSession, path: str, pace: Pace) -> DataStreamReader:
+    """A reader of files at this pace. A path that does not exist might otherwise pass for an idle stream."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if pace.files_per_batch:
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
+
+
 def read_feed(ledger: Ledger, table: str, pace: Pace) -> DataFrame:
     """A table's input files as a stream: its Parquet files, its sound JSON lines, or both."""
     path, json_path = ledger.tables.input_path(table), ledger.tables.json_path(table)
     sources = [sound_rows(arriving_lines(ledger.spark, json_path, pace), table)] if json_path else []
     if not json_path or files.exists(ledger.spark, path):
-        sources.append(_reader(ledger.spark, path, pace).schema(TABLES[table].columns).parquet(files.as_pattern(path)))
+        reader = paced_reader(ledger.spark, path, pace)
+        sources.append(reader.schema(TABLES[table].columns).parquet(files.as_pattern(path)))
     return stack(*sources)
 
 
 def arriving_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The lines of the files that arrive in a folder, as a stream."""
-    return read_lines(_reader(spark, path, pace), path)
+    return read_lines(paced_reader(spark, path, pace), path)
 
 
 def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
@@ -102,10 +113,19 @@ def changes_since(commit: Commit, mark: str, table: str) -> Changes | None:
     return Changes(earlier[table], commit.before.scan(table, added).select(*TABLES[table].key))
 
 
-def run_stream(ledger: Ledger, name: str, rows: DataFrame, apply: Step, pace: Pace, feed: str | None = None) -> None:
+def run_stream(
+    ledger: Ledger,
+    name: str,
+    rows: DataFrame,
+    apply: Step,
+    pace: Pace,
+    feed: str | None = None,
+    as_read: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
     """Call ``apply`` with a commit and the rows of each micro-batch, until the stream ends.
 
     If the ``feed`` that they come from has JSON lines, its broken ones go to ``feed_dead_letters``.
+    ``as_read`` may add to a batch while its rows are still in the order of their files.
 
     The batch's number is published together with its changes. If the job stops between that commit
     and Spark's own, Spark delivers the batch again and it is recognized and passed over. If another
@@ -134,7 +154,7 @@ def run_stream(ledger: Ledger, name: str, rows: DataFrame, apply: Step, pace: Pa
     def commit_batch(batch: DataFrame, number: int) -> None:
         if is_new(number):
             with scratch_scope(ledger.spark):
-                retry_on_conflict(partial(attempt, materialize(batch, ledger.spark), number), BATCH_ATTEMPTS)
+                retry_on_conflict(partial(attempt, materialize(as_read(batch), ledger.spark), number), BATCH_ATTEMPTS)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
@@ -148,13 +168,3 @@ def _set_aside(commit: Commit, arrived: DataFrame, then: Step) -> None:
     broken, sound = split(arrived, F.col("dead_letter").isNotNull())
     commit.merge("feed_dead_letters", tally_lines(broken.select("dead_letter.*")))
     then(commit, sound.drop("dead_letter"))
-
-
-def _reader(spark: SparkSession, path: str, pace: Pace) -> DataStreamReader:
-    """A reader of files at this pace. A path that does not exist might otherwise pass for an idle stream."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(path)
-    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-    if pace.files_per_batch:
-        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)

@@ -1,4 +1,4 @@
-"""A stream over the uploaded traffic files."""
+"""Streams over the traffic files, whether they are uploaded through the application or dropped into a folder."""
 
 from datetime import datetime
 from functools import partial
@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from partnerledger.jobs.traffic import record_uploads, settle_merge
 from partnerledger.operators.joins import matching, spanning
 from partnerledger.operators.rows import stack
-from partnerledger.operators.traffic import COUNTS, PARTNER_MONTH, cut_uploads, merge_counts, spread, winning_records
+from partnerledger.operators.traffic import (
+    COUNTS,
+    PARTNER_MONTH,
+    cut_files,
+    cut_uploads,
+    folder_month,
+    merge_counts,
+    spread,
+    winning_records,
+)
 from partnerledger.policy import INTAKE_TIME
+from partnerledger.sources.csv_files import arriving_csv_lines, with_positions
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, has_changed, paced_reader, read_feed, run_stream
 
 TOTALS = ("partner_count", "uploaded_count", *COUNTS)
 
@@ -31,17 +41,53 @@ def traffic_upload_stream(
     An upload that arrives late overwrites no newer one. The totals are counted in full at each
     start and after another job has written the table, and otherwise revised by what a batch changes.
     """
-    ledger = Ledger(spark, data_dir, out_dir)
+    ledger = _with_fresh_totals(Ledger(spark, data_dir, out_dir))
+    chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
+    run_stream(ledger, "traffic_upload_stream", chunks, partial(_take_uploads, run_at=run_at), pace, "traffic_uploads")
+    return ledger["traffic_totals"]
+
+
+def traffic_folder_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_dir: str,
+    run_at: datetime = INTAKE_TIME,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Upsert CSV files of any size as they arrive under ``csv_dir/<yyyy-mm>/``, and return the monthly totals.
+
+    Each file is read once, by many tasks, and judged like an upload; one outside a month's folder is
+    refused with ``no_month``. Of two records for a partner's month, that of the file changed last wins,
+    whichever came first. Empty and hidden files are passed over, so copy a file in under a name that
+    starts with a dot and then rename it. A correction needs a new name.
+    """
+    lines = arriving_csv_lines(spark, paced_reader(spark, csv_dir, pace), csv_dir)
+    ledger = _with_fresh_totals(Ledger(spark, data_dir, out_dir))
+    take = partial(_take_files, run_at=run_at)
+    run_stream(ledger, "traffic_folder_stream", lines, take, pace, as_read=with_positions)
+    return ledger["traffic_totals"]
+
+
+def _with_fresh_totals(ledger: Ledger) -> Ledger:
     with ledger.commit("traffic_totals_recount") as commit:
         _table_changed(commit)
         commit.replace("traffic_totals", _recounted(commit))
-    chunks = cut_uploads(read_feed(ledger, "traffic_uploads", pace))
-    run_stream(ledger, "traffic_upload_stream", chunks, partial(_import_chunks, run_at=run_at), pace, "traffic_uploads")
-    return ledger["traffic_totals"]
+    return ledger
+
+
+def _take_uploads(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
+    _import_chunks(commit, spread(chunks), run_at)
+
+
+def _take_files(commit: Commit, lines: DataFrame, run_at: datetime) -> None:
+    listed = lines.select("filename", "changed_at").distinct()
+    _import_chunks(commit, cut_files(listed, lines.drop("changed_at"), folder_month()), run_at)
 
 
 def _import_chunks(commit: Commit, chunks: DataFrame, run_at: datetime) -> None:
-    checked = record_uploads(commit, spread(chunks))
+    checked = record_uploads(commit, chunks)
     months = checked.select("report_month")
     winners = materialize(winning_records(checked, spanning(commit["traffic_origins"], months)))
     stored = spanning(commit["monthly_traffic_reports"], months)

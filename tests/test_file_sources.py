@@ -6,6 +6,7 @@ import json
 import os
 import random
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -15,8 +16,10 @@ from partnerledger.jobs.traffic import traffic_csv_import, traffic_file_import
 from partnerledger.operators.csv_records import find_records
 from partnerledger.operators.traffic import check_records, cut_files, cut_uploads, read_records, with_partner_ids
 from partnerledger.sources.csv_files import read_csv_lines
+from partnerledger.streaming import traffic as traffic_streams
 from partnerledger.streaming.payments import payment_webhook_stream, webhook_json_stream
 from partnerledger.streaming.runner import Pace
+from partnerledger.streaming.traffic import traffic_folder_stream
 from tests.awkward import awkward_tables
 from tests.support import event, extract, invoice, partner, stored, traffic, upload, values
 
@@ -45,6 +48,17 @@ def records(count: int) -> list[str]:
     ]
 
 
+def drop(folder: Path, name: str, content: bytes, day: int = 1) -> None:
+    """Put a file into a folder as last changed on some ``day``."""
+    (file := folder / name).parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    os.utime(file, (0, day * 86_400))
+
+
+def one_record(partner_id: int, visitors: int) -> bytes:
+    return f"{HEADER}p{partner_id}@test.example,,{visitors},1\n".encode()
+
+
 def delivery(row: dict) -> str:
     payload = (row["body"] or "").replace("\r", " ").replace("\n", " ")
     return f'{{"event_id":{json.dumps(row["event_id"])},"received_at":"{row["received_at"]}","payload":{payload}}}'
@@ -117,6 +131,49 @@ def test_files_in_blocks_give_the_records_of_the_same_texts_read_whole(spark, tm
     assert checked(cut_files(listed, lines, MAY, chunk_size=2)) == expected
 
 
+def test_a_dropped_file_is_read_by_many_tasks_and_imported_as_in_a_batch(spark, data, out, tmp_path, small_blocks):
+    drop(folder := tmp_path / "drop [1] 100%", "2025-05/all.csv", "".join([HEADER, *records(200)]).encode())
+    blocks = []
+
+    def cut(listed, lines, month):
+        blocks.append(lines.select("block").distinct().count())
+        return cut_files(listed, lines, month)
+
+    with patch.object(traffic_streams, "cut_files", cut):
+        assert values(traffic_folder_stream(spark, data, out, csv_dir=str(folder))) == [(MAY, 2, 2, 399, 2)]
+    assert len(blocks) == 1 and blocks[0] > 8
+    traffic_csv_import(spark, data, batch := str(tmp_path / "batch"), csv_dir=str(folder / "2025-05"), report_month=MAY)
+    for table in (["monthly_traffic_reports"], ["quarantine", "item", "reason", "content"]):
+        assert stored(spark, out, *table) == stored(spark, batch, *table)
+
+
+def test_dropped_files_count_once_and_the_one_changed_last_wins_despite_a_stop(spark, data, out, tmp_path):
+    options = {"csv_dir": str(folder := tmp_path / "drop")}
+    drop(folder, "2025-05/new + best.csv", one_record(1, 30), day=3)
+    drop(folder, "2025-05/.arriving.csv", one_record(2, 5), day=2)
+    with patch.object(Ledger, "_release_outbox", side_effect=[None, RuntimeError("stopped on purpose")]):
+        with pytest.raises(Exception, match="on purpose"):
+            traffic_folder_stream(spark, data, out, **options)
+    assert stored(spark, out, "monthly_traffic_reports", "traffic_delivered") == [30]
+
+    (folder / "2025-05/.arriving.csv").rename(folder / "2025-05/arrived.csv")
+    drop(folder, "2025-05/old.csv", one_record(1, 10))
+    drop(folder, "2025-05/torn.csv", one_record(1, 40) + b'a,"b', day=4)
+    drop(folder, "report_month=2025-06-01/east/old.csv.gz", gzip.compress(one_record(1, 7)))
+    for name in ("2025-13/old.csv", "loose.csv", "2025-05/notes.txt"):
+        drop(folder, name, one_record(1, 99), day=5)
+    totals = traffic_folder_stream(spark, data, out, **options)
+    assert values(totals) == [(MAY, 2, 2, 35, 2), (date(2025, 6, 1), 1, 1, 7, 1)]
+    assert dict(stored(spark, out, "upload_history", "filename", "outcome")) == {
+        **{f"2025-05/{name}.csv": "imported" for name in ("arrived", "new + best", "old")},
+        "2025-05/torn.csv": "malformed",
+        "2025-13/old.csv": "no_month",
+        "loose.csv": "no_month",
+        "report_month=2025-06-01/east/old.csv.gz": "imported",
+    }
+    assert len(list(Path(out, "data").glob("*-traffic_folder_stream-*"))) == 2
+
+
 def test_json_lines_pay_the_same_invoices_as_the_parquet_feed_despite_a_stop(spark, awkward, tmp_path, out):
     lines = [delivery(row) for row in awkward_tables()["payment_events"]]
     random.Random(2).shuffle(lines)
