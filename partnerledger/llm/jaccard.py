@@ -5,9 +5,11 @@ join a T-occurrence search over inverted lists. Spark cuts that search into tile
 
 1. Equal sets are merged.
 2. A screen rules out the sets with more than n - T shingles that no other has, as most sets do.
-3. The others are filed in blocks, neighbours together. Two linked sets meet on one of the n - T + 1
+3. Sets of one size that differ only in such shingles, like pages from one template, overlap every
+   other set alike. One of these twins, their head, stands for all.
+4. The heads are filed in blocks, neighbours together. Two linked sets meet on one of the n - T + 1
    shortest lists of each, so a set visits only the blocks in which those lists occur.
-4. ``inverted_lists`` searches a block for each of its visitors. A tile passes on a spanning forest and
+5. ``inverted_lists`` searches a block for each of its visitors. A tile passes on a spanning forest and
    counts of links, never the pairs.
 """
 
@@ -31,8 +33,8 @@ from partnerledger.operators.joins import lookup
 from partnerledger.operators.ordering import running_totals
 from partnerledger.sources.scratch import materialize
 
-# The two halves of a set's 128-bit digest.
-DIGEST = ["digest", "digest_end"]
+# The two halves of a set's 128-bit digest, and of that of the shingles which it shares with any other.
+DIGEST, SHARED_DIGEST = ["digest", "digest_end"], ["shared_digest", "shared_digest_end"]
 OUTLINE = ["n_shingles", *DIGEST]
 LINKS = "member bigint, partner bigint, links bigint"
 SHINGLES_PER_BUCKET = 2_000_000
@@ -61,7 +63,8 @@ def jaccard_groups(
     component is named after the least id that its links reach. ``block_size`` bounds the shingles
     indexed in one place and changes no result.
 
-    A crowd of near copies has links by the square of its size, and counting them takes as long. Without
+    Near copies that differ only in shingles of their own, such as a serial number, are searched as one.
+    A crowd that differs in shared shingles takes time by the square of its size to count. Without
     ``count_links`` that column is left out, and the same components take time in proportion to the crowd.
 
     A text that is null or has no words has an empty set and no link. Repeated rows stay and are linked
@@ -80,18 +83,20 @@ def jaccard_groups(
     members = materialize(members)
     own_texts = join_texts(texts, members.select("document", "member"), "document")
     shingled = materialize(own_texts.select("member", _shingles(shingle_words)).dropDuplicates(["member"]))
-    filed = _filed(members, shingled, percent, block_size)
+    hopeful = materialize(_hopeful(members, shingled, percent))
+    twins = materialize(_twins(hopeful, percent))
+    filed = _filed(hopeful, twins, block_size)
     postings = filed.select("member", "block", F.explode("short").alias("shingle"))
 
-    def search(visits: DataFrame) -> DataFrame:
-        tiles = _tiles(filed, visits, block_size).join(shingled, "member").groupBy("home", "lane")
+    def search(visits: DataFrame, at_home: bool) -> DataFrame:
+        tiles = _tiles(filed, visits, block_size, at_home).join(shingled, "member").groupBy("home", "lane")
         return materialize(tiles.applyInArrow(lambda tile: _search(tile, percent), LINKS))
 
-    links = search(_visits(postings, first_only=not count_links))
+    links = search(_visits(postings, first_only=not count_links), at_home=True)
     if not count_links:
-        links = links.union(search(_visits_to_strangers(postings, _roots(links))))
+        links = links.union(search(_visits_to_strangers(postings, _roots(links)), at_home=False))
 
-    linked = sets.join(_components(members, links), DIGEST, "left").selectExpr(
+    linked = sets.join(_components(members, twins, links), DIGEST, "left").selectExpr(
         *DIGEST, "coalesce(component_id, doc_id) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
     grouped = lookup(rows, linked, DIGEST, "left").selectExpr(
@@ -221,10 +226,10 @@ def _held_by_several(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return several[codes]
 
 
-def _filed(members: DataFrame, shingled: DataFrame, percent: int, block_size: int) -> DataFrame:
-    """The members that share enough shingles, with those of their ``short`` lists, their ``place`` and ``block``.
+def _hopeful(members: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
+    """The members that share enough shingles: how many, their 128-bit digest, and those of the ``short`` lists.
 
-    They are filed by the first member on any of their short lists, which puts near copies side by side.
+    The ``neighbour`` is the first member on any of those lists.
     """
     postings = shingled.select("member", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("member").alias("first"))
@@ -232,14 +237,33 @@ def _filed(members: DataFrame, shingled: DataFrame, percent: int, block_size: in
     shared = lookup(postings, lists.where("length > 1"), "shingle").groupBy("member").agg(by_length)
     short_count = F.size("lists") - _needed(percent) + 1
     short = F.slice("lists", 1, short_count.cast("int"))
-    hopeful = shared.join(members, "member").where(short_count > 0).select(
+    return shared.join(members, "member").where(short_count > 0).select(
         "member",
         "copies",
-        (F.col("n_shingles") + SET_WEIGHT).alias("weight"),
+        "n_shingles",
+        F.size("lists").cast("bigint").alias("n_shared"),
+        *(F.xxhash64(F.lit(half), "lists.shingle").alias(half) for half in SHARED_DIGEST),
         short["shingle"].alias("short"),
         F.array_min(short["first"]).alias("neighbour"),
     )
-    placed = running_totals(materialize(hopeful), [], ["neighbour", "member"], place=F.col("weight"))
+
+
+def _twins(hopeful: DataFrame, percent: int) -> DataFrame:
+    """Each member with its ``head``, the ``rows`` that this stands for, and its ``inner_links`` to other twins' rows.
+
+    Two twins have just their shared shingles in common, so either all of them are linked or none.
+    """
+    alike = ["n_shingles", "n_shared", *SHARED_DIGEST]
+    heads = hopeful.groupBy(*alike).agg(F.min("member").alias("head"), F.sum("copies").alias("rows"))
+    inner_links = f"if(100 * n_shared >= {percent} * (2 * n_shingles - n_shared), rows - copies, 0) AS inner_links"
+    return lookup(hopeful, heads, alike).selectExpr("member", "head", "rows", inner_links)
+
+
+def _filed(hopeful: DataFrame, twins: DataFrame, block_size: int) -> DataFrame:
+    """The heads with their ``place`` and ``block``. Filing them by neighbour puts near copies side by side."""
+    heads = twins.where("member = head").selectExpr("member", "rows AS copies").join(hopeful.drop("copies"), "member")
+    weighed = heads.selectExpr("member", "copies", "short", "neighbour", f"n_shingles + {SET_WEIGHT} AS weight")
+    placed = running_totals(weighed, [], ["neighbour", "member"], place=F.col("weight"))
     return materialize(placed.withColumn("block", F.expr(f"(place - weight) div {block_size}")))
 
 
@@ -259,20 +283,21 @@ def _visits_to_strangers(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(foreign, homes, ["shingle", "residents"])
 
 
-def _tiles(filed: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
+def _tiles(filed: DataFrame, visits: DataFrame, block_size: int, at_home: bool) -> DataFrame:
     """Each member once for every tile in which it is ``indexed``, ``asks`` or both.
 
-    A member asks in its own block and the earlier ones that it visits. A block with many
+    A member asks in the earlier blocks that it visits and, if ``at_home``, in its own. A block with many
     visitors is copied to as many lanes as it takes to give each about a block of them.
     """
     earlier = visits.where("home < block").select("member", "home").distinct()
     visits = earlier.union(filed.select("member", "block"))
     visits = materialize(visits.join(filed.select("member", "copies", "weight", "place", "block"), "member"))
-    lanes = visits.groupBy("home").agg(F.ceil(F.sum("weight") / (2 * block_size)).alias("lanes"))
     own_lane, indexed = F.pmod(F.xxhash64("member"), "lanes"), F.col("home") == F.col("block")
+    asking = ~indexed | F.lit(at_home)
+    lanes = visits.where(asking).groupBy("home").agg(F.ceil(F.sum("weight") / (2 * block_size)).alias("lanes"))
     taken = F.when(indexed, F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(F.array(own_lane))
     tiled = lookup(visits, lanes, "home").withColumn("lane", F.explode(taken))
-    roles = (indexed.alias("indexed"), (F.col("lane") == own_lane).alias("asks"))
+    roles = (indexed.alias("indexed"), (asking & (F.col("lane") == own_lane)).alias("asks"))
     return tiled.select("home", "lane", "member", "copies", "place", *roles)
 
 
@@ -307,10 +332,12 @@ def _roots(links: DataFrame) -> DataFrame:
     return component_roots(edges).withColumnRenamed("node", "member")
 
 
-def _components(members: DataFrame, links: DataFrame) -> DataFrame:
+def _components(members: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """The digest of each set that is linked to a different one, with its ``component_id`` and ``links``."""
-    linked = members.join(links.groupBy("member").agg(F.sum("links").alias("links")), "member")
-    rooted = linked.join(_roots(links), "member", "left")
-    rooted = materialize(rooted.select(*DIGEST, "doc_id", "links", F.coalesce("root", "member").alias("root")))
+    of_heads = links.groupBy("member").agg(F.sum("links").alias("links")).join(_roots(links), "member", "left")
+    inherited = lookup(twins, of_heads.withColumnRenamed("member", "head"), "head", "left").selectExpr(
+        "member", "inner_links + coalesce(links, 0) AS links", "coalesce(root, head) AS root"
+    )
+    rooted = materialize(inherited.where("links > 0").join(members.select("member", *DIGEST, "doc_id"), "member"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(rooted, names, "root").select(*DIGEST, "component_id", "links")

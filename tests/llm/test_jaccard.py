@@ -78,10 +78,11 @@ def test_tables_without_words(spark, rows):
 
 @pytest.fixture
 def crowd(spark):
-    """Three hundred near copies among six hundred strangers."""
+    """Three hundred near copies, no two of them twins, among six hundred strangers."""
     chance = random.Random(3)
     page = prose(chance, 200)
-    return documents(spark, [(n, f"{page} x{n}" if n < 300 else prose(chance, 200)) for n in range(900)])
+    texts = (f"{page} x{n // 2}" + " y" * (n % 2) if n < 300 else prose(chance, 200) for n in range(900))
+    return documents(spark, enumerate(texts))
 
 
 @pytest.fixture
@@ -104,6 +105,22 @@ def test_a_crowd_of_thirty_blocks_is_connected_by_three_searches_a_member(crowd,
     assert sum(tiles.where("asks").count() for tiles in tilings) <= 3 * 300
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_twins_are_searched_as_one_whether_or_not_they_are_linked(spark, tilings, count_links):
+    def words(name: str, count: int) -> str:
+        return " ".join(f"{name}.{number}" for number in range(count))
+
+    # Each page has 80 shingles. Twins with 10 more are just linked; with 11 only through the bare page, if it is there.
+    texts = [words("bridged", 84)]
+    for page, own_words in (("close", 10), ("close", 2), ("bridged", 11), ("apart", 11)):
+        texts += [f"{words(page, 84)} {words(f'{page}{own_words}-{n % 40}', own_words)}" for n in range(45)]
+    rows = list(zip(random.Random(8).sample(range(1000), len(texts)), texts))
+    found = jaccard_groups(documents(spark, rows), count_links=count_links)
+    expected = in_any_order(row[: len(found.columns)] for row in all_pairs(rows))
+    assert in_any_order(found.collect()) == expected and len({row[2] for row in expected}) == 42
+    assert tilings[0].select("member").distinct().count() == 5
+
+
 def test_a_task_deals_a_copied_text_and_a_common_passage_once(monkeypatch):
     monkeypatch.setattr(word_arrays, "BYTES_AT_ONCE", 20_000)
     chance = random.Random(4)
