@@ -40,6 +40,14 @@ def with_fields(rows: DataFrame, schema: str) -> DataFrame:
     return parsed.withColumn("fields", F.when(whole, F.get("fields", 0)))
 
 
+def with_members(rows: DataFrame) -> DataFrame:
+    """Add ``members``: ``body`` as a map of variants, null unless it is one JSON object as for ``with_fields``."""
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"{END_SECRET}":0}}]'))
+    parsed = with_computed(rows, "members", F.from_json(wrapped, "array<map<string, variant>>", STRICT_JSON))
+    whole = (F.size("members") == 2) & F.map_contains_key(F.get("members", 1), END_SECRET)
+    return parsed.withColumn("members", F.when(whole, F.get("members", 0)))
+
+
 def with_elements(rows: DataFrame, column: str) -> DataFrame:
     """In place of ``column``, each variant ``element`` and its ``position``, if the text is exactly one JSON array.
 

@@ -5,16 +5,20 @@ a record. It does if an even number of quotes come before it. Each block of the
 quotes, and its records for either case, and one row per block carries those counts on to the later ones.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from partnerledger.functions.csv_text import WHITE_SPACE, split_fields, split_records
-from partnerledger.operators.joins import lacking
+from partnerledger.functions.csv_text import WHITE_SPACE, field_value, split_fields, split_records
+from partnerledger.functions.text import fill, first_label
+from partnerledger.operators.joins import lacking, lookup
+from partnerledger.operators.rows import split, stack
 from partnerledger.sources.scratch import materialize
 
 BLOCK = ["filename", "block"]
+LINES_PER_BLOCK = 100_000
 
 
 class CsvFiles(NamedTuple):
@@ -45,8 +49,74 @@ def find_records(lines: DataFrame, chunk_size: int) -> CsvFiles:
     return CsvFiles(files.join(headers, "filename", "left"), chunks)
 
 
+def find_faults(listed: DataFrame, lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Every ``fault`` of the ``listed`` files, with the ``line_number`` on which its record begins.
+
+    A record may have a ``misplaced_quote``, an ``open_quote`` that nothing closes, or ``uneven_fields``,
+    whose ``detail`` compares their number with the header's. The header has ``record_number`` 0 and a
+    ``missing_column`` for each of ``required`` that it lacks. A file with nothing after it has ``no_records``.
+
+    Behind a faulty quote nobody can tell where records begin, so that is the last fault of its file.
+    Only counts travel for each record, however many lines a stray quote has joined into it.
+    """
+    numbered = _numbered(lines)
+    records = materialize(_measured(numbered))
+    files = records.groupBy("filename").agg(
+        F.max(F.when(F.col("record") == 0, F.col("fields"))).alias("header_fields"),
+        F.min(F.when(F.col("quoting").isNotNull(), F.col("record"))).alias("lost_at"),
+        F.max("record").alias("record_count"),
+    )
+    files = materialize(files)
+    uneven = "fields != header_fields AND (lost_at IS NULL OR record < lost_at)"
+    of_records = lookup(records, files, "filename").where(f"record = lost_at OR {uneven}").select(
+        "filename",
+        "line_number",
+        "record",
+        F.coalesce("quoting", F.lit("uneven_fields")).alias("fault"),
+        F.when(F.col("quoting").isNull(), fill("{fields} instead of {header_fields}")).alias("detail"),
+    )
+    header_lines = lacking(numbered.where("record = 0"), files.where("lost_at = 0").select("filename"))
+    bare = listed.select("filename").join(files.where("record_count > 0 OR lost_at = 0"), "filename", "left_anti")
+    found = stack(of_records, _missing_columns(header_lines, required), bare.withColumn("fault", F.lit("no_records")))
+    return found.withColumnRenamed("record", "record_number")
+
+
+def cut_into_lines(texts: DataFrame, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
+    """Files that are held whole, as ``filename`` and ``text``, in the form of those that are read in blocks."""
+    lines = texts.select("filename", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    return lines.withColumn("block", F.expr(f"position div {block_lines}"))
+
+
+def _measured(numbered: DataFrame) -> DataFrame:
+    """Each record's first ``line_number``, its number of ``fields`` and the fault of its ``quoting``, if any."""
+    counted = numbered.withColumn("commas", _commas())
+    spanning, single = split(counted, F.col("starts_inside") | F.col("ends_inside"))
+    joined = spanning.groupBy("filename", "record").agg(
+        F.min("line_number").alias("line_number"),
+        F.when(F.count("commas") == F.count("*"), F.sum("commas")).alias("commas"),
+        F.bool_and("ends_inside").alias("ends_inside"),
+    )
+    quoting = first_label(misplaced_quote=F.col("commas").isNull(), open_quote=F.col("ends_inside"))
+    fields = (F.col("commas") + 1).alias("fields")
+    return stack(joined, single).select("filename", "record", "line_number", fields, quoting.alias("quoting"))
+
+
+def _missing_columns(header_lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    headers = header_lines.groupBy("filename", "record").agg(
+        F.min("line_number").alias("line_number"), _text().alias("header")
+    )
+    absent = F.array_except(F.lit(list(required)), F.transform(split_fields(F.col("header")), field_value))
+    return headers.withColumns({"fault": F.lit("missing_column"), "detail": F.explode(absent)}).drop("header")
+
+
+def _commas() -> Column:
+    """A line's commas between fields; null unless, closed by the quotes that it lacks, it reads like a record."""
+    closed = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "line", F.when(F.col("ends_inside"), '"'))
+    return F.array_size(split_fields(closed)) - 1
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Each line with its ``record``, the header being 0, and whether it starts and ends inside quotes.
+    """Each line with its ``line_number``, its ``record`` (0 is the header), and whether it starts and ends in quotes.
 
     Blank lines between records are dropped.
     """
@@ -66,11 +136,14 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
     starts = F.when(F.col("quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts"))
     totals = (F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in either_way))
-    blocks = local.groupBy(*BLOCK).agg(*totals).withColumn("quoted", odd_before(in_file))
-    carried = materialize(blocks.select(*BLOCK, "quoted", (F.sum(starts).over(in_file) - starts).alias("earlier")))
+    extent = (F.count("*").alias("lines"), F.max("position").alias("last_position"))
+    blocks = local.groupBy(*BLOCK).agg(*totals, *extent).withColumn("quoted", odd_before(in_file))
+    earlier, shift = F.sum(starts).over(in_file) - starts, F.sum("lines").over(in_file) - F.col("last_position")
+    carried = materialize(blocks.select(*BLOCK, "quoted", earlier.alias("earlier"), shift.alias("shift")))
     starts_inside = F.col("odd") != F.col("quoted")
     return local.join(carried, BLOCK).where(filled | starts_inside).select(
         *lines.columns,
+        (F.col("position") + F.col("shift")).alias("line_number"),
         (F.col("earlier") + starts - 1).alias("record"),
         starts_inside.alias("starts_inside"),
         (starts_inside != (F.col("quotes") % 2 == 1)).alias("ends_inside"),
@@ -78,10 +151,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _inspected(numbered: DataFrame) -> DataFrame:
-    """One row a file. Closed by the quotes that it lacks, each line of a record must read like a record itself."""
+    """One row a file, for which its header and its records of several lines are checked."""
     watched = F.col("starts_inside") | F.col("ends_inside") | (F.col("record") == 0)
-    closed = F.concat_ws("", F.when(F.col("starts_inside"), '"'), "line", F.when(F.col("ends_inside"), '"'))
-    measured = numbered.withColumn("commas", F.when(watched, F.array_size(split_fields(closed)) - 1))
+    measured = numbered.withColumn("commas", F.when(watched, _commas()))
     records = measured.groupBy("filename", F.when(watched, F.col("record"))).agg(
         F.bit_xor(F.xxhash64("record", "line")).alias("digest"),
         F.max("record").alias("last"),

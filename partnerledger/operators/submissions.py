@@ -19,7 +19,8 @@ from partnerledger.sources.scratch import materialize
 
 FORM_BODY = "map<string, string>"
 ANY_OBJECT = "struct<>"
-ANSWER_KEY = r"\A(status|final_revenue|rescheduled_date|notes)_(0|[1-9][0-9]*)\z"
+ANSWERS = ("status", "final_revenue", "rescheduled_date", "notes")
+ANSWER_KEY = rf"\A({'|'.join(ANSWERS)})_(0|[1-9][0-9]*)\z"
 
 # The columns of a booking that verdicts write.
 VERDICT_COLUMNS = ("status", "final_net_revenue", "rescheduled_date", "verification_date", "notes", "updated_at")

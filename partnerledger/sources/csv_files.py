@@ -82,7 +82,7 @@ def arriving_csv_lines(spark: SparkSession, reader: DataStreamReader, folder: st
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
-    """Lines as they come from their scan, with a ``position`` that rises through each block."""
+    """Lines as they come from their scan, with a ``position`` that rises by one through each block."""
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
