@@ -11,12 +11,12 @@ def compact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Streams leave changes that every reader has to apply. After this, reads are plain scans again
     and any tool can open the folders. Bookings, invoices and forms that still lie in the extract get
-    their own layout too, so run it once before starting the streams on a large one.
+    their own layout too, which a stream that keeps running would otherwise give them when it first starts.
     """
     with Ledger(spark, data_dir, out_dir).commit("compact_tables") as commit:
         for table in commit.before.manifest.tables | FILINGS:
             layout = commit.before.layout(table)
-            in_extract = table in FILINGS and commit.before.input_path(table) in layout.parts
+            in_extract = table in FILINGS and commit.before.in_extract(table)
             scattered = len(layout.parts) > max(len(set(map(period_of, layout.filed()))), 1)
             if layout.changes or in_extract or scattered:
                 commit.replace(table, commit[table])

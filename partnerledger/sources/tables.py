@@ -163,6 +163,10 @@ class Tables:
     def input_path(self, name: str) -> str:
         return f"{self.manifest.feeds if name in FEEDS else self.manifest.extract}/{name}.parquet"
 
+    def in_extract(self, name: str) -> bool:
+        """Whether any of a table's rows are still read from the extract."""
+        return self.input_path(name) in self.layout(name).parts
+
     def json_path(self, name: str) -> str | None:
         """The file or folder of a feed's JSON lines, if it has any."""
         path = f"{self.manifest.feeds}/{name}.jsonl"

@@ -17,7 +17,7 @@ from partnerledger.operators.rows import named, split, stack
 from partnerledger.policy import TODAY
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, changes_since, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, changes_since, file_searched_tables, read_feed, run_stream
 
 COUNTED_VALUES = ("service_date", "status", "final_net_revenue")
 COUNTS = ("booking_count", "upcoming_count", "needs_verification_count", "completed_count")
@@ -33,6 +33,7 @@ def portal_booking_stream(
     """
     ledger = Ledger(spark, data_dir, out_dir)
     requests = read_feed(ledger, "api_requests", pace).where(on_route("portal_booking"))
+    file_searched_tables(ledger, pace, "verification_forms")
     run_stream(ledger, "portal_booking_stream", requests, take_portal_bookings, pace, "api_requests")
     return ledger["portal_requests"]
 

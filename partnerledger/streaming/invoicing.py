@@ -35,7 +35,7 @@ from partnerledger.operators.submissions import (
 from partnerledger.policy import STANDARD, TODAY, Policy
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
+from partnerledger.streaming.runner import CATCH_UP, Pace, file_searched_tables, read_feed, run_stream
 
 POSTED = ("request_id", "received_at", "route", "token", "body")
 
@@ -68,6 +68,7 @@ def submission_invoicing_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     posted = read_feed(ledger, "api_requests", pace).where(on_route("form_submit")).select(*POSTED)
     take = partial(_take_submissions, today=today, policy=policy)
+    file_searched_tables(ledger, pace, "verification_forms", "bookings")
     run_stream(ledger, "submission_invoicing_stream", posted, take, pace, "api_requests")
     issued = where_equal(ledger["submission_invoices"], billing_cycle=next_month(today))
     return issued.select("partner_id", "request_id", "line_count", "amount", "due_date")

@@ -11,7 +11,15 @@ from partnerledger.operators.payments import PAID_EVENT, is_payment, read_delive
 from partnerledger.operators.rows import split, stack
 from partnerledger.sources.ledger import Commit, Ledger
 from partnerledger.sources.scratch import materialize
-from partnerledger.streaming.runner import CATCH_UP, Pace, arriving_lines, read_feed, restart_tallies, run_stream
+from partnerledger.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    arriving_lines,
+    file_searched_tables,
+    read_feed,
+    restart_tallies,
+    run_stream,
+)
 
 DAY_AND_TYPE = ("event_day", "event_type")
 LINE_FATE = ("outcome", "external_invoice_id", "invoice_id")
@@ -28,6 +36,7 @@ def payment_webhook_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     deliveries = read_events(read_feed(ledger, "payment_events", pace))
     of_interest = deliveries.where(~F.col("readable") | (F.col("event_type") == PAID_EVENT))
+    file_searched_tables(ledger, pace, "invoices")
     restart_tallies(ledger, "payment_webhook_stream", "payment_dead_letters")
     run_stream(ledger, "payment_webhook_stream", of_interest, _apply_payments, pace, "payment_events")
     invoices = flagged(ledger["invoices"], ledger["webhook_payments"].select("invoice_id"), "has_payment", unique=True)
@@ -49,6 +58,7 @@ def webhook_json_stream(
     ledger = Ledger(spark, data_dir, out_dir)
     lines = read_delivery_lines(arriving_lines(spark, json_dir, pace))
     timed = lines.withColumn("received_at", F.coalesce("received_at", "written_at")).drop("written_at")
+    file_searched_tables(ledger, pace, "invoices")
     restart_tallies(ledger, "webhook_json_stream", "webhook_lines", "webhook_dead_letters")
     run_stream(ledger, "webhook_json_stream", timed, _take_lines, pace)
     sums = (F.sum("line_count").alias("line_count"), F.max("received_at").alias("received_at"))

@@ -1,6 +1,7 @@
 """Running a stream so that each micro-batch changes the ledger exactly once."""
 
 import hashlib
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from partnerledger.jobs.bookkeeping import retry_on_conflict
 from partnerledger.operators.rows import split, stack
 from partnerledger.sources import files
 from partnerledger.sources.json_lines import judged_lines, read_lines, sound_rows, tally_lines
-from partnerledger.sources.ledger import Commit, Ledger
+from partnerledger.sources.ledger import Commit, CommitConflict, Ledger
 from partnerledger.sources.schemas import TABLES
 from partnerledger.sources.scratch import materialize, scratch_scope
 
@@ -32,11 +33,15 @@ class Pace:
     By default it works off the files that have arrived and ends. With ``every``, such as
     ``"1 minute"``, it keeps running. A batch holds ``files_per_batch`` files if that is set, else
     up to ``bytes_per_batch``.
+
+    With ``file_first``, the tables that its batches search get their layout before the first one. That
+    pays off over many batches, so it is the default only for a stream that keeps running.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 64 * 2**30
+    file_first: bool | None = None
 
 
 CATCH_UP = Pace()
@@ -74,6 +79,26 @@ def arriving_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return read_lines(paced_reader(spark, path, pace), path)
 
 
+def file_searched_tables(ledger: Ledger, pace: Pace, *tables: str) -> None:
+    """If the pace asks for it, move tables out of the extract into their layout, where a batch can skip most rows.
+
+    This happens once in a ledger's life. Should busy jobs keep committing first, the stream starts
+    all the same: it scans those tables, with the same results.
+    """
+
+    def file_them() -> None:
+        with ledger.commit("file_searched_tables") as commit:
+            for table in filter(commit.before.in_extract, tables):
+                commit.replace(table, commit[table])
+
+    wanted = bool(pace.every) if pace.file_first is None else pace.file_first
+    if wanted and any(map(ledger.tables.in_extract, tables)):
+        try:
+            retry_on_conflict(file_them)
+        except CommitConflict as conflict:
+            warnings.warn(f"{conflict}; batches will scan {', '.join(tables)} until compact_tables has run")
+
+
 def restart_tallies(ledger: Ledger, name: str, *tables: str) -> None:
     """Empty the tables in which a stream tallies its input, if they were taken over from another ledger.
 
