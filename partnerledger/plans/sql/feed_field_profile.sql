@@ -27,7 +27,8 @@ shapes AS (
 kinds AS (
     SELECT feed, kind, count(*) AS kind_count, bool_or(recent) AS has_recent, bool_or(NOT recent) AS has_earlier,
            CASE WHEN feed = 'payment_events' THEN
-                    ['event_type', 'resource', 'resource.id', 'resource.status', 'resource.amount', 'resource.amount.value']
+                    ['event_type', 'resource', 'resource.id', 'resource.status',
+                     'resource.amount', 'resource.amount.value']
                 WHEN kind IN ('booking_report', 'admin_booking', 'portal_booking', 'booking_update') THEN
                     ['guest_name', 'service_date', 'expected_net_revenue', 'status', 'final_net_revenue', 'notes']
                 WHEN kind IN ('partner_create', 'partner_update') THEN
