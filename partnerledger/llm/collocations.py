@@ -36,6 +36,7 @@ UNKNOWN_LANGUAGE = "und"
 PROPOSAL_BITS = 27
 BITMAP_PAGE_BYTES = 4096
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
+ENTRIES_PER_SLICE = 100_000
 
 # The sample's threshold is this much lower than its share alone would make it.
 LOWERING = 0.8
@@ -127,19 +128,16 @@ def _counted(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = (proposed and proposed.value, covered and covered.value)
         for batch in batches:
             rows = sorted(zip(batch["lang"].to_pylist(), batch["text"]), key=itemgetter(0))
             for lang, own in groupby(rows, itemgetter(0)):
                 stretches = _stretches((text.as_py() for _, text in own), longest - 1)
                 for portion in portions(stretches, lambda stretch: len(stretch[0])):
-                    found = _tally(portion, lang, proposed and proposed.value, covered and covered.value, longest)
-                    places = found["hash"].to_numpy() % buckets
-                    packed = by_bucket(places, phrases=found["phrase"], counts=found["count"].cast(pa.int32()))
-                    packed["phrases"] = pc.binary_join(packed["phrases"], "\n")
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(packed["bucket"])), **packed})
+                    yield _packed(_tally(portion, lang, *bitmaps, longest), lang, buckets)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frequent in _bucket_totals(batches).filter(pc.field("count") >= min_count).combine_chunks().to_batches():
+        for frequent in _bucket_totals(batches, min_count).combine_chunks().to_batches():
             yield _described(frequent, key[0].as_py(), longest)
 
     packed = texts.mapInArrow(count, "lang string, bucket bigint, phrases string, counts array<int>")
@@ -147,20 +145,34 @@ def _counted(
     return packed.groupBy("lang", "bucket").applyInArrow(add_up, columns)
 
 
-def _bucket_totals(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    """Each ``phrase`` of a bucket with its ``count``. To keep this linear, entries wait until they outnumber sums."""
+def _packed(found: pa.RecordBatch, lang: str, buckets: int) -> pa.RecordBatch:
+    """A ``_tally`` in one row a bucket. Buckets get the narrowest type, which numpy sorts the fastest."""
+    places = (found["hash"].to_numpy() % buckets).astype(np.min_scalar_type(buckets))
+    packed = by_bucket(places, phrases=found["phrase"], counts=found["count"].cast(pa.int32()))
+    packed["phrases"] = pc.binary_join(packed["phrases"], "\n")
+    return pa.record_batch({"lang": pa.repeat(lang, len(packed["bucket"])), **packed})
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns(["phrase", "count"])
 
+def _bucket_totals(batches: Iterator[pa.RecordBatch], min_count: int) -> pa.Table:
+    """Each frequent ``phrase`` of a bucket with its ``count``. Entries wait until they outnumber the sums so far."""
     held = []
     for batch in batches:
         if held and sum(map(len, held)) > 2 * len(held[0]):
-            held = [summed(held)]
+            held = [_summed(held, 1)]
         entries = [pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten().cast(pa.int64())]
         held.append(pa.table(entries, ["phrase", "count"]))
-    return summed(held)
+    return _summed(held, min_count)
+
+
+def _summed(tables: list[pa.Table], min_count: int) -> pa.Table:
+    """The sums that reach ``min_count``. Phrases are taken in slices by length, which keeps the hash table small."""
+    entries, frequent = pa.concat_tables(tables), []
+    slice_count = len(entries) // ENTRIES_PER_SLICE + 1
+    slices = pc.binary_length(entries["phrase"]).to_numpy() % slice_count
+    for number in range(slice_count):
+        sums = entries.filter(slices == number).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        frequent.append(sums.filter(sums["count_sum"].to_numpy() >= min_count))
+    return pa.concat_tables(frequent).rename_columns(["phrase", "count"])
 
 
 def _stretches(texts: Iterable[bytes], overlap: int) -> Iterator[tuple[bytes, int]]:
