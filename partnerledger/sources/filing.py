@@ -18,9 +18,12 @@ from partnerledger.sources import files
 PERIOD, SECTION = "period", "section"
 OPEN = "open"
 
-BUCKET_BYTES = 4 * 2**30
+# One task sorts a whole bucket, whose rows take several times their Parquet bytes in memory.
+BUCKET_BYTES = 32 * 2**20
 MIN_BUCKETS = 2
-SECTIONS_PER_BUCKET, MAX_SECTIONS = 1, 64
+
+# A bucket has a file in every section. If both grew with the table, the files would grow with its square.
+SECTIONS_PER_BUCKET = 2
 
 # A batch tests up to a few thousand keys against each Bloom filter, so a single test must err very rarely.
 BLOOM_ERROR_RATE = 1e-5
@@ -69,9 +72,8 @@ def period(table: str) -> Column:
     return F.expr(FILINGS[table].period).alias(PERIOD)
 
 
-def section(table: str, buckets: int) -> Column:
-    """The section of a row that has its ``PERIOD``. A table with more buckets is larger, and has more sections."""
-    sections = min(max(buckets, MIN_BUCKETS) * SECTIONS_PER_BUCKET, MAX_SECTIONS)
+def section(table: str, sections: int) -> Column:
+    """The section of a row that has its ``PERIOD``."""
     return F.expr(FILINGS[table].section.format(sections=sections)).alias(SECTION)
 
 
@@ -85,12 +87,20 @@ def bucket_count(spark: SparkSession, table: str, folders: list[str]) -> int:
     """The number of buckets for a table that now fills ``folders``; 0 if it is not bucketed."""
     if not filing_of(table).bucket_column:
         return 0
-    return max(sum(files.size(spark, folder) for folder in folders) // BUCKET_BYTES + 1, MIN_BUCKETS)
+    needed = max(sum(files.size(spark, folder) for folder in folders) // BUCKET_BYTES + 1, MIN_BUCKETS)
+    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def into_buckets(rows: DataFrame, table: str, buckets: int) -> DataFrame:
-    """One task a bucket. Otherwise every task would leave a file in every bucket."""
-    return rows.repartition(buckets, FILINGS[table].bucket_column) if buckets else rows
+    """One task a bucket, also after a join on its column. Otherwise every task would leave a file in every bucket.
+
+    A join that stands right on a shuffle swaps it for one of its own, so a column is recomputed in between.
+    """
+    if not buckets:
+        return rows
+    key = FILINGS[table].bucket_column
+    other = next(name for name in rows.columns if name != key)
+    return rows.repartition(buckets, key).withColumn(other, F.greatest(other, other))
 
 
 def write_loose(rows: DataFrame, table: str, path: str) -> None:
@@ -99,13 +109,13 @@ def write_loose(rows: DataFrame, table: str, path: str) -> None:
     (rows.sortWithinPartitions(*order) if order else rows).write.options(**_options(rows, table)).parquet(path)
 
 
-def write_filed(rows: DataFrame, table: str, buckets: int, path: str) -> list[str]:
+def write_filed(rows: DataFrame, table: str, buckets: int, sections: int, path: str) -> list[str]:
     """Write rows in their table's layout, and return the folder of each period, or else ``path``."""
     spark, filing = rows.sparkSession, filing_of(table)
     if not filing.period:
         write_loose(rows, table, path)
         return [path]
-    filed = rows.withColumn(PERIOD, period(table)).withColumn(SECTION, section(table, buckets))
+    filed = rows.withColumn(PERIOD, period(table)).withColumn(SECTION, section(table, sections))
     writer = filed.write.format("parquet").options(path=path, **_options(rows, table)).partitionBy(PERIOD, SECTION)
     if buckets:
         with _catalog_entry(spark) as name:

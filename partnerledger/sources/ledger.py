@@ -30,6 +30,9 @@ from partnerledger.sources.tables import Layout, Tables, latest_version, manifes
 MAX_FOLDERS = 16
 PARALLEL_WRITES = 8
 
+# Filed rows keep their buckets until the table calls for over this many times as many.
+MAX_BUCKET_GROWTH = 3
+
 
 class CommitConflict(FileExistsError):
     """Another job committed first. Nothing of this one was published, so it can be tried again."""
@@ -130,20 +133,29 @@ class Commit:
         a shuffle. Loosely added rows go through it too, and the extract keeps the other periods. Once the
         commit is over, the returned function reads the whole table, with any columns that ``change``
         added, which are null elsewhere.
+
+        Only if the table has outgrown its buckets do all filed periods go through ``change``, into more buckets.
         """
         layout = self.before.layout(table)
         lasting = [part for part in layout.parts if part == self.before.input_path(table)] + layout.filed()
         periods = self._periods_to_rewrite(table, touched, lasting)
+        buckets, sections = filing.bucket_count(self.spark, table, layout.folders), filing.SECTIONS_PER_BUCKET
+        if outgrown := buckets > layout.buckets * MAX_BUCKET_GROWTH:
+            periods = sorted({*periods, *map(filing.period_of, layout.filed())})
+        else:
+            buckets, sections = layout.buckets, layout.sections
         reopened = layout.filed(periods)
         kept = [part for part in lasting if part not in reopened]
         vacated = sorted({*layout.vacated, *periods}) if lasting != layout.filed() else []
-        buckets = layout.buckets or filing.bucket_count(self.spark, table, layout.folders)
         loose = self.before.unfiled(table, periods)
-        filed = (self.before.in_buckets(table, part) for part in reopened)
+        filed = [self.before.in_buckets(table, part) for part in reopened]
+        if outgrown:
+            loose, filed = reduce(DataFrame.union, filed, loose), []
         after = reduce(DataFrame.union, map(change, [filing.into_buckets(loose, table, buckets), *filed]))
         further = [name for name in after.columns if name not in loose.columns]
         after = self._conform(table, after, *further)
-        path = self._file(table, after, Layout(_columns(after.drop(*further)), list(kept), [], buckets, vacated))
+        columns = _columns(after.drop(*further))
+        path = self._file(table, after, Layout(columns, list(kept), [], buckets, vacated, sections))
 
         def read_back() -> DataFrame:
             written = self.spark.read.schema(after.schema).parquet(path, recursiveFileLookup=True)
@@ -260,7 +272,7 @@ class Commit:
     def _file(self, table: str, rows: DataFrame, layout: Layout) -> str:
         """Make ``layout`` the table's, and add to it the folders in which ``rows`` are filed."""
         self.manifest.tables[table] = layout
-        write = partial(filing.write_filed, rows, table, layout.buckets)
+        write = partial(filing.write_filed, rows, table, layout.buckets, layout.sections)
         return self._write(table, lambda path: layout.parts.extend(write(path)))
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:

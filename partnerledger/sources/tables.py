@@ -14,11 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partnerledger.sources import files
+from partnerledger.sources import files, filing
 from partnerledger.sources.filing import OPEN, PERIOD, SECTION, period, period_of, read_buckets, section
 from partnerledger.sources.json_lines import read_lines, sound_rows
 from partnerledger.sources.schemas import FEEDS, KEPT, TABLES
 
+# A manifest that does not state a table's sections has one for each bucket, up to this many.
+MAX_IMPLIED_SECTIONS = 64
+
 
 @dataclass
 class Layout:
@@ -32,6 +35,7 @@ class Layout:
     changes: list[str] = field(default_factory=list)
     buckets: int = 0
     vacated: list[str] = field(default_factory=list)
+    sections: int = field(default_factory=lambda: filing.SECTIONS_PER_BUCKET)
 
     @property
     def folders(self) -> list[str]:
@@ -69,6 +73,9 @@ def manifest_path(folder: str, version: int) -> str:
 def read_manifest(spark: SparkSession, folder: str, version: int) -> Manifest:
     """The state of the ledger in ``folder`` after commit number ``version``."""
     stored = json.loads(files.read_text(spark, manifest_path(folder, version)))
+    for layout in stored["tables"].values():
+        if layout.get("buckets"):
+            layout.setdefault("sections", min(layout["buckets"], MAX_IMPLIED_SECTIONS))
     return Manifest(**stored | {"tables": {name: Layout(**layout) for name, layout in stored["tables"].items()}})
 
 
@@ -126,7 +133,7 @@ class Tables:
         """The rows of some periods, with their ``section``. Spark prunes folders by a filter or a join on that."""
         layout = self.layout(name)
         loose = self.unfiled(name, periods).withColumn(PERIOD, period(name)).where(F.col(PERIOD).isin(list(periods)))
-        loose = loose.withColumn(SECTION, section(name, layout.buckets)).drop(PERIOD)
+        loose = loose.withColumn(SECTION, section(name, layout.sections)).drop(PERIOD)
         reader = self.spark.read.schema(f"{layout.columns}, {SECTION} string")
         filed = [reader.parquet(folder) for folder in layout.filed(periods)]
         return self._unchanged(name, reduce(DataFrame.union, filed)).union(loose) if filed else loose
@@ -141,7 +148,7 @@ class Tables:
         if partners is None:
             return bookings.drop(SECTION)
         wanted = partners.select("partner_id", F.lit(OPEN).alias(PERIOD)).distinct()
-        wanted = wanted.withColumn(SECTION, section("bookings", self.layout("bookings").buckets))
+        wanted = wanted.withColumn(SECTION, section("bookings", self.layout("bookings").sections))
         own = bookings.join(wanted.where(F.col(SECTION) > ""), [SECTION, "partner_id"], "left_semi")
         return own.select(*bookings.columns).drop(SECTION)
 
