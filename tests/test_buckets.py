@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from partnerledger import open_tables
+from partnerledger.jobs.deletion import cascade_delete
 from partnerledger.jobs.edits import booking_changes_merge
 from partnerledger.jobs.upkeep import compact_tables
 from partnerledger.sources import files, filing
@@ -56,6 +57,14 @@ def test_edits_of_a_large_table_are_shared_out(spark, data, out, either_join, mo
     assert_shared_out(spark, out)
 
 
+def test_a_cascade_through_a_large_table_is_shared_out(spark, data, out, monkeypatch):
+    add_file(data, "api_requests", [request(2, "partner_delete", partner_id=3)])
+    pretend_large(monkeypatch)
+    cascade_delete(spark, data, out)
+    assert stored(spark, out, "bookings", "booking_id") == [n for n in range(COUNT) if n != 1 and n % 25 != 3]
+    assert_shared_out(spark, out)
+
+
 def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, data, out, either_join, monkeypatch):
     compact_tables(spark, data, out)
     pretend_large(monkeypatch)
