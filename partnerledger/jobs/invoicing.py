@@ -109,6 +109,7 @@ def pending_invoice_dispatch(
         pending = materialize(_unfinished_invoices(commit))
         lines = materialize(matching(commit["invoice_line_items"], pending.select("invoice_id")))
         priced = commit["bookings"].where(F.col("final_net_revenue").isNotNull())
+        priced = priced.select("booking_id", "guest_name", "service_date", "final_net_revenue")
         stays = materialize(fetched(priced, pending.select("booking_id")))
         judged = materialize(_with_dispatch_outcome(with_contact(pending, commit["partners"], "left"), lines, stays))
         amount = or_zero(sum_if(dispatched, "amount"))

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from partnerledger import open_tables
+from partnerledger.jobs.cycle import monthly_cycle_run
 from partnerledger.jobs.deletion import cascade_delete
 from partnerledger.jobs.edits import booking_changes_merge
 from partnerledger.jobs.upkeep import compact_tables
 from partnerledger.sources import files, filing
 from partnerledger.sources.tables import manifest_path
-from tests.support import add_file, booking, extract, partner, request, stored, values
+from tests.support import add_file, booking, extract, form, partner, request, stored, values
 
 COUNT = 1000
 
@@ -65,6 +66,16 @@ def test_a_cascade_through_a_large_table_is_shared_out(spark, data, out, monkeyp
     assert_shared_out(spark, out)
 
 
+def test_a_cycle_over_a_large_table_is_shared_out(spark, data, out, monkeypatch):
+    answers = {"status_2": "completed", "final_revenue_2": "100"}
+    add_file(data, "verification_forms", [form(1, 2)])
+    add_file(data, "api_requests", [request(2, "form_submit", answers, token="token-1")])
+    pretend_large(monkeypatch)
+    monthly_cycle_run(spark, data, out)
+    assert stored(spark, out, "bookings", "booking_id", "invoiced") == [(n, n == 2 or n % 4 == 0) for n in range(COUNT)]
+    assert_shared_out(spark, out)
+
+
 def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, data, out, either_join, monkeypatch):
     compact_tables(spark, data, out)
     pretend_large(monkeypatch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partnerledger.functions import csv_text, dates, json_fields, text
 from partnerledger.functions.money import MONEY
 from partnerledger.operators.payments import read_events
-from partnerledger.operators.submissions import read_answers
+from partnerledger.operators.submissions import check_submissions, read_answers
 from tests.support import event, values
 
 
@@ -122,6 +122,17 @@ def test_csv_is_trimmed_outside_quotes_and_broken_quoting_is_noticed(spark):
     assert split_csv(spark, content) == [["a", " b "], ["", ""], None, None, None]
 
 
+def test_the_ids_in_a_form_neither_mend_nor_break_its_body(spark):
+    sound = ['{"status_17": "a_1", "status_28": "b"}', '{"notes_9": {"a_1": [10, 2e30]}}', r'{"a_1\u0032": "_2\""}']
+    broken = ['{"a_1": 1_2}', '{"a_1": 012}', r'{"a_1": "\u_123"}', '{"a_1": "b_2}', "{a_1: 1}", '{"a_1": 1}_2', "12"]
+    posted = bodies(spark, sound + broken).selectExpr(
+        "body", "'t' AS token", "1L AS request_id", "1L AS partner_id", "TIMESTAMP_NTZ '2025-06-11' AS received_at"
+    )
+    forms = spark.sql("SELECT 't' AS unique_token, 1L AS partner_id, DATE '2025-05-01' report_month, 'sent' status")
+    reasons = outcomes(check_submissions(posted, forms), F.col("reason"))
+    assert reasons == dict.fromkeys(sound) | dict.fromkeys(broken, "bad_body")
+
+
 def test_the_last_of_two_equal_form_keys_counts(spark):
     body = '{"status_5": "canceled", "notes_5": "first", "status_5": "completed", "notes_5": "", "status_05": "x",'
     body += json.dumps({"notes_0": " n ", "status_" + "9" * 20: "canceled", "my_status_6": "canceled"})[1:]
