@@ -22,6 +22,10 @@ OPEN = "open"
 BUCKET_BYTES = 32 * 2**20
 MIN_BUCKETS = 2
 
+# Repeated values take next to no room in Parquet, but a task holds them unpacked: ``ROW_BYTES`` a row, and its texts.
+# So rows count as shrunk by at most ``MAX_SHRINKAGE``, however small their files are.
+ROW_BYTES, MAX_SHRINKAGE = 120, 2
+
 # A bucket has a file in every section. If both grew with the table, the files would grow with its square.
 SECTIONS_PER_BUCKET = 2
 
@@ -87,11 +91,17 @@ def period_of(folder: str) -> str | None:
 
 
 def bucket_count(spark: SparkSession, table: str, folders: list[str]) -> int:
-    """The number of buckets for a table that now fills ``folders``; 0 if it is not bucketed."""
+    """The least number of buckets for a table that now fills ``folders``; 0 if it is not bucketed."""
     if not filing_of(table).bucket_column:
         return 0
-    needed = max(sum(files.size(spark, folder) for folder in folders) // BUCKET_BYTES + 1, MIN_BUCKETS)
-    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return _buckets_for(spark, sum(files.size(spark, folder) for folder in folders))
+
+
+def unpacked_bucket_count(rows: DataFrame) -> int:
+    """The number of buckets that ``rows`` need, however well they compress. Only their text columns are read."""
+    texts = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    return _buckets_for(rows.sparkSession, (count * ROW_BYTES + sum(text_bytes)) // MAX_SHRINKAGE)
 
 
 def into_buckets(rows: DataFrame, table: str, buckets: int) -> DataFrame:
@@ -139,6 +149,11 @@ def read_buckets(spark: SparkSession, table: str, columns: str, buckets: int, fo
         return spark.table(name)
 
 
+def _buckets_for(spark: SparkSession, size: int) -> int:
+    needed = max(size // BUCKET_BYTES + 1, MIN_BUCKETS)
+    return min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A name for an external table that lasts for the block: Spark takes buckets only from its catalog.

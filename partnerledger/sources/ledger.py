@@ -119,9 +119,10 @@ class Commit:
         self.writes.append(self._start(step))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Write the whole table anew, in as many buckets as its size now calls for."""
-        rows = self._conform(table, rows)
-        buckets = filing.bucket_count(self.spark, table, self.before.layout(table).folders)
+        """Write the whole table anew, in as many buckets as its size now calls for, in files and unpacked."""
+        rows, folders = self._conform(table, rows), self.before.layout(table).folders
+        if buckets := filing.bucket_count(self.spark, table, folders):
+            buckets = max(buckets, filing.unpacked_bucket_count(self.before.scan(table, folders)))
         self._file(table, filing.into_buckets(rows, table, buckets), Layout(_columns(rows), buckets=buckets))
 
     def rewrite(
@@ -135,6 +136,7 @@ class Commit:
         added, which are null elsewhere.
 
         Only if the table has outgrown its buckets do all filed periods go through ``change``, into more buckets.
+        For those, as for its first ones, its rows are counted. Their texts are not read, as most may stay untouched.
         """
         layout = self.before.layout(table)
         lasting = [part for part in layout.parts if part == self.before.input_path(table)] + layout.filed()
@@ -142,6 +144,7 @@ class Commit:
         buckets, sections = filing.bucket_count(self.spark, table, layout.folders), filing.SECTIONS_PER_BUCKET
         if outgrown := buckets > layout.buckets * MAX_BUCKET_GROWTH:
             periods = sorted({*periods, *map(filing.period_of, layout.filed())})
+            buckets = max(buckets, filing.unpacked_bucket_count(self.before.scan(table, layout.folders).select()))
         else:
             buckets, sections = layout.buckets, layout.sections
         reopened = layout.filed(periods)

@@ -66,6 +66,28 @@ def test_a_cascade_through_a_large_table_is_shared_out(spark, data, out, monkeyp
     assert_shared_out(spark, out)
 
 
+@pytest.mark.parametrize("job", [cascade_delete, booking_changes_merge])
+def test_many_rows_in_small_files_are_shared_out(spark, data, out, either_join, monkeypatch, job):
+    monkeypatch.setattr(filing, "BUCKET_BYTES", 8 * 2**10)
+    assert filing.bucket_count(spark, "bookings", [f"{data}/bookings.parquet"]) < 5
+    job(spark, data, out)
+    assert stored(spark, out, "bookings", "booking_id") == [0, *range(2, COUNT)]
+    assert_shared_out(spark, out)
+
+
+def test_a_cascade_through_long_texts_in_small_files_is_shared_out(spark, tmp_path, out, monkeypatch):
+    data = extract(
+        tmp_path,
+        bookings=[booking(n, notes="x" * 10_000) for n in range(COUNT)],
+        api_requests=[request(1, "booking_delete", booking_id=0)],
+    )
+    monkeypatch.setattr(filing, "BUCKET_BYTES", 2**19)
+    assert files.size(spark, f"{data}/bookings.parquet") < filing.BUCKET_BYTES
+    assert values(cascade_delete(spark, data, out)) == [("bookings", "0", "deleted")]
+    assert stored(spark, out, "bookings") == stored(spark, data, "bookings")[1:]
+    assert_shared_out(spark, out)
+
+
 def test_a_cycle_over_a_large_table_is_shared_out(spark, data, out, monkeypatch):
     answers = {"status_2": "completed", "final_revenue_2": "100"}
     add_file(data, "verification_forms", [form(1, 2)])
